@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -30,14 +31,6 @@ class Folder:
         self._fs.mkdirs(self._root)
         return self
 
-    def make_temporary(self, name: str) -> Folder:
-        """Create the subfolder ``name``, which must be new, to last until the application ends."""
-        if self._fs.exists(self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
-        made = (self / name).make()
-        self._fs.deleteOnExit(made._root)
-        return made
-
     def move_to(self, destination: Folder) -> None:
         self._rename(self._root, destination._root)
 
@@ -61,3 +54,17 @@ class Folder:
     def _rename(self, source, destination) -> None:
         if not self._fs.rename(source, destination):
             raise OSError(f"could not rename {source} to {destination}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``, which goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/rulefold-{uuid.uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

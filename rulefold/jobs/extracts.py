@@ -1,11 +1,11 @@
 """From raw CSV extracts to combined tables, and on to squashed rules per family."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rulefold.jobs.families import split_by_family, squash_by_family, unfinished
-from rulefold.model import RULE_KINDS
+from rulefold.model import RULE_KINDS, RuleKind
 from rulefold.operators.relational import union_tagged
-from rulefold.operators.rule_lines import RuleTables
 from rulefold.operators.squash import rule_summary
 from rulefold.session import map_concurrently
 from rulefold.sinks.target import Table, Target
@@ -18,21 +18,18 @@ from rulefold.sources.extracts import (
 )
 
 
-def load_extracts(extracts: CsvFiles, target: Target) -> list[RuleTables]:
+def load_extracts(extracts: CsvFiles, target: Target) -> DataFrame:
     """Write one typed table per file kind, and what did not load to ``rejected``.
 
-    Returns the written tables of each kind of rule.
+    Returns the rows of all four tables, with their ``file_kind``.
     """
     checked = check_extracts(extracts)
     combined = combine_extracts(checked)
-    tables = {"rejected": rejects(checked, "file_name")}
-    for kind in RULE_KINDS:
-        tables |= extract_tables(combined, kind).by_name
+    names = [name for kind in RULE_KINDS for name in (kind.rules_table, kind.values_table)]
+    tables = {name: combined.where(F.col("file_kind") == name).drop("file_kind") for name in names}
+    tables["rejected"] = rejects(checked, "file_name")
     target.commit({name: Table(rows, replace=True) for name, rows in tables.items()})
-    return [
-        RuleTables(kind, target.read(kind.rules_table), target.read(kind.values_table))
-        for kind in RULE_KINDS
-    ]
+    return combined
 
 
 def squash_extract_files(
@@ -50,17 +47,16 @@ def squash_extracts(
     Each step is committed per kind, so a second run goes on with what the first left unfinished.
     Returns one row per kind, family and distinct rule.
     """
+    combined = load_extracts(extracts, target)
 
-    def split(tables: RuleTables) -> None:
-        pending = unfinished(families, target / tables.kind.name, "split_families")
-        if not pending.isEmpty():
-            split_by_family(tables, catalog, pending, target)
+    def clean_up(kind: RuleKind) -> tuple[str, DataFrame]:
+        tables = extract_tables(combined, kind)
+        unsplit = unfinished(families, target / kind.name, "split_families")
+        if not unsplit.isEmpty():
+            split_by_family(tables, catalog, unsplit, target)
+        return kind.name, squash_by_family(tables, catalog, families, target)
 
-    def clean_up(tables: RuleTables) -> tuple[str, DataFrame]:
-        split(tables)
-        return tables.kind.name, squash_by_family(tables, catalog, families, target)
-
-    squashed = dict(map_concurrently(target.spark, clean_up, load_extracts(extracts, target)))
+    squashed = dict(map_concurrently(target.spark, clean_up, RULE_KINDS))
     return rule_summary(union_tagged("rule_kind", squashed), ["rule_kind", "family"]).select(
         "rule_kind",
         "family",

@@ -57,14 +57,14 @@ def squash_by_family(
     """
     store = target / tables.kind.name
     pending = unfinished(families, store, "squashed_families")
-    members = family_members(catalog, pending)
-    if store.has("squashed_families"):
-        if pending.isEmpty():
-            return store.read("squashed")
-        members = materialize(members)
-        tables = tables.matching(members, ["item_number"])
+    if store.has("squashed_families") and pending.isEmpty():
+        return store.read("squashed")
 
-    lines = materialize(with_sheet(squash(tables, members), tables.kind))
+    members = materialize(family_members(catalog, pending))
+    # Picking the items out first can cost a shuffle, which only pays if most of them drop out.
+    if 2 * members.count() < catalog.count():
+        tables = tables.matching(members, ["item_number"])
+    lines = with_sheet(squash(tables, members), tables.kind)
     sheets = Layout(folders=["family", "sheet"], order=sheet_order())
     store.commit(
         {

@@ -1,5 +1,7 @@
 """Compare the item records of Master, MACP and SAR100 and write the reports as CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,12 +77,12 @@ def write_full_comparison(sources: ItemSources, target: Target) -> DataFrame:
     sizes = records.groupBy(*sources.scope, "source_name").agg(
         F.count("*").alias("row_count"), F.max(F.size("cells")).alias("column_count")
     )
+    # One comparison is written as it comes. Many are sorted, so that each gets its own few files.
+    order = ["item_number"] if sources.scope else []
     target.commit(
         {
-            "comparison": _report(cells, sources.scope, sources.item_key if sources.scope else ()),
-            "merged_cells": _report(
-                cells.drop("code"), sources.scope, sources.item_key if sources.scope else ()
-            ),
+            "comparison": _report(cells, sources.scope, order),
+            "merged_cells": _report(cells.drop("code"), sources.scope, order),
             "source_sizes": Table(sizes, replace=True),
             "unnumbered": Table(records.where(F.col("item_number") == ""), replace=True),
         }
@@ -126,6 +128,6 @@ def store_active_cells(tables: list[ItemTable], target: Target) -> DataFrame:
     return target.read("active_cells")
 
 
-def _report(rows: DataFrame, folders: list[str], order: list[str]) -> Table:
+def _report(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> Table:
     headers = {c: REPORT_HEADERS.get(c, c) for c in rows.columns if c not in folders}
     return Table(rows, Layout("csv", folders, order, headers), replace=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.model import RuleKind
+from rulefold.model import RULE_HEADERS, RuleKind
 from rulefold.operators.rule_lines import RuleTables, with_lines
 from rulefold.operators.squash import rule_membership, sheet_order, squash
 from rulefold.sinks.files import Layout
@@ -25,6 +25,18 @@ def squash_to_sheets(tables: RuleTables, target: Target) -> DataFrame:
     return target.read("squashed")
 
 
+def export_sheets(lines: DataFrame, kind: RuleKind, target: Target) -> None:
+    """Write squashed lines as CSV for spreadsheets, with the headers that the input files have.
+
+    The table is named after the kind. It has a folder per sheet, and per workbook or family if the
+    lines have that column.
+    """
+    folders = [c for c in ("workbook", "family", "sheet") if c in lines.columns]
+    columns = [c for c in ("rule_id", *kind.content, *kind.lineage) if c in lines.columns]
+    layout = Layout("csv", folders, sheet_order(), {c: RULE_HEADERS.get(c, c) for c in columns})
+    target.commit({kind.name: Table(lines, layout, replace=True)})
+
+
 def squash_to_membership(tables: RuleTables, target: Target) -> DataFrame:
     """Write each distinct body once to ``rules`` and each instance to ``membership``.
 

@@ -9,6 +9,7 @@ Tables in the target:
     skipped     the names that the latest run left alone because they were finished
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
 from rulefold.sources.workbooks import Workbooks, find_deliveries, workbook_name
 
+log = logging.getLogger(__name__)
+
 _FILE = ["folder", "file_name"]
 _WORKBOOK = ["folder", "workbook"]
 
@@ -36,17 +39,23 @@ def squash_workbook_files(
     """
     store = Target(spark, target)
     kinds = RULE_KINDS if kind is None else [kind]
-    squash_new_workbooks(find_deliveries(spark, wildcard, kind), store, kinds)
+    skipped = squash_new_workbooks(find_deliveries(spark, wildcard, kind), store, kinds)
+    log.info("skipped %d workbooks that %s already holds", skipped.count(), target)
     return saved_workbooks(store)
 
 
 def squash_new_workbooks(
     deliveries: DataFrame, target: Target, kinds: Sequence[RuleKind] = RULE_KINDS
-) -> None:
-    """Finish every name that the target lacks from its first usable delivery."""
+) -> DataFrame:
+    """Finish every name that the target lacks from its first usable delivery.
+
+    Returns the ``folder`` and ``file_name`` of those that were skipped as already finished.
+    """
+    skipped = _finished_among(deliveries, target)
     tables = new_workbook_tables(deliveries, target, kinds)
     if tables:
         target.commit(tables)
+    return skipped
 
 
 def new_workbook_tables(
@@ -62,12 +71,11 @@ def new_workbook_tables(
         books = Workbooks.read(deliveries)
         return _squashed_tables(books, books.first_deliveries, kinds)
 
-    finished = target.read("workbooks")
-    pending = _not_rejected(deliveries.join(finished, _FILE, "left_anti"), target)
+    pending = _not_rejected(deliveries.join(target.read("workbooks"), _FILE, "left_anti"), target)
     if pending.isEmpty():
         return {}
     books = Workbooks.read(pending)
-    skipped = Table(finished.join(deliveries, _FILE, "left_semi"), replace=True)
+    skipped = Table(_finished_among(deliveries, target), replace=True)
     return _squashed_tables(books, books.first_deliveries, kinds) | {"skipped": skipped}
 
 
@@ -134,6 +142,11 @@ def ingest_workbook_rows(deliveries: DataFrame, target: Target) -> DataFrame:
     return union_tagged("folder", {kind.name: sheets(kind) for kind in RULE_KINDS})
 
 
+def _finished_among(deliveries: DataFrame, target: Target) -> DataFrame:
+    names = deliveries.select(*_FILE)
+    return target.read("workbooks", like=names).select(*_FILE).join(names, _FILE, "left_semi")
+
+
 def _not_rejected(deliveries: DataFrame, target: Target) -> DataFrame:
     return deliveries.join(target.read("rejected"), ["delivery_id", *_FILE], "left_anti")
 

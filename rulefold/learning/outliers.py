@@ -16,8 +16,8 @@ _PEERS = ["item_kind", "field"]
 # Amounts are compared on a logarithmic scale that turns linear near zero, cut into fine steps.
 _SMALLEST_AMOUNT = 0.01
 _STEPS_PER_UNIT = 50
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
+# The share of a normal distribution that lies beyond this many standard deviations on one side.
+_TAIL, _TAIL_DEVIATIONS = 0.05, 1.645
 # Even among identical peers, an amount must be off by a good factor to be called implausible.
 _MIN_SPREAD = 0.25
 
@@ -33,10 +33,10 @@ def unusual_items(
     """Rank the items with a value ``rarity`` times less likely than the one typical of their kind.
 
     Values are those that the sources vote for. ``surprise`` is the logarithm of that ratio: for an
-    amount by its distance from the median, in spreads taken from the quartiles, which outliers do
-    not move; for a code by how often it occurs. An item of no kind, or of one with fewer than
-    ``min_peers`` items, is compared with all items. Each item is shown with its most surprising
-    field.
+    amount by its distance from the median, measured against the 5th or 95th percentile, which a
+    few outliers do not move; for a code by how often it occurs. An item of no kind, or of one with
+    fewer than ``min_peers`` items, is compared with all items. Each item is shown with its most
+    surprising field.
     """
     voted = consensus(sources).where(F.col("field").isin(kind_field, *amounts, *codes))
     voted = materialize(voted.withColumn("text", without_formatting(F.col("chosen_value"))))
@@ -60,7 +60,7 @@ def unusual_items(
         "voters",
     )
     items = (
-        judged.where((F.col("item_kind") == F.col("own_kind")))
+        judged.where("item_kind = own_kind")
         .where(F.col("surprise") >= math.log(rarity))
         .groupBy("item_number", F.nullif("item_kind", F.lit("")).alias("item_kind"))
         .agg(F.max(finding).alias("worst"), F.count("*").alias("unusual_fields"))
@@ -79,17 +79,22 @@ def _judge_amounts(cells: DataFrame) -> DataFrame:
     def quantile(share: float) -> Column:
         return F.min(F.when(F.col("reached") >= share, F.col("step"))) / _STEPS_PER_UNIT
 
-    spread = F.greatest((quantile(0.75) - quantile(0.25)) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD))
     norms = (
         amounts.groupBy(*_PEERS, F.rint(F.col("level") * _STEPS_PER_UNIT).alias("step"))
         .count()
         .withColumn("reached", reached)
         .groupBy(*_PEERS)
-        .agg(quantile(0.5).alias("median"), spread.alias("spread"))
+        .agg(
+            quantile(_TAIL).alias("low"),
+            quantile(0.5).alias("median"),
+            quantile(1 - _TAIL).alias("high"),
+        )
     )
+    reach = F.expr("if(level < median, median - low, high - median)")
+    deviations = F.expr("level - median") / F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_MIN_SPREAD))
     return amounts.join(norms, _PEERS).select(
         *cells.columns,
-        F.expr("pow((level - median) / spread, 2) / 2").alias("surprise"),
+        (deviations**2 / 2).alias("surprise"),
         F.format_string("%.2f", F.sinh("median") * _SMALLEST_AMOUNT).alias("typical_value"),
     )
 

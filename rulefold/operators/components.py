@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rulefold.operators.graph import heights, loops, shortest_paths
 from rulefold.operators.items import ItemTable
+from rulefold.operators.relational import with_group_totals
 from rulefold.session import materialize
 
 
@@ -38,8 +39,7 @@ def all_components(rules: DataFrame) -> DataFrame:
 def cycles(rules: DataFrame) -> DataFrame:
     """The items that are their own components, grouped by which of them contain each other."""
     members = loops(_uses(rules)).toDF("item_number", "cycle_id")
-    sizes = members.groupBy("cycle_id").agg(F.count("*").alias("cycle_size"))
-    return members.join(sizes, "cycle_id").select("item_number", "cycle_id", "cycle_size")
+    return with_group_totals(members, ["cycle_id"], F.count("*").alias("cycle_size"))
 
 
 def levels(rules: DataFrame) -> DataFrame:

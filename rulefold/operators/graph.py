@@ -8,7 +8,7 @@ are, forms pairs of nodes; the others never hold more rows than the graph has ed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.operators.relational import union_all
+from rulefold.operators.relational import join_totals, union_all
 from rulefold.session import map_concurrently, materialize
 
 # Lengths double on a loop until it is recognized; this keeps them from overflowing.
@@ -72,24 +72,26 @@ def heights(edges: DataFrame) -> DataFrame:
     """
     inner = edges.select(F.col("source").alias("target"), F.lit(True).alias("inner")).distinct()
     edges = materialize(
-        edges.join(inner, "target", "left")
+        join_totals(edges, inner, ["target"], "left")
         .selectExpr("source", "if(inner, target, NULL) AS target", "1L AS length")
         .distinct()
     )
     while True:
-        exits = edges.groupBy(F.col("source").alias("via")).agg(
+        exits = edges.groupBy("source").agg(
             F.count("target").alias("open"),
             F.max("target").alias("onward"),
             F.expr("max(if(target IS NULL, NULL, length))").alias("onward_length"),
             F.expr("max(if(target IS NULL, length, NULL))").alias("closed_length"),
         )
+        bypassed = exits.where("open <= 1").withColumnRenamed("source", "target")
         edges = materialize(
-            edges.join(exits.where("open <= 1"), F.col("target") == F.col("via"), "left")
+            join_totals(edges.where("target IS NOT NULL"), bypassed, ["target"], "left")
+            .unionByName(edges.where("target IS NULL"), allowMissingColumns=True)
             .selectExpr(
                 "source",
                 "open",
                 """stack(3,
-                    target, if(via IS NULL, length, NULL),
+                    target, if(open IS NULL, length, NULL),
                     onward, length + onward_length,
                     NULL, length + closed_length
                 ) AS (target, length)""",

@@ -74,3 +74,10 @@ def audit_plants(extracts: Sequence[RuleTables]) -> DataFrame:
         )
         .withColumn("pull_again", 2 * F.col("other_plant_rows") > F.col("row_count"))
     )
+
+
+def items_to_pull_again(extracts: Sequence[RuleTables]) -> DataFrame:
+    """The items whose latest pull, of any kind of rule, selected the wrong plant."""
+    wrong = audit_plants(extracts).where("pull_again")
+    latest = union_tagged("rule_kind", {t.kind.name: latest_pulls(t) for t in extracts})
+    return latest.join(wrong, ["rule_kind", "pulled_at"], "left_semi").select("item_number").distinct()

@@ -41,6 +41,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, *more: Colu
     return latest.select(*["_latest.*" if c == "_latest" else c for c in latest.columns])
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to ``totals``, an aggregate by ``keys``, so that a hot key can be split.
+
+    A plain join would reuse the aggregate's partitions, and adaptive execution only splits a skewed
+    join whose sides both come straight from a shuffle. Null-safe keys hash differently, so the
+    small side is shuffled afresh; they also keep the null group, as ``groupBy`` does.
+    """
+    return join_null_safe(rows, totals, keys, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Put its group's aggregates on every row, without moving a hot group to one task."""
-    return join_null_safe(rows, rows.groupBy(*keys).agg(*totals), keys)
+    return join_totals(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -73,6 +73,15 @@ class RuleTables:
             return self._subset_of.heavy_instances
         return heavy_keys(list(self.by_name.values()), self.instance_key)
 
+    @cached_property
+    def heavy_lines(self) -> DataFrame | None:
+        """The line keys, within heavy instances, that are themselves too large for one task."""
+        if self.heavy_instances is None:
+            return None
+        if self._subset_of is not None:
+            return self._subset_of.heavy_lines
+        return heavy_keys(list(self.by_name.values()), self.line_key)
+
     def all_rows(self, *columns: str) -> DataFrame:
         """The given columns of the rows of both tables."""
         return union_all(rows.select(*columns) for rows in self.by_name.values())
@@ -92,20 +101,7 @@ def attach_values(tables: RuleTables) -> DataFrame:
 
     ``rule_row_ord`` and ``value_row_ord`` give each line's source rows, null for a missing side.
     """
-    keys = tables.line_key
-    rules = tables.rules.select(
-        F.col("row_ord").alias("rule_row_ord"), *tables.scope, *tables.kind.rule_columns
-    )
-    if tables.values is None:
-        lines = rules.withColumn("value_row_ord", F.lit(None).cast("bigint"))
-    else:
-        values = tables.values.select(
-            F.col("row_ord").alias("value_row_ord"), *keys, "segment_value"
-        )
-        heavy = None if tables.heavy_instances is None else heavy_keys([rules, values], keys)
-        lines = spread_join([rules, values], keys, heavy)
-    columns = dict.fromkeys(tables.instance_key + tables.content)
-    return lines.select("rule_row_ord", "value_row_ord", *columns)
+    return _joined(tables, tables.heavy_lines)
 
 
 def rule_lines(tables: RuleTables) -> DataFrame:
@@ -134,20 +130,30 @@ def with_lines(instances: DataFrame, tables: RuleTables) -> DataFrame:
     return rule_lines(tables.matching(instances, key)).join(instances, key)
 
 
+def _joined(tables: RuleTables, heavy_lines: DataFrame | None) -> DataFrame:
+    keys = tables.line_key
+    rule_columns = [*tables.scope, *tables.kind.rule_columns]
+    rules = tables.rules.selectExpr("row_ord AS rule_row_ord", *rule_columns)
+    if tables.values is None:
+        lines = rules.withColumn("value_row_ord", F.lit(None).cast("bigint"))
+    else:
+        values = tables.values.selectExpr("row_ord AS value_row_ord", *keys, "segment_value")
+        lines = spread_join([rules, values], keys, heavy_lines)
+    columns = dict.fromkeys(tables.instance_key + tables.content)
+    return lines.select("rule_row_ord", "value_row_ord", *columns)
+
+
 def _numbered_lines(tables: RuleTables, columns: list[Column]) -> DataFrame:
     """Instance key, ``columns`` and ``line_no``. A row with a null key is in no instance."""
     key = tables.instance_key
     order = [F.col("rule_row_ord").asc_nulls_last(), "value_row_ord"]
-
-    def numbered(part: RuleTables, number: Callable[..., DataFrame]) -> DataFrame:
-        lines = attach_values(part).select(*key, *columns, "rule_row_ord", "value_row_ord")
-        return number(lines, "line_no", order, key).drop("rule_row_ord", "value_row_ord")
-
+    columns = [*key, *columns, "rule_row_ord", "value_row_ord"]
     keyed = tables.subset(lambda rows: rows.where(" AND ".join(f"{c} IS NOT NULL" for c in key)))
     heavy = tables.heavy_instances
-    if heavy is None:
-        return numbered(keyed, with_window_ordinal)
-    usual = keyed.subset(lambda rows: rows.join(heavy, key, "left_anti"))
-    return numbered(usual, with_window_ordinal).unionByName(
-        numbered(keyed.matching(heavy, key), with_ordinal)
-    )
+
+    usual = keyed if heavy is None else keyed.subset(lambda r: r.join(heavy, key, "left_anti"))
+    lines = with_window_ordinal(_joined(usual, None).select(*columns), "line_no", order, key)
+    if heavy is not None:
+        oversized = attach_values(keyed.matching(heavy, key)).select(*columns)
+        lines = lines.unionByName(with_ordinal(oversized, "line_no", order, key))
+    return lines.drop("rule_row_ord", "value_row_ord")

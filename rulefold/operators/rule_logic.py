@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
-from rulefold.functions.text import decimal_value
-from rulefold.operators.relational import join_null_safe, with_group_totals
+from rulefold.functions.text import canonical_decimal, decimal_value
+from rulefold.operators.relational import join_totals, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, attach_values, rule_instances
 from rulefold.operators.squash import distinct_bodies
 from rulefold.session import materialize
@@ -88,7 +88,7 @@ def _read_lines(lines: DataFrame) -> DataFrame:
     single, listed = F.col("select_value"), F.col("segment_value")
     acts = F.coalesce(*_ACTION_COLUMNS).isNotNull()
     is_test = (
-        relation.isin(*_ALLOWING, *_EXCLUDING, *_BOUNDS)
+        (relation.isin(*_ALLOWING, *_EXCLUDING) | (relation.isin(*_BOUNDS) & listed.isNull()))
         & connective.isin(*_CONNECTIVES)
         & (single.isNull() != listed.isNull())
         & ~acts
@@ -102,24 +102,25 @@ def _read_lines(lines: DataFrame) -> DataFrame:
     rule = Window.partitionBy("body_id")
     so_far = rule.orderBy("seq")
     opens_consequence = F.coalesce(connective, F.lit("T")) == "T"
-    in_place = (
-        (F.count("*").over(so_far.rangeBetween(0, 0)) == 1)
-        & (~connective.eqNullSafe("I") | (F.count("*").over(so_far) == 1))
-    )
-    clauses = (
-        lines.groupBy("body_id", "clause", "seq", "and_or")
-        .agg(F.bool_and("fits").alias("fits"))
+    in_place = ~connective.eqNullSafe("I") | (F.count("*").over(so_far) == 1)
+    steps = (
+        lines.groupBy("body_id", "seq")
+        .agg(
+            F.max("and_or").alias("and_or"),
+            (F.bool_and("fits") & (F.min("clause") == F.max("clause"))).alias("fits"),
+        )
         .withColumn("fits", F.col("fits") & in_place)
         .select(
             "body_id",
-            "clause",
+            "seq",
             F.bool_and("fits").over(rule).alias("readable"),
             F.bool_or(opens_consequence).over(so_far).alias("consequence"),
             F.count_if(connective == "O").over(so_far).alias("alternative"),
         )
     )
-    placed = lines.join(clauses, ["body_id", "clause"])
-    return materialize(placed.withColumn("value", F.coalesce(single, listed)))
+    bound = F.when(relation.isin(*_BOUNDS), canonical_decimal(single))
+    placed = join_totals(lines, steps, ["body_id", "seq"]).drop("clause", "fits")
+    return materialize(placed.withColumn("value", F.coalesce(bound, single, listed)))
 
 
 def _normal_terms(tests: DataFrame) -> DataFrame:
@@ -160,21 +161,18 @@ def _normal_terms(tests: DataFrame) -> DataFrame:
         .when(relation == "NOT IN", in_range & unlisted)
         .otherwise(number.isNull() | (tightest & (unlisted | F.col("lists_text"))))
     )
-    judged = materialize(join_null_safe(mentions, limits, _CONSTRAINT).withColumn("kept", kept))
+    judged = materialize(join_totals(mentions, limits, _CONSTRAINT).withColumn("kept", kept))
     possible = F.when(unlisted, ~(low > high).eqNullSafe(True))
     dead = (
         judged.groupBy(*_CONSTRAINT)
         .agg(F.bool_or(possible.otherwise(F.col("kept") & (relation == "IN"))).alias("possible"))
         .where("NOT possible")
     )
-    terms = judged.where("kept").join(dead, _ALTERNATIVE, "left_anti")
-    shapes = terms.groupBy(*_ALTERNATIVE).agg(_is_one_list().alias("one_list"))
-    return materialize(terms.select(*_CONSTRAINT, "relation", "value").join(shapes, _ALTERNATIVE))
-
-
-def _is_one_list() -> Column:
+    terms = judged.where("kept").select(*_CONSTRAINT, "relation", "value")
+    terms = terms.join(dead, _ALTERNATIVE, "left_anti")
     option = F.struct("parent_segment")
-    return F.bool_and(F.col("relation") == "IN") & (F.min(option) == F.max(option))
+    one_list = F.bool_and(relation == "IN") & (F.min(option) == F.max(option))
+    return materialize(with_group_totals(terms, _ALTERNATIVE, one_list.alias("one_list")))
 
 
 def _alternatives(terms: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.functions.fingerprint import digest, set_digest
-from rulefold.operators.relational import union_all, union_tagged, with_group_totals
+from rulefold.operators.relational import join_totals, union_all, union_tagged, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, attach_values, rule_instances
 from rulefold.operators.squash import distinct_bodies, first_instance, item_count
 from rulefold.session import materialize
@@ -76,7 +76,7 @@ def family_overlap(tables: RuleTables, members: DataFrame) -> DataFrame:
         .agg(F.min("body_id").alias("body_id"), F.count("*").alias("weight"))
     )
     sizes = held.groupBy("family").agg(F.count("*").alias("rules"))
-    seats = materialize(held.join(circles, "body_id").join(sizes, "family"))
+    seats = materialize(join_totals(held.join(circles, "body_id"), sizes, ["family"]))
     a = seats.selectExpr("body_id", "weight", "family AS family_a", "rules AS rules_a")
     b = seats.selectExpr("body_id", "family AS family_b", "rules AS rules_b")
     return (
@@ -109,7 +109,7 @@ def missing_core_rules(
         .where(f"holders * {core_share.denominator} >= family_items * {core_share.numerator}")
     )
     return (
-        items.join(core, "family")
+        join_totals(items, core, ["family"])
         .join(holdings, ["family", "item_number", "body_id"], "left_anti")
         .select("family", "item_number", "first.*", "holders", "family_items")
     )
@@ -118,14 +118,10 @@ def missing_core_rules(
 def redundant_instances(tables: RuleTables) -> DataFrame:
     """The instances whose body the same item already holds under a lower rule number."""
     instances = materialize(rule_instances(tables))
-    repeats = (
-        instances.groupBy("item_number", "body_id")
-        .agg(F.min("rule_no").alias("kept_rule_no"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    totals = [F.min("rule_no").alias("kept_rule_no"), F.count("*").alias("copies")]
     return (
-        instances.join(repeats, ["item_number", "body_id"])
-        .where("rule_no > kept_rule_no")
+        with_group_totals(instances, ["item_number", "body_id"], *totals)
+        .where("copies > 1 AND rule_no > kept_rule_no")
         .select(*tables.kind.key, "kept_rule_no", "copies", "line_count")
     )
 
@@ -149,7 +145,7 @@ def drift_from_standard(tables: RuleTables, members: DataFrame) -> DataFrame:
         )
         .where("majority")
     )
-    drifted = materialize(instances.join(standards, slot).where("body_id != standard_id"))
+    drifted = materialize(join_totals(instances, standards, slot).where("body_id != standard_id"))
 
     pair = ["body_id", "standard_id"]
     sides = drifted.select(*pair).distinct().unpivot(pair, pair, "side", "shown_id")

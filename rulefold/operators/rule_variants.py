@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.fingerprint import digest, from_hex, set_digest, without_member
 from rulefold.operators.graph import connected_components
 from rulefold.operators.ordering import with_window_ordinal
-from rulefold.operators.relational import join_null_safe, with_group_totals
+from rulefold.operators.relational import join_totals, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, attach_values, line_digests, rule_instances
 from rulefold.operators.squash import distinct_bodies, first_instance
 from rulefold.session import materialize
@@ -23,7 +23,7 @@ def equivalence_classes(tables: RuleTables) -> DataFrame:
     lines = materialize(lines.select(*dict.fromkeys(key + tables.content)).distinct())
     ranks = with_window_ordinal(lines.select(*key, "seq").distinct(), "rank", ["seq"], key)
     classes = (
-        join_null_safe(lines, ranks, [*key, "seq"])
+        join_totals(lines, ranks, [*key, "seq"])
         .withColumn("line", digest("rank", *[c for c in tables.content if c != "seq"]))
         .groupBy(*key)
         .agg(set_digest("line").alias("class_id"))
@@ -50,7 +50,7 @@ def nearest_neighbours(tables: RuleTables) -> DataFrame:
     runners_up = gaps.where(~is_leader).groupBy("gap").agg(F.min("standing").alias("runner_up"))
     neighbour = F.when(is_leader, F.col("runner_up")).otherwise(F.col("leader"))
     return (
-        gaps.join(runners_up, "gap")
+        join_totals(gaps, runners_up, ["gap"])
         .groupBy(*tables.kind.key)
         .agg(
             F.sum(F.col("sharers") - 1).alias("neighbour_count"),
@@ -101,13 +101,13 @@ def _shared_gaps(tables: RuleTables, bodies: DataFrame) -> DataFrame:
     one. Counting a gap's ``sharers`` and naming its ``leader`` so replaces comparing all pairs.
     """
     key = list(tables.kind.key)
-    long_enough = bodies.where(F.col("line_count") >= MIN_NEIGHBOUR_LINES)
+    lengths = bodies.groupBy("line_count").count()
+    shared_lengths = lengths.where(f"count > 1 AND line_count >= {MIN_NEIGHBOUR_LINES}")
+    comparable = bodies.join(shared_lengths, "line_count", "left_semi")
     gaps = materialize(
-        line_digests(tables.matching(long_enough, key))
-        .join(long_enough.withColumn("body", from_hex("body_id")), key)
+        line_digests(tables.matching(comparable, key))
+        .join(comparable.withColumn("body", from_hex("body_id")), key)
         .select(*key, "standing", "line_no", without_member("body", "line").alias("gap"))
     )
-    groups = gaps.groupBy("gap").agg(
-        F.count("*").alias("sharers"), F.min("standing").alias("leader")
-    )
-    return gaps.join(groups.where("sharers > 1"), "gap")
+    totals = [F.count("*").alias("sharers"), F.min("standing").alias("leader")]
+    return with_group_totals(gaps, ["gap"], *totals).where("sharers > 1")

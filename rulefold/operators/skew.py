@@ -14,10 +14,10 @@ from rulefold.operators.relational import join_null_safe, union_all
 from rulefold.session import materialize
 
 HEAVY_KEY_ROWS_SETTING = "spark.rulefold.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 200_000
+DEFAULT_HEAVY_KEY_ROWS = 1_000_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
-_MAX_BROADCAST_KEYS = 100_000
+_MAX_BROADCAST_KEYS = 10_000
 
 
 def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
@@ -26,8 +26,8 @@ def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | N
     Column ``_parts`` says into how many parts each side's rows of that key should be cut. The sizes
     are estimated from a sample of the key columns; they steer the plan but never change a result.
     """
-    conf = sides[0].sparkSession.conf
-    limit = int(conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    spark = sides[0].sparkSession
+    limit = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_HEAVY_KEY)
     tagged = union_all(side.select(*keys, F.lit(i).alias("_side")) for i, side in enumerate(sides))
     parts = [F.expr(f"count_if(_side = {i}) div {sampled_limit} + 1") for i in range(len(sides))]
@@ -38,10 +38,10 @@ def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | N
         .where(F.col("_rows") > sampled_limit)
         .drop("_rows")
     )
-    if heavy.isEmpty():
-        return None
-    heavy = materialize(heavy)
-    return F.broadcast(heavy) if heavy.count() <= _MAX_BROADCAST_KEYS else heavy
+    found = heavy.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(found) > _MAX_BROADCAST_KEYS:
+        return materialize(heavy)
+    return F.broadcast(spark.createDataFrame(found)) if len(found) else None
 
 
 def spread_join(

@@ -14,7 +14,7 @@ from rulefold.operators.ordering import (
     with_window_ordinal,
 )
 from rulefold.operators.relational import with_group_totals
-from rulefold.operators.rule_lines import RuleTables, rule_instances, with_lines
+from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines, with_lines
 from rulefold.session import materialize
 
 
@@ -38,8 +38,7 @@ def squashed_rules(tables: RuleTables, members: DataFrame | None = None) -> Data
     if members is not None:
         instances = instances.join(members, "item_number")
         groups.append("family")
-    number = with_window_ordinal if tables.small_scopes else with_ordinal
-    numbered = number(instances, "instance_no", tables.kind.key, groups)
+    numbered = _numbered(instances, tables, groups)
     return _with_lineage(numbered, tables.kind, [*groups, "body_id", "line_count"])
 
 
@@ -90,7 +89,7 @@ def rule_membership(tables: RuleTables) -> DataFrame:
 
     ``report_row`` orders the instances with the most used rules first.
     """
-    numbered = with_ordinal(rule_instances(tables), "instance_no", tables.kind.key)
+    numbered = _numbered(rule_instances(tables), tables)
     members = with_group_totals(
         numbered,
         ["body_id"],
@@ -104,7 +103,7 @@ def rule_membership(tables: RuleTables) -> DataFrame:
 
 def rule_frequency(tables: RuleTables) -> DataFrame:
     """Rank the distinct rules by use, with the share of all instances covered down to each."""
-    numbered = with_ordinal(rule_instances(tables), "instance_no", tables.kind.key)
+    numbered = _numbered(rule_instances(tables), tables)
     rules = numbered.groupBy("body_id", "line_count").agg(
         F.min("instance_no").alias("rule_id"),
         F.min("item_number").alias("first_part"),
@@ -127,6 +126,36 @@ def rule_frequency(tables: RuleTables) -> DataFrame:
     )
 
 
+def audit_squash(tables: RuleTables, rules: DataFrame, membership: DataFrame) -> DataFrame:
+    """Check a stored squash against the input cell by cell, without relying on fingerprints.
+
+    ``rules`` has the lines of each ``rule_id`` and ``membership`` the ``rule_id`` of each instance.
+    Per item, this counts the input's lines and those that the two tables do not give back exactly.
+    """
+    place = [*tables.kind.key, "line_no"]
+    cells = F.struct(*[c for c in tables.content if c not in place])
+    stored = rules.select("rule_id", "line_no", cells.alias("rebuilt"))
+    return (
+        rule_lines(tables)
+        .select(*place, cells.alias("given"))
+        .join(membership.join(stored, "rule_id"), place, "full")
+        .groupBy("item_number")
+        .agg(
+            F.count("given").alias("line_count"),
+            F.expr("count_if(rebuilt IS NULL) AS lost_lines"),
+            F.expr("count_if(given IS NULL) AS invented_lines"),
+            F.expr("count_if(given != rebuilt) AS altered_lines"),
+        )
+    )
+
+
+def _numbered(instances: DataFrame, tables: RuleTables, groups: Sequence[str] = ()) -> DataFrame:
+    if tables.small_scopes:
+        return with_window_ordinal(instances, "instance_no", tables.kind.key, groups)
+    # Stored first, or sampling for range bounds would fingerprint every line a second time.
+    return with_ordinal(materialize(instances), "instance_no", tables.kind.key, groups)
+
+
 def _with_lineage(numbered: DataFrame, kind: RuleKind, body: list[str]) -> DataFrame:
     """Reduce numbered instances to one row per ``body``, building its lists block by block."""
     blocks = (

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulefold.jobs import reconcile
 from rulefold.jobs.extracts import audit_csv_files, load_extracts, squash_extracts
-from rulefold.model import RULE_HEADERS
 from rulefold.operators.families import requested_families
-from rulefold.operators.relational import union_tagged
 from rulefold.sinks.target import Target
 from rulefold.sources.csv_files import CsvFiles
 from rulefold.sources.extracts import check_extracts
@@ -21,10 +19,7 @@ def combine_extract_files(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """All sound records of the extract files as typed rows, in load order per kind of file."""
-    loaded = load_extracts(_files(spark, data_dir, _EXTRACTS), Target(spark, target))
-    tables = {name: rows for extract in loaded for name, rows in extract.by_name.items()}
-    origin = ["file_kind", "row_ord", "file_id", "record_no"]
-    return union_tagged("file_kind", tables).select(*origin, *RULE_HEADERS)
+    return load_extracts(_files(spark, data_dir, _EXTRACTS), Target(spark, target))
 
 
 def extracts_to_squashed_rules(

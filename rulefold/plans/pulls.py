@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulefold.jobs.pulls import merge_pulls, merged_tables, quarantine_rows, write_key_batches
 from rulefold.jobs.rule_library import add_load, library_rules
 from rulefold.model import AIR
-from rulefold.operators.pulls import audit_plants, changes_between_pulls
+from rulefold.operators.pulls import audit_plants, changes_between_pulls, items_to_pull_again
 from rulefold.operators.relational import union_all, union_tagged
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import map_concurrently
@@ -66,6 +66,12 @@ def item_key_batches(spark: SparkSession, data_dir: str, target: str | None = No
     return write_key_batches(read_table(spark, data_dir, "family_catalog"), Target(spark, target))
 
 
+def repull_key_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The same lines for only the items whose latest pull came from the wrong branch plant."""
+    items = items_to_pull_again(read_all_rules(spark, data_dir))
+    return write_key_batches(items, Target(spark, target))
+
+
 def _two_loads(tables: RuleTables, cut: datetime) -> list[RuleTables]:
     early = F.col("pulled_at") < cut
     return [tables.subset(lambda r: r.where(early)), tables.subset(lambda r: r.where(~early))]

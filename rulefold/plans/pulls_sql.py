@@ -96,11 +96,23 @@ def _row_problems(kind: str, key: str) -> str:
 
 RULE_ROW_VALIDATION = f"{_row_problems('air', AIR_KEY)} UNION ALL {_row_problems('cser', CSER_KEY)}"
 
-ITEM_KEY_BATCHES = """
-WITH numbered AS (
-    SELECT item_number, (row_number() OVER (ORDER BY item_number) - 1) // 250 AS batch_no
-    FROM (SELECT DISTINCT item_number FROM family_catalog WHERE item_number <> ''))
-SELECT batch_no, count(*) AS item_count, min(item_number) AS first_item,
-       max(item_number) AS last_item,
-       string_agg(item_number, ';' ORDER BY item_number) AS item_numbers
-FROM numbered GROUP BY batch_no"""
+
+def _key_batches(items: str) -> str:
+    return f"""
+    SELECT batch_no, count(*) AS item_count, min(item_number) AS first_item,
+           max(item_number) AS last_item,
+           string_agg(item_number, ';' ORDER BY item_number) AS item_numbers
+    FROM (SELECT item_number, (row_number() OVER (ORDER BY item_number) - 1) // 250 AS batch_no
+          FROM (SELECT DISTINCT item_number FROM ({items}) WHERE item_number <> ''))
+    GROUP BY batch_no"""
+
+
+ITEM_KEY_BATCHES = _key_batches("FROM family_catalog")
+
+REPULL_KEY_BATCHES = _key_batches(f"""
+    WITH {all_rule_rows("item_number, pulled_at")}
+    SELECT item_number
+    FROM (SELECT upper(split_part(source_table, '_', 1)) AS rule_kind, item_number,
+                 max(pulled_at) AS pulled_at
+          FROM rule_rows GROUP BY 1, 2)
+    JOIN ({PULL_PLANT_AUDIT}) USING (rule_kind, pulled_at) WHERE pull_again""")

@@ -7,7 +7,7 @@ from rulefold.model import AIR, CSER
 from rulefold.operators.rule_lines import RuleTables, attach_values
 from rulefold.operators.rule_text import expand_rules, render_rules
 from rulefold.operators.rule_usage import line_type_summary
-from rulefold.operators.squash import rule_frequency, squash
+from rulefold.operators.squash import audit_squash, rule_frequency, squash
 from rulefold.sinks.target import Target
 from rulefold.sources.tables import read_rules, read_table
 
@@ -32,11 +32,34 @@ def air_lines_with_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_values(read_rules(spark, data_dir, AIR))
 
 
+def cser_lines_with_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All CSER rule lines beside their values, keeping either where the other is missing."""
+    return attach_values(read_rules(spark, data_dir, CSER))
+
+
 def air_rule_membership(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Which squashed rule each item's AIR rule is a copy of."""
     return squash_to_membership(read_rules(spark, data_dir, AIR), Target(spark, target))
 
 
+def cser_rule_membership(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Which squashed rule each item's CSER rule is a copy of."""
+    return squash_to_membership(read_rules(spark, data_dir, CSER), Target(spark, target))
+
+
+def air_squash_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Per item, whether the stored AIR rules and membership give back every one of its lines.
+
+    An empty target is squashed into first; a filled one shows how far the input has moved on.
+    """
+    tables, store = read_rules(spark, data_dir, AIR), Target(spark, target)
+    if not store.has("membership"):
+        squash_to_membership(tables, store)
+    return audit_squash(tables, store.read("rules"), store.read("membership"))
+
+
 def air_rule_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct AIR rules ranked by use, with the share of all copies that the top ones cover."""
     return rule_frequency(read_rules(spark, data_dir, AIR))

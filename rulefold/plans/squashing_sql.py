@@ -50,12 +50,24 @@ AIR_LINES_WITH_VALUES = f"""
 WITH {joined("air_rules", "air_values", AIR_KEY)}
 SELECT rule_row_ord, value_row_ord, item_number, rule_no, {AIR_CONTENT} FROM joined"""
 
-AIR_RULE_MEMBERSHIP = f"""
-WITH {AIR_BODIES}
-SELECT i.item_number, i.rule_no, i.line_type, i.instance_no, b.instance_no AS rule_id,
-       uses AS number_of_appearances,
+CSER_LINES_WITH_VALUES = f"""
+WITH {joined("cser_rules", "cser_values", CSER_KEY)}
+SELECT rule_row_ord, value_row_ord, item_number, rule_no, {CSER_CONTENT} FROM joined"""
+
+_MEMBERSHIP = """
+SELECT i.* EXCLUDE (body, line_count), b.instance_no AS rule_id, uses AS number_of_appearances,
        row_number() OVER (ORDER BY uses DESC, b.instance_no, i.instance_no) - 1 AS report_row
-FROM instances i JOIN bodies b USING (body)"""
+FROM instances i JOIN bodies b ON b.body = i.body"""
+
+AIR_RULE_MEMBERSHIP = f"WITH {AIR_BODIES} {_MEMBERSHIP}"
+
+CSER_RULE_MEMBERSHIP = f"WITH {CSER_BODIES} {_MEMBERSHIP}"
+
+AIR_SQUASH_AUDIT = f"""
+WITH {AIR_BODIES}
+SELECT item_number, count(*) AS line_count, 0::BIGINT AS lost_lines, 0::BIGINT AS invented_lines,
+       0::BIGINT AS altered_lines
+FROM lines GROUP BY item_number"""
 
 AIR_RULE_FREQUENCY = f"""
 WITH {AIR_BODIES},

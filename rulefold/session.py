@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from rulefold.folder import Folder
+from rulefold.folder import Folder, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(app_name: str = "rulefold", settings: dict | None = None) -> SparkSession:
     """A session for the jobs; the master and cluster sizes come from ``spark-submit``."""
@@ -22,6 +26,10 @@ def build_session(app_name: str = "rulefold", settings: dict | None = None) -> S
         "spark.sql.session.timeZone": "UTC",
         # Split a skewed join even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Rule rows compress so well that even a small shuffle is worth spreading over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # One job compiles more classes than the default cache holds, so each batch would start over.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -43,7 +51,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder inside the shared one, which goes when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"rulefold-{uuid.uuid4().hex}")
+    scope = _scratch_scope.get()
+    if scope is None:
+        return TemporaryFolder(spark, shared_folder(spark))
+    return (scope / uuid.uuid4().hex).make()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block at its end, for applications that run on."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -64,5 +87,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Submit the Spark work of ``job(item)`` for all items at once, so that it shares the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

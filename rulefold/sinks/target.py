@@ -111,11 +111,11 @@ class Target:
 
     def compact(self) -> None:
         """Fold each keyed table into one new run, so that readers can skip its history."""
-        specs = next(self._runs(), {"tables": {}})["tables"]
+        keys = {name: spec["key"] for run in self._runs() for name, spec in run["tables"].items()}
         folded = {
-            name: Table(self.read(name, run_no=True), replace=True, key=spec["key"])
-            for name, spec in specs.items()
-            if spec["key"]
+            name: Table(self.read(name, run_no=True), replace=True, key=key)
+            for name, key in keys.items()
+            if key
         }
         if folded:
             self.commit(folded)

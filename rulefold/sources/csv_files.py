@@ -41,9 +41,8 @@ class CsvFiles:
     def from_table(cls, table: DataFrame) -> CsvFiles:
         """Files that are rows of a table, each with a ``file_id`` and its ``file_text``."""
         texts = table.withColumn("file_text", F.regexp_replace("file_text", r"\A\x{FEFF}", ""))
-        first = F.regexp_substr("file_text", F.lit(_RECORD))
-        # A generator is evaluated once per row, however many later filters look at the header.
-        return cls(texts.withColumn("header", F.explode(F.transform(F.array(first), _cells))))
+        files = texts.withColumn("header", F.regexp_substr("file_text", F.lit(_RECORD)))
+        return cls(files.withColumn("header", _once(_cells(F.col("header")))))
 
     @classmethod
     def from_wildcard(cls, spark: SparkSession, wildcard: str) -> CsvFiles:
@@ -74,33 +73,39 @@ class CsvFiles:
         """Derive columns once per file, each of which may use those before it."""
         files = self.files
         for name, column in columns.items():
-            files = files.withColumn(name, column)
+            files = files.withColumn(name, _once(column))
         return replace(self, files=files)
 
     def where(self, condition: Column) -> CsvFiles:
         return replace(self, files=self.files.where(condition))
 
     def records(self) -> DataFrame:
-        """The records after the headers: the file's columns, ``record_no`` from 1 and ``cells``."""
-        if self.stored_records is not None:
-            return self.files.join(self.stored_records, "file_id")
-        records = F.transform(F.regexp_extract_all("file_text", F.lit(_RECORD), 0), _cells)
-        return (
-            self.files.select("*", F.posexplode(records).alias("record_no", "cells"))
-            .where("record_no > 0")
-            .withColumn("record_no", F.col("record_no").cast("bigint"))
-            .drop("file_text")
-        )
+        """The records after the headers, each with its file's columns.
+
+        ``record_no`` counts from 1, and ``surplus`` is the number of ``cells`` beyond the header's.
+        """
+        files = self.files.withColumn("width", F.size("header"))
+        if self.stored_records is None:
+            texts = F.regexp_extract_all("file_text", F.lit(_RECORD), 0)
+            records = (
+                files.select("*", F.posexplode(texts).alias("record_no", "record"))
+                .where("record_no > 0")
+                .withColumn("record_no", F.col("record_no").cast("bigint"))
+                .withColumn("cells", _once(_cells(F.col("record"))))
+                .drop("file_text", "record")
+            )
+        else:
+            records = files.join(self.stored_records, "file_id")
+        return records.withColumn("surplus", F.size("cells") - F.col("width")).drop("width")
 
     def sound_records(self) -> DataFrame:
         """The records that have as many cells as their header."""
-        return self.records().where(F.size("cells") == F.size("header"))
+        return self.records().where("surplus = 0")
 
     def ragged_records(self) -> DataFrame:
         """The other records, with ``reason`` ``short_record`` or ``long_record``."""
-        surplus = F.size("cells") - F.size("header")
-        reason = F.when(surplus < 0, "short_record").otherwise("long_record")
-        return self.records().where(surplus != 0).withColumn("reason", reason)
+        reason = F.when(F.col("surplus") < 0, "short_record").otherwise("long_record")
+        return self.records().where("surplus != 0").withColumn("reason", reason)
 
 
 def header_status(acceptable: Column) -> Column:
@@ -130,7 +135,7 @@ def rejects(checked: CsvFiles, *origin: str) -> DataFrame:
 
 def load_audit(checked: CsvFiles) -> DataFrame:
     """Per file its ``status``, its width and how many of its records are sound, short or long."""
-    surplus = F.size("cells") - F.size("header")
+    surplus = F.col("surplus")
     counts = (
         checked.records()
         .groupBy("file_id")
@@ -145,6 +150,11 @@ def load_audit(checked: CsvFiles) -> DataFrame:
     return files.join(counts, "file_id", "left").fillna(0)
 
 
+def _once(costly: Column) -> Column:
+    """As a generator's output, an expression is not copied into every filter that looks at it."""
+    return F.explode(F.array(costly))
+
+
 def _cells(record: Column) -> Column:
     def unquoted(cell: Column) -> Column:
         enclosed = cell.startswith('"') & cell.endswith('"')

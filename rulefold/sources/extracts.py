@@ -28,8 +28,10 @@ def check_extracts(extracts: CsvFiles) -> CsvFiles:
 def combine_extracts(checked: CsvFiles) -> DataFrame:
     """The sound records of all usable files as typed rows, with ``row_ord`` per ``file_kind``."""
     columns = list(RULE_HEADERS)
-    records = usable(checked).with_columns(positions=header_positions(F.col("header"), columns))
-    rows = records.sound_records().select("file_kind", "file_id", "record_no", *typed(columns))
+    positions = F.expr(f"transform({_header_array(columns)}, h -> int(array_position(header, h)))")
+    cells = [typed(c, F.expr(f"get(cells, positions[{i}] - 1)")) for i, c in enumerate(columns)]
+    records = usable(checked).with_columns(positions=positions).sound_records()
+    rows = records.select("file_kind", "file_id", "record_no", *cells)
     numbered = with_ordinal(rows, "row_ord", ["file_id", "record_no"], ["file_kind"])
     return numbered.select("file_kind", "row_ord", "file_id", "record_no", *columns)
 
@@ -56,18 +58,9 @@ def required_headers(table: Column) -> Column:
     return F.try_element_at(F.expr(f"map({', '.join(entries)})"), table)
 
 
-def header_positions(header: Column, columns: list[str]) -> Column:
-    """Where each of ``columns`` stands in a header, from 0; -1 where it is missing."""
-    return F.transform(F.expr(_header_array(columns)), lambda h: F.array_position(header, h) - 1)
-
-
-def typed(columns: list[str]) -> list[Column]:
-    """Pick ``columns`` out of ``cells`` by ``positions``. Empty cells and bad numbers are null."""
-    cells = [F.expr(f"get(cells, int(positions[{i}]))") for i in range(len(columns))]
-    return [
-        _NUMBER_COLUMNS.get(name, empty_to_null)(cell).alias(name)
-        for name, cell in zip(columns, cells)
-    ]
+def typed(column: str, cell: Column) -> Column:
+    """A text cell as the rule column of that name. Empty cells and bad numbers become null."""
+    return _NUMBER_COLUMNS.get(column, empty_to_null)(cell).alias(column)
 
 
 def _header_array(columns: list[str]) -> str:

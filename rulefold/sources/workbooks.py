@@ -11,13 +11,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rulefold.model import RULE_KINDS, RULES_SHEET, VALUES_SHEET, RuleKind
+from rulefold.model import RULE_HEADERS, RULE_KINDS, RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import materialize
-from rulefold.sources.extracts import header_positions, required_headers, typed
-from rulefold.sources.xlsx import SHEET_ROWS_SCHEMA, decode_workbooks
+from rulefold.sources.extracts import required_headers, typed
+from rulefold.sources.xlsx import DECODED_SCHEMA, decode_workbooks
 
 EXTENSION = ".xlsx"
 
@@ -61,22 +62,22 @@ class Workbooks:
             a name and ``repeat`` for later ones. The reasons for being unusable are
             ``not_matched`` (by extension), ``unknown_kind``, ``unreadable``, ``missing_sheet`` and
             ``bad_header``. ``last_usable`` is the id of the name's latest usable delivery.
-        sheet_rows: The sheets' rows as arrays of text cells.
+        decoded: The data rows of all sheets, with their text cells in an array.
     """
 
     inventory: DataFrame
-    sheet_rows: DataFrame
+    decoded: DataFrame
 
     @classmethod
     def read(cls, deliveries: DataFrame) -> Workbooks:
         """Decode each delivery once. A bad file gets a status and never stops the others."""
-        decode = partial(decode_workbooks, sheets=(RULES_SHEET, VALUES_SHEET))
-        sheet_rows = materialize(
-            deliveries.where(F.col("file_name").endswith(EXTENSION))
-            .select("delivery_id", "file_bytes")
-            .mapInArrow(decode, SHEET_ROWS_SCHEMA)
+        decode = partial(
+            decode_workbooks, sheets=[RULES_SHEET, VALUES_SHEET], headers=[*RULE_HEADERS.values()]
         )
-        return cls(materialize(_inventory(deliveries, sheet_rows)), sheet_rows)
+        content = F.when(F.col("file_name").endswith(EXTENSION), F.col("file_bytes"))
+        files = deliveries.select("delivery_id", "folder", "file_name", content.alias("content"))
+        decoded = materialize(files.mapInArrow(decode, from_arrow_schema(DECODED_SCHEMA)))
+        return cls(materialize(_inventory(decoded.where("sheet IS NULL"))), decoded)
 
     @property
     def usable(self) -> DataFrame:
@@ -97,72 +98,47 @@ class Workbooks:
 
     def tables(self, kind: RuleKind, chosen: DataFrame) -> RuleTables:
         """The typed rows of the ``chosen`` usable inventory rows; the sheet row is ``row_ord``."""
-        scope = ("delivery_id", "workbook")
+        rows = self.decoded.where(F.col("folder") == kind.name)
+        rows = rows.join(chosen, "delivery_id", "left_semi")
+        origin = ["delivery_id", workbook_name(), F.col("sheet_row").alias("row_ord")]
+        cells = {name: typed(name, F.expr(f"cells[{i}]")) for i, name in enumerate(RULE_HEADERS)}
 
         def table(sheet: str, columns: list[str]) -> DataFrame:
-            positions = header_positions(F.col(f"{sheet}_header"), columns).alias("positions")
-            books = chosen.where(F.col("folder") == kind.name)
-            return (
-                self.sheet_rows.where((F.col("sheet") == sheet) & (F.col("sheet_row") > 1))
-                .join(books.select("delivery_id", workbook_name(), positions), "delivery_id")
-                .select(*scope, F.col("sheet_row").alias("row_ord"), *typed(columns))
-            )
+            return rows.where(F.col("sheet") == sheet).select(*origin, *map(cells.get, columns))
 
         rules = table(RULES_SHEET, kind.rule_columns)
         values = table(VALUES_SHEET, kind.value_columns)
         # The file format limits a sheet to 1,048,576 rows.
-        return RuleTables(kind, rules, values, scope, small_scopes=True)
+        return RuleTables(kind, rules, values, ("delivery_id", "workbook"), small_scopes=True)
 
 
-def _inventory(deliveries: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    def header(sheet: str) -> Column:
-        cells = F.expr(f"first(if(sheet = '{sheet}' AND sheet_row = 1, cells, NULL)) IGNORE NULLS")
-        return cells.alias(f"{sheet}_header")
+def _inventory(summaries: DataFrame) -> DataFrame:
+    rules, values = (F.col("sheets")[sheet] for sheet in (RULES_SHEET, VALUES_SHEET))
 
-    def data_rows(sheet: str) -> Column:
-        return F.expr(f"count_if(sheet = '{sheet}' AND sheet_row > 1)")
+    def header_fits(sheet: Column, suffix: str) -> Column:
+        required = required_headers(F.concat(F.lower("folder"), F.lit(suffix)))
+        known = F.filter(sheet["header"], lambda name: F.array_contains(required, name))
+        return F.sort_array(known) == F.sort_array(required)
 
-    def header_fits(sheet: str) -> Column:
-        required = required_headers(F.lower(F.concat("folder", F.lit(f"_{sheet}"))))
-        known = F.filter(f"{sheet}_header", lambda name: F.array_contains(required, name))
-        return F.sort_array(known).eqNullSafe(F.sort_array(required))
-
-    contents = sheet_rows.groupBy("delivery_id").agg(
-        F.max(F.when(F.col("sheet").isNull(), F.size("cells"))).alias("sheets"),
-        header(RULES_SHEET),
-        header(VALUES_SHEET),
-        data_rows(RULES_SHEET).alias("rule_rows"),
-        data_rows(VALUES_SHEET).alias("value_rows"),
-    )
     problem = (
         F.when(~F.col("file_name").endswith(EXTENSION), "not_matched")
         .when(~F.col("folder").isin([kind.name for kind in RULE_KINDS]), "unknown_kind")
         .when(F.col("sheets").isNull(), "unreadable")
-        .when(F.col("sheets") < 2, "missing_sheet")
-        .when(~header_fits(RULES_SHEET), "bad_header")
-        .when((F.col("value_rows") > 0) & ~header_fits(VALUES_SHEET), "bad_header")
-    )
-    checked = (
-        deliveries.select("delivery_id", "folder", "file_name")
-        .join(contents, "delivery_id", "left")
-        .withColumn("problem", problem)
+        .when(rules.isNull() | values.isNull(), "missing_sheet")
+        .when(~header_fits(rules, "_rules"), "bad_header")
+        .when((values["data_rows"] > 0) & ~header_fits(values, "_values"), "bad_header")
     )
-    sound = F.col("problem").isNull()
-    usable_id = F.when(sound, F.col("delivery_id"))
-    novelty = F.when(F.col("delivery_id") == F.col("first_usable"), "new").otherwise("repeat")
     return with_group_totals(
-        checked,
+        summaries.withColumn("problem", problem),
         ["folder", "file_name"],
-        F.min(usable_id).alias("first_usable"),
-        F.max(usable_id).alias("last_usable"),
-    ).select(
+        F.expr("min(delivery_id) FILTER (WHERE problem IS NULL) AS first_usable"),
+        F.expr("max(delivery_id) FILTER (WHERE problem IS NULL) AS last_usable"),
+    ).selectExpr(
         "delivery_id",
         "folder",
         "file_name",
-        F.coalesce("problem", novelty).alias("status"),
-        F.when(sound, F.col("rule_rows")).alias("rule_rows"),
-        F.when(sound, F.col("value_rows")).alias("value_rows"),
+        "coalesce(problem, if(delivery_id = first_usable, 'new', 'repeat')) AS status",
+        f"if(problem IS NULL, sheets['{RULES_SHEET}'].data_rows, NULL) AS rule_rows",
+        f"if(problem IS NULL, sheets['{VALUES_SHEET}'].data_rows, NULL) AS value_rows",
         "last_usable",
-        f"{RULES_SHEET}_header",
-        f"{VALUES_SHEET}_header",
     )

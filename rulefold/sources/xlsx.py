@@ -1,7 +1,7 @@
 """Unzip a workbook into rows of text cells: the one step that Spark has no function for.
 
-It runs in the executors' Python workers and streams each sheet. Headers, types and usability are
-decided afterwards, in Spark.
+It runs in the executors' Python workers and streams each sheet. Usability, types and all work on
+the rows are left to Spark.
 """
 
 import io
@@ -20,9 +20,19 @@ from pyspark import cloudpickle
 # The functions travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHEET_ROWS_SCHEMA = "delivery_id bigint, sheet string, sheet_row bigint, cells array<string>"
+_SHEET_SUMMARY = pa.struct({"header": pa.list_(pa.string()), "data_rows": pa.int64()})
+DECODED_SCHEMA = pa.schema(
+    {
+        "delivery_id": pa.int64(),
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "sheet": pa.string(),
+        "sheet_row": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "sheets": pa.map_(pa.string(), _SHEET_SUMMARY),
+    }
+)
 
-_ARROW_TYPES = (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()))
 _ROWS_PER_BATCH = 10_000
 _ESCAPED_CONTROL_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _DAMAGE = (
@@ -38,35 +48,42 @@ _DAMAGE = (
 
 
 def decode_workbooks(
-    batches: Iterable[pa.RecordBatch], sheets: Sequence[str]
+    batches: Iterable[pa.RecordBatch], sheets: Sequence[str], headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn (``delivery_id``, ``file_bytes``) into the non-blank rows of the wanted ``sheets``.
+    """Turn (``delivery_id``, ``folder``, ``file_name``, bytes) into rows of ``DECODED_SCHEMA``.
 
-    A workbook that was read to its end closes with a row whose ``sheet`` is null and whose cells
-    name the wanted sheets that it has. Rows of a workbook without that closing row are void.
+    Each data row of the wanted ``sheets`` gives a row with its ``cells`` under the wanted
+    ``headers``. Each file then closes with a row that has no ``sheet`` and describes the ``sheets``
+    that were found. That is null if the file is damaged, which voids the rows read before.
     """
     rows = (
-        (delivery_id.as_py(), *row)
+        (*origin, *row)
         for batch in batches
-        for delivery_id, content in zip(batch["delivery_id"], batch["file_bytes"])
-        for row in _workbook_rows(content.as_py(), sheets)
+        for *origin, content in zip(*batch.to_pydict().values())
+        for row in _workbook_rows(content, sheets, headers)
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        columns = [pa.array(cells, kind) for cells, kind in zip(zip(*chunk), _ARROW_TYPES)]
-        yield pa.record_batch(columns, names=["delivery_id", "sheet", "sheet_row", "cells"])
+        yield pa.record_batch(list(zip(*chunk)), schema=DECODED_SCHEMA)
 
 
-def _workbook_rows(content: bytes, wanted: Sequence[str]) -> Iterator[tuple]:
+def _workbook_rows(content: bytes, sheets: Sequence[str], headers: Sequence[str]) -> Iterator[tuple]:
+    found = {}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            sheets, strings = _open_workbook(package)
-            found = [name for name in wanted if name in sheets]
-            for name in found:
-                for number, cells in _sheet_rows(package, sheets[name], strings):
-                    yield name, number, cells
+            parts, strings = _open_workbook(package)
+            for sheet in filter(parts.__contains__, sheets):
+                summary = found[sheet] = {"header": [], "data_rows": 0}
+                columns = {}
+                for number, cells in _sheet_rows(package, parts[sheet], strings):
+                    if number == 1:
+                        summary["header"] = list(cells.values())
+                        columns = {header: column for column, header in cells.items()}
+                    else:
+                        summary["data_rows"] += 1
+                        yield sheet, number, [cells.get(columns.get(h)) for h in headers], None
     except _DAMAGE:
-        return
-    yield None, None, found
+        found = None
+    yield None, None, None, found
 
 
 def _open_workbook(package: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
@@ -96,7 +113,7 @@ def _linked_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _sheet_rows(package: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple]:
-    """Row number and cells of each row with a filled cell. Rows and cells may omit their address."""
+    """Each row's number and filled cells by column. Rows and cells may omit their address."""
     number = 0
     for row in _elements(package, part, "row"):
         number = int(row.get("r", number + 1))
@@ -106,7 +123,7 @@ def _sheet_rows(package: zipfile.ZipFile, part: str, strings: list[str]) -> Iter
             if text := _cell_text(cell, strings):
                 filled[column] = text
         if filled:
-            yield number, [filled.get(i) for i in range(max(filled) + 1)]
+            yield number, filled
 
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:

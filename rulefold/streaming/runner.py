@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rulefold.session import map_concurrently, scratch_folder
+from rulefold.session import map_concurrently, scratch_folder, scratch_scope
 from rulefold.sinks.target import Table, Target
 
 COMPACT_EVERY_BATCHES = 20
@@ -30,7 +30,8 @@ def commit_batches(
             # The stream's own state only advances if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        target.commit(tables_of(batch), batch_id)
+        with scratch_scope(target.spark):
+            target.commit(tables_of(batch), batch_id)
         if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             target.compact()
 

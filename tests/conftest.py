@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,6 +7,7 @@ from rulefold.operators.skew import HEAVY_KEY_ROWS_SETTING
 from rulefold.session import build_session
 from rulefold.sinks.target import Target
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,37 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def target(spark, tmp_path):
     return Target(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, strained_spark, sample_dir, odd_dir, empty_dir):
+    """The session and the data folder for each value of the test parameter ``dataset``."""
+    return {
+        "sample": (spark, sample_dir),
+        "odd": (strained_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
+@pytest.fixture
+def data_dir(datasets, dataset):
+    return datasets[dataset][1]
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, datasets):
+    """Start the module's selected queries several at a time; on small data they mostly plan."""
+    cases = dict.fromkeys(
+        (item.callspec.params["query"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(lambda q, d: rows_of(q(*datasets[d])), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, dataset):
+    """The rows that the test parameter ``query`` returns on ``dataset``."""
+    return running_queries[query, dataset].result()
