@@ -1,4 +1,4 @@
-"""Resolve differences by merging the leading system's item records into a stored copy of another."""
+"""Resolve differences by merging the leading system's items into a stored copy of another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +34,14 @@ def merge_items(leader: ItemTable, target: Target) -> DataFrame:
         .otherwise("updated")
     )
     changes = F.col("merge_action").isin("inserted", "updated")
+    pair = F.when(changes, F.struct("old", "new")).alias("pair")
     leading = leader.active().select("item_number", F.struct("*").alias("lead"))
     merged = materialize(
         stored.select("item_number", F.struct(*map(quoted, fields)).alias("old"))
         .join(leading, "item_number", "full")
         .withColumn("new", F.struct(*[cell.alias(f) for f, cell in cells.items()]))
         .withColumn("merge_action", action)
-        .select("item_number", "merge_action", F.when(changes, F.struct("old", "new")).alias("pair"))
+        .select("item_number", "merge_action", pair)
     )
 
     changed = merged.where(changes).select("item_number", "merge_action", "pair.*")

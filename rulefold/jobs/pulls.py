@@ -25,9 +25,8 @@ def merge_pulls(load: RuleTables, target: Target) -> None:
     store = target / load.kind.name
     offered = latest_pulls(load)
     known = store.read("pulls", like=offered).withColumnRenamed("pulled_at", "known_at")
-    current = materialize(
-        offered.join(known, "item_number", "left").where("pulled_at >= known_at OR known_at IS NULL")
-    )
+    not_outdated = "known_at IS NULL OR pulled_at >= known_at"
+    current = materialize(offered.join(known, "item_number", "left").where(not_outdated))
     continued = current.where("pulled_at = known_at")
 
     tables = {"pulls": Table(current.select(*PULL), key=["item_number"])}

@@ -31,14 +31,21 @@ def cluster_items(rules: DataFrame, clusters: int = 20, seed: int = 1) -> DataFr
         .join(assigned.groupBy("cluster_no").count(), "cluster_no")
         .selectExpr("cluster_no", "parent_segment", "total / count AS mean")
     )
+    norms = means.groupBy("cluster_no").agg(
+        F.count("*").alias("options"), F.expr("sum(mean * mean)").alias("norm")
+    )
     # Each option that an item does not test adds the square of the cluster's mean.
-    norms = means.groupBy("cluster_no").agg(F.expr("sum(mean * mean)").alias("norm"))
+    untested = "if(tested = options, 0, greatest(norm - tested_norm, 0))"
     return (
         shares.join(means, ["cluster_no", "parent_segment"])
         .groupBy("item_number", "line_count", "cluster_no")
-        .agg(F.expr("sum(pow(share - mean, 2) - mean * mean)").alias("excess"))
+        .agg(
+            F.count("*").alias("tested"),
+            F.expr("sum(mean * mean)").alias("tested_norm"),
+            F.expr("sum(pow(share - mean, 2))").alias("squares"),
+        )
         .join(norms, "cluster_no")
-        .withColumn("distance", F.expr("sqrt(greatest(norm + excess, 0))"))
+        .withColumn("distance", F.expr(f"sqrt(squares + {untested})"))
         .select("item_number", "line_count", "cluster_no", "distance")
     )
 

@@ -1,6 +1,5 @@
 """Suggest missing families and commodity classes with naive Bayes over what items say and do."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +17,8 @@ from rulefold.session import materialize
 _MAX_MODEL_WEIGHTS = 1 << 23
 _MAX_FEATURES = 1 << 14
 _SMOOTHING = 0.03
+# Signs are numbered within this range, which bounds the set that even the largest item has.
+_SIGN_NUMBERS = 1 << 18
 
 
 def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
@@ -26,20 +27,19 @@ def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
     Items in several families are left out. See ``suggest_labels`` for the result.
     """
     signs = [
-        _feature("option", F.col("parent_segment")),
-        _feature("test", F.concat("parent_segment", F.lit(" "), "def_rel", "select_value")),
+        _sign("option", F.col("parent_segment")),
+        _sign("test", F.concat("parent_segment", F.lit(" "), "def_rel", "select_value")),
         *[
-            _feature(column, F.col(column))
+            _sign(column, F.col(column))
             for column in ("second_item_number", "table_name", "derived_calculation")
         ],
     ]
-    # The set of an item's features cannot outgrow the number of slots.
     items = (
         rules.where("item_number IS NOT NULL")
-        .select("item_number", F.explode(F.array(*signs)).alias("feature"))
+        .select("item_number", F.explode(F.array(*signs)).alias("sign"))
         .distinct()
         .groupBy("item_number")
-        .agg(F.collect_set("feature").alias("signs"))
+        .agg(F.collect_set("sign").alias("signs"))
     )
     families = members.groupBy("item_number").agg(
         F.min("family").alias("known"), F.count("*").alias("families")
@@ -51,12 +51,12 @@ def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
 def suggest_classes(items: ItemTable) -> DataFrame:
     """Predict commodity classes from description, ledger class, unit, weight and cost."""
     words = F.split(F.upper(F.trim("description")), " +")
-    codes = [_feature(c, without_formatting(F.col(c))) for c in ("gl_class", "unit_of_measure")]
+    codes = [_sign(c, without_formatting(F.col(c))) for c in ("gl_class", "unit_of_measure")]
     sizes = [
-        _feature(c, F.floor(3 * F.log(decimal_value(F.trim(c)))))
+        _sign(c, F.floor(3 * F.log(decimal_value(F.trim(c)))))
         for c in ("unit_weight", "unit_cost")
     ]
-    signs = F.concat(F.transform(words, lambda w: _feature("word", w)), F.array(*codes, *sizes))
+    signs = F.concat(F.transform(words, lambda w: _sign("word", w)), F.array(*codes, *sizes))
     examples = items.active().select(
         "item_number",
         empty_to_null(F.col("commodity_class")).alias("known"),
@@ -72,7 +72,7 @@ def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
     ``predicted_<noun>`` and ``confidence``; none if there is nothing to learn from.
     """
     role = F.when(F.col("known").isNull(), "unlabelled").when(held_out(4), TEST).otherwise("train")
-    examples = materialize(examples.select("item_number", role.alias("item_role"), "known", "signs"))
+    examples = materialize(examples.withColumn("item_role", role))
     training = examples.where("item_role = 'train'")
     labels = with_ordinal(training.select("known").distinct(), "label", ["known"])
     label_count = labels.count()
@@ -80,10 +80,10 @@ def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
     if label_count:
         slots = max(1, min(_MAX_FEATURES, _MAX_MODEL_WEIGHTS // label_count))
         hashing = HashingTF(inputCol="signs", outputCol="features", numFeatures=slots, binary=True)
-        learner = Pipeline(stages=[hashing, NaiveBayes(smoothing=_SMOOTHING)])
+        learner = NaiveBayes(smoothing=_SMOOTHING)
         scored = (
-            learner.fit(training.join(labels, "known"))
-            .transform(examples.where("item_role != 'train'"))
+            learner.fit(hashing.transform(training.join(labels, "known")))
+            .transform(hashing.transform(examples.where("item_role != 'train'")))
             .withColumn("label", F.col("prediction").cast("bigint"))
             .withColumn("confidence", F.array_max(vector_to_array("probability")))
             .join(labels.withColumnRenamed("known", "predicted"), "label")
@@ -99,6 +99,6 @@ def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
     )
 
 
-def _feature(name: str, value: Column) -> Column:
-    """The slot of a named value; null for a null value."""
-    return F.when(value.isNotNull(), F.pmod(F.hash(F.lit(name), value), F.lit(16 * _MAX_FEATURES)))
+def _sign(name: str, value: Column) -> Column:
+    """The number of a named value; null for a null value."""
+    return F.when(value.isNotNull(), F.pmod(F.hash(F.lit(name), value), F.lit(_SIGN_NUMBERS)))

@@ -141,7 +141,8 @@ def _candidates(sought: DataFrame, known: DataFrame, lookups: list[int], width:
     )
     offers = materialize(offers.join(asks, "key", "left_semi"))
     crowded = materialize(offers.groupBy("key").count().where(F.col("count") > CROWDED))
-    pairs = asks.join(offers.join(crowded, "key", "left_anti"), "key").select("item_number", "match")
+    roomy = offers.join(crowded, "key", "left_anti")
+    pairs = asks.join(roomy, "key").select("item_number", "match")
     if crowded.isEmpty():
         return pairs.distinct()
 
@@ -152,8 +153,8 @@ def _candidates(sought: DataFrame, known: DataFrame, lookups: list[int], width:
         return _keyed(_with_mask(rows.join(crowded, "key", "left_semi"), refinements), cells)
 
     records = offers.join(known.withColumnRenamed("item_number", "match"), "match")
-    spokesmen = refined(records, "known").groupBy("key").agg(F.min("match").alias("match"))
-    more = refined(asks, "sought").join(spokesmen, "key").select("item_number", "match")
+    examples = refined(records, "known").groupBy("key").agg(F.min("match").alias("match"))
+    more = refined(asks, "sought").join(examples, "key").select("item_number", "match")
     return pairs.union(more).distinct()
 
 

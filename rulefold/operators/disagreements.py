@@ -53,7 +53,7 @@ def top_substitutions(sources: ItemSources, per_field: int = 10) -> DataFrame:
 
 
 def sample_differences(sources: ItemSources, per_field: int = 25, seed: int = 0) -> DataFrame:
-    """Draw differences evenly per field. Those with the lowest hashes win, so storage is no matter."""
+    """Draw differences evenly per field. The lowest hashes win, however the rows are stored."""
     a, b = sources.records
     differing = materialize(shared_cells(sources).where(F.col(a) != F.col(b)))
     lot = F.xxhash64(F.lit(seed), "field", "item_number")
@@ -68,7 +68,7 @@ def sample_differences(sources: ItemSources, per_field: int = 25, seed: int = 0)
 
 
 def odd_ones_out(sources: ItemSources) -> DataFrame:
-    """Per field of three sources, how often all agree, one departs from the others, or all differ."""
+    """Per field, how often three sources agree, one departs from the others, or all differ."""
     names = list(sources.records)
     a, b, c = map(F.col, names)
     odd = []
@@ -125,7 +125,7 @@ def differing_fields(a: str, b: str, fields: list[str]) -> Column:
 
 
 def item_differences(leader: ItemTable, other: ItemTable) -> DataFrame:
-    """Each active item of ``leader`` with the shared ``fields`` that differ; null if it is missing."""
+    """Each active item of ``leader`` with its differing ``fields``; null if ``other`` lacks it."""
     fields = leader.shared_fields(other)
     a, b = (
         table.active().select("item_number", comparable_record(fields).alias(table.name))

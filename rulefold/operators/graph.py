@@ -48,7 +48,7 @@ def loops(edges: DataFrame) -> DataFrame:
     go, and the search is repeated on the rest.
     """
     found = [edges.selectExpr("source AS node", "source AS label").limit(0)]
-    while not (edges := _without_dead_ends(edges)).isEmpty():
+    while not (edges := _between_loops(edges)).isEmpty():
         ahead, behind = map_concurrently(
             edges.sparkSession, _lowest_reachable, [edges, _reversed(edges)]
         )
@@ -141,15 +141,16 @@ def _leading_on(edges: DataFrame) -> DataFrame:
     return edges.join(_reversed(edges), "target", "left_semi")
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop edges that nothing enters or continues, for as long as that shrinks the graph quickly."""
-    size = edges.count()
-    while size:
-        edges = materialize(_leading_on(_reversed(_leading_on(_reversed(edges)))))
-        before, size = size, edges.count()
-        if size > 0.75 * before:
-            break
-    return edges
+def _between_loops(edges: DataFrame) -> DataFrame:
+    """The edges that have a loop both ahead of them and behind them."""
+    edges = materialize(_leading_on(_reversed(_leading_on(_reversed(edges)))))
+    if edges.isEmpty():
+        return edges
+    ahead, behind = map_concurrently(edges.sparkSession, heights, [edges, _reversed(edges)])
+    for end, nodes in (("target", ahead), ("source", behind)):
+        endless = nodes.where("height IS NULL").withColumnRenamed("node", end)
+        edges = edges.join(endless, end, "left_semi")
+    return materialize(edges)
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:

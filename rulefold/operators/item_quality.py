@@ -25,7 +25,7 @@ def active_cells(tables: Sequence[ItemTable]) -> DataFrame:
 
 
 def source_coverage(tables: Sequence[ItemTable]) -> DataFrame:
-    """For every item, whether each source has it as active, obsolete or not at all, and how often."""
+    """Per item, whether each source has it as active, obsolete or not at all, and how often."""
     rows = {table.name: table.rows.select("item_number", "stocking_type_code") for table in tables}
     statuses, counts = [], []
     for name in rows:
@@ -67,7 +67,7 @@ def overwritten_values(tables: Sequence[ItemTable]) -> DataFrame:
 
 def profile_fields(tables: Sequence[ItemTable]) -> DataFrame:
     """Per source and field: blank cells, distinct texts, the longest and the most frequent one."""
-    cells = {t.name: t.rows.unpivot([], list(map(quoted, t.fields)), "field", "text") for t in tables}
+    cells = {table.name: table.rows.unpivot("row_ord", None, "field", "text") for table in tables}
     filled = F.col("text") != ""
     profiles = (
         union_tagged("source_name", cells)

@@ -65,12 +65,10 @@ class ItemTable:
         return replace(self, rows=self.rows.orderBy("row_ord").limit(rows))
 
     def item_status(self) -> DataFrame:
-        """Per item its ``rows``, and ``status`` ``obsolete`` if all of them are, else ``active``."""
+        """Each item's ``status``: ``obsolete`` if all of its rows are, else ``active``."""
         all_obsolete = F.bool_and(F.col("stocking_type_code") == OBSOLETE)
-        return self.rows.groupBy("item_number").agg(
-            F.when(all_obsolete, "obsolete").otherwise("active").alias("status"),
-            F.count("*").alias("rows"),
-        )
+        status = F.when(all_obsolete, "obsolete").otherwise("active")
+        return self.rows.groupBy("item_number").agg(status.alias("status"))
 
 
 @dataclass(frozen=True)

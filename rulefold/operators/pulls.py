@@ -23,9 +23,8 @@ def latest_pulls(tables: RuleTables) -> DataFrame:
 def changes_between_pulls(tables: RuleTables) -> DataFrame:
     """The instances that were added, removed or changed from one pull of an item to the next."""
     previous = F.lag("pulled_at").over(Window.partitionBy("item_number").orderBy("pulled_at"))
-    steps = materialize(
-        tables.all_rows(*PULL).dropna().distinct().withColumn("previous_pulled_at", previous).dropna()
-    )
+    pulls = tables.all_rows(*PULL).dropna().distinct()
+    steps = materialize(pulls.withColumn("previous_pulled_at", previous).dropna())
     by_pull = RuleTables(tables.kind, tables.rules, tables.values, scope=("pulled_at",))
     instances = materialize(rule_instances(by_pull.matching(steps, ["item_number"])))
     key = [*tables.kind.key, "pulled_at", "previous_pulled_at"]
@@ -80,4 +79,5 @@ def items_to_pull_again(extracts: Sequence[RuleTables]) -> DataFrame:
     """The items whose latest pull, of any kind of rule, selected the wrong plant."""
     wrong = audit_plants(extracts).where("pull_again")
     latest = union_tagged("rule_kind", {t.kind.name: latest_pulls(t) for t in extracts})
-    return latest.join(wrong, ["rule_kind", "pulled_at"], "left_semi").select("item_number").distinct()
+    affected = latest.join(wrong, ["rule_kind", "pulled_at"], "left_semi")
+    return affected.select("item_number").distinct()

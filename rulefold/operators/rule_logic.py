@@ -11,11 +11,12 @@ and drops alternatives that nothing satisfies. Rules with equal forms accept the
 reverse does not always hold, so a merge may be missed but is never wrong.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.functions.text import canonical_decimal, decimal_value
+from rulefold.model import AIR
 from rulefold.operators.relational import join_totals, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, attach_values, rule_instances
 from rulefold.operators.squash import distinct_bodies
@@ -42,7 +43,7 @@ def merge_by_logic(tables: RuleTables) -> DataFrame:
     instances = materialize(rule_instances(tables))
     bodies = materialize(distinct_bodies(instances, tables.kind))
     lines = attach_values(tables.matching(bodies, key)).join(bodies.select(*key, "body_id"), key)
-    lacking = [c for c in ("line_type", "segment_value", *_ACTION_COLUMNS) if c not in lines.columns]
+    lacking = [c for c in AIR.content if c not in lines.columns]
     lines = _read_lines(lines.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))))
 
     terms = _normal_terms(lines.where("readable AND def_rel IS NOT NULL"))
@@ -162,10 +163,12 @@ def _normal_terms(tests: DataFrame) -> DataFrame:
         .otherwise(number.isNull() | (tightest & (unlisted | F.col("lists_text"))))
     )
     judged = materialize(join_totals(mentions, limits, _CONSTRAINT).withColumn("kept", kept))
-    possible = F.when(unlisted, ~(low > high).eqNullSafe(True))
+    has_room = F.when(unlisted, ~(low > high).eqNullSafe(True))
+    has_room = has_room.otherwise(F.col("kept") & (relation == "IN"))
+    fills_room = ((relation == "NOT IN") & (point == low) & (point == high)).eqNullSafe(True)
     dead = (
         judged.groupBy(*_CONSTRAINT)
-        .agg(F.bool_or(possible.otherwise(F.col("kept") & (relation == "IN"))).alias("possible"))
+        .agg((F.bool_or(has_room) & ~F.bool_or(fills_room)).alias("possible"))
         .where("NOT possible")
     )
     terms = judged.where("kept").select(*_CONSTRAINT, "relation", "value")

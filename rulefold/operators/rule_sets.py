@@ -59,7 +59,7 @@ def similar_items(tables: RuleTables, jaccard: Fraction = Fraction(4, 5)) -> Dat
 def associated_rules(
     tables: RuleTables, min_items: int = 5, confidence: Fraction = Fraction(9, 10)
 ) -> DataFrame:
-    """Ordered pairs of rules where ``confidence`` of the first one's holders hold the second too."""
+    """Ordered pairs of rules where ``confidence`` of the first one's holders hold both."""
     holdings = materialize(
         rule_instances(tables).groupBy("item_number", "body_id").agg(F.min("rule_no").alias("no"))
     )

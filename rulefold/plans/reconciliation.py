@@ -1,4 +1,4 @@
-"""Compare the item tables of Master, MACP and SAR100, explain their differences and resolve them."""
+"""Compare the item tables of Master, MACP and SAR100, and explain and resolve the differences."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -53,7 +53,8 @@ SELECT item_number, rule_no, min(rule_no) OVER alike AS kept_rule_no,
 FROM instances WINDOW alike AS (PARTITION BY item_number, body) QUALIFY rule_no > kept_rule_no"""
 
 _HOLDINGS = """holdings AS (
-    SELECT DISTINCT i.item_number, b.instance_no AS rule FROM instances i JOIN bodies b USING (body)),
+    SELECT DISTINCT i.item_number, b.instance_no AS rule
+    FROM instances i JOIN bodies b USING (body)),
 rule_sets AS (SELECT item_number, list(rule ORDER BY rule) AS rules FROM holdings GROUP BY 1)"""
 
 IDENTICAL_RULE_SET_ITEMS = f"""

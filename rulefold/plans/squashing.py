@@ -61,7 +61,7 @@ def air_squash_audit(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def air_rule_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct AIR rules ranked by use, with the share of all copies that the top ones cover."""
+    """The distinct AIR rules ranked by use, with the share of copies that the top ones cover."""
     return rule_frequency(read_rules(spark, data_dir, AIR))
 
 

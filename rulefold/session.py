@@ -28,7 +28,7 @@ def build_session(app_name: str = "rulefold", settings: dict | None = None) -> S
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Rule rows compress so well that even a small shuffle is worth spreading over the cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # One job compiles more classes than the default cache holds, so each batch would start over.
+        # A job compiles more classes than the default cache holds, so each batch would start over.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -85,7 +85,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit the Spark work of ``job(item)`` for all items at once, so that it shares the cluster."""
+    """Submit the Spark work of ``job(item)`` for all items at once, to share the cluster."""
     with ThreadPoolExecutor() as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)

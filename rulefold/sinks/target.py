@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulefold.folder import Folder
+from rulefold.functions.text import quoted
 from rulefold.operators.relational import latest_per_key
 from rulefold.session import map_concurrently, scratch_folder
 from rulefold.sinks.files import READ_OPTIONS, Layout, arrange, write_arranged
@@ -99,15 +100,16 @@ class Target:
             .load([self.path_of(name, run["number"]) for run in runs])
             .drop("run", *layout.folder_columns)
         )
-        if spec["key"] and len(runs) > 1:
-            rows = latest_per_key(rows, spec["key"], RUN_NO).select(*rows.columns)
-        if spec["follows"] and len(runs) > 1:
-            on = [*self._live_runs(spec["follows"])[0]["tables"][spec["follows"]]["key"], RUN_NO]
-            leaders = self.read(spec["follows"], run_no=True)
-            rows = rows.join(leaders, on, "left_semi").select(*rows.columns)
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-        return rows if run_no else rows.drop(RUN_NO)
+        columns = [quoted(c) for c in rows.columns if c != DELETED and (run_no or c != RUN_NO)]
+        if spec["key"]:
+            rows = latest_per_key(rows, spec["key"], RUN_NO) if len(runs) > 1 else rows
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+        if leader := spec["follows"]:
+            leader_runs = self._live_runs(leader)
+            if len(runs) > 1 or leader_runs != runs:
+                on = [*leader_runs[0]["tables"][leader]["key"], RUN_NO]
+                rows = rows.join(self.read(leader, run_no=True), on, "left_semi")
+        return rows.select(*columns)
 
     def compact(self) -> None:
         """Fold each keyed table into one new run, so that readers can skip its history."""

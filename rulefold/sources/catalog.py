@@ -14,7 +14,7 @@ CATALOG_HEADERS = {"item_number": "Item Number", "configured_family": "Configure
 def find_catalog(spark: SparkSession, wildcard: str) -> DataFrame:
     """Each ``item_number`` with its ``configured_family``, both as untouched text.
 
-    A record lost here would silently drop an item's rules from the split, so any defect is an error.
+    A lost record would silently drop an item's rules from the split, so any defect is an error.
     """
     complete = holds_once_each("header", F.lit([*CATALOG_HEADERS.values()]))
     files = CsvFiles.from_wildcard(spark, wildcard).with_columns(status=header_status(complete))

@@ -15,7 +15,7 @@ STOCKING_TYPE = "Stocking Type Code"
 
 
 def find_exports(spark: SparkSession, folders: str) -> CsvFiles:
-    """The CSV files in the ``folders``, a wildcard. A file's name starts with that of its source."""
+    """The CSV files in ``folders``, a wildcard. A file's name starts with that of its source."""
     source = F.regexp_substr(F.lower("file_name"), F.lit(rf"\A({'|'.join(ITEM_SOURCES)})"))
     found = CsvFiles.from_wildcard(spark, f"{folders.rstrip('/')}/*.csv")
     return found.with_columns(source_name=source).where(F.col("source_name").isNotNull())

@@ -36,7 +36,8 @@ def read_all_rules(spark: SparkSession, data_dir: str) -> list[RuleTables]:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The catalog, which gives each item's family, and the lists of requested families."""
-    return read_table(spark, data_dir, "family_catalog"), read_table(spark, data_dir, "family_lists")
+    catalog = read_table(spark, data_dir, "family_catalog")
+    return catalog, read_table(spark, data_dir, "family_lists")
 
 
 def read_members(spark: SparkSession, data_dir: str) -> DataFrame:

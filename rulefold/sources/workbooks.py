@@ -26,7 +26,7 @@ _FILES_PER_MILLISECOND = 1 << 21
 
 
 def find_deliveries(spark: SparkSession, wildcard: str, kind: RuleKind | None = None) -> DataFrame:
-    """The files on disk as deliveries of ``kind``, or of the kind that their folder is named for."""
+    """Files on disk as deliveries of ``kind``, or of the kind that their folder is named for."""
     return as_deliveries(spark.read.format("binaryFile").load(wildcard), kind)
 
 

@@ -66,10 +66,12 @@ def decode_workbooks(
         yield pa.record_batch(list(zip(*chunk)), schema=DECODED_SCHEMA)
 
 
-def _workbook_rows(content: bytes, sheets: Sequence[str], headers: Sequence[str]) -> Iterator[tuple]:
+def _workbook_rows(
+    content: bytes | None, sheets: Sequence[str], headers: Sequence[str]
+) -> Iterator[tuple]:
     found = {}
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
             parts, strings = _open_workbook(package)
             for sheet in filter(parts.__contains__, sheets):
                 summary = found[sheet] = {"header": [], "data_rows": 0}

@@ -4,6 +4,8 @@ No row is ever dropped for lateness, so there are no watermarks. What must be re
 limit lies in the target's tables, where it is joined like any other table and a hot key spreads.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,8 +28,10 @@ def route_to_families(arriving: RuleTables, members: DataFrame, target: Target)
     members = materialize(members)
 
     def tables_of(batch: RuleTables) -> dict[str, Table]:
-        sheets = {RULES_SHEET: batch.rules, VALUES_SHEET: batch.values}
-        return {s: Table(assign_families(rows, members), FAMILY_SHEET) for s, rows in sheets.items()}
+        return {
+            RULES_SHEET: Table(assign_families(batch.rules, members), FAMILY_SHEET),
+            VALUES_SHEET: Table(assign_families(batch.values, members), FAMILY_SHEET),
+        }
 
     return _commit_rule_batches(arriving, target, tables_of)
 
@@ -92,7 +96,8 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
         known = target.read("lines", like=lines).where(F.col("pulled_at").between(*span))
 
         unmatched = join_null_safe(values, known.unionByName(lines), line_key, "left_anti")
-        cleared = join_null_safe(target.read("unmatched", like=values), lines, line_key, "left_semi")
+        waiting = target.read("unmatched", like=values)
+        cleared = join_null_safe(waiting, lines, line_key, "left_semi")
         changes = union_all([unmatched, cleared.withColumn(DELETED, F.lit(True))])
         return {"lines": Table(lines), "unmatched": Table(changes, key=["row_ord"])}
 
@@ -127,7 +132,9 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
     )
 
 
-def _commit_rule_batches(arriving: RuleTables, target: Target, tables_of) -> DataStreamWriter:
+def _commit_rule_batches(
+    arriving: RuleTables, target: Target, tables_of: Callable[[RuleTables], dict[str, Table]]
+) -> DataStreamWriter:
     """Run both tables as one stream, and hand each batch to ``tables_of`` as two tables again."""
 
     def of_batch(batch: DataFrame) -> dict[str, Table]:

@@ -64,7 +64,7 @@ def replay(
         for folder in waiting
     ]
     streams = [
-        spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(folder.path)
+        spark.readStream.schema(rows.schema).parquet(folder.path, recursiveFileLookup=True)
         for rows, folder in zip(tables, watched)
     ]
     writer = job(*streams).trigger(availableNow=True)

@@ -44,7 +44,8 @@ def squash(kind: RuleKind, rules: list[dict], values: list[dict]) -> list[dict]:
             lines += [rule | {"segment_value": value} for value in listed or [None]]
         orphans = [v for v in own_values if not any(meet(rule, v) for rule in own_rules)]
         lines += [pick(value, kind.value_columns) for value in orphans]
-        users[tuple(tuple(pick(line, kind.content).values()) for line in lines)].append((number, key))
+        body = tuple(tuple(pick(line, kind.content).values()) for line in lines)
+        users[body].append((number, key))
 
     def sheet(key: tuple) -> str | None:
         return "CSER Rules" if kind is CSER else {"P": "P Rules", "C": "C Rules"}.get(key[2])
@@ -268,9 +269,9 @@ def extracts_to_squashed_rules(data_dir):
 def ingest_item_exports(data_dir):
     for file in usable_files(data_dir, "item_export_files"):
         for number, cells in file["sound"].items():
-            record = {"record_no": number, "item_number": cells[ITEM]}
+            record = pick(file, "folder source_name") | {"record_no": number}
             for field, cell in cells.items():
-                yield pick(file, "folder source_name") | record | {"field": field, "cell_value": cell}
+                yield record | {"item_number": cells[ITEM], "field": field, "cell_value": cell}
 
 
 def export_column_types(data_dir):

@@ -15,7 +15,8 @@ from tests.support import arrow_table, csv_text, workbook_bytes
 
 ITEMS = ["07", "7", "7 ", "", "a,b", "9 1/16", "Ž1", "\uff21", "\U0001d400", "nan"]
 ITEMS += [f"I{i}" for i in range(34)]
-TEXTS = ["a", "A", "a ", "", "0", "nan", "NA", "x;y", "x|y", 'q"', "l\nm", "c\r\nd", "e,f", "\\", "é"]
+TEXTS = ["a", "A", "a ", "", "0", "nan", "NA", "é"]
+TEXTS += ["x;y", "x|y", 'q"', "l\nm", "c\r\nd", "e,f", "\\"]
 FAMILIES = ["F", "F ", "f", "045", "45", "A/B+C 50%", "", "Ünï", "L" * 300]
 CELLS = ["1", "1.0", "01", " 1", "-0", "0.00", "ab", "AB ", "é", "É", "<<DNE>>", 'q",\n', "", None]
 PULLS = [datetime(2024, 3, 4, 23, 30, tzinfo=UTC) + timedelta(hours=h) for h in (0, 1, 144.5, 200)]
@@ -33,8 +34,10 @@ MACP_COLUMNS = [
 
 _PASSED_ON = ["branch_plant", "date_updated", "pulled_at"]
 COLUMNS = {
-    **{k.rules_table: ["row_ord", *k.rule_columns, "description", *_PASSED_ON] for k in (AIR, CSER)},
-    **{k.values_table: ["row_ord", *k.value_columns, *_PASSED_ON] for k in (AIR, CSER)},
+    "air_rules": ["row_ord", *AIR.rule_columns, "description", *_PASSED_ON],
+    "air_values": ["row_ord", *AIR.value_columns, *_PASSED_ON],
+    "cser_rules": ["row_ord", *CSER.rule_columns, "description", *_PASSED_ON],
+    "cser_values": ["row_ord", *CSER.value_columns, *_PASSED_ON],
     "family_catalog": ["row_ord", "item_number", "configured_family"],
     "family_lists": ["entry_id", "book", "configured_family"],
     "master_items": ["row_ord", *MASTER_COLUMNS],
@@ -62,7 +65,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     listed = [*FAMILIES[:2], *FAMILIES[3:], "F", "F", "nobody"]
     tables = {
         "family_catalog": [{"item_number": i, "configured_family": f} for i, f in catalog],
-        "family_lists": [{"book": f"b{i % 2}", "configured_family": f} for i, f in enumerate(listed)],
+        "family_lists": [
+            {"book": f"b{i % 2}", "configured_family": family} for i, family in enumerate(listed)
+        ],
         "rule_workbooks": _workbooks(rng),
         "extract_files": _extracts(rng),
         "item_export_files": _exports(rng),

@@ -37,7 +37,8 @@ def check_predictions(result, labels, noun, accuracy):
     )
     taught = {label for item, label in labels.items() if item not in shown}
     assert all(r[f"predicted_{noun}"] in taught and 0 <= r["confidence"] <= 1 for r in result)
-    hits = [r[f"known_{noun}"] == r[f"predicted_{noun}"] for r in result if r["item_role"] == "test"]
+    tested = [row for row in result if row["item_role"] == "test"]
+    hits = [row[f"known_{noun}"] == row[f"predicted_{noun}"] for row in tested]
     assert len(hits) < 100 or sum(hits) / len(hits) >= accuracy
 
 
@@ -152,7 +153,8 @@ def test_planted_oddities_are_ranked_and_nothing_else(spark):
     columns = "row_ord item_number stocking_type_code commodity_class unit_cost gl_class"
     rows = frame(spark, columns, *[(n, item, "S", *items[item]) for n, item in enumerate(items)])
     sources = ItemSources.of([ItemTable.of(name, rows) for name in ("master", "sar100")])
-    assert sorted(tuples(unusual_items(sources), "unusual_rank", "item_number", "field", "votes")) == [
+    ranked = unusual_items(sources)
+    assert sorted(tuples(ranked, "unusual_rank", "item_number", "field", "votes")) == [
         (1, "dear screw", "unit_cost", 2),
         (2, "cheap motor", "unit_cost", 2),
         (3, "misbooked screw", "gl_class", 2),

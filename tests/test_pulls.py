@@ -45,7 +45,7 @@ def test_library_ids_outlast_their_users(spark, target):
 
 
 def test_key_batches_are_written_one_per_line(spark, target):
-    items = frame(spark, "item_number", *[(i,) for i in ["b", "07", "7", "a b", "b", "", None, "B"]])
+    items = frame(spark, "item_number", *zip(["b", "07", "7", "a b", "b", "", None, "B"]))
     write_key_batches(items, target, size=2)
     files = sorted(Path(target.path_of("key_batches", 1)).glob("part-*"))
     assert "".join(file.read_text() for file in files) == "07;7\nB;a b\nb\n"

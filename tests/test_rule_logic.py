@@ -31,7 +31,13 @@ def judge(spark, kind, items):
 
 
 SAME = [
-    ["I a IN 1 2", "I a IN 2 1 1", "I a EQ 2; O a EQ 1", "I a IN 1 2 3; A a NE 3", "I a LT 3; A a IN 1 2 3"],
+    [
+        "I a IN 1 2",
+        "I a IN 2 1 1",
+        "I a EQ 2; O a EQ 1",
+        "I a IN 1 2 3; A a NE 3",
+        "I a LT 3; A a IN 1 2 3",
+    ],
     ["I a EQ 1; A b NE 2", "I b NOT_IN 2; A a IN 1", "I a EQ 1; A b NE 2; O a EQ 1; A a EQ 2"],
     ["I a GE 5", "I a GE 5.00; A a GT 4", "I a GE 5; A a NE 3"],
     ["I a GT 5"],
@@ -41,12 +47,18 @@ SAME = [
 FLAWED = {
     "I a EQ 1; A a EQ 2; T z EQ 1": "never_applies",
     "I a GT 5; A a LE 5; T z EQ 1": "never_applies",
+    "I a GE 5; A a LE 5; A a NE 5; T z EQ 1": "never_applies",
     "I a EQ 1; T z EQ 1; A z NE 1": "cannot_be_met",
     "I a LIKE 1; T z EQ 1": "unreadable",
     "I a EQ 1; I b EQ 1; T z EQ 1": "unreadable",
 }
 CLASHING = ["I c IN 1 2; T y IN 1 2", "I c IN 2 3; T y EQ 3"]
-COMPATIBLE = [CLASHING[0], "I c EQ 2; T y IN 2 3", "I c EQ 9; T y EQ 3", "I c EQ 1; T y EQ 3; O x EQ 1"]
+COMPATIBLE = [
+    CLASHING[0],
+    "I c EQ 2; T y IN 2 3",
+    "I c EQ 9; T y EQ 3",
+    "I c EQ 1; T y EQ 3; O x EQ 1",
+]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +71,8 @@ def verdicts(spark):
 @pytest.mark.parametrize("group", SAME, ids=lambda group: group[0])
 def test_rules_that_accept_the_same_choices_merge(verdicts, group):
     rows = [verdicts[f"{condition}; T z EQ 1"] for condition in group]
-    assert {(r.merged_rule_no, r.merged_rules) for r in rows} == {(rows[0].first_rule_no, len(group))}
+    for row in rows:
+        assert (row.merged_rule_no, row.merged_rules) == (rows[0].first_rule_no, len(group))
 
 
 @pytest.mark.parametrize("text", FLAWED)
@@ -77,7 +90,7 @@ def test_only_rules_of_one_item_without_a_common_outcome_contradict(verdicts):
 
 
 def test_actions_contradict_only_on_the_same_component(spark):
-    texts = ["I a EQ 1; T bolt 2", "I a IN 1; T bolt 2", "I a IN 1 2; T bolt 3", "I a EQ 1; T nut 3"]
+    texts = ["I a EQ 1; T pin 2", "I a IN 1; T pin 2", "I a IN 1 2; T pin 3", "I a EQ 1; T nut 3"]
     rows = judge(spark, AIR, {"item": texts})
     found = [(rows[text].merged_rules, rows[text].contradicted_items) for text in texts]
     assert found == [(2, 1), (2, 1), (1, 1), (1, 0)]
@@ -108,7 +121,7 @@ def test_random_rules_merge_only_with_their_equals(spark):
         listed = rng.sample("123", 2 if relation.endswith("IN") else 1)
         return " ".join([and_or, rng.choice("aab"), relation, *listed])
 
-    conditions = {"; ".join(map(test, ["I", *rng.choices("AAO", k=n % 4)])) for n in range(600)}
+    conditions = {"; ".join(map(test, ["I", *rng.choices("AAO", k=n % 4)])) for n in range(1200)}
     texts = [f"{condition}; T z EQ 1" for condition in sorted(conditions)]
     rows = judge(spark, CSER, {"item": texts})
     assert sum(row.merged_rules > 1 for row in rows.values()) > 150

@@ -15,12 +15,11 @@ def holdings():
     """Items that vary a few base sets of rules, and one that holds everything."""
     rng = random.Random(2)
     bases = [rng.sample(range(60), size) for size in (1, 4, 5, 9, 10, 30)]
-    items = {
-        f"i{n:03}": {rule for rule in rng.choice(bases) if rng.random() < 0.93} | {rng.randrange(70)}
-        if n % 2
-        else set(rng.choice(bases))
-        for n in range(150)
-    }
+
+    def varied(base):
+        return {rule for rule in base if rng.random() < 0.93} | {rng.randrange(70)}
+
+    items = {f"i{n:03}": (varied if n % 2 else set)(rng.choice(bases)) for n in range(150)}
     return items | {"z": set(range(70))}
 
 

@@ -136,7 +136,8 @@ def test_a_second_split_replaces_only_its_families(spark, colours, catalog, targ
 
 def test_finished_families_are_not_squashed_again(spark, colours, catalog, target):
     squash_by_family(colours, catalog, families(spark, "045"), target)
-    changed = RuleTables(CSER, colours.rules, colours.values.withColumn("segment_value", F.lit("new")))
+    new_values = colours.values.withColumn("segment_value", F.lit("new"))
+    changed = RuleTables(CSER, colours.rules, new_values)
     for _ in range(2):
         lines = squash_by_family(changed, catalog, families(spark, "045", "c"), target)
         assert set(tuples(lines, "family", "rule_id", "segment_value")) == {

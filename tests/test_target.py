@@ -18,11 +18,15 @@ def pairs(spark):
 
 
 def current(target, name):
-    return sorted("".join(row) for row in Target(target.spark, target.folder.path).read(name).collect())
+    reopened = Target(target.spark, target.folder.path)
+    return sorted("".join(row) for row in reopened.read(name).collect())
 
 
 def test_each_kind_of_table_supersedes_in_its_own_way(target, pairs):
-    for rows, children in [(pairs("a1", "b1", "c1"), pairs("ax", "ay", "bx", "cx")), (pairs("a2", "c2"), pairs("az"))]:
+    for rows, children in [
+        (pairs("a1", "b1", "c1"), pairs("ax", "ay", "bx", "cx")),
+        (pairs("a2", "c2"), pairs("az")),
+    ]:
         target.commit(
             {
                 "appended": Table(rows),
@@ -40,9 +44,8 @@ def test_each_kind_of_table_supersedes_in_its_own_way(target, pairs):
 
 
 def test_a_withdrawn_key_takes_its_followers_along_and_can_return(target, pairs):
-    target.commit(
-        {"keyed": Table(pairs("a1", "b1"), key=["key"]), "following": Table(pairs("ax", "bx"), follows="keyed")}
-    )
+    followers = Table(pairs("ax", "bx"), follows="keyed")
+    target.commit({"keyed": Table(pairs("a1", "b1"), key=["key"]), "following": followers})
     target.commit({"keyed": Table(pairs("a1").withColumn(DELETED, F.lit(True)), key=["key"])})
     assert current(target, "keyed") == ["b1"]
     assert current(target, "following") == ["bx"]
