@@ -10,7 +10,7 @@ from rulefold.functions.text import empty_to_null
 from rulefold.model import MASTER, SAR100
 from rulefold.operators.items import ItemSources
 from rulefold.operators.ordering import with_ordinal
-from rulefold.operators.skew import heavy_keys, spread_join
+from rulefold.operators.skew import multiplying_keys, spread_join
 
 # What the difference report shows for an absent cell and for a field that Master has no code for,
 # and how many Master items make one chunk of it.
@@ -27,26 +27,18 @@ def pair_records(sources: ItemSources) -> DataFrame:
     """
     key, names = sources.item_key, list(sources.records)
     numbered = F.col("item_number") != ""
-    firsts = (
-        sources.all_records()
-        .where(numbered)
-        .groupBy(*key)
-        .agg(
-            *[
-                F.min(F.when(F.col("source_name") == name, F.col("row_ord"))).alias(f"{name}_first")
-                for name in names
-            ]
-        )
-    )
+    totals = [
+        F.expr(f"{total} FILTER (WHERE source_name = '{name}') AS {name}_{label}")
+        for name in names
+        for total, label in (("min(row_ord)", "first"), ("count(*)", "rows"))
+    ]
+    items = materialize(sources.all_records().where(numbered).groupBy(*key).agg(*totals))
     sides = [
         records.where(numbered).selectExpr(*key, f"cells AS {name}", f"row_ord AS {name}_ord")
         for name, records in sources.records.items()
     ]
-    heavy = heavy_keys([firsts.limit(0), *sides], key)
-    if heavy is None:
-        paired = reduce(lambda a, b: a.join(b, key, "left"), sides, firsts)
-    else:
-        paired = spread_join([firsts, *sides], key, heavy, "left")
+    heavy = multiplying_keys(items, key, [F.lit(1), *[F.col(f"{name}_rows") for name in names]])
+    paired = spread_join([items, *sides], key, heavy, "left")
     repeats = [f"coalesce({n}_ord != {n}_first, false) AS {n}_repeat" for n in names]
     return paired.selectExpr(*key, *names, *repeats)
 

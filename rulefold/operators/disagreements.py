@@ -94,7 +94,10 @@ def consensus(sources: ItemSources) -> DataFrame:
     def count(conditions: list[Column]) -> Column:
         return sum(condition.eqNullSafe(True).cast("bigint") for condition in conditions)
 
-    support = {name: count([F.col(name) == F.col(other) for other in names]) for name in names}
+    def agree(a: str, b: str) -> Column:
+        return F.col(a).isNotNull() if a == b else F.col(a) == F.col(b)
+
+    support = {name: count([agree(name, other) for other in names]) for name in names}
     wins = {name: support[name] == F.col("votes") for name in names}
     return (
         aligned_cells(sources, "full")

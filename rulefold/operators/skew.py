@@ -4,10 +4,12 @@ Adaptive execution splits skewed inner and left joins by itself. It cannot split
 window, which is what this module is for.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.operators.relational import join_null_safe, union_all
@@ -26,22 +28,30 @@ def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | N
     Column ``_parts`` says into how many parts each side's rows of that key should be cut. The sizes
     are estimated from a sample of the key columns; they steer the plan but never change a result.
     """
-    spark = sides[0].sparkSession
-    limit = int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+    limit = _row_limit(sides[0])
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_HEAVY_KEY)
     tagged = union_all(side.select(*keys, F.lit(i).alias("_side")) for i, side in enumerate(sides))
     parts = [F.expr(f"count_if(_side = {i}) div {sampled_limit} + 1") for i in range(len(sides))]
-    heavy = (
+    return _settled(
         tagged.sample(sampled_limit / limit, seed=0)
         .groupBy(*keys)
         .agg(F.count("*").alias("_rows"), F.array(*parts).alias("_parts"))
         .where(F.col("_rows") > sampled_limit)
         .drop("_rows")
     )
-    found = heavy.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
-    if len(found) > _MAX_BROADCAST_KEYS:
-        return materialize(heavy)
-    return F.broadcast(spark.createDataFrame(found)) if len(found) else None
+
+
+def multiplying_keys(
+    counted: DataFrame, keys: Sequence[str], counts: Sequence[Column]
+) -> DataFrame | None:
+    """Like ``heavy_keys`` for the rows that a join puts out, given each side's exact ``counts``."""
+    limit = _row_limit(counted)
+    sizes = [F.greatest(count, F.lit(1)).cast("double") for count in counts]
+    joined = reduce(mul, sizes)
+    # Cutting every side by the same power of its size leaves about `limit` rows per combination.
+    power = 1 - math.log(limit) / F.log(joined)
+    parts = F.array(*[F.ceil(F.pow(size, power)) for size in sizes])
+    return _settled(counted.where(joined > limit).select(*keys, parts.alias("_parts")))
 
 
 def spread_join(
@@ -69,6 +79,18 @@ def spread_join(
     return joined.drop(*salts, *markers)
 
 
+def _row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
+
+
+def _settled(heavy: DataFrame) -> DataFrame | None:
+    """Fix the heavy keys, so that all sides see the same: broadcast if few, else stored."""
+    found = heavy.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(found) > _MAX_BROADCAST_KEYS:
+        return materialize(heavy)
+    return F.broadcast(heavy.sparkSession.createDataFrame(found)) if len(found) else None
+
+
 def _salted(
     side: DataFrame, keys: Sequence[str], heavy: DataFrame, own_axis: int, salts: list[str]
 ) -> DataFrame:

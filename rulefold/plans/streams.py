@@ -20,7 +20,7 @@ def stream_squash_workbooks(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The distinct rules of each workbook, squashed as the deliveries arrive."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     deliveries = read_file_table(spark, data_dir, "rule_workbooks")
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).fillna(0).first()
     in_arrival_order = F.expr(f"(delivery_id - {first}) div {(last - first) // REPLAY_BATCHES + 1}")
@@ -39,7 +39,7 @@ def stream_squash_workbooks(
 
 def stream_family_split(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The size of each family's Rules and Values after routing the arriving AIR rows there."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     catalog, lists = read_catalog(spark, data_dir)
     members = family_members(catalog, requested_families(lists))
     replay(
@@ -62,7 +62,7 @@ def stream_cser_rule_counts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The distinct CSER rules and their counts, kept current while lines and values arrive."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     replay(
         _rule_rows(spark, data_dir, CSER),
         lambda *streams: rules.count_rules(RuleTables(CSER, *streams), store),
@@ -74,7 +74,7 @@ def stream_unmatched_values(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The AIR values still waiting for their rule line once everything has arrived."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     replay(
         _rule_rows(spark, data_dir, AIR),
         lambda *streams: rules.track_unmatched_values(RuleTables(AIR, *streams), store),
@@ -86,7 +86,7 @@ def stream_pull_progress(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The AIR value rows, pulls and items received per day and branch plant."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     values = read_table(spark, data_dir, AIR.values_table)
     replay([values], lambda stream: rules.track_pull_progress(stream, AIR, store))
     return store.read("progress")
@@ -94,7 +94,7 @@ def stream_pull_progress(
 
 def stream_active_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The current SAR100 record of each item, upserted from the arriving rows."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     rows = read_table(spark, data_dir, f"{SAR100}_items")
     replay([rows], lambda stream: items.track_active_items(as_item_table(SAR100, stream), store))
     return store.read("items")
@@ -104,7 +104,7 @@ def stream_item_differences(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The items on which Master and SAR100 disagree, kept current while both send records."""
-    store = Target(spark, target)
+    store = _new_target(spark, target)
     sources = (MASTER, SAR100)
     replay(
         [read_table(spark, data_dir, f"{source}_items") for source in sources],
@@ -113,5 +113,12 @@ def stream_item_differences(
     return store.read("differences")
 
 
+def _new_target(spark: SparkSession, path: str | None) -> Target:
+    target = Target(spark, path)
+    if target.folder.names():
+        raise FileExistsError(f"{path} is not empty; a backfill would deliver its rows twice")
+    return target
+
+
 def _rule_rows(spark: SparkSession, data_dir: str, kind: RuleKind) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in (kind.rules_table, kind.values_table)]

@@ -13,7 +13,7 @@ from rulefold.operators.compare import aligned_cells
 from rulefold.operators.ordering import join_in_order, with_ordinal, with_running_totals
 from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import rule_instances
-from rulefold.operators.skew import heavy_keys, spread_join
+from rulefold.operators.skew import heavy_keys, multiplying_keys, spread_join
 from rulefold.plans import reconciliation
 from rulefold.session import materialize
 from rulefold.sources.tables import read_rules, read_sources
@@ -85,6 +85,12 @@ def test_a_hot_join_key_spans_tasks(strained_spark):
     assert per_task.total() == 600 and max(per_task.values()) < 400
 
 
+def test_keys_are_cut_by_what_their_join_puts_out(strained_spark):
+    counted = strained_spark.sql("VALUES ('cold', 4, 5), ('square', 16, 16), ('long', 90, 0)")
+    heavy = multiplying_keys(counted, ["col1"], [F.col("col2"), F.col("col3")])
+    assert dict(heavy.collect()) == {"square": [4, 4], "long": [5, 1]}
+
+
 def test_an_oversized_rule_keeps_its_fingerprint(spark, strained_spark):
     rules = [{"item_number": "x", "rule_no": 1, "seq": float(n)} for n in (2, 1, 2)]
     values = [rules[0] | {"seq": float(n % 4), "segment_value": str(n)} for n in range(150)]
