@@ -30,9 +30,11 @@ def whole_part(text: Column) -> Column:
 
 def canonical_decimal(text: Column) -> Column:
     """One spelling for all plain decimals of equal value, at any length; null for other text."""
-    no_trailing = F.regexp_replace(text, r"(\.[0-9]*[1-9])0+\z|\.0+\z", "$1")
-    no_leading = F.regexp_replace(no_trailing, r"\A(-?)0+(?=[0-9])", "$1")
-    return F.when(text.rlike(PLAIN_DECIMAL), F.regexp_replace(no_leading, r"\A-0\z", "0"))
+    without_zeros = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    digits = F.ltrim(F.when(text.contains("."), without_zeros).otherwise(text), F.lit("-0"))
+    sign = F.when(text.startswith("-") & (digits != ""), "-").otherwise("")
+    zero = F.when(F.left(digits, F.lit(1)).isin("", "."), "0").otherwise("")
+    return F.when(text.rlike(PLAIN_DECIMAL), F.concat(sign, zero, digits))
 
 
 def ascii_upper(text: Column) -> Column:

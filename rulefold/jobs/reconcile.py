@@ -1,6 +1,6 @@
 """Compare the item records of Master, MACP and SAR100 and write the reports as CSV."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +78,11 @@ def write_full_comparison(sources: ItemSources, target: Target) -> DataFrame:
         F.count("*").alias("row_count"), F.max(F.size("cells")).alias("column_count")
     )
     # One comparison is written as it comes. Many are sorted, so that each gets its own few files.
-    order = ["item_number"] if sources.scope else []
+    layout = Layout("csv", sources.scope, order=["item_number"] if sources.scope else [])
     target.commit(
         {
-            "comparison": _report(cells, sources.scope, order),
-            "merged_cells": _report(cells.drop("code"), sources.scope, order),
+            "comparison": _report(cells, layout),
+            "merged_cells": _report(cells.drop("code"), layout),
             "source_sizes": Table(sizes, replace=True),
             "unnumbered": Table(records.where(F.col("item_number") == ""), replace=True),
         }
@@ -95,14 +95,15 @@ def write_difference_report(
 ) -> DataFrame:
     """Write and return the fields on which Master and SAR100 disagree.
 
-    Tables: ``differences`` (one folder per chunk, named by number because item numbers may hold
-    slashes), ``manifest`` (each chunk's label and size) and ``obsolete`` (the rows skipped).
+    Tables: ``differences`` (one file per chunk, in a folder named by number because item numbers
+    may hold slashes), ``manifest`` (each chunk's label and size) and ``obsolete`` (rows skipped).
     """
     report = materialize(difference_report(sources, chunk_items))
     obsolete = sources.all_records().where("obsolete").drop("obsolete", "cells")
+    chunks = Layout("csv", [*sources.scope, "chunk"], ["item_number", "field"], one_file=True)
     target.commit(
         {
-            "differences": _report(report, [*sources.scope, "chunk"], ["item_number", "field"]),
+            "differences": _report(report, chunks),
             "manifest": Table(chunk_manifest(report, sources.scope), replace=True),
             "obsolete": Table(obsolete, replace=True),
         }
@@ -128,6 +129,6 @@ def store_active_cells(tables: list[ItemTable], target: Target) -> DataFrame:
     return target.read("active_cells")
 
 
-def _report(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> Table:
-    headers = {c: REPORT_HEADERS.get(c, c) for c in rows.columns if c not in folders}
-    return Table(rows, Layout("csv", folders, order, headers), replace=True)
+def _report(rows: DataFrame, layout: Layout) -> Table:
+    headers = {c: REPORT_HEADERS.get(c, c) for c in rows.columns if c not in layout.folders}
+    return Table(rows, replace(layout, headers=headers), replace=True)

@@ -33,7 +33,8 @@ def export_sheets(lines: DataFrame, kind: RuleKind, target: Target) -> None:
     """
     folders = [c for c in ("workbook", "family", "sheet") if c in lines.columns]
     columns = [c for c in ("rule_id", *kind.content, *kind.lineage) if c in lines.columns]
-    layout = Layout("csv", folders, sheet_order(), {c: RULE_HEADERS.get(c, c) for c in columns})
+    headers = {c: RULE_HEADERS.get(c, c) for c in columns}
+    layout = Layout("csv", folders, sheet_order(), headers, one_file="workbook" in folders)
     target.commit({kind.name: Table(lines, layout, replace=True)})
 
 

@@ -164,7 +164,7 @@ def _squashed_tables(
         return lines, rules.select(folder, "workbook", "body_id")
 
     lines, bodies = zip(*map_concurrently(chosen.sparkSession, squash_kind, kinds))
-    sheets = Layout(folders=["workbook", "sheet"], order=["sheet_row"])
+    sheets = Layout(folders=["workbook", "sheet"], order=["sheet_row"], one_file=True)
     return {
         **{k.name: Table(rows, sheets, follows="workbooks") for k, rows in zip(kinds, lines)},
         "workbooks": Table(chosen.select(*_FILE, workbook_name(), "delivery_id"), key=_WORKBOOK),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.operators.items import ItemTable
+from rulefold.operators.relational import never_broadcast
 from rulefold.session import materialize
 
 MAX_FIELDS = 16
@@ -82,7 +83,7 @@ def link_items(leader: ItemTable, other: ItemTable, fields: list[str] | None = N
     others = materialize(
         other.active()
         .select("item_number", cells.alias("sought"))
-        .join(known, "item_number", "left")
+        .join(never_broadcast(known), "item_number", "left")
         .withColumn("item_role", role)
     )
     model = _learn(others.where("item_role = 'train'"), known, len(fields))

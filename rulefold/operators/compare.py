@@ -10,6 +10,7 @@ from rulefold.functions.text import empty_to_null
 from rulefold.model import MASTER, SAR100
 from rulefold.operators.items import ItemSources
 from rulefold.operators.ordering import with_ordinal
+from rulefold.operators.relational import never_broadcast
 from rulefold.operators.skew import multiplying_keys, spread_join
 from rulefold.session import materialize
 
@@ -39,7 +40,7 @@ def pair_records(sources: ItemSources) -> DataFrame:
         for name, records in sources.records.items()
     ]
     heavy = multiplying_keys(items, key, [F.lit(1), *[F.col(f"{name}_rows") for name in names]])
-    paired = spread_join([items, *sides], key, heavy, "left")
+    paired = spread_join([items, *map(never_broadcast, sides)], key, heavy, "left")
     repeats = [f"coalesce({n}_ord != {n}_first, false) AS {n}_repeat" for n in names]
     return paired.selectExpr(*key, *names, *repeats)
 
@@ -69,7 +70,7 @@ def aligned_cells(sources: ItemSources, how: str = "left") -> DataFrame:
     """
     key = sources.item_key
     active = [sources.active(n).select(*key, F.col("cells").alias(n)) for n in sources.records]
-    items = reduce(lambda a, b: a.join(b, key, how), active)
+    items = reduce(lambda a, b: a.join(never_broadcast(b), key, how), active)
     return sources.per_field(items).select(*key, "field", "code", *sources.records)
 
 

@@ -7,6 +7,7 @@ from rulefold.functions.text import ascii_upper, canonical_decimal, empty_to_nul
 from rulefold.operators.compare import aligned_cells
 from rulefold.operators.items import ItemSources, ItemTable
 from rulefold.operators.ordering import join_in_order, with_ordinal
+from rulefold.operators.relational import never_broadcast
 from rulefold.session import materialize
 
 
@@ -135,7 +136,8 @@ def item_differences(leader: ItemTable, other: ItemTable) -> DataFrame:
         for table in (leader, other)
     )
     differing = differing_fields(leader.name, other.name, fields)
-    return a.join(b, "item_number", "left").select("item_number", differing.alias("fields"))
+    pairs = a.join(never_broadcast(b), "item_number", "left")
+    return pairs.select("item_number", differing.alias("fields"))
 
 
 def difference_patterns(leader: ItemTable, other: ItemTable) -> DataFrame:

@@ -12,9 +12,9 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 # A frequent value's count is off by less than 3.5 parts in this many of all rows.
-_TRACKED_VALUES = 20_000
-# Sketches are merged in two levels, this many at a time, so no task receives those of all others.
-_SKETCHES_PER_MERGE = 1_000
+_TRACKED_VALUES = 10_000
+# One task merges the sketches of all others, so the scan is shared among at most this many.
+_MAX_SKETCHES = 8_000
 
 
 def estimate_distinct_rules(tables: RuleTables, members: DataFrame) -> DataFrame:
@@ -61,19 +61,12 @@ def estimate_frequent_values(values: DataFrame, share: float = 0.0015) -> DataFr
     """The listed values, per segment, whose estimated count is at least ``share`` of all."""
     # Encoding the pair as text is how it fits the sketch, which tracks single values.
     pair = F.to_json(F.struct("parent_segment", "segment_value"))
-    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
+    frequent = F.expr(f"approx_top_k(pair, {int(2 / share)}, {_TRACKED_VALUES})")
     return (
         values.where("segment_value IS NOT NULL")
-        .select(pair.alias("pair"), F.spark_partition_id().alias("task"))
-        .groupBy(F.expr(f"task div {_SKETCHES_PER_MERGE}"))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(pair, {_TRACKED_VALUES})").alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_estimate({merged}, {int(2 / share)})").alias("frequent"),
-            F.sum("rows").alias("total_rows"),
-        )
+        .select(pair.alias("pair"))
+        .coalesce(_MAX_SKETCHES)
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
         .select(F.inline("frequent").alias("pair", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= share * F.col("total_rows"))
         .withColumn("pair", F.from_json("pair", "parent_segment string, segment_value string"))

@@ -19,6 +19,11 @@ def union_tagged(tag: str, tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is as large as the input, however small Spark estimates it to be."""
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.operators.relational import join_null_safe
+from rulefold.operators.relational import join_null_safe, join_totals, never_broadcast
 from rulefold.operators.rule_lines import RuleTables
 
 
@@ -27,7 +27,7 @@ def flagged_rows(tables: RuleTables) -> dict[str, DataFrame]:
     if tables.values is not None:
         lines = tables.rules.select(*line_key, F.lit(True).alias("_has_line")).distinct()
         values = _with_first_copy(tables.values, [*line_key, "segment_value"])
-        values = join_null_safe(values, lines, line_key, "left")
+        values = join_null_safe(values, never_broadcast(lines), line_key, "left")
         checks = general | {"repeated_value": repeated, "orphan_value": F.isnull("_has_line")}
         flagged[tables.kind.values_table] = _failing(values, checks, tables.values.columns)
     return flagged
@@ -36,7 +36,7 @@ def flagged_rows(tables: RuleTables) -> dict[str, DataFrame]:
 def _with_first_copy(rows: DataFrame, key: list[str]) -> DataFrame:
     """On the rows of a repeated key, ``_first_copy`` is their lowest ``row_ord``."""
     copies = rows.groupBy(*key).agg(F.min("row_ord").alias("_first_copy"), F.count("*").alias("n"))
-    return join_null_safe(rows, copies.where("n > 1").drop("n"), key, "left")
+    return join_totals(rows, copies.where("n > 1").drop("n"), key, "left")
 
 
 def _failing(rows: DataFrame, checks: dict[str, Column], columns: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.functions.fingerprint import digest, set_digest
+from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.operators.ordering import with_ordinal
 from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import RuleTables, rule_instances
@@ -59,30 +59,41 @@ def similar_items(tables: RuleTables, jaccard: Fraction = Fraction(4, 5)) -> Dat
 def associated_rules(
     tables: RuleTables, min_items: int = 5, confidence: Fraction = Fraction(9, 10)
 ) -> DataFrame:
-    """Ordered pairs of rules where ``confidence`` of the first one's holders hold both."""
+    """Ordered pairs of rules where ``confidence`` of the first one's holders hold both.
+
+    Rules with the very same holders are searched as one, and told apart again in the result.
+    """
     holdings = materialize(
         rule_instances(tables).groupBy("item_number", "body_id").agg(F.min("rule_no").alias("no"))
     )
     rules = materialize(
-        holdings.groupBy("body_id")
-        .agg(F.min(F.struct("item_number", "no")).alias("first"), F.count("*").alias("size"))
+        holdings.withColumn("holder", digest("item_number"))
+        .groupBy("body_id")
+        .agg(
+            F.min(F.struct("item_number", "no")).alias("first"),
+            F.count("*").alias("size"),
+            as_hex(set_digest("holder")).alias("owner"),
+        )
         .where(F.col("size") >= min_items)
     )
+    distinct_sets = rules.groupBy("owner", "size").agg(F.min("body_id").alias("body_id"))
     elements = _rarest_first(
-        holdings.join(rules, "body_id").selectExpr(
-            "body_id AS owner", "size", "item_number AS element"
+        holdings.join(distinct_sets, "body_id").selectExpr(
+            "owner", "size", "item_number AS element"
         )
     )
     needed = F.greatest(_share(confidence, F.col("a_size")), F.lit(min_items))
     pairs = _overlapping(elements, needed, F.lit(min_items), needed, F.col("a") != F.col("b"))
+    pairs = pairs.union(distinct_sets.select("owner", "owner", "size", "size", "size"))
 
     def named(side: str, role: str) -> DataFrame:
         names = [f"first.item_number AS {role}_part", f"first.no AS {role}_rule_no"]
-        return rules.selectExpr(f"body_id AS {side}", *names)
+        return rules.selectExpr(f"owner AS {side}", f"body_id AS {role}_body", *names)
 
     return (
         pairs.join(named("a", "if"), "a")
         .join(named("b", "then"), "b")
+        .where("if_body != then_body")
         .selectExpr(
             "if_part",
             "if_rule_no",

@@ -26,7 +26,9 @@ def build_session(app_name: str = "rulefold", settings: dict | None = None) -> S
         "spark.sql.session.timeZone": "UTC",
         # Split a skewed join even where the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Rule rows compress so well that even a small shuffle is worth spreading over the cores.
+        # These tables compress so well that file sizes alone would get large ones broadcast, and
+        # that even a small shuffle is worth spreading over the cores.
+        "spark.sql.sources.fileCompressionFactor": "5",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A job compiles more classes than the default cache holds, so each batch would start over.
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -31,12 +31,14 @@ class Layout:
         folders: Columns that each give a level of folders, named ``by_<column>=<value>``.
         order: The order of the rows within a folder, across its part files taken by name.
         headers: The columns to write and their names in the file; all as they are by default.
+        one_file: Give each folder exactly one file; only for folders of bounded size.
     """
 
     format: str = "parquet"
     folders: Sequence[str] = ()
     order: Sequence[str | Column] = ()
     headers: dict[str, str] | None = None
+    one_file: bool = False
 
     @property
     def folder_columns(self) -> list[str]:
@@ -54,8 +56,11 @@ def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.folders:
         # Opening files is the cost here, so the tasks are not merged by their bytes.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        names = dict(zip(layout.folder_columns, map(_folder_name, layout.folders)))
-        rows = rows.withColumns(names).repartitionByRange(tasks, *order)
+        rows = rows.withColumns(dict(zip(layout.folder_columns, map(_folder_name, layout.folders))))
+        if layout.one_file:
+            rows = rows.repartition(tasks, *layout.folder_columns)
+        else:
+            rows = rows.repartitionByRange(tasks, *order)
         rows = rows.sortWithinPartitions(*order)
     elif order:
         rows = rows.orderBy(*order)

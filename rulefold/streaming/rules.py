@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rulefold.jobs.families import FAMILY_SHEET
 from rulefold.model import RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.families import assign_families
-from rulefold.operators.relational import join_null_safe, union_all, union_tagged
+from rulefold.operators.relational import join_null_safe, never_broadcast, union_all, union_tagged
 from rulefold.operators.rule_lines import RuleTables, rule_instances
 from rulefold.operators.squash import distinct_bodies, first_instance, item_count
 from rulefold.session import materialize
@@ -94,8 +94,9 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
         ).first()
         span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest)]
         known = target.read("lines", like=lines).where(F.col("pulled_at").between(*span))
+        known = never_broadcast(known.unionByName(lines))
 
-        unmatched = join_null_safe(values, known.unionByName(lines), line_key, "left_anti")
+        unmatched = join_null_safe(values, known, line_key, "left_anti")
         waiting = target.read("unmatched", like=values)
         cleared = join_null_safe(waiting, lines, line_key, "left_semi")
         changes = union_all([unmatched, cleared.withColumn(DELETED, F.lit(True))])
