@@ -24,12 +24,10 @@ def requested_families(lists: DataFrame) -> DataFrame:
 
 def family_members(catalog: DataFrame, families: DataFrame | None = None) -> DataFrame:
     """The distinct (``family``, ``item_number``) pairs of ``families``, or of all named ones."""
-    pairs = catalog.select(F.col("configured_family").alias("family"), "item_number")
+    entries = _catalog_entries(catalog)
     if families is None:
-        pairs = pairs.where(F.col("family") != "")
-    else:
-        pairs = pairs.join(families, "family", "left_semi")
-    return pairs.where(F.col("item_number").isNotNull()).distinct()
+        return entries.where(F.col("family") != "").distinct()
+    return entries.join(families, "family", "left_semi").distinct()
 
 
 def assign_families(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -61,11 +59,16 @@ def audit_catalog(
     per_item = _rows_per_item(extracts)
     rows = per_item.select("item_number", sum(map(F.col, per_item.columns[1:])).alias("row_count"))
     listed = requested_families(lists).withColumn("listed", F.lit(True))
+    named = F.col("family") != ""
     families = (
-        family_members(catalog)
+        _catalog_entries(catalog)
+        .distinct()
         .join(listed, "family", "left")
         .groupBy("item_number")
-        .agg(F.count("*").alias("family_count"), F.count("listed").alias("listed_count"))
+        .agg(
+            F.count_if(named).alias("family_count"),
+            F.count_if(named & F.col("listed")).alias("listed_count"),
+        )
     )
     problem = (
         F.when(F.col("row_count") == 0, "no_rules")
@@ -98,6 +101,11 @@ def key_batches(items: DataFrame, size: int = KEY_BATCH_SIZE) -> DataFrame:
     )
 
 
+def _catalog_entries(catalog: DataFrame) -> DataFrame:
+    entries = catalog.select(F.col("configured_family").alias("family"), "item_number")
+    return entries.where(F.col("item_number").isNotNull())
+
+
 def _rows_per_item(extracts: Sequence[RuleTables]) -> DataFrame:
     """``item_number``, then one count per table, named like ``air_rule_rows``."""
     tables = {

@@ -117,16 +117,16 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
     rows = values.withColumn("day_start", day_start)
     group = ["day_start", "branch_plant"]
     null_key = F.expr(" OR ".join(f"{c} IS NULL" for c in kind.key)).alias("null_key")
-    events = {
-        "row_count": rows.select(*group, null_key),
-        "pull_count": rows.select(*group, "pulled_at").distinct(),
-        "item_count": rows.select(*group, "item_number").dropna(subset="item_number").distinct(),
-    }
-    counts = [F.count_if(F.col("event") == name).alias(name) for name in events]
+    sightings = "stack(2, pulled_at, NULL, NULL, item_number) AS (new_pull, new_item)"
     progress = (
-        union_tagged("event", events)
+        union_all([rows.select(*group, null_key), rows.selectExpr(*group, sightings).distinct()])
         .groupBy(*group)
-        .agg(*counts, F.count_if("null_key").alias("null_key_rows"))
+        .agg(
+            F.count("null_key").alias("row_count"),
+            F.count("new_pull").alias("pull_count"),
+            F.count("new_item").alias("item_count"),
+            F.count_if("null_key").alias("null_key_rows"),
+        )
     )
     return commit_batches(
         progress, target, lambda batch: {"progress": Table(batch, key=group)}, "update"

@@ -62,6 +62,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     catalog = [(item, "F") for item in ITEMS[10:24]] + [(item, "45") for item in ITEMS[24:30]]
     catalog += [(rng.choice([*ITEMS, None, "idle"]), rng.choice([*FAMILIES, None])) for _ in ITEMS]
+    catalog += [("idle, no family", None), ("idle, empty family", "")]
     listed = [*FAMILIES[:2], *FAMILIES[3:], "F", "F", "nobody"]
     tables = {
         "family_catalog": [{"item_number": i, "configured_family": f} for i, f in catalog],
