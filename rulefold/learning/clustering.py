@@ -65,7 +65,8 @@ def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("counts"))
         .select("item_number", array_to_vector(profile).alias("features"))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=10).fit(profiles)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=10, solver="row").fit(profiles)
     return materialize(
         model.transform(profiles).selectExpr("item_number", "bigint(prediction) AS cluster_no")
     )

@@ -38,7 +38,8 @@ def bodies(rules: str, values: str, key: str, content: str) -> str:
                row_number() OVER (
                    PARTITION BY {key} ORDER BY rule_row_ord NULLS LAST, value_row_ord
                ) - 1 AS line_no
-        FROM joined WHERE {keyed}),
+        FROM (SELECT * REPLACE (if(seq = 0, 0, seq) AS seq) FROM joined) -- as text, -0.0 is not 0.0
+        WHERE {keyed}),
     instances AS (
         SELECT {key}, string_agg(line, '' ORDER BY line_no) AS body, count(*) AS line_count,
                row_number() OVER (ORDER BY {key}) - 1 AS instance_no

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulefold.learning import linkage
+from rulefold.learning.clustering import cluster_items
 from rulefold.learning.evaluation import held_out, publish_predictions
 from rulefold.learning.labels import suggest_labels
 from rulefold.learning.outliers import unusual_items
@@ -139,6 +140,13 @@ def test_clusters_are_tight_and_distances_exact(result, data_dir):
     assert sum(distance**2 for distance in exact.values()) <= 0.55 * single
 
 
+def test_fewer_profiles_than_clusters(spark):
+    rules = frame(spark, "item_number parent_segment", *map(tuple, ["ax", "bx", "bx", "cy"]))
+    rows = {row.item_number: row for row in cluster_items(rules).collect()}
+    assert rows["a"].cluster_no == rows["b"].cluster_no != rows["c"].cluster_no
+    assert {row.distance for row in rows.values()} == {0}
+
+
 def test_planted_oddities_are_ranked_and_nothing_else(spark):
     rng = random.Random(8)
     items = {f"screw {n}": ["SCREW", f"{rng.uniform(0.2, 0.9):.2f}", "G1"] for n in range(1500)}
