@@ -27,6 +27,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def make(self) -> Folder:
         self._fs.mkdirs(self._root)
         return self

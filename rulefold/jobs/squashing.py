@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rulefold.model import RULE_HEADERS, RuleKind
 from rulefold.operators.rule_lines import RuleTables, with_lines
-from rulefold.operators.squash import rule_membership, sheet_order, squash
+from rulefold.operators.squash import rule_membership, sheet_order, squash, squash_groups
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
 
@@ -38,15 +38,19 @@ def export_sheets(lines: DataFrame, kind: RuleKind, target: Target) -> None:
     target.commit({kind.name: Table(lines, layout, replace=True)})
 
 
-def squash_to_membership(tables: RuleTables, target: Target) -> DataFrame:
+def squash_to_membership(
+    tables: RuleTables, target: Target, members: DataFrame | None = None
+) -> DataFrame:
     """Write each distinct body once to ``rules`` and each instance to ``membership``.
 
     Unlike the sheets, this form has no cell that grows with a rule's use. Joining the two tables
-    on ``rule_id`` gives back every instance's lines. Returns the membership.
+    on ``rule_id`` gives back every instance's lines. With ``members``, each family is squashed
+    alone and both tables have its name. Returns the membership.
     """
-    membership = rule_membership(tables)
+    membership = rule_membership(tables, members)
     firsts = membership.where("instance_no = rule_id")
-    rules = with_lines(firsts, tables).select("rule_id", "line_no", *tables.content)
+    rule = [*squash_groups(membership, tables), "rule_id"]
+    rules = with_lines(firsts, tables).select(*rule, "line_no", *tables.content)
     target.commit(
         {"rules": Table(rules, replace=True), "membership": Table(membership, replace=True)}
     )

@@ -27,6 +27,7 @@ from rulefold.sources.workbooks import Workbooks, find_deliveries, workbook_name
 log = logging.getLogger(__name__)
 
 _FILE = ["folder", "file_name"]
+_DELIVERY = ["delivery_id", *_FILE]
 _WORKBOOK = ["folder", "workbook"]
 
 
@@ -148,7 +149,7 @@ def _finished_among(deliveries: DataFrame, target: Target) -> DataFrame:
 
 
 def _not_rejected(deliveries: DataFrame, target: Target) -> DataFrame:
-    return deliveries.join(target.read("rejected"), ["delivery_id", *_FILE], "left_anti")
+    return deliveries.join(target.read("rejected"), _DELIVERY, "left_anti")
 
 
 def _squashed_tables(
@@ -169,5 +170,5 @@ def _squashed_tables(
         **{k.name: Table(rows, sheets, follows="workbooks") for k, rows in zip(kinds, lines)},
         "workbooks": Table(chosen.select(*_FILE, workbook_name(), "delivery_id"), key=_WORKBOOK),
         "bodies": Table(union_all(bodies), follows="workbooks"),
-        "rejected": Table(books.rejected),
+        "rejected": Table(books.rejected, key=_DELIVERY),
     }

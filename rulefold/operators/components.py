@@ -6,7 +6,7 @@ Conditions are not evaluated, so this is everything that an item can be built fr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.operators.graph import heights, loops, shortest_paths
+from rulefold.operators.graph import heights, loops, shortest_paths, shortest_paths_to
 from rulefold.operators.items import ItemTable
 from rulefold.operators.relational import with_group_totals
 from rulefold.session import materialize
@@ -64,7 +64,7 @@ def obsolete_dependencies(rules: DataFrame, master: ItemTable) -> DataFrame:
     """The items that depend on obsolete components: how many, and which one is nearest."""
     obsolete = master.item_status().where("status = 'obsolete'").selectExpr("item_number AS target")
     return (
-        shortest_paths(_uses(rules), materialize(obsolete))
+        shortest_paths_to(_uses(rules), obsolete)
         .groupBy(F.col("source").alias("item_number"))
         .agg(
             F.min("depth").alias("depth"),

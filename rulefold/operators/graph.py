@@ -1,8 +1,8 @@
-"""Graph algorithms over a table of ``source`` and ``target`` edges.
+"""Graph algorithms over a stored table of distinct ``source`` and ``target`` edges.
 
 Each step of a loop is stored, and each follows the shortcuts found so far, so a chain of n edges
-takes about log n steps and no depth limit is needed. Only ``shortest_paths``, whose result they
-are, forms pairs of nodes; the others never hold more rows than the graph has edges and nodes.
+takes about log n steps and no depth limit is needed. Only the path searches, whose result they
+are, form pairs of nodes; the others never hold more rows than the graph has edges and nodes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,25 +13,40 @@ from rulefold.session import map_concurrently, materialize
 
 # Lengths double on a loop until it is recognized; this keeps them from overflowing.
 _ENDLESS = 1 << 60
+_LEVEL_BY_LEVEL_DEPTH = 24
 
 
-def shortest_paths(edges: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Every ``source`` and ``target`` that edges connect, with the fewest edges as ``depth``.
-
-    ``edges`` are distinct and stored. ``targets`` narrows the result to paths that end there.
-    """
-    last_steps = edges if targets is None else edges.join(targets, "target", "left_semi")
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Every ``source`` and ``target`` that edges connect, with the fewest edges as ``depth``."""
+    steps = edges.selectExpr("source", "target", "1L AS depth")
     # Most edges lead to leaves. They can only end a path, so they stay out of the loop.
-    paths = materialize(_leading_on(edges).withColumn("depth", F.lit(1).cast("bigint")))
+    paths = materialize(_leading_on(steps))
     longest, span = paths, 1
     while not longest.isEmpty():
         # A shortest path of up to 2 * span edges is one of exactly span edges and a known one.
-        found = _shortest(_chained(longest, paths))
-        found = materialize(found.join(paths, ["source", "target"], "left_anti"))
+        found = _unseen(_chained(longest, paths), paths)
         paths, span = paths.unionByName(found), 2 * span
         longest = found.where(F.col("depth") == span)
-    last_steps = last_steps.withColumn("depth", F.lit(1).cast("bigint"))
-    return _shortest(last_steps.unionByName(_chained(paths, last_steps)))
+    return _shortest(steps.unionByName(_chained(paths, steps)))
+
+
+def shortest_paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Those ``shortest_paths`` whose ``target`` is among ``targets``.
+
+    Searching back from the targets forms no other pairs, but takes one step per level. A graph
+    that turns out to be deeper than any real assembly is handed to the doubling search.
+    """
+    steps = edges.selectExpr("source", "target", "1L AS depth")
+    inner_steps = materialize(_leading_on(steps))
+    paths = frontier = materialize(steps.join(targets, "target", "left_semi"))
+    for _ in range(_LEVEL_BY_LEVEL_DEPTH):
+        if frontier.isEmpty():
+            break
+        frontier = _unseen(_chained(inner_steps, frontier), paths)
+        paths = paths.unionByName(frontier)
+    else:
+        paths = shortest_paths(edges).join(targets, "target", "left_semi")
+    return paths.select("source", "target", "depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -159,5 +174,9 @@ def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.join(second, "via").selectExpr("source", "target", "first + second AS depth")
 
 
+def _unseen(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    return materialize(_shortest(candidates).join(known, ["source", "target"], "left_anti"))
+
+
 def _shortest(paths: DataFrame) -> DataFrame:
     return paths.groupBy("source", "target").agg(F.min("depth").alias("depth"))

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.functions.text import loose_key, quoted
+from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, empty_to_null, loose_key, quoted
 from rulefold.model import OBSOLETE
 from rulefold.operators.items import ItemTable
 from rulefold.operators.relational import union_tagged, with_group_totals
 from rulefold.session import materialize
 
+# A double holds this many decimal digits without loss.
+_EXACT_DIGITS = 15
+
 
 def active_cells(tables: Sequence[ItemTable]) -> DataFrame:
     """The active record of every item in every source, as one row per field."""
@@ -90,6 +93,25 @@ def profile_fields(tables: Sequence[ItemTable]) -> DataFrame:
     return all_fields.join(profiles, ["source_name", "field"], "left").fillna(0)
 
 
+def with_inferred_types(table: ItemTable) -> DataFrame:
+    """The table with blanks as nulls, and with numbers in the fields that hold nothing else.
+
+    The item number stays text, and so does any field that would lose a leading zero or a digit.
+    """
+    types = ["bigint", "double", "string"]
+    cells = {field: empty_to_null(F.col(quoted(field))) for field in table.fields}
+    needed = [
+        F.when(cell.rlike(r"\A0[0-9]") | (F.length(cell) > _EXACT_DIGITS), 2)
+        .when(cell.rlike(INTEGER), 0)
+        .when(cell.rlike(PLAIN_DECIMAL), 1)
+        .when(cell.isNotNull(), 2)
+        for cell in cells.values()
+    ]
+    widest = table.rows.agg(*[F.coalesce(F.max(need), F.lit(2)) for need in needed]).first()
+    type_of = {field: types[i] for field, i in zip(cells, widest)} | {"item_number": "string"}
+    return table.rows.select("row_ord", *[c.cast(type_of[f]).alias(f) for f, c in cells.items()])
+
+
 def lookalike_numbers(one: ItemTable, other: ItemTable) -> DataFrame:
     """Pair numbers that only one source holds with those of the other that look retyped from them.
 

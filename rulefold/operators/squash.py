@@ -33,22 +33,23 @@ def squashed_rules(tables: RuleTables, members: DataFrame | None = None) -> Data
     Instances are numbered from 0 in key order, and ``rule_id`` is the number of the first one.
     ``part_numbers`` lists each item once; ``rule_numbers`` has one entry per instance.
     """
-    instances = rule_instances(tables)
-    groups = list(tables.scope)
-    if members is not None:
-        instances = instances.join(members, "item_number")
-        groups.append("family")
-    numbered = _numbered(instances, tables, groups)
+    numbered = _numbered_instances(tables, members)
+    groups = squash_groups(numbered, tables)
     return _with_lineage(numbered, tables.kind, [*groups, "body_id", "line_count"])
 
 
 def squashed_lines(rules: DataFrame, tables: RuleTables) -> DataFrame:
     """Spell out stored ``squashed_rules``. Only now, after comparing, is ``seq`` made whole."""
-    groups = [c for c in dict.fromkeys([*tables.scope, "family"]) if c in rules.columns]
+    groups = squash_groups(rules, tables)
     lines = with_lines(rules, tables).withColumn("seq", F.col("seq").try_cast("bigint"))
     return lines.select(*groups, "rule_id", "line_no", *tables.content, *tables.kind.lineage)
 
 
+def squash_groups(rows: DataFrame, tables: RuleTables) -> list[str]:
+    """The columns of ``rows`` within which ``rule_id`` counts: the scope, and any family."""
+    return [c for c in dict.fromkeys([*tables.scope, "family"]) if c in rows.columns]
+
+
 def rule_summary(lines: DataFrame, group: list[str]) -> DataFrame:
     """Reduce squashed lines to the first of each rule, with the rule's ``line_count``."""
     rule = [*group, "rule_id"]
@@ -84,26 +85,26 @@ def item_count() -> Column:
     return F.countDistinct("item_number").alias("item_count")
 
 
-def rule_membership(tables: RuleTables) -> DataFrame:
-    """Map each instance to its squashed rule: lineage as rows, for rules too common to list.
+def rule_membership(tables: RuleTables, members: DataFrame | None = None) -> DataFrame:
+    """Map each instance to its rule in ``squash``: lineage as rows, for rules too common to list.
 
     ``report_row`` orders the instances with the most used rules first.
     """
-    numbered = _numbered(rule_instances(tables), tables)
-    members = with_group_totals(
+    numbered = _numbered_instances(tables, members)
+    groups = squash_groups(numbered, tables)
+    membership = with_group_totals(
         numbered,
-        ["body_id"],
+        [*groups, "body_id"],
         F.min("instance_no").alias("rule_id"),
         F.count("*").alias("number_of_appearances"),
-    ).select(*tables.kind.key, "instance_no", "rule_id", "number_of_appearances")
-    return with_ordinal(
-        members, "report_row", [F.desc("number_of_appearances"), "rule_id", "instance_no"]
-    )
+    ).select(*groups, *tables.kind.key, "instance_no", "rule_id", "number_of_appearances")
+    most_used_first = [F.desc("number_of_appearances"), "rule_id", "instance_no"]
+    return with_ordinal(membership, "report_row", most_used_first, groups)
 
 
 def rule_frequency(tables: RuleTables) -> DataFrame:
     """Rank the distinct rules by use, with the share of all instances covered down to each."""
-    numbered = _numbered(rule_instances(tables), tables)
+    numbered = _numbered_instances(tables)
     rules = numbered.groupBy("body_id", "line_count").agg(
         F.min("instance_no").alias("rule_id"),
         F.min("item_number").alias("first_part"),
@@ -149,7 +150,11 @@ def audit_squash(tables: RuleTables, rules: DataFrame, membership: DataFrame) ->
     )
 
 
-def _numbered(instances: DataFrame, tables: RuleTables, groups: Sequence[str] = ()) -> DataFrame:
+def _numbered_instances(tables: RuleTables, members: DataFrame | None = None) -> DataFrame:
+    instances = rule_instances(tables)
+    if members is not None:
+        instances = instances.join(members, "item_number")
+    groups = squash_groups(instances, tables)
     if tables.small_scopes:
         return with_window_ordinal(instances, "instance_no", tables.kind.key, groups)
     # Stored first, or sampling for range bounds would fingerprint every line a second time.

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rulefold.jobs.families import family_sheets, split_by_family, squash_by_family
+from rulefold.jobs.squashing import squash_to_membership
 from rulefold.model import AIR, CSER, RuleKind
 from rulefold.operators import rule_usage
-from rulefold.operators.families import audit_catalog, family_sizes, requested_families
+from rulefold.operators.families import (
+    audit_catalog,
+    family_members,
+    family_sizes,
+    requested_families,
+)
 from rulefold.sinks.target import Target
 from rulefold.sources.tables import read_all_rules, read_catalog, read_members, read_rules
 
@@ -36,6 +42,15 @@ def squash_cser_by_family(
     return _squash(spark, data_dir, CSER, target)
 
 
+def air_rule_membership_by_family(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Which of its family's squashed rules each item's AIR rule is a copy of."""
+    catalog, lists = read_catalog(spark, data_dir)
+    members = family_members(catalog, requested_families(lists))
+    return squash_to_membership(read_rules(spark, data_dir, AIR), Target(spark, target), members)
+
+
 def family_split_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items and rows each requested family gets, empty families included."""
     return family_sizes(read_all_rules(spark, data_dir), *read_catalog(spark, data_dir))

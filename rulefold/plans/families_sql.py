@@ -31,6 +31,20 @@ SQUASH_AIR_BY_FAMILY = squashed(AIR_BODIES, AIR_KEY, AIR_CONTENT, LISTED_MEMBERS
 
 SQUASH_CSER_BY_FAMILY = squashed(CSER_BODIES, CSER_KEY, CSER_CONTENT, LISTED_MEMBERS)
 
+AIR_RULE_MEMBERSHIP_BY_FAMILY = f"""
+WITH {AIR_BODIES}, {LISTED_MEMBERS},
+numbered AS (
+    SELECT family, {AIR_KEY}, body,
+           row_number() OVER (PARTITION BY family ORDER BY {AIR_KEY}) - 1 AS instance_no
+    FROM instances JOIN members USING (item_number)),
+mapped AS (
+    SELECT * EXCLUDE (body), min(instance_no) OVER copies AS rule_id,
+           count(*) OVER copies AS number_of_appearances
+    FROM numbered WINDOW copies AS (PARTITION BY family, body))
+SELECT *, row_number() OVER (
+    PARTITION BY family ORDER BY number_of_appearances DESC, rule_id, instance_no) - 1 AS report_row
+FROM mapped"""
+
 FAMILY_SPLIT_MANIFEST = f"""
 WITH {LISTED_MEMBERS}, {all_rule_rows("item_number")}
 SELECT book, family, count(DISTINCT item_number) AS item_count,

@@ -53,7 +53,8 @@ class Target:
         self.spark = spark
         self.folder = scratch_folder(spark) if path is None else Folder(spark, path)
         self._log = self.folder / "_runs"
-        self._entries: dict[str, dict] = {}
+        self._entries: dict[int, dict] = {}
+        self._started = 0
 
     def __truediv__(self, name: str) -> "Target":
         """An independent target in a subfolder."""
@@ -61,7 +62,7 @@ class Target:
 
     def commit(self, tables: dict[str, Table], batch_id: int | None = None) -> int:
         """Write ``tables`` side by side as one run and return its number, counted from 1."""
-        number = 1 + max((int(name.split(".")[0]) for name in self._log.names()), default=0)
+        number = self._last_started() + 1
         self._log.create_text(f"{number:09}.started")
         written = map_concurrently(
             self.spark, lambda name: self._write(name, tables[name], number), tables
@@ -142,13 +143,19 @@ class Target:
             "follows": table.follows,
         }
 
+    def _last_started(self) -> int:
+        while self._log.has(f"{self._started + 1:09}.started"):
+            self._started += 1
+        return self._started
+
     def _runs(self) -> Iterator[dict]:
         """The log entries of the finished runs, newest first."""
-        for name in reversed(self._log.names()):
-            if name.endswith(".json"):
-                if name not in self._entries:
-                    self._entries[name] = json.loads(self._log.read_text(name))
-                yield self._entries[name]
+        for number in range(self._last_started(), 0, -1):
+            name = f"{number:09}.json"
+            if number not in self._entries and self._log.has(name):
+                self._entries[number] = json.loads(self._log.read_text(name))
+            if number in self._entries:
+                yield self._entries[number]
 
     def _live_runs(self, name: str) -> list[dict]:
         """The runs that wrote a table since it was last replaced, newest first."""

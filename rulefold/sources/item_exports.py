@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, header_code, header_field
 from rulefold.model import ITEM_SOURCES, MACP, MASTER, OBSOLETE, SAR100
-from rulefold.operators.items import ItemSources
+from rulefold.operators.items import ItemSources, ItemTable
 from rulefold.session import materialize
 from rulefold.sources.csv_files import CsvFiles, header_status, holds_once_each, usable
 
@@ -91,6 +91,20 @@ def export_sources(checked: CsvFiles, folders: DataFrame) -> ItemSources:
     return ItemSources(by_source, fields, scope=("folder",), key_field=ITEM_NUMBER)
 
 
+def export_table(checked: CsvFiles, folder: str, source: str) -> ItemTable:
+    """One export as a wide table, for the operators that take an ``ItemTable``."""
+    export = usable(checked).where((F.col("folder") == folder) & (F.col("source_name") == source))
+    headers = export.files.select("fields", F.transform("header", header_code)).take(2)
+    if len(headers) != 1:
+        raise ValueError(f"folder {folder} does not have exactly one usable {source} export")
+    fields, codes = headers[0]
+    renamed = {ITEM_NUMBER: "item_number", STOCKING_TYPE: "stocking_type_code"}
+    names = [renamed.get(field, field) for field in fields]
+    cells = [F.col("cells")[i].alias(name) for i, name in enumerate(names)]
+    rows = export.sound_records().select(F.col("record_no").alias("row_ord"), *cells)
+    return ItemTable(source, rows, dict(zip(names, codes)) if source == MASTER else {})
+
+
 def field_dictionary(checked: CsvFiles) -> DataFrame:
     """Each Master header's field and code, what is wrong with it, and which sources share it."""
     field = F.col("field")

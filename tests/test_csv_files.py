@@ -7,9 +7,11 @@ import random
 import pytest
 
 from rulefold.jobs.extracts import load_extracts
+from rulefold.operators.item_quality import with_inferred_types
 from rulefold.sources.catalog import find_catalog
 from rulefold.sources.csv_files import CsvFiles
 from rulefold.sources.extracts import find_extracts
+from rulefold.sources.item_exports import check_exports, export_table
 from tests.support import csv_text, frame, tuples
 
 # Made up for the test: quoting that is awkward, and in the last text not valid at all.
@@ -92,3 +94,18 @@ def test_a_ragged_catalog_is_refused(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text("Item Number,Configured Family\n1,F\n2\n")
     with pytest.raises(ValueError, match="catalog.csv cannot be used: short_record"):
         find_catalog(spark, f"{tmp_path}/catalog.csv")
+
+
+def test_an_export_as_a_wide_table_with_inferred_types(spark):
+    header = "Item Number K,Stocking Type Code S,Days D,Cost No. C,Planner P,Serial L,Blank B"
+    text = f"{header}\n41,S,-3,1,0344,{'9' * 20},\n42,O,,2.50,12,1,\n"
+    files = frame(spark, "file_id folder source_name file_text", (1, "f", "master", text))
+    checked = check_exports(CsvFiles.from_table(files))
+    table = export_table(checked, "f", "master")
+    assert (table.codes["item_number"], table.codes["Cost No."]) == ("K", "C")
+    assert sorted(tuples(with_inferred_types(table))) == [
+        (1, "41", "S", -3, 1.0, "0344", "9" * 20, None),
+        (2, "42", "O", None, 2.5, "12", "1", None),
+    ]
+    with pytest.raises(ValueError, match="usable macp export"):
+        export_table(checked, "f", "macp")

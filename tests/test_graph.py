@@ -63,6 +63,14 @@ def test_shortest_paths(example):
     assert tuples(graph.shortest_paths(example.frame)) == expected
 
 
+@pytest.mark.parametrize("example", ["tangle", "long chain"], indirect=True)
+def test_shortest_paths_to_some_nodes(spark, example):
+    targets = ["001", "030"]
+    expected = {(a, b, depth): 1 for (a, b), depth in example.depths.items() if b in targets}
+    found = graph.shortest_paths_to(example.frame, frame(spark, "target", *zip(targets)))
+    assert tuples(found) == expected
+
+
 def test_loops(example):
     mutual = [(a, b) for a, b in example.depths if (b, a) in example.depths]
     assert set(tuples(graph.loops(example.frame))) == lowest_partners(mutual)
