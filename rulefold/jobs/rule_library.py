@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.operators.pulls import PULL, latest_pulls
-from rulefold.operators.rule_lines import RuleTables, rule_instances, with_lines
+from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.operators.squash import distinct_bodies, first_instance
 from rulefold.session import materialize
 from rulefold.sinks.target import Table, Target
@@ -31,7 +31,7 @@ def add_load(load: RuleTables, load_no: int, target: Target) -> None:
 
     first_load = F.lit(load_no).cast("bigint").alias("first_load")
     rules = unseen.select("library_id", first_load, *first_instance(load.kind), "line_count")
-    lines = with_lines(unseen, tables).select("library_id", "line_no", *tables.content)
+    lines = rule_lines(tables, unseen).select("library_id", "line_no", *tables.content)
     memberships = instances.selectExpr(*load.kind.key, "body_id AS library_id")
     target.commit(
         {

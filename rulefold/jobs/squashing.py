@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.model import RULE_HEADERS, RuleKind
-from rulefold.operators.rule_lines import RuleTables, with_lines
+from rulefold.operators.rule_lines import RuleTables, rule_lines
 from rulefold.operators.squash import rule_membership, sheet_order, squash, squash_groups
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
@@ -50,7 +50,7 @@ def squash_to_membership(
     membership = rule_membership(tables, members)
     firsts = membership.where("instance_no = rule_id")
     rule = [*squash_groups(membership, tables), "rule_id"]
-    rules = with_lines(firsts, tables).select(*rule, "line_no", *tables.content)
+    rules = rule_lines(tables, firsts).select(*rule, "line_no", *tables.content)
     target.commit(
         {"rules": Table(rules, replace=True), "membership": Table(membership, replace=True)}
     )

@@ -20,6 +20,9 @@ ABSENT = "<<DNE>>"
 NO_CODE = "No Match"
 CHUNK_ITEMS = 5000
 
+# A generous guess, which only decides how finely an item with very many rows is spread.
+_FIELDS_PER_RECORD = 50
+
 
 def pair_records(sources: ItemSources) -> DataFrame:
     """Full-join all records that have an item number; repeated items multiply.
@@ -39,7 +42,8 @@ def pair_records(sources: ItemSources) -> DataFrame:
         records.where(numbered).selectExpr(*key, f"cells AS {name}", f"row_ord AS {name}_ord")
         for name, records in sources.records.items()
     ]
-    heavy = multiplying_keys(items, key, [F.lit(1), *[F.col(f"{name}_rows") for name in names]])
+    counts = [F.lit(1), *[F.col(f"{name}_rows") for name in names]]
+    heavy = multiplying_keys(items, key, counts, fan_out=_FIELDS_PER_RECORD)
     paired = spread_join([items, *map(never_broadcast, sides)], key, heavy, "left")
     repeats = [f"coalesce({n}_ord != {n}_first, false) AS {n}_repeat" for n in names]
     return paired.selectExpr(*key, *names, *repeats)

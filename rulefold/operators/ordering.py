@@ -27,7 +27,8 @@ def with_ordinal(rows: DataFrame, name: str, order: Order, within: Sequence[str]
             .agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
             .withColumn("_shift", F.sum("_size").over(earlier) - 1 - F.col("_last"))
         )
-        sliced = sliced.join(shifts, [*within, "_slice"])
+        # Stored, the shifts have a true size, and the rows need no shuffle if that is small.
+        sliced = sliced.join(materialize(shifts), [*within, "_slice"])
     else:
         sliced = sliced.withColumn("_shift", _totals_before_slice(sliced, [F.lit(1)])[0])
     return sliced.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))

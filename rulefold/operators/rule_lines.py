@@ -19,6 +19,7 @@ from rulefold.model import RuleKind, require_columns
 from rulefold.operators.ordering import with_ordinal, with_window_ordinal
 from rulefold.operators.relational import union_all
 from rulefold.operators.skew import heavy_keys, spread_join
+from rulefold.session import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -104,14 +105,19 @@ def attach_values(tables: RuleTables) -> DataFrame:
     return _joined(tables, tables.heavy_lines)
 
 
-def rule_lines(tables: RuleTables) -> DataFrame:
-    """The lines of every instance, with their position in the body as ``line_no``."""
-    return _numbered_lines(tables, [F.col(c) for c in tables.content if c not in tables.kind.key])
+def rule_lines(tables: RuleTables, instances: DataFrame | None = None) -> DataFrame:
+    """The lines of every instance, with their position in the body as ``line_no``.
+
+    Given a stored table of ``instances``, each of its rows is expanded into that instance's lines,
+    and no others are built.
+    """
+    content = [F.col(c) for c in tables.content if c not in tables.kind.key]
+    return _numbered_lines(tables, content, instances)
 
 
-def line_digests(tables: RuleTables) -> DataFrame:
+def line_digests(tables: RuleTables, instances: DataFrame | None = None) -> DataFrame:
     """Like ``rule_lines``, with position and content reduced to one digest, ``line``."""
-    lines = _numbered_lines(tables, [digest(*tables.content).alias("line")])
+    lines = _numbered_lines(tables, [digest(*tables.content).alias("line")], instances)
     return lines.withColumn("line", digest("line_no", "line"))
 
 
@@ -124,12 +130,6 @@ def rule_instances(tables: RuleTables) -> DataFrame:
     )
 
 
-def with_lines(instances: DataFrame, tables: RuleTables) -> DataFrame:
-    """Expand each row of ``instances``, which is read several times, into that instance's lines."""
-    key = tables.instance_key
-    return rule_lines(tables.matching(instances, key)).join(instances, key)
-
-
 def _joined(tables: RuleTables, heavy_lines: DataFrame | None) -> DataFrame:
     keys = tables.line_key
     rule_columns = [*tables.scope, *tables.kind.rule_columns]
@@ -143,17 +143,32 @@ def _joined(tables: RuleTables, heavy_lines: DataFrame | None) -> DataFrame:
     return lines.select("rule_row_ord", "value_row_ord", *columns)
 
 
-def _numbered_lines(tables: RuleTables, columns: list[Column]) -> DataFrame:
-    """Instance key, ``columns`` and ``line_no``. A row with a null key is in no instance."""
+def _numbered_lines(
+    tables: RuleTables, columns: list[Column], instances: DataFrame | None = None
+) -> DataFrame:
+    """Instance key, ``columns`` and ``line_no``. A row with a null key is in no instance.
+
+    Heavy instances are split off at the scan and never shuffled by their key alone.
+    """
     key = tables.instance_key
-    order = [F.col("rule_row_ord").asc_nulls_last(), "value_row_ord"]
-    columns = [*key, *columns, "rule_row_ord", "value_row_ord"]
-    keyed = tables.subset(lambda rows: rows.where(" AND ".join(f"{c} IS NOT NULL" for c in key)))
+    source_rows = ["rule_row_ord", "value_row_ord"]
+    order = [F.col(c).asc_nulls_last() for c in source_rows]
+    keyed = " AND ".join(f"{c} IS NOT NULL" for c in key)
     heavy = tables.heavy_instances
 
-    usual = keyed if heavy is None else keyed.subset(lambda r: r.join(heavy, key, "left_anti"))
-    lines = with_window_ordinal(_joined(usual, None).select(*columns), "line_no", order, key)
-    if heavy is not None:
-        oversized = attach_values(keyed.matching(heavy, key)).select(*columns)
-        lines = lines.unionByName(with_ordinal(oversized, "line_no", order, key))
-    return lines.drop("rule_row_ord", "value_row_ord")
+    def part(oversized: bool) -> DataFrame:
+        def pick(rows: DataFrame) -> DataFrame:
+            rows, how = rows.where(keyed), "left_semi" if oversized else "left_anti"
+            return rows if heavy is None else rows.join(heavy, key, how)
+
+        own = tables.subset(pick)
+        if instances is not None:
+            wanted = materialize(pick(instances)) if oversized else instances
+            own = own.matching(wanted, key)
+        lines = _joined(own, tables.heavy_lines if oversized else None)
+        number = with_ordinal if oversized else with_window_ordinal
+        lines = number(lines.select(*key, *columns, *source_rows), "line_no", order, key)
+        return (lines if instances is None else lines.join(wanted, key)).drop(*source_rows)
+
+    usual = part(oversized=False)
+    return usual if heavy is None else usual.unionByName(part(oversized=True))

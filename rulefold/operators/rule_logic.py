@@ -18,7 +18,7 @@ from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.functions.text import canonical_decimal, decimal_value
 from rulefold.model import AIR
 from rulefold.operators.relational import join_totals, with_group_totals
-from rulefold.operators.rule_lines import RuleTables, attach_values, rule_instances
+from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.operators.squash import distinct_bodies
 from rulefold.session import materialize
 
@@ -39,10 +39,9 @@ def merge_by_logic(tables: RuleTables) -> DataFrame:
     (none meets the consequence) or ``unreadable``. Only sound rules merge, into the most used of
     their group. ``contradicted_items`` counts the items on which another rule contradicts this one.
     """
-    key = list(tables.kind.key)
     instances = materialize(rule_instances(tables))
     bodies = materialize(distinct_bodies(instances, tables.kind))
-    lines = attach_values(tables.matching(bodies, key)).join(bodies.select(*key, "body_id"), key)
+    lines = rule_lines(tables, bodies.select(*tables.kind.key, "body_id"))
     lacking = [c for c in AIR.content if c not in lines.columns]
     lines = _read_lines(lines.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))))
 

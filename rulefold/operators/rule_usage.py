@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.fingerprint import digest, set_digest
 from rulefold.operators.relational import join_totals, union_all, union_tagged, with_group_totals
-from rulefold.operators.rule_lines import RuleTables, attach_values, rule_instances
+from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.operators.squash import distinct_bodies, first_instance, item_count
 from rulefold.session import materialize
 
@@ -154,9 +154,9 @@ def drift_from_standard(tables: RuleTables, members: DataFrame) -> DataFrame:
         .selectExpr(*key, "body_id AS shown_id")
         .join(sides, "shown_id", "left_semi")
     )
-    lines = attach_values(tables.matching(examples, key)).join(examples, key)
     differences = (
-        lines.join(sides, "shown_id")
+        rule_lines(tables, examples)
+        .join(sides, "shown_id")
         .groupBy(*pair, *content)
         .agg(
             F.count_if(F.col("side") == "body_id").alias("item_lines"),

@@ -100,14 +100,11 @@ def _shared_gaps(tables: RuleTables, bodies: DataFrame) -> DataFrame:
     Two bodies differ in exactly one line if and only if they share a gap, and they share at most
     one. Counting a gap's ``sharers`` and naming its ``leader`` so replaces comparing all pairs.
     """
-    key = list(tables.kind.key)
     lengths = bodies.groupBy("line_count").count()
     shared_lengths = lengths.where(f"count > 1 AND line_count >= {MIN_NEIGHBOUR_LINES}")
     comparable = bodies.join(shared_lengths, "line_count", "left_semi")
-    gaps = materialize(
-        line_digests(tables.matching(comparable, key))
-        .join(comparable.withColumn("body", from_hex("body_id")), key)
-        .select(*key, "standing", "line_no", without_member("body", "line").alias("gap"))
-    )
+    lines = line_digests(tables, comparable.withColumn("body", from_hex("body_id")))
+    gap = without_member("body", "line").alias("gap")
+    gaps = materialize(lines.select(*tables.kind.key, "standing", "line_no", gap))
     totals = [F.count("*").alias("sharers"), F.min("standing").alias("leader")]
     return with_group_totals(gaps, ["gap"], *totals).where("sharers > 1")

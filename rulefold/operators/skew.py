@@ -19,6 +19,8 @@ HEAVY_KEY_ROWS_SETTING = "spark.rulefold.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 1_000_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
+# Parts are kept well below the limit, since several of them may hash to the same task.
+_PARTS_PER_LIMIT = 8
 _MAX_BROADCAST_KEYS = 10_000
 
 
@@ -31,7 +33,10 @@ def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | N
     limit = _row_limit(sides[0])
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_HEAVY_KEY)
     tagged = union_all(side.select(*keys, F.lit(i).alias("_side")) for i, side in enumerate(sides))
-    parts = [F.expr(f"count_if(_side = {i}) div {sampled_limit} + 1") for i in range(len(sides))]
+    parts = [
+        F.expr(f"{_PARTS_PER_LIMIT} * count_if(_side = {i}) div {sampled_limit} + 1")
+        for i in range(len(sides))
+    ]
     return _settled(
         tagged.sample(sampled_limit / limit, seed=0)
         .groupBy(*keys)
@@ -42,10 +47,13 @@ def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | N
 
 
 def multiplying_keys(
-    counted: DataFrame, keys: Sequence[str], counts: Sequence[Column]
+    counted: DataFrame, keys: Sequence[str], counts: Sequence[Column], fan_out: int = 1
 ) -> DataFrame | None:
-    """Like ``heavy_keys`` for the rows that a join puts out, given each side's exact ``counts``."""
-    limit = _row_limit(counted)
+    """Like ``heavy_keys`` for the rows that a join puts out, given each side's exact ``counts``.
+
+    ``fan_out`` is how many rows each joined row goes on to become.
+    """
+    limit = max(1, _row_limit(counted) // fan_out)
     sizes = [F.greatest(count, F.lit(1)).cast("double") for count in counts]
     joined = reduce(mul, sizes)
     # Cutting every side by the same power of its size leaves about `limit` rows per combination.

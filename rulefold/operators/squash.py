@@ -14,7 +14,7 @@ from rulefold.operators.ordering import (
     with_window_ordinal,
 )
 from rulefold.operators.relational import with_group_totals
-from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines, with_lines
+from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.session import materialize
 
 
@@ -41,7 +41,7 @@ def squashed_rules(tables: RuleTables, members: DataFrame | None = None) -> Data
 def squashed_lines(rules: DataFrame, tables: RuleTables) -> DataFrame:
     """Spell out stored ``squashed_rules``. Only now, after comparing, is ``seq`` made whole."""
     groups = squash_groups(rules, tables)
-    lines = with_lines(rules, tables).withColumn("seq", F.col("seq").try_cast("bigint"))
+    lines = rule_lines(tables, rules).withColumn("seq", F.col("seq").try_cast("bigint"))
     return lines.select(*groups, "rule_id", "line_no", *tables.content, *tables.kind.lineage)
 
 
