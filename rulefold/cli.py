@@ -11,7 +11,7 @@ from rulefold.jobs.extracts import load_extracts, squash_extract_files
 from rulefold.jobs.families import split_by_family
 from rulefold.jobs.reconcile import compare_export_folders, report_export_folders
 from rulefold.jobs.squashing import export_sheets
-from rulefold.jobs.workbooks import squash_workbook_files
+from rulefold.jobs.workbooks import refresh_workbooks, squash_workbook_files
 from rulefold.model import RULE_KINDS
 from rulefold.operators.compare import CHUNK_ITEMS
 from rulefold.operators.families import requested_families
@@ -19,6 +19,7 @@ from rulefold.session import build_session
 from rulefold.sinks.target import Target
 from rulefold.sources.catalog import find_catalog
 from rulefold.sources.extracts import extract_tables, find_extracts
+from rulefold.sources.workbooks import find_deliveries
 from rulefold.streaming.workbooks import watch_workbook_files
 
 _KINDS = {kind.name: kind for kind in RULE_KINDS}
@@ -28,6 +29,8 @@ def squash_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Squash each family workbook that the target does not hold yet."""
     squash_workbook_files(spark, args.source, args.target, _KINDS.get(args.kind))
     target = Target(spark, args.target)
+    if args.refresh:
+        refresh_workbooks(find_deliveries(spark, args.source, _KINDS.get(args.kind)), target)
     for kind in RULE_KINDS:
         if args.csv and target.has(kind.name):
             export_sheets(target.read(kind.name), kind, target / "csv")
@@ -96,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 
     workbooks = command(squash_workbooks, "the workbook files")
     workbooks.add_argument("--kind", choices=_KINDS, help="default: the name of each file's folder")
+    workbooks.add_argument("--refresh", action="store_true", help="redo files that have changed")
     watch = command(watch_workbooks, "the workbook files")
     watch.add_argument("--every", default="1 minute", help="how often to look for new files")
     split = command(split_extracts, "the extract files")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rulefold.model import RULE_KINDS, RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.ordering import with_window_ordinal
-from rulefold.operators.relational import union_all, union_tagged
+from rulefold.operators.relational import union_all, union_tagged, within_span
 from rulefold.operators.squash import sheet_order, squashed_lines, squashed_rules
 from rulefold.session import map_concurrently, materialize
 from rulefold.sinks.files import Layout
@@ -64,7 +64,7 @@ def new_workbook_tables(
 ) -> dict[str, Table]:
     """What ``squash_new_workbooks`` commits; nothing if all deliveries have been dealt with.
 
-    Finished names and deliveries that were rejected before are not even opened.
+    Finished names and deliveries that were rejected before are not decoded again.
     """
     other_kinds = [kind.name for kind in RULE_KINDS if kind not in kinds]
     deliveries = deliveries.where(~F.col("folder").isin(other_kinds))
@@ -72,7 +72,7 @@ def new_workbook_tables(
         books = Workbooks.read(deliveries)
         return _squashed_tables(books, books.first_deliveries, kinds)
 
-    pending = _not_rejected(deliveries.join(target.read("workbooks"), _FILE, "left_anti"), target)
+    pending = _still_open(deliveries.join(target.read("workbooks"), _FILE, "left_anti"), target)
     if pending.isEmpty():
         return {}
     books = Workbooks.read(pending)
@@ -88,7 +88,7 @@ def refresh_workbooks(deliveries: DataFrame, target: Target) -> DataFrame:
     old_ids = target.read("workbooks").withColumnRenamed("delivery_id", "old_delivery_id")
     old_bodies = target.read("bodies").withColumn("old", F.lit(True))
     newer = deliveries.join(old_ids, _FILE).where("delivery_id > old_delivery_id")
-    books = Workbooks.read(_not_rejected(newer, target))
+    books = Workbooks.read(_still_open(newer, target))
     target.commit(_squashed_tables(books, books.last_deliveries, RULE_KINDS))
 
     new_ids = target.read("workbooks").selectExpr(*_WORKBOOK, "delivery_id AS new_delivery_id")
@@ -148,8 +148,10 @@ def _finished_among(deliveries: DataFrame, target: Target) -> DataFrame:
     return target.read("workbooks", like=names).select(*_FILE).join(names, _FILE, "left_semi")
 
 
-def _not_rejected(deliveries: DataFrame, target: Target) -> DataFrame:
-    return deliveries.join(target.read("rejected"), _DELIVERY, "left_anti")
+def _still_open(deliveries: DataFrame, target: Target) -> DataFrame:
+    """Drop the deliveries rejected before, and spare the scan all files outside the rest's span."""
+    pending = deliveries.join(target.read("rejected"), _DELIVERY, "left_anti")
+    return within_span(pending, pending, "modified_at")
 
 
 def _squashed_tables(

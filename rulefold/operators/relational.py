@@ -46,6 +46,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, *more: Colu
     return latest.select(*["_latest.*" if c == "_latest" else c for c in latest.columns])
 
 
+def within_span(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
+    """The rows whose timestamp column ``time`` lies within the span of that column in ``others``.
+
+    Unlike a join, this filter reaches the scan, which can then skip whole files.
+    """
+    ends = others.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return rows.where(F.col(time).between(*[F.timestamp_micros(F.lit(end)) for end in ends]))
+
+
 def join_totals(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,36 +1,24 @@
 """Compare rules by the option choices that they accept, not by how they are written.
 
-A rule is read in ``seq`` order. ``I`` opens its condition and ``T`` its consequence; ``A`` (and)
-binds tighter than ``O`` (or). A line with a relation is a *test* of one option. A line without one
-is an *action*, such as adding a component or calculating a value.
-
-Condition and consequence are each brought into a normal form: a set of *alternatives*, each with
-one combined constraint per option. The form ignores numbering, order and repeats, reads ``EQ`` as
-a list of one value, intersects tests of the same option, unites alternative lists of one option
-and drops alternatives that nothing satisfies. Rules with equal forms accept the same choices. The
-reverse does not always hold, so a merge may be missed but is never wrong.
+``normal_form`` says how rules are read. A merge may be missed, but one that is proposed holds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.functions.fingerprint import as_hex, digest, set_digest
-from rulefold.functions.text import canonical_decimal, decimal_value
-from rulefold.model import AIR
-from rulefold.operators.relational import join_totals, with_group_totals
+from rulefold.functions.fingerprint import digest
+from rulefold.operators.normal_form import (
+    action_digests,
+    normal_alternatives,
+    normal_forms,
+    normal_terms,
+    read_logic,
+)
+from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.operators.squash import distinct_bodies
 from rulefold.session import materialize
 
-_ALLOWING = ("EQ", "IN")
-_EXCLUDING = ("NE", "NOT IN")
-_BOUNDS = ("GT", "GE", "LT", "LE")
-_CONNECTIVES = ("I", "A", "O", "T")
-_ACTION_COLUMNS = ("second_item_number", "table_name", "derived_calculation", "ext_program_id")
-
-_ALTERNATIVE = ["body_id", "consequence", "alternative"]
-_CONSTRAINT = [*_ALTERNATIVE, "parent_segment"]
-
 
 def merge_by_logic(tables: RuleTables) -> DataFrame:
     """One row per distinct rule, with the rule that it can be merged into and its contradictions.
@@ -41,13 +29,11 @@ def merge_by_logic(tables: RuleTables) -> DataFrame:
     """
     instances = materialize(rule_instances(tables))
     bodies = materialize(distinct_bodies(instances, tables.kind))
-    lines = rule_lines(tables, bodies.select(*tables.kind.key, "body_id"))
-    lacking = [c for c in AIR.content if c not in lines.columns]
-    lines = _read_lines(lines.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))))
+    lines = read_logic(rule_lines(tables, bodies))
+    terms = normal_terms(lines)
+    alternatives = normal_alternatives(terms)
+    forms = normal_forms(lines, alternatives)
 
-    terms = _normal_terms(lines.where("readable AND def_rel IS NOT NULL"))
-    alternatives = _alternatives(terms)
-    forms = _normal_forms(lines, alternatives)
     clashes = _contradictions(instances, _demands(lines, terms), alternatives)
     rules = materialize(bodies.drop("line_type").join(forms, "body_id"))
     standing = F.struct(-F.col("number_of_appearances"), "item_number", "rule_no")
@@ -77,167 +63,6 @@ def merge_by_logic(tables: RuleTables) -> DataFrame:
     )
 
 
-def _read_lines(lines: DataFrame) -> DataFrame:
-    """Place each line in its ``alternative`` of the condition or the ``consequence``.
-
-    A rule is not ``readable`` if the order of its lines is open, a value has no line, a test has
-    no value, or a connective or relation is unknown or out of place.
-    """
-    clause = ["seq", "and_or", "def_rel", "parent_segment", "select_value", *_ACTION_COLUMNS]
-    relation, connective = F.col("def_rel"), F.col("and_or")
-    single, listed = F.col("select_value"), F.col("segment_value")
-    acts = F.coalesce(*_ACTION_COLUMNS).isNotNull()
-    is_test = (
-        (relation.isin(*_ALLOWING, *_EXCLUDING) | (relation.isin(*_BOUNDS) & listed.isNull()))
-        & connective.isin(*_CONNECTIVES)
-        & (single.isNull() != listed.isNull())
-        & ~acts
-    )
-    is_action = relation.isNull() & acts & (F.coalesce(connective, F.lit("T")) == "T")
-    fits = (is_test | (is_action & F.coalesce(single, listed).isNull())) & F.col("seq").isNotNull()
-    lines = materialize(
-        lines.withColumns({"clause": digest(*clause), "fits": fits.eqNullSafe(True)})
-    )
-
-    rule = Window.partitionBy("body_id")
-    so_far = rule.orderBy("seq")
-    opens_consequence = F.coalesce(connective, F.lit("T")) == "T"
-    in_place = ~connective.eqNullSafe("I") | (F.count("*").over(so_far) == 1)
-    steps = (
-        lines.groupBy("body_id", "seq")
-        .agg(
-            F.max("and_or").alias("and_or"),
-            (F.bool_and("fits") & (F.min("clause") == F.max("clause"))).alias("fits"),
-        )
-        .withColumn("fits", F.col("fits") & in_place)
-        .select(
-            "body_id",
-            "seq",
-            F.bool_and("fits").over(rule).alias("readable"),
-            F.bool_or(opens_consequence).over(so_far).alias("consequence"),
-            F.count_if(connective == "O").over(so_far).alias("alternative"),
-        )
-    )
-    bound = F.when(relation.isin(*_BOUNDS), canonical_decimal(single))
-    placed = join_totals(lines, steps, ["body_id", "seq"]).drop("clause", "fits")
-    return materialize(placed.withColumn("value", F.coalesce(bound, single, listed)))
-
-
-def _normal_terms(tests: DataFrame) -> DataFrame:
-    """Combine an alternative's tests of each option into terms of a ``relation`` and a ``value``.
-
-    If any test lists allowed values, the terms are the values that pass all tests. Otherwise they
-    are the excluded values within range and the tightest bounds. Bounds order numbers only; one
-    that meets other text stays as a term of its own. Unsatisfiable alternatives give no terms.
-    """
-    relation, number = F.col("relation"), F.col("number")
-    tests = tests.withColumn("number", decimal_value(F.col("value"))).withColumn(
-        "relation",
-        F.when(F.col("def_rel").isin(*_ALLOWING), "IN")
-        .when(F.col("def_rel").isin(*_EXCLUDING), "NOT IN")
-        .otherwise(F.col("def_rel")),
-    )
-    # A point on the number line, or the place just above or below it for a strict bound.
-    nudge = F.when(relation == "GT", 1).when(relation == "LT", -1).otherwise(0)
-    point = F.when(number.isNotNull(), F.struct(number, nudge.alias("nudge")))
-    low, high = F.col("low"), F.col("high")
-    limits = tests.groupBy(*_CONSTRAINT).agg(
-        F.countDistinct(F.when(relation == "IN", F.col("seq"))).alias("lists"),
-        F.bool_or((relation == "IN") & number.isNull()).alias("lists_text"),
-        F.max(F.when(relation.isin("GT", "GE"), point)).alias("low"),
-        F.min(F.when(relation.isin("LT", "LE"), point)).alias("high"),
-    )
-    bound = F.when(relation.isin(*_BOUNDS), relation).alias("bound")
-    mentions = tests.groupBy(*_CONSTRAINT, "value", "number", bound).agg(
-        F.max(relation).alias("relation"),
-        F.countDistinct(F.when(relation == "IN", F.col("seq"))).alias("listed_in"),
-    )
-
-    in_range = ~((point < low) | (point > high)).eqNullSafe(True)
-    unlisted = F.col("lists") == 0
-    tightest = F.when(relation.isin("GT", "GE"), point == low).otherwise(point == high)
-    kept = (
-        F.when(relation == "IN", in_range & (F.col("listed_in") == F.col("lists")))
-        .when(relation == "NOT IN", in_range & unlisted)
-        .otherwise(number.isNull() | (tightest & (unlisted | F.col("lists_text"))))
-    )
-    judged = materialize(join_totals(mentions, limits, _CONSTRAINT).withColumn("kept", kept))
-    has_room = F.when(unlisted, ~(low > high).eqNullSafe(True))
-    has_room = has_room.otherwise(F.col("kept") & (relation == "IN"))
-    fills_room = ((relation == "NOT IN") & (point == low) & (point == high)).eqNullSafe(True)
-    dead = (
-        judged.groupBy(*_CONSTRAINT)
-        .agg((F.bool_or(has_room) & ~F.bool_or(fills_room)).alias("possible"))
-        .where("NOT possible")
-    )
-    terms = judged.where("kept").select(*_CONSTRAINT, "relation", "value")
-    terms = terms.join(dead, _ALTERNATIVE, "left_anti")
-    option = F.struct("parent_segment")
-    one_list = F.bool_and(relation == "IN") & (F.min(option) == F.max(option))
-    return materialize(with_group_totals(terms, _ALTERNATIVE, one_list.alias("one_list")))
-
-
-def _alternatives(terms: DataFrame) -> DataFrame:
-    """The distinct alternatives of each rule's two parts, each as a digest ``choice``.
-
-    A plain list becomes one alternative per value, so ``IN (a, b)`` equals ``EQ a or EQ b``.
-    """
-    return materialize(
-        terms.withColumn("term", digest("parent_segment", "relation", "value"))
-        .groupBy(*_ALTERNATIVE, F.when(F.col("one_list"), F.col("value")))
-        .agg(set_digest("term").alias("choice"))
-        .select("body_id", "consequence", "choice")
-        .distinct()
-    )
-
-
-def _normal_forms(lines: DataFrame, alternatives: DataFrame) -> DataFrame:
-    """Per body its ``logic`` and its ``form``, which only sound bodies can share."""
-    consequence, is_test = F.col("consequence"), F.col("def_rel").isNotNull()
-    written = lines.groupBy("body_id", "line_type", "readable").agg(
-        F.bool_or(is_test & ~consequence).alias("has_condition"),
-        F.bool_or(is_test & consequence).alias("has_requirement"),
-    )
-    normal = (
-        alternatives.withColumn("member", digest("consequence", "choice"))
-        .groupBy("body_id")
-        .agg(
-            set_digest("member").alias("choices"),
-            F.bool_or(~consequence).alias("can_apply"),
-            F.bool_or(consequence).alias("can_be_met"),
-        )
-    )
-    logic = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(F.col("has_condition") & ~F.col("can_apply"), "never_applies")
-        .when(F.col("has_requirement") & ~F.col("can_be_met"), "cannot_be_met")
-        .otherwise("sound")
-    )
-    form = F.when(F.col("logic") == "sound", as_hex(digest("line_type", "choices", "actions")))
-    return (
-        written.join(normal, "body_id", "left")
-        .join(_actions(lines), "body_id", "left")
-        .fillna(False)
-        .withColumn("logic", logic)
-        .select("body_id", "line_type", "logic", F.coalesce(form, "body_id").alias("form"))
-    )
-
-
-def _actions(lines: DataFrame, *group: str) -> DataFrame:
-    """Per readable body and ``group``, the digest of its ``actions`` in the order written."""
-    action = ["parent_segment", *_ACTION_COLUMNS]
-    step = F.rank().over(Window.partitionBy("body_id", *group).orderBy("seq"))
-    return (
-        lines.where("readable AND def_rel IS NULL")
-        .select("body_id", "line_type", "seq", *action)
-        .distinct()
-        .withColumn("step", step)
-        .withColumn("action", digest("step", *action))
-        .groupBy("body_id", *group)
-        .agg(set_digest("action").alias("actions"))
-    )
-
-
 def _demands(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """What each rule insists on: per ``subject``, every ``outcome`` that it would accept.
 
@@ -252,7 +77,7 @@ def _demands(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
     options = required.where("relation = 'IN'").join(unambiguous, "body_id", "left_semi")
     subject = ["line_type", "second_item_number"]
-    components = _actions(lines.where("second_item_number IS NOT NULL"), *subject)
+    components = action_digests(lines.where("second_item_number IS NOT NULL"), *subject)
     return options.select(
         "body_id", digest("parent_segment").alias("subject"), digest("value").alias("outcome")
     ).union(components.select("body_id", digest(*subject), "actions"))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -52,10 +54,14 @@ class CsvFiles:
         """
         text = spark.read.text(wildcard, lineSep="\n")
         uris = sorted(text.inputFiles(), key=_natural_order)
-        listing = spark.createDataFrame(
-            [(i, uri, *unquote(uri).split("/")[-2:]) for i, uri in enumerate(uris, start=1)],
-            "file_id bigint, uri string, folder string, file_name string",
-        ).withColumn("uri", _plain_uri("uri"))
+        paths = [PurePosixPath(unquote(uri)) for uri in uris]
+        names = {
+            "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
+            "uri": pa.array(uris, pa.string()),
+            "folder": pa.array([path.parent.name for path in paths], pa.string()),
+            "file_name": pa.array([path.name for path in paths], pa.string()),
+        }
+        listing = spark.createDataFrame(pa.table(names)).withColumn("uri", _plain_uri("uri"))
         lines = text.select(
             _plain_uri("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -186,20 +192,24 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     blocks = _with_quote_state(blocks, within_file).select(*block, F.col("state").alias("entry"))
 
     inside = (F.col("state") + F.when(F.col("settled"), 0).otherwise(F.col("entry"))) % 2 == 1
-    lines = lines.join(blocks, block).where(inside | ~F.col("line").isin("", "\r"))
+    lines = lines.join(materialize(blocks), block).where(inside | ~F.col("line").isin("", "\r"))
     lines = lines.withColumn("starts", (~inside).cast("int"))
-    earlier_records = (
+    earlier_records = materialize(
         lines.groupBy(*block)
         .agg(F.sum("starts").alias("starts"))
         .select(*block, (F.sum("starts").over(within_file) - F.col("starts")).alias("earlier"))
     )
+    record_no = F.col("earlier") + F.sum("starts").over(within_block) - 1
+    lines = lines.join(earlier_records, block).withColumn("record_no", record_no)
+
+    # Only the few records that span lines are shuffled again.
+    whole = F.expr("starts = 1 AND flips = 0")
     text = F.array_join(collect_in_order("line", F.struct("block", "position")), "\n")
+    joined = lines.where(~whole).groupBy("file_id", "record_no").agg(text.alias("line"))
     return (
-        lines.withColumn("started", F.sum("starts").over(within_block))
-        .join(earlier_records, block)
-        .groupBy("file_id", (F.col("earlier") + F.col("started") - 1).alias("record_no"))
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        .select("file_id", "record_no", _cells(F.col("record")).alias("cells"))
+        joined.unionByName(lines.where(whole).select(*joined.columns))
+        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+        .select("file_id", "record_no", _cells(F.col("line")).alias("cells"))
     )
 
 

@@ -1,7 +1,7 @@
 """Family workbooks: spreadsheets with a Rules and a Values sheet, delivered in bulk.
 
 A *delivery* is a row of ``delivery_id`` (arrival order), ``folder`` (``AIR`` or ``CSER``),
-``file_name`` and ``file_bytes``.
+``file_name``, ``modified_at`` and ``file_bytes``.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def as_deliveries(files: DataFrame, kind: RuleKind | None = None) -> DataFrame:
     tie_break = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
     arrival = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + tie_break
     steps = F.split("path", "/")
-    return files.join(files.select("path", arrival.alias("delivery_id")), "path").select(
+    ids = materialize(files.select("path", arrival.alias("delivery_id")))
+    return files.join(ids, "path").select(
         "delivery_id",
         (F.element_at(steps, -2) if kind is None else F.lit(kind.name)).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),

@@ -13,7 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from rulefold.jobs.families import FAMILY_SHEET
 from rulefold.model import RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.families import assign_families
-from rulefold.operators.relational import join_null_safe, never_broadcast, union_all, union_tagged
+from rulefold.operators.relational import (
+    join_null_safe,
+    never_broadcast,
+    union_all,
+    union_tagged,
+    within_span,
+)
 from rulefold.operators.rule_lines import RuleTables, rule_instances
 from rulefold.operators.squash import distinct_bodies, first_instance, item_count
 from rulefold.session import materialize
@@ -88,12 +94,7 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
         batch = materialize(batch, target.spark)
         lines = batch.where("row_ord IS NULL").select(*line_key)
         values = batch.where("row_ord IS NOT NULL").select(*value_columns)
-        # The span of the batch's pulls lets the scan skip the stored lines of all other pulls.
-        earliest, latest = values.selectExpr(
-            "unix_micros(min(pulled_at))", "unix_micros(max(pulled_at))"
-        ).first()
-        span = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest)]
-        known = target.read("lines", like=lines).where(F.col("pulled_at").between(*span))
+        known = within_span(target.read("lines", like=lines), values, "pulled_at")
         known = never_broadcast(known.unionByName(lines))
 
         unmatched = join_null_safe(values, known, line_key, "left_anti")
