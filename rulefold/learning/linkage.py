@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.operators.items import ItemTable
-from rulefold.operators.relational import never_broadcast
+from rulefold.operators.relational import join_totals, never_broadcast
 from rulefold.session import materialize
 
 MAX_FIELDS = 16
@@ -140,7 +140,7 @@ def _candidates(sought: DataFrame, known: DataFrame, lookups: list[int], width:
     offers = _keyed(_with_mask(known, F.lit(lookups)), "known").selectExpr(
         "item_number AS match", "mask", "key"
     )
-    offers = materialize(offers.join(asks, "key", "left_semi"))
+    offers = materialize(join_totals(offers, asks.select("key").distinct(), ["key"], "left_semi"))
     crowded = materialize(offers.groupBy("key").count().where(F.col("count") > CROWDED))
     roomy = offers.join(crowded, "key", "left_anti")
     pairs = asks.join(roomy, "key").select("item_number", "match")
@@ -155,7 +155,7 @@ def _candidates(sought: DataFrame, known: DataFrame, lookups: list[int], width:
 
     records = offers.join(known.withColumnRenamed("item_number", "match"), "match")
     examples = refined(records, "known").groupBy("key").agg(F.min("match").alias("match"))
-    more = refined(asks, "sought").join(examples, "key").select("item_number", "match")
+    more = join_totals(refined(asks, "sought"), examples, ["key"]).select("item_number", "match")
     return pairs.union(more).distinct()
 
 

@@ -10,6 +10,7 @@ from rulefold.functions.text import decimal_value, without_formatting
 from rulefold.operators.disagreements import consensus
 from rulefold.operators.items import ItemSources
 from rulefold.operators.ordering import with_ordinal
+from rulefold.operators.relational import join_totals
 from rulefold.session import materialize
 
 _PEERS = ["item_kind", "field"]
@@ -42,7 +43,7 @@ def unusual_items(
     voted = materialize(voted.withColumn("text", without_formatting(F.col("chosen_value"))))
     kinds = voted.where(F.col("field") == kind_field).selectExpr("item_number", "text AS own_kind")
     large = kinds.groupBy("own_kind").count().where(F.col("count") >= min_peers)
-    cells = voted.join(kinds.join(large, "own_kind", "left_semi"), "item_number", "left")
+    cells = voted.join(join_totals(kinds, large, ["own_kind"], "left_semi"), "item_number", "left")
     # Every cell counts towards its own kind and towards the empty kind, which is all items.
     cells = materialize(cells.fillna({"own_kind": ""})).withColumn(
         "item_kind", F.explode(F.array_distinct(F.array("own_kind", F.lit(""))))
@@ -92,7 +93,7 @@ def _judge_amounts(cells: DataFrame) -> DataFrame:
     )
     reach = F.expr("if(level < median, median - low, high - median)")
     deviations = F.expr("level - median") / F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_MIN_SPREAD))
-    return amounts.join(norms, _PEERS).select(
+    return join_totals(amounts, norms, _PEERS).select(
         *cells.columns,
         (deviations**2 / 2).alias("surprise"),
         F.format_string("%.2f", F.sinh("median") * _SMALLEST_AMOUNT).alias("typical_value"),
@@ -102,7 +103,7 @@ def _judge_amounts(cells: DataFrame) -> DataFrame:
 def _judge_codes(cells: DataFrame) -> DataFrame:
     counts = cells.groupBy(*_PEERS, "text").count()
     norms = counts.groupBy(*_PEERS).agg(F.max(F.struct("count", "text")).alias("commonest"))
-    return cells.join(counts.join(norms, _PEERS), [*_PEERS, "text"]).select(
+    return join_totals(cells, counts.join(norms, _PEERS), [*_PEERS, "text"]).select(
         *cells.columns,
         F.expr("ln(commonest.count / count)").alias("surprise"),
         F.col("commonest.text").alias("typical_value"),

@@ -68,10 +68,9 @@ def loops(edges: DataFrame) -> DataFrame:
             edges.sparkSession, _lowest_reachable, [edges, _reversed(edges)]
         )
         marks = ahead.toDF("node", "ahead").join(behind.toDF("node", "behind"), "node")
+        marked = join_totals(edges, marks.withColumnRenamed("node", "source"), ["source"])
         agreeing = materialize(
-            edges.join(marks.withColumnRenamed("node", "source"), "source").join(
-                marks.withColumnRenamed("node", "target"), ["target", "ahead", "behind"]
-            )
+            marked.join(marks.withColumnRenamed("node", "target"), ["target", "ahead", "behind"])
         )
         closed = agreeing.where("ahead = behind")
         found.append(closed.selectExpr("source AS node", "ahead AS label"))
@@ -153,18 +152,19 @@ def _reversed(edges: DataFrame) -> DataFrame:
 
 def _leading_on(edges: DataFrame) -> DataFrame:
     """The edges that another edge continues."""
-    return edges.join(_reversed(edges), "target", "left_semi")
+    sources = edges.selectExpr("source AS target").distinct()
+    return join_totals(edges, sources, ["target"], "left_semi")
 
 
 def _between_loops(edges: DataFrame) -> DataFrame:
     """The edges that have a loop both ahead of them and behind them."""
-    edges = materialize(_leading_on(_reversed(_leading_on(_reversed(edges)))))
     if edges.isEmpty():
         return edges
+    edges = materialize(_leading_on(edges))
     ahead, behind = map_concurrently(edges.sparkSession, heights, [edges, _reversed(edges)])
     for end, nodes in (("target", ahead), ("source", behind)):
         endless = nodes.where("height IS NULL").withColumnRenamed("node", end)
-        edges = edges.join(endless, end, "left_semi")
+        edges = join_totals(edges, endless, [end], "left_semi")
     return materialize(edges)
 
 

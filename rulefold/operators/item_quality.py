@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, empty_to_null, loose_key, quoted
 from rulefold.model import OBSOLETE
 from rulefold.operators.items import ItemTable
-from rulefold.operators.relational import union_tagged, with_group_totals
+from rulefold.operators.relational import join_totals, union_tagged, with_group_totals
 from rulefold.session import materialize
 
 # A double holds this many decimal digits without loss.
@@ -51,12 +51,11 @@ def overwritten_values(tables: Sequence[ItemTable]) -> DataFrame:
             cells = F.array(*map(quoted, table.fields)).alias(f"{side}_value")
             return ["item_number", F.col("row_ord").alias(f"{side}_row_ord"), cells]
 
+        rows = table.live_rows().select(*record("lost"))
         repeated = table.active(F.count("*").alias("_versions")).where("_versions > 1")
         cells = F.arrays_zip(F.lit(table.fields).alias("field"), "lost_value", "kept_value")
         return (
-            table.live_rows()
-            .select(*record("lost"))
-            .join(repeated.select(*record("kept")), "item_number")
+            join_totals(rows, repeated.select(*record("kept")), ["item_number"])
             .where("lost_row_ord < kept_row_ord")
             .select("item_number", "lost_row_ord", "kept_row_ord", F.inline(cells))
             .where("lost_value != kept_value")

@@ -72,7 +72,7 @@ class CsvFiles:
             _records_of_lines(lines.join(listing.select("uri", "file_id"), "uri").drop("uri"))
         )
         headers = records.where("record_no = 0").selectExpr("file_id", "cells AS header")
-        files = listing.drop("uri").join(headers, "file_id", "left")
+        files = materialize(listing.drop("uri").join(headers, "file_id", "left"))
         return cls(files, records.where("record_no > 0"))
 
     def with_columns(self, **columns: Column) -> CsvFiles:

@@ -52,7 +52,7 @@ def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
     key = list(kind.key)
 
     def tables_of(batch: RuleTables) -> dict[str, Table]:
-        touched = batch.all_rows(*key)
+        touched = materialize(batch.all_rows(*key).distinct())
         whole = [
             target.read(name, like=rows).join(touched, key, "left_semi").unionByName(rows)
             for name, rows in batch.by_name.items()
@@ -92,7 +92,7 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
 
     def tables_of(batch: DataFrame) -> dict[str, Table]:
         batch = materialize(batch, target.spark)
-        lines = batch.where("row_ord IS NULL").select(*line_key)
+        lines = batch.where("row_ord IS NULL").select(*line_key).distinct()
         values = batch.where("row_ord IS NOT NULL").select(*value_columns)
         known = within_span(target.read("lines", like=lines), values, "pulled_at")
         known = never_broadcast(known.unionByName(lines))

@@ -64,6 +64,16 @@ def test_files_on_disk_wherever_they_are_split(spark, tmp_path, block_bytes):
     assert files.files.where("file_id = 4").first().file_name == "a b+%20 part 10.csv"
 
 
+def test_the_records_of_one_large_file_stay_spread_over_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text(csv_text([[n, "a\nb" * (n % 9 == 0)] for n in range(3001)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = CsvFiles.from_wildcard(session, f"{tmp_path}/*.csv").sound_records()
+    per_task = tuples(records.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 3000 and max(per_task.values()) < 1500
+
+
 def test_extracts_load_by_header_and_set_the_rest_aside(spark, tmp_path, target):
     header = "Item Number,Rule #,SEQ #,Parent Sgmt,Segment Value\n"
     texts = {
