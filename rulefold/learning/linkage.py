@@ -77,7 +77,7 @@ def link_items(leader: ItemTable, other: ItemTable, fields: list[str] | None = N
     fields = fields or leader.shared_fields(other)
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"choose at most {MAX_FIELDS} of the fields {fields}")
-    cells = F.array(*[F.xxhash64(without_formatting(F.col(quoted(f)))) for f in fields])
+    cells = F.transform(F.array(*map(quoted, fields)), lambda c: F.xxhash64(without_formatting(c)))
     known = materialize(leader.active().select("item_number", cells.alias("known")))
     role = F.when(F.col("known").isNull(), "unpaired").when(held_out(1), TEST).otherwise("train")
     others = materialize(

@@ -86,6 +86,7 @@ class RuleKind:
         return F.when(line_type.isin(*self.sheet_line_types), F.concat(line_type, F.lit(" Rules")))
 
 
+# The columns of each kind, in the order that its readers expect on the squashed sheets.
 AIR = RuleKind(
     name="AIR",
     key=("item_number", "rule_no", "line_type"),

@@ -29,9 +29,13 @@ def combine_extracts(checked: CsvFiles) -> DataFrame:
     """The sound records of all usable files as typed rows, with ``row_ord`` per ``file_kind``."""
     columns = list(RULE_HEADERS)
     positions = F.expr(f"transform({_header_array(columns)}, h -> int(array_position(header, h)))")
-    cells = [typed(c, F.expr(f"get(cells, positions[{i}] - 1)")) for i, c in enumerate(columns)]
-    records = usable(checked).with_columns(positions=positions).sound_records()
-    rows = records.select("file_kind", "file_id", "record_no", *cells)
+    rows = (
+        usable(checked)
+        .with_columns(positions=positions)
+        .sound_records()
+        .withColumn("cells", F.expr("transform(positions, position -> get(cells, position - 1))"))
+        .select("file_kind", "file_id", "record_no", *typed_cells(columns))
+    )
     numbered = with_ordinal(rows, "row_ord", ["file_id", "record_no"], ["file_kind"])
     return numbered.select("file_kind", "row_ord", "file_id", "record_no", *columns)
 
@@ -58,9 +62,16 @@ def required_headers(table: Column) -> Column:
     return F.try_element_at(F.expr(f"map({', '.join(entries)})"), table)
 
 
-def typed(column: str, cell: Column) -> Column:
-    """A text cell as the rule column of that name. Empty cells and bad numbers become null."""
-    return _NUMBER_COLUMNS.get(column, empty_to_null)(cell).alias(column)
+def typed_cells(columns: list[str]) -> list[Column]:
+    """Rule columns out of ``cells``, an array of texts in the order of ``RULE_HEADERS``.
+
+    Empty cells, and numbers that are not plain decimals, become null.
+    """
+    order = list(RULE_HEADERS)
+    return [
+        _NUMBER_COLUMNS.get(name, empty_to_null)(F.expr(f"cells[{order.index(name)}]")).alias(name)
+        for name in columns
+    ]
 
 
 def _header_array(columns: list[str]) -> str:

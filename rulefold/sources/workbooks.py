@@ -17,7 +17,7 @@ from rulefold.model import RULE_HEADERS, RULE_KINDS, RULES_SHEET, VALUES_SHEET,
 from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import materialize
-from rulefold.sources.extracts import required_headers, typed
+from rulefold.sources.extracts import required_headers, typed_cells
 from rulefold.sources.xlsx import DECODED_SCHEMA, decode_workbooks
 
 EXTENSION = ".xlsx"
@@ -102,10 +102,9 @@ class Workbooks:
         rows = self.decoded.where(F.col("folder") == kind.name)
         rows = rows.join(chosen, "delivery_id", "left_semi")
         origin = ["delivery_id", workbook_name(), F.col("sheet_row").alias("row_ord")]
-        cells = {name: typed(name, F.expr(f"cells[{i}]")) for i, name in enumerate(RULE_HEADERS)}
 
         def table(sheet: str, columns: list[str]) -> DataFrame:
-            return rows.where(F.col("sheet") == sheet).select(*origin, *map(cells.get, columns))
+            return rows.where(F.col("sheet") == sheet).select(*origin, *typed_cells(columns))
 
         rules = table(RULES_SHEET, kind.rule_columns)
         values = table(VALUES_SHEET, kind.value_columns)

@@ -1,11 +1,14 @@
 """Graph algorithms against breadth-first search, on shapes that break naive iteration."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from functools import cache
 
 import pytest
 
 from rulefold.operators import graph
+from rulefold.session import materialize
 from tests.support import frame, tuples
 
 _rng = random.Random(7)
@@ -16,78 +19,91 @@ def chain(nodes):
     return list(zip(nodes, nodes[1:]))
 
 
-GRAPHS = {
+SHAPES = {
     "tangle": [(_rng.randrange(70), _rng.randrange(70)) for _ in range(95)],
     "long chain": chain([0, *range(199, 0, -1)]) + [(n, 500) for n in range(0, 200, 3)],
     "long loop with tails": chain([*_mixed[:150], _mixed[40]]) + chain(_mixed[149:]),
     "loops in a row": chain(_mixed[:40]) + [(_mixed[n + 2], _mixed[n]) for n in range(0, 36, 5)],
 }
+GRAPHS = {name: {(f"{a:03}", f"{b:03}") for a, b in edges} for name, edges in SHAPES.items()}
+TARGETS = ["001", "030"]
 
+# Walking one of the long chains edge by edge would take more.
+MAX_STEPS = 100
 
-class Example:
-    def __init__(self, spark, edges):
-        self.edges = {(f"{a:03}", f"{b:03}") for a, b in edges}
-        self.frame = frame(spark, "source target", *self.edges)
-        self.depths = depths(self.edges)
+pytestmark = pytest.mark.parametrize("shape", GRAPHS)
+
+
+def paths_to_targets(edges):
+    return graph.shortest_paths_to(edges, frame(edges.sparkSession, "target", *zip(TARGETS)))
+
+
+@pytest.fixture(scope="module")
+def found(spark):
+    """Runs all searches, several at a time, and gives the rows of one search on one shape."""
+    steps = ContextVar("steps")
+
+    def counted(rows):
+        steps.get().append(1)
+        return materialize(rows)
+
+    def run(search, shape):
+        steps.set([])
+        rows = tuples(search(frame(spark, "source target", *GRAPHS[shape])))
+        assert len(steps.get()) < MAX_STEPS and set(rows.values()) <= {1}
+        return set(rows)
+
+    searches = [graph.loops, paths_to_targets, graph.shortest_paths]
+    searches += [graph.connected_components, graph.heights]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(graph, "materialize", counted)
+        runs = {(s, shape): pool.submit(run, s, shape) for s in searches for shape in GRAPHS}
+        yield lambda search, shape: runs[search, shape].result()
 
 
 def depths(edges):
     targets = {}
     for a, b in edges:
         targets.setdefault(a, set()).add(b)
-    found = {}
+    reached = {}
     for start, wave in targets.items():
         depth = 1
         while wave:
-            found |= {(start, node): depth for node in wave}
-            wave = {n for node in wave for n in targets.get(node, ()) if (start, n) not in found}
+            reached |= {(start, node): depth for node in wave}
+            wave = {n for node in wave for n in targets.get(node, ()) if (start, n) not in reached}
             depth += 1
-    return found
+    return reached
 
 
 def lowest_partners(pairs):
-    return set({a: b for a, b in sorted(pairs, reverse=True)}.items())
-
-
-@pytest.fixture(params=GRAPHS)
-def example(request, spark, monkeypatch):
-    """A graph. Walking one of its long chains edge by edge would exceed the steps allowed."""
-    steps, store = [], graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(1) or store(rows))
-    yield Example(spark, GRAPHS[request.param])
-    assert len(steps) < 100
-
-
-def test_shortest_paths(example):
-    expected = {(*pair, depth): 1 for pair, depth in example.depths.items()}
-    assert tuples(graph.shortest_paths(example.frame)) == expected
+    return set(dict(sorted(pairs, reverse=True)).items())
 
 
-@pytest.mark.parametrize("example", ["tangle", "long chain"], indirect=True)
-def test_shortest_paths_to_some_nodes(spark, example):
-    targets = ["001", "030"]
-    expected = {(a, b, depth): 1 for (a, b), depth in example.depths.items() if b in targets}
-    found = graph.shortest_paths_to(example.frame, frame(spark, "target", *zip(targets)))
-    assert tuples(found) == expected
+def test_shortest_paths(found, shape):
+    paths = {(*pair, depth) for pair, depth in depths(GRAPHS[shape]).items()}
+    assert found(graph.shortest_paths, shape) == paths
+    assert found(paths_to_targets, shape) == {path for path in paths if path[1] in TARGETS}
 
 
-def test_loops(example):
-    mutual = [(a, b) for a, b in example.depths if (b, a) in example.depths]
-    assert set(tuples(graph.loops(example.frame))) == lowest_partners(mutual)
+def test_loops(found, shape):
+    reached = depths(GRAPHS[shape])
+    mutual = [(a, b) for a, b in reached if (b, a) in reached]
+    assert found(graph.loops, shape) == lowest_partners(mutual)
 
 
-def test_connected_components(example):
-    both_ways = {pair for a, b in example.edges if a != b for pair in ((a, b), (b, a))}
-    found = graph.connected_components(example.frame)
-    assert set(tuples(found)) == lowest_partners(depths(both_ways))
+def test_connected_components(found, shape):
+    both_ways = {pair for a, b in GRAPHS[shape] if a != b for pair in ((a, b), (b, a))}
+    assert found(graph.connected_components, shape) == lowest_partners(depths(both_ways))
 
 
-def test_heights(example):
-    endless = {a for a, b in example.depths if (b, b) in example.depths}
+def test_heights(found, shape):
+    edges = GRAPHS[shape]
+    reached = depths(edges)
+    endless = {a for a, b in reached if (b, b) in reached}
 
     @cache
     def height(node):
-        return max((1 + height(b) for a, b in example.edges if a == node), default=0)
+        return max((1 + height(b) for a, b in edges if a == node), default=0)
 
-    expected = {(a, None if a in endless else height(a)) for a, _ in example.edges}
-    assert set(tuples(graph.heights(example.frame))) == expected
+    expected = {(a, None if a in endless else height(a)) for a, _ in edges}
+    assert found(graph.heights, shape) == expected

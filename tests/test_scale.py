@@ -14,6 +14,7 @@ from rulefold.operators.ordering import join_in_order, with_ordinal, with_runnin
 from rulefold.operators.relational import with_group_totals
 from rulefold.operators.rule_lines import rule_instances
 from rulefold.operators.skew import heavy_keys, multiplying_keys, spread_join
+from rulefold.operators.squash import squash
 from rulefold.plans import reconciliation
 from rulefold.session import materialize
 from rulefold.sources.tables import read_rules, read_sources
@@ -99,6 +100,17 @@ def test_an_oversized_rule_keeps_its_fingerprint(spark, strained_spark):
     assert tuples(rule_instances(split)) == tuples(rule_instances(usual))
 
 
+def test_the_lines_of_an_oversized_rule_stay_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(skew.HEAVY_KEY_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rule = {"item_number": "x", "rule_no": 1, "seq": 1.0}
+    values = [rule | {"segment_value": str(n)} for n in range(900)]
+    lines = squash(rule_tables(session, CSER, [rule], values))
+    assert tuples(lines, "line_no", "segment_value") == {(n, str(n)): 1 for n in range(900)}
+    assert max(tuples(lines.select(F.spark_partition_id())).values()) < 450
+
+
 def test_adaptive_execution_can_split_a_join_to_group_totals(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
