@@ -1,6 +1,6 @@
 """Graph algorithms over a stored table of distinct ``source`` and ``target`` edges.
 
-Each step of a loop is stored, and each follows the shortcuts found so far, so a chain of n edges
+Each step of a search is stored, and each follows the shortcuts found so far, so a chain of n edges
 takes about log n steps and no depth limit is needed. Only the path searches, whose result they
 are, form pairs of nodes; the others never hold more rows than the graph has edges and nodes.
 """
@@ -13,6 +13,7 @@ from rulefold.session import map_concurrently, materialize
 
 # Lengths double on a loop until it is recognized; this keeps them from overflowing.
 _ENDLESS = 1 << 60
+# Beyond this depth, a search one level at a time gives way to doubling.
 _LEVEL_BY_LEVEL_DEPTH = 24
 
 
@@ -91,38 +92,41 @@ def heights(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        exits = edges.groupBy("source").agg(
-            F.count("target").alias("open"),
-            F.max("target").alias("onward"),
-            F.expr("max(if(target IS NULL, NULL, length))").alias("onward_length"),
-            F.expr("max(if(target IS NULL, length, NULL))").alias("closed_length"),
-        )
-        bypassed = exits.where("open <= 1").withColumnRenamed("source", "target")
-        edges = materialize(
-            join_totals(edges.where("target IS NOT NULL"), bypassed, ["target"], "left")
-            .unionByName(edges.where("target IS NULL"), allowMissingColumns=True)
-            .selectExpr(
-                "source",
-                "open",
-                """stack(3,
-                    target, if(open IS NULL, length, NULL),
-                    onward, length + onward_length,
-                    NULL, length + closed_length
-                ) AS (target, length)""",
-            )
-            .where("length IS NOT NULL")
-            .groupBy("source", "target")
-            .agg(
-                F.least(F.max("length"), F.lit(_ENDLESS)).alias("length"),
-                F.bool_or(F.col("open") == 0).alias("just_closed"),
-            )
-        )
+        edges = materialize(_bypass_simple_nodes(edges))
         if edges.where("just_closed").isEmpty():
             break
     height = F.when(F.count("target") == 0, F.max("length"))
     return edges.groupBy(F.col("source").alias("node")).agg(height.alias("height"))
 
 
+def _bypass_simple_nodes(edges: DataFrame) -> DataFrame:
+    """One step of ``heights``. ``just_closed`` marks edges whose target's height became known."""
+    exits = edges.groupBy("source").agg(
+        F.count("target").alias("open"),
+        F.max("target").alias("onward"),
+        F.expr("max(length) FILTER (WHERE target IS NOT NULL) AS onward_length"),
+        F.expr("max(length) FILTER (WHERE target IS NULL) AS closed_length"),
+    )
+    simple = exits.where("open <= 1").withColumnRenamed("source", "target")
+    # An edge stays unless its target is simple; then it takes over that node's exits instead.
+    successors = """stack(3,
+        target, if(open IS NULL, length, NULL),
+        onward, length + onward_length,
+        NULL, length + closed_length
+    ) AS (target, length)"""
+    return (
+        join_totals(edges.where("target IS NOT NULL"), simple, ["target"], "left")
+        .unionByName(edges.where("target IS NULL"), allowMissingColumns=True)
+        .selectExpr("source", "open", successors)
+        .where("length IS NOT NULL")
+        .groupBy("source", "target")
+        .agg(
+            F.least(F.max("length"), F.lit(_ENDLESS)).alias("length"),
+            F.bool_or(F.col("open") == 0).alias("just_closed"),
+        )
+    )
+
+
 def _lowest_reachable(edges: DataFrame, undirected: bool = False) -> DataFrame:
     """Each ``node`` with the lowest node that it can reach, itself included, as ``label``."""
     labels = materialize(

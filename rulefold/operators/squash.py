@@ -1,7 +1,5 @@
 """Squash copied rules: keep each distinct body once, together with the items that use it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +60,9 @@ def sheet_order() -> list[Column]:
     return [F.col("rule_id"), F.col("seq").asc_nulls_last(), F.col("line_no")]
 
 
-def distinct_bodies(
-    instances: DataFrame, kind: RuleKind, *more: Column, within: Sequence[str] = ()
-) -> DataFrame:
+def distinct_bodies(instances: DataFrame, kind: RuleKind, *more: Column) -> DataFrame:
     """One row per body: the key of its first instance, ``number_of_appearances`` and ``more``."""
-    bodies = instances.groupBy(*within, "body_id", "line_count").agg(
+    bodies = instances.groupBy("body_id", "line_count").agg(
         F.min(F.struct(*kind.key)).alias("_first"),
         F.count("*").alias("number_of_appearances"),
         *more,

@@ -56,7 +56,8 @@ def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.folders:
         # Opening files is the cost here, so the tasks are not merged by their bytes.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.withColumns(dict(zip(layout.folder_columns, map(_folder_name, layout.folders))))
+        names = [folder_name(F.col(column)) for column in layout.folders]
+        rows = rows.withColumns(dict(zip(layout.folder_columns, names)))
         if layout.one_file:
             rows = rows.repartition(tasks, *layout.folder_columns)
         else:
@@ -73,8 +74,8 @@ def write_arranged(rows: DataFrame, layout: Layout, path: str) -> None:
     writer.partitionBy(*layout.folder_columns).save(path)
 
 
-def _folder_name(column: str) -> Column:
+def folder_name(value: Column) -> Column:
     """The value itself, or its hash if it is empty or too long to name a folder."""
-    name = F.col(column).cast("string")
+    name = value.cast("string")
     fits = F.octet_length(name).between(1, _MAX_FOLDER_NAME_BYTES)
     return F.when(fits, name).otherwise(F.md5(name))

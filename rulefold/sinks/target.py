@@ -19,7 +19,7 @@ from rulefold.folder import Folder
 from rulefold.functions.text import quoted
 from rulefold.operators.relational import latest_per_key
 from rulefold.session import map_concurrently, scratch_folder
-from rulefold.sinks.files import READ_OPTIONS, Layout, arrange, write_arranged
+from rulefold.sinks.files import READ_OPTIONS, Layout, arrange, folder_name, write_arranged
 
 RUN_NO = "run_no"
 DELETED = "_deleted"
@@ -78,11 +78,18 @@ class Target:
         """The latest stream batch that was committed, or -1."""
         return next((run["batch_id"] for run in self._runs() if run["batch_id"] is not None), -1)
 
-    def read(self, name: str, like: DataFrame | None = None, run_no: bool = False) -> DataFrame:
+    def read(
+        self,
+        name: str,
+        only: dict[str, str | int] | None = None,
+        like: DataFrame | None = None,
+        run_no: bool = False,
+    ) -> DataFrame:
         """The current rows of a table.
 
         Args:
             name: The table.
+            only: Narrows the scan to some folders, such as ``{"family": "0450"}``.
             like: Gives the columns of the empty result if the table was never written.
             run_no: Keep the column that says which run wrote each row of a keyed table.
         """
@@ -99,8 +106,10 @@ class Target:
             .schema(StructType.fromJson(spec["schema"]))
             .options(basePath=f"{self.folder.path}/{name}", **READ_OPTIONS[layout.format])
             .load([self.path_of(name, run["number"]) for run in runs])
-            .drop("run", *layout.folder_columns)
         )
+        for column, value in (only or {}).items():
+            rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
+        rows = rows.drop("run", *layout.folder_columns)
         columns = [quoted(c) for c in rows.columns if c != DELETED and (run_no or c != RUN_NO)]
         if spec["key"]:
             rows = latest_per_key(rows, spec["key"], RUN_NO) if len(runs) > 1 else rows

@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one schema to all files, cannot tell a short record from one with empty
 cells and stops splitting files once cells may hold line breaks. Here a record is an array of text
-cells instead. Quoting follows RFC 4180; a byte order mark and empty lines are not data.
+cells instead. A byte order mark and empty lines are not data.
 """
 
 from __future__ import annotations
@@ -13,17 +13,12 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulefold.operators.ordering import collect_in_order
+from rulefold.functions.csv_text import first_record, split_cells, split_records
 from rulefold.session import materialize
-
-# All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPEN_QUOTE}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_CELL}(?:,{_CELL})*+"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL},)*+{_OPEN_QUOTE}\z"
+from rulefold.sources.csv_blocks import records_of_lines
 
 
 @dataclass(frozen=True)
@@ -43,8 +38,8 @@ class CsvFiles:
     def from_table(cls, table: DataFrame) -> CsvFiles:
         """Files that are rows of a table, each with a ``file_id`` and its ``file_text``."""
         texts = table.withColumn("file_text", F.regexp_replace("file_text", r"\A\x{FEFF}", ""))
-        files = texts.withColumn("header", F.regexp_substr("file_text", F.lit(_RECORD)))
-        return cls(files.withColumn("header", _once(_cells(F.col("header")))))
+        files = texts.withColumn("header", first_record(F.col("file_text")))
+        return cls(files.withColumn("header", _once(split_cells(F.col("header")))))
 
     @classmethod
     def from_wildcard(cls, spark: SparkSession, wildcard: str) -> CsvFiles:
@@ -53,15 +48,7 @@ class CsvFiles:
         ``file_id`` follows the natural order of the paths, where part 2 comes before part 10.
         """
         text = spark.read.text(wildcard, lineSep="\n")
-        uris = sorted(text.inputFiles(), key=_natural_order)
-        paths = [PurePosixPath(unquote(uri)) for uri in uris]
-        names = {
-            "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
-            "uri": pa.array(uris, pa.string()),
-            "folder": pa.array([path.parent.name for path in paths], pa.string()),
-            "file_name": pa.array([path.name for path in paths], pa.string()),
-        }
-        listing = spark.createDataFrame(pa.table(names)).withColumn("uri", _plain_uri("uri"))
+        listing = _listing(spark, text.inputFiles())
         lines = text.select(
             _plain_uri("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -69,7 +56,7 @@ class CsvFiles:
             F.col("value").alias("line"),
         )
         records = materialize(
-            _records_of_lines(lines.join(listing.select("uri", "file_id"), "uri").drop("uri"))
+            records_of_lines(lines.join(listing.select("uri", "file_id"), "uri").drop("uri"))
         )
         headers = records.where("record_no = 0").selectExpr("file_id", "cells AS header")
         files = materialize(listing.drop("uri").join(headers, "file_id", "left"))
@@ -92,12 +79,12 @@ class CsvFiles:
         """
         files = self.files.withColumn("width", F.size("header"))
         if self.stored_records is None:
-            texts = F.regexp_extract_all("file_text", F.lit(_RECORD), 0)
+            texts = split_records(F.col("file_text"))
             records = (
                 files.select("*", F.posexplode(texts).alias("record_no", "record"))
                 .where("record_no > 0")
                 .withColumn("record_no", F.col("record_no").cast("bigint"))
-                .withColumn("cells", _once(_cells(F.col("record"))))
+                .withColumn("cells", _once(split_cells(F.col("record"))))
                 .drop("file_text", "record")
             )
         else:
@@ -161,72 +148,16 @@ def _once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        enclosed = cell.startswith('"') & cell.endswith('"')
-        inner = F.substring(cell, 2, F.length(cell) - 2)
-        return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
-
-
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join physical lines into records, numbered per file from 0.
-
-    Whether a line starts inside quotes, and which record it is in, depends on all lines before it.
-    Both are worked out within each block of a file and then corrected from one summary per block.
-    """
-    block = ["file_id", "block"]
-    within_block = Window.partitionBy(*block).orderBy("position")
-    within_file = Window.partitionBy("file_id").orderBy("block")
-
-    from_outside = F.col("line").rlike(_ENDS_INSIDE_QUOTES)
-    from_inside = F.concat(F.lit('"'), "line").rlike(_ENDS_INSIDE_QUOTES)
-    effects = {"resets": from_outside == from_inside, "flips": from_outside.cast("int")}
-    lines = materialize(_with_quote_state(lines.withColumns(effects), within_block))
-    blocks = lines.groupBy(*block).agg(
-        F.bool_or("resets").alias("resets"),
-        (F.sum("flips") - F.coalesce(F.max("reset_at"), F.lit(0))).alias("flips"),
-    )
-    blocks = _with_quote_state(blocks, within_file).select(*block, F.col("state").alias("entry"))
-
-    inside = (F.col("state") + F.when(F.col("settled"), 0).otherwise(F.col("entry"))) % 2 == 1
-    lines = lines.join(materialize(blocks), block).where(inside | ~F.col("line").isin("", "\r"))
-    lines = lines.withColumn("starts", (~inside).cast("int"))
-    earlier_records = materialize(
-        lines.groupBy(*block)
-        .agg(F.sum("starts").alias("starts"))
-        .select(*block, (F.sum("starts").over(within_file) - F.col("starts")).alias("earlier"))
-    )
-    record_no = F.col("earlier") + F.sum("starts").over(within_block) - 1
-    lines = lines.join(earlier_records, block).withColumn("record_no", record_no)
-
-    # Only the few records that span lines are shuffled again.
-    whole = F.expr("starts = 1 AND flips = 0")
-    text = F.array_join(collect_in_order("line", F.struct("block", "position")), "\n")
-    joined = lines.where(~whole).groupBy("file_id", "record_no").agg(text.alias("line"))
-    return (
-        joined.unionByName(lines.where(whole).select(*joined.columns))
-        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        .select("file_id", "record_no", _cells(F.col("line")).alias("cells"))
-    )
-
-
-def _with_quote_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Chain steps that may reset the state to "outside quotes" and then flip it ``flips`` times.
-
-    Before each step, ``state`` counts the flips since the last reset, and is odd inside quotes.
-    Unless it is ``settled`` by a reset, the state on entering the window must be added to it.
-    """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    last_reset = F.max("reset_at").over(before)
-    return (
-        steps.withColumn("flipped", F.coalesce(F.sum("flips").over(before), F.lit(0)))
-        .withColumn("reset_at", F.when(F.col("resets"), F.col("flipped")))
-        .withColumn("settled", last_reset.isNotNull())
-        .withColumn("state", F.col("flipped") - F.coalesce(last_reset, F.lit(0)))
-    )
+def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    uris = sorted(uris, key=_natural_order)
+    paths = [PurePosixPath(unquote(uri)) for uri in uris]
+    columns = {
+        "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
+        "uri": pa.array(uris, pa.string()),
+        "folder": pa.array([path.parent.name for path in paths], pa.string()),
+        "file_name": pa.array([path.name for path in paths], pa.string()),
+    }
+    return spark.createDataFrame(pa.table(columns)).withColumn("uri", _plain_uri("uri"))
 
 
 def _plain_uri(column: str) -> Column:

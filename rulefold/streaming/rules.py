@@ -59,8 +59,8 @@ def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
         ]
         moved = materialize(rule_instances(RuleTables(kind, *whole)))
         stored = target.read("instances", like=moved)
-        left = stored.join(moved, key, "left_semi")
-        affected = materialize(left.unionByName(moved).select("body_id").distinct())
+        former = stored.join(moved, key, "left_semi")
+        affected = materialize(former.unionByName(moved).select("body_id").distinct())
         members = stored.join(moved, key, "left_anti").join(affected, "body_id", "left_semi")
         counts = distinct_bodies(members.unionByName(moved), kind, item_count())
         counts = affected.join(counts, "body_id", "left").select(
@@ -92,8 +92,8 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
 
     def tables_of(batch: DataFrame) -> dict[str, Table]:
         batch = materialize(batch, target.spark)
-        lines = batch.where("row_ord IS NULL").select(*line_key).distinct()
-        values = batch.where("row_ord IS NOT NULL").select(*value_columns)
+        lines = batch.where("side = 'line'").select(*line_key).distinct()
+        values = batch.where("side = 'value'").select(*value_columns)
         known = within_span(target.read("lines", like=lines), values, "pulled_at")
         known = never_broadcast(known.unionByName(lines))
 
@@ -103,8 +103,8 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
         changes = union_all([unmatched, cleared.withColumn(DELETED, F.lit(True))])
         return {"lines": Table(lines), "unmatched": Table(changes, key=["row_ord"])}
 
-    rows = union_all([arriving.values.select(*value_columns), arriving.rules.select(*line_key)])
-    return commit_batches(rows, target, tables_of)
+    rows = union_tagged("side", {"value": arriving.values, "line": arriving.rules})
+    return commit_batches(rows.select("side", *value_columns), target, tables_of)
 
 
 def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> DataStreamWriter:

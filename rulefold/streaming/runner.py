@@ -26,7 +26,10 @@ def commit_batches(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= target.last_batch_id():
+        committed = target.last_batch_id()
+        if batch_id < committed:
+            raise RuntimeError(f"{target.folder.path} has batches that its checkpoint has lost")
+        if batch_id == committed:
             # The stream's own state only advances if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return

@@ -80,6 +80,13 @@ def test_streaming_state_survives_a_crash_once(spark, feed, target, drain_with_a
     assert tuples(target.read("items")) == {("a", "S", "blue", 7, 3): 1}
 
 
+def test_a_stream_without_its_checkpoint_does_not_skip_rows_silently(spark, feed, target):
+    target.commit({}, batch_id=5)
+    (stream,) = feed(frame(spark, ITEM_COLUMNS, (1, "a", "S", "red")))
+    with pytest.raises(StreamingQueryException, match="checkpoint has lost"):
+        drain(track_active_items(ItemTable.of("sar100", stream), target))
+
+
 def test_differences_come_change_and_go(spark, feed, target, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
     for master, sar100, expected in [

@@ -77,6 +77,8 @@ def test_any_name_can_be_a_folder(spark, target):
     target.commit({"rows": Table(rows, Layout(folders=["name"]))})
     assert tuples(target.read("rows")) == tuples(rows)
     assert len(list(Path(target.path_of("rows", 1)).glob("by_name=*"))) == len(names)
+    for name in filter(None, names):
+        assert tuples(target.read("rows", only={"name": name})) == {(name,): 1}
 
 
 def test_csv_keeps_every_character(spark, target):
