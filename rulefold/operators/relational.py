@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
 
+MAX_BROADCAST_BYTES_SETTING = "spark.rulefold.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+_OVERHEAD_BYTES_PER_CELL = 32
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -19,6 +23,16 @@ def union_tagged(tag: str, tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a stored table of keys, and mark it for broadcast if it is within the set limit."""
+    conf = keys.sparkSession.conf
+    limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    cells = [f"coalesce(octet_length(string({quoted(c)})), 0)" for c in keys.columns]
+    row_bytes = F.expr(" + ".join(cells)) + _OVERHEAD_BYTES_PER_CELL * len(cells)
+    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(keys) if size <= limit else keys
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is as large as the input, however small Spark estimates it to be."""
     return rows.hint("merge")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.model import RuleKind, require_columns
 from rulefold.operators.ordering import with_ordinal, with_window_ordinal
-from rulefold.operators.relational import union_all
+from rulefold.operators.relational import broadcast_if_small, union_all
 from rulefold.operators.skew import heavy_keys, spread_join
 from rulefold.session import materialize
 
@@ -164,7 +164,7 @@ def _numbered_lines(
         own = tables.subset(pick)
         if instances is not None:
             wanted = materialize(pick(instances)) if oversized else instances
-            own = own.matching(wanted, key)
+            own = own.matching(broadcast_if_small(wanted.select(*key)), key)
         lines = _joined(own, tables.heavy_lines if oversized else None)
         number = with_ordinal if oversized else with_window_ordinal
         lines = number(lines.select(*key, *columns, *source_rows), "line_no", order, key)

@@ -3,6 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rulefold.operators.relational import MAX_BROADCAST_BYTES_SETTING
 from rulefold.operators.skew import HEAVY_KEY_ROWS_SETTING
 from rulefold.session import build_session
 from rulefold.sinks.target import Target
@@ -28,6 +29,7 @@ def strained_spark(spark):
     """A session in which small tables take the paths of large ones, far from UTC."""
     session = spark.newSession()
     session.conf.set(HEAVY_KEY_ROWS_SETTING, "20")
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
