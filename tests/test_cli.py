@@ -26,9 +26,14 @@ def csv_rows(folder, pattern):
 
 def test_squash_workbooks(tmp_path):
     (tmp_path / "F 1.xlsx").write_bytes(workbook_bytes({"Rules": RULES, "Values": []}))
-    main(["squash-workbooks", f"{tmp_path}/*.xlsx", f"{tmp_path}/out", "--kind", "CSER", "--csv"])
+    command = ["squash-workbooks", f"{tmp_path}/*.xlsx", f"{tmp_path}/out", "--kind=CSER", "--csv"]
+    main(command)
     assert csv_rows(tmp_path, "out/csv/CSER/run=1/by_workbook=F 1/by_sheet=CSER Rules") == SQUASHED
 
+    (tmp_path / "F 1.xlsx").write_bytes(workbook_bytes({"Rules": RULES[:2], "Values": []}))
+    main([*command, "--refresh"])
+    assert [row[-3:] for row in csv_rows(tmp_path, "out/csv/CSER/run=2/*/*")] == [["07", "1", "1"]]
+
 
 def test_split_then_squash_extracts(tmp_path, target):
     (tmp_path / "pull_cser_rules.csv").write_text(csv_text(RULES))

@@ -11,7 +11,11 @@ from rulefold import AIR, CSER
 from rulefold.operators import ordering, skew
 from rulefold.operators.compare import aligned_cells
 from rulefold.operators.ordering import join_in_order, with_ordinal, with_running_totals
-from rulefold.operators.relational import with_group_totals
+from rulefold.operators.relational import (
+    MAX_BROADCAST_BYTES_SETTING,
+    broadcast_if_small,
+    with_group_totals,
+)
 from rulefold.operators.rule_lines import rule_instances
 from rulefold.operators.skew import heavy_keys, multiplying_keys, spread_join
 from rulefold.operators.squash import squash
@@ -122,6 +126,16 @@ def test_adaptive_execution_can_split_a_join_to_group_totals(spark, plan_of):
     assert "skew=true" in plan_of(counted)
 
 
+def test_keys_are_broadcast_by_their_measured_size(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, "1000")
+    for length, broadcast in [(10, True), (2000, False)]:
+        keys = broadcast_if_small(frame(session, "key", ("k" * length,)))
+        joined = frame(session, "key", ("k",)).join(keys, "key", "left_semi")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
 def test_fingerprinting_prunes_pushes_down_and_stays_in_the_jvm(spark, odd_dir, plan_of):
     plan = plan_of(rule_instances(read_rules(spark, odd_dir, AIR)))
     assert "PushedFilters: [IsNotNull(item_number)" in plan

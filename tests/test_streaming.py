@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from rulefold import CSER, RuleTables, Target
 from rulefold.folder import Folder
 from rulefold.operators.items import ItemTable
+from rulefold.plans.streams import stream_active_items
 from rulefold.streaming import runner
 from rulefold.streaming.items import track_active_items, track_differences
 from rulefold.streaming.rules import count_rules, route_to_families, track_unmatched_values
@@ -87,6 +88,12 @@ def test_a_stream_without_its_checkpoint_does_not_skip_rows_silently(spark, feed
         drain(track_active_items(ItemTable.of("sar100", stream), target))
 
 
+def test_a_backfill_refuses_a_target_in_use(spark, odd_dir, target):
+    target.commit({})
+    with pytest.raises(FileExistsError):
+        stream_active_items(spark, odd_dir, target.folder.path)
+
+
 def test_differences_come_change_and_go(spark, feed, target, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
     for master, sar100, expected in [
