@@ -11,7 +11,7 @@ from rulefold.jobs.extracts import load_extracts, squash_extract_files
 from rulefold.jobs.families import split_by_family
 from rulefold.jobs.reconcile import compare_export_folders, report_export_folders
 from rulefold.jobs.squashing import export_sheets
-from rulefold.jobs.workbooks import refresh_workbooks, squash_workbook_files
+from rulefold.jobs.workbooks import refresh_workbooks, saved_kinds, squash_workbook_files
 from rulefold.model import RULE_KINDS
 from rulefold.operators.compare import CHUNK_ITEMS
 from rulefold.operators.families import requested_families
@@ -31,8 +31,8 @@ def squash_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     target = Target(spark, args.target)
     if args.refresh:
         refresh_workbooks(find_deliveries(spark, args.source, _KINDS.get(args.kind)), target)
-    for kind in RULE_KINDS:
-        if args.csv and target.has(kind.name):
+    if args.csv:
+        for kind in saved_kinds(target):
             export_sheets(target.read(kind.name), kind, target / "csv")
 
 
@@ -55,8 +55,9 @@ def squash_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Combine CSV extracts, split them by family and squash each family."""
     squash_extract_files(spark, args.source, args.target, *_catalog_and_families(spark, args))
     target = Target(spark, args.target)
-    for kind in RULE_KINDS if args.csv else ():
-        export_sheets((target / kind.name).read("squashed"), kind, target / "csv")
+    if args.csv:
+        for kind in RULE_KINDS:
+            export_sheets((target / kind.name).read("squashed"), kind, target / "csv")
 
 
 def compare_items(spark: SparkSession, args: argparse.Namespace) -> None:

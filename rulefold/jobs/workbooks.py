@@ -89,7 +89,7 @@ def refresh_workbooks(deliveries: DataFrame, target: Target) -> DataFrame:
     old_bodies = target.read("bodies").withColumn("old", F.lit(True))
     newer = deliveries.join(old_ids, _FILE).where("delivery_id > old_delivery_id")
     books = Workbooks.read(_still_open(newer, target))
-    target.commit(_squashed_tables(books, books.last_deliveries, RULE_KINDS))
+    target.commit(_squashed_tables(books, books.last_deliveries, saved_kinds(target)))
 
     new_ids = target.read("workbooks").selectExpr(*_WORKBOOK, "delivery_id AS new_delivery_id")
     new_bodies = target.read("bodies").withColumn("new", F.lit(True))
@@ -106,9 +106,14 @@ def refresh_workbooks(deliveries: DataFrame, target: Target) -> DataFrame:
     return names.join(changes, _WORKBOOK, "left").fillna(0)
 
 
+def saved_kinds(target: Target) -> list[RuleKind]:
+    """The kinds of rule that have been squashed into the target."""
+    return [kind for kind in RULE_KINDS if target.has(kind.name)]
+
+
 def saved_lines(target: Target) -> DataFrame:
     """The current squashed lines of all workbooks of both kinds."""
-    return union_all(target.read(kind.name) for kind in RULE_KINDS if target.has(kind.name))
+    return union_all(target.read(kind.name) for kind in saved_kinds(target))
 
 
 def saved_workbooks(target: Target) -> DataFrame:
