@@ -60,12 +60,16 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name inside ``parent``, which goes when the application ends."""
+    """A new folder with a random name inside ``parent``, which goes when the application ends.
 
-    def __init__(self, spark: SparkSession, parent: str):
+    One that is ``nested`` in another temporary folder goes with that one instead.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, nested: bool = False):
         super().__init__(spark, f"{parent.rstrip('/')}/rulefold-{uuid.uuid4().hex}")
         self.make()
-        self._fs.deleteOnExit(self._root)
+        if not nested:
+            self._fs.deleteOnExit(self._root)
 
     def remove(self) -> None:
         """Remove the folder ahead of time."""

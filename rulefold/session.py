@@ -1,12 +1,12 @@
 """The Spark session, its shared scratch space and side-by-side execution of independent jobs."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scratch_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+_scratch_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "rulefold", settings: dict | None = None) -> SparkSession:
@@ -40,23 +41,23 @@ def build_session(app_name: str = "rulefold", settings: dict | None = None) -> S
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session whose executors all run in this one process may leave the setting out.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rulefold-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder inside the shared one, which goes when the application ends."""
     scope = _scratch_scope.get()
-    if scope is None:
-        return TemporaryFolder(spark, shared_folder(spark))
-    return (scope / uuid.uuid4().hex).make()
+    return TemporaryFolder(spark, scope.path if scope else shared_folder(spark), nested=bool(scope))
 
 
 @contextmanager
@@ -71,17 +72,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     This cuts the lineage, outlives any executor, and gives later steps column pruning and true
     sizes to choose their join strategy by. A stream's batch has a session of its own; passing the
-    application's ``spark`` continues under the settings for batch work.
+    application's ``spark`` continues under the settings for batch work. The ``options`` go to the
+    Parquet writer.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").options(**options).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing reads any more; other tables are left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            folder.remove()
 
 
 def map_concurrently(
