@@ -44,7 +44,8 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 _SWAPS_PER_SENTENCE = 3
 # Added to every text's length, so that a single word of a tiny text cannot weigh too much.
 _LENGTH_PADDING = 30
-_RIDGE = 1e-4
+_RIDGE = 0.002
+_DEVIATIONS = 2
 _EXAMPLE_SCHEMA = "label int, words array<bigint>, values array<float>"
 
 
@@ -82,7 +83,7 @@ def train(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    lasso: float = 0.02,
+    lasso: float = 0.01,
     max_rows: int = 10_000,
 ) -> ToxicityModel:
     """Learn from the ``docs`` for which ``labels`` has a ``toxic`` of 0 or 1.
@@ -116,20 +117,36 @@ def _fit(examples: pa.Table, pairing: float, lasso: float) -> ToxicityModel:
     """A pair's row is the difference of its two sentences, and aims at a logit of zero."""
     if not len(examples):
         return ToxicityModel(-np.inf, pd.Series([], np.arange(0), float))
-    is_pair = examples["label"].is_null().to_numpy()
-    texts = np.flatnonzero(~is_pair)
+    targets = examples["label"].cast(pa.float64()).fill_null(0.5).to_numpy()
+    texts = np.flatnonzero(targets != 0.5)
+    rows = pc.list_parent_indices(examples["words"]).to_numpy()
     columns, words = pd.factorize(pc.list_flatten(examples["words"]).to_numpy())
+    clean, toxic = (np.bincount(columns[targets[rows] == y], minlength=len(words)) for y in (0, 1))
+    scales = _suspicion(toxic, clean + toxic, (targets[texts].sum() + 1) / (len(texts) + 2))
+    kept = np.flatnonzero(scales[columns])
+    values = pc.list_flatten(examples["values"]).to_numpy()[kept] * scales[columns[kept]]
     weights = fit_lasso(
-        rows=np.append(pc.list_parent_indices(examples["words"]), texts),
-        columns=np.append(columns, np.full(len(texts), len(words))),
-        values=np.append(pc.list_flatten(examples["values"]), np.ones(len(texts), np.float32)),
-        targets=examples["label"].cast(pa.float64()).fill_null(0.5).to_numpy(),
-        row_weights=np.where(is_pair, pairing, 1.0),
+        rows=np.append(rows[kept], texts),
+        columns=np.append(columns[kept], np.full(len(texts), len(words))),
+        values=np.append(values, np.ones(len(texts))),
+        targets=targets,
+        row_weights=np.where(targets == 0.5, pairing, 1.0),
         lasso=np.append(np.full(len(words), lasso), 0),
         ridge=_RIDGE,
     )
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(weights[-1], pd.Series(weights[used], words[used]))
+    return ToxicityModel(weights[-1], pd.Series(weights[used] * scales[used], words[used]))
+
+
+def _suspicion(toxic: np.ndarray, texts: np.ndarray, usual: float) -> np.ndarray:
+    """By how much the log odds of toxicity surely rise with each word, by Wilson's lower bound.
+
+    Scaling the features by this (Wang and Manning, 2012) makes the penalties prefer a word that is
+    toxic in many texts to the one-off words by which each of those could be learned by heart.
+    """
+    spread = _DEVIATIONS * np.sqrt(toxic * (texts - toxic) / np.maximum(texts, 1) + _DEVIATIONS**2 / 4)
+    share = np.maximum((toxic + _DEVIATIONS**2 / 2 - spread) / (texts + _DEVIATIONS**2), usual)
+    return np.log(share * (1 - usual) / (usual * (1 - share)))
 
 
 def _features(texts: pa.Array, only: pd.Index | None = None) -> Tally:
