@@ -99,14 +99,14 @@ class Policy:
         window: A term is near an entity if it is among so many before or after it, with no other
             entity in between.
         min_texts: In how many different texts a term must be near an entity for that to count.
-            Any rare word is near something once, so a single text is no evidence.
+            With 1, a word that no other document has is masked too, as it leads straight there.
         generalise: The broader form of a lower-case term, or null; a taxonomy can go here.
     """
 
     kinds: Sequence[Kind] = CONTACT_DETAILS
     max_disclosure: float = 0.9
     window: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
 
 
