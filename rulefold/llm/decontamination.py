@@ -7,7 +7,7 @@
    all others out of that join, so the benchmark itself is never assumed to be small.
 3. The passage around each hit is aligned with its item by Smith-Waterman, once per distinct text.
 
-Words are runs of letters and digits, without case.
+Words are runs of letters and digits, without case. A copy that keeps no seed whole is missed.
 """
 
 from collections.abc import Iterable, Iterator
