@@ -1,16 +1,15 @@
 """Propose families by clustering items on the options that their rules test."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from rulefold.operators.ordering import collect_in_order, with_ordinal
 from rulefold.operators.relational import with_group_totals
 from rulefold.session import materialize
 
-# Options are hashed into this many dimensions for clustering, however many of them there are.
-_DIMENSIONS = 256
-
 
 def cluster_items(rules: DataFrame, clusters: int = 20, seed: int = 1) -> DataFrame:
     """Group items by profile: the share of an item's rule lines that test each option.
@@ -52,18 +51,19 @@ def cluster_items(rules: DataFrame, clusters: int = 20, seed: int = 1) -> DataFr
 
 def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each item's ``cluster_no`` by k-means."""
-    if shares.isEmpty():
+    options = with_ordinal(shares.select("parent_segment").distinct(), "axis", ["parent_segment"])
+    if not (dimensions := options.count()):
         return shares.selectExpr("item_number", "0L AS cluster_no")
-    dimension = F.pmod(F.hash("parent_segment"), F.lit(_DIMENSIONS)).alias("dimension")
-    profile = F.expr(
-        f"transform(sequence(0, {_DIMENSIONS - 1}), i -> coalesce(counts[i], 0) / line_count)"
+    # The fields in which Spark stores a sparse vector; JSON is the way to make one in the JVM.
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions).alias("size"),
+        collect_in_order("axis", "axis").alias("indices"),
+        collect_in_order("share", "axis").alias("values"),
     )
+    profile = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
     profiles = materialize(
-        shares.groupBy("item_number", "line_count", dimension)
-        .agg(F.sum("count").alias("count"))
-        .groupBy("item_number", "line_count")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("counts"))
-        .select("item_number", array_to_vector(profile).alias("features"))
+        shares.join(options, "parent_segment").groupBy("item_number").agg(profile.alias("features"))
     )
     # The block solver fails when there are fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=seed, maxIter=10, solver="row").fit(profiles)

@@ -1,24 +1,21 @@
-"""Suggest missing families and commodity classes with naive Bayes over what items say and do."""
+"""Suggest missing families and commodity classes with naive Bayes over what items say and do.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The model is a table with a count per label and sign, and items are scored by joining it, so neither
+the labels nor the signs are limited in number.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulefold.functions.text import decimal_value, empty_to_null, without_formatting
+from rulefold.functions.text import decimal_value, empty_to_null, quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.operators.items import ItemTable
-from rulefold.operators.ordering import with_ordinal
 from rulefold.session import materialize
 
-# The model has one weight per label and feature and is sent to every task, so features are hashed
-# into as many slots as keep it within this size.
-_MAX_MODEL_WEIGHTS = 1 << 23
-_MAX_FEATURES = 1 << 14
-_SMOOTHING = 0.03
-# Signs are numbered within this range, which bounds the set that even the largest item has.
-_SIGN_NUMBERS = 1 << 18
+# The smoothing is chosen among these, on a sixth of the training items.
+_SMOOTHINGS = (0.01, 0.1, 1.0)
 
 
 def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
@@ -34,33 +31,32 @@ def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
             for column in ("second_item_number", "table_name", "derived_calculation")
         ],
     ]
-    items = (
-        rules.where("item_number IS NOT NULL")
-        .select("item_number", F.explode(F.array(*signs)).alias("sign"))
-        .distinct()
-        .groupBy("item_number")
-        .agg(F.collect_set("sign").alias("signs"))
-    )
+    lines = rules.select("item_number", F.array(*signs).alias("signs")).dropna()
     families = members.groupBy("item_number").agg(
         F.min("family").alias("known"), F.count("*").alias("families")
     )
-    examples = items.join(families, "item_number", "left").where("coalesce(families, 1) = 1")
-    return suggest_labels(examples, "family")
+    examples = lines.join(materialize(families), "item_number", "left")
+    return suggest_labels(examples.where("coalesce(families, 1) = 1"), "family")
 
 
-def suggest_classes(items: ItemTable) -> DataFrame:
-    """Predict commodity classes from description, ledger class, unit, weight and cost."""
-    words = F.split(F.upper(F.trim("description")), " +")
-    codes = [_sign(c, without_formatting(F.col(c))) for c in ("gl_class", "unit_of_measure")]
-    sizes = [
-        _sign(c, F.floor(3 * F.log(decimal_value(F.trim(c)))))
-        for c in ("unit_weight", "unit_cost")
-    ]
-    signs = F.concat(F.transform(words, lambda w: _sign("word", w)), F.array(*codes, *sizes))
+def suggest_classes(
+    items: ItemTable,
+    texts: Sequence[str] = ("description",),
+    codes: Sequence[str] = ("gl_class", "unit_of_measure"),
+    amounts: Sequence[str] = ("unit_weight", "unit_cost"),
+) -> DataFrame:
+    """Predict commodity classes from the words of ``texts``, ``codes`` and sizes of ``amounts``."""
+
+    def word_signs(field: str) -> Column:
+        words = F.split(F.upper(F.trim(quoted(field))), " +")
+        return F.transform(words, lambda word: _sign(field, word))
+
+    exact = [_sign(c, without_formatting(F.col(quoted(c)))) for c in codes]
+    sizes = [_sign(c, F.floor(3 * F.log(decimal_value(F.trim(quoted(c)))))) for c in amounts]
     examples = items.active().select(
         "item_number",
         empty_to_null(F.col("commodity_class")).alias("known"),
-        F.array_compact(signs).alias("signs"),
+        F.concat(*map(word_signs, texts), F.array(*exact, *sizes)).alias("signs"),
     )
     return suggest_labels(examples, "class")
 
@@ -68,37 +64,75 @@ def suggest_classes(items: ItemTable) -> DataFrame:
 def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
     """Learn the ``known`` label from the ``signs`` of three quarters of the labelled items.
 
-    Returns the other items, with ``item_role`` ``test`` or ``unlabelled``, ``known_<noun>``,
-    ``predicted_<noun>`` and ``confidence``; none if there is nothing to learn from.
+    An item's signs may be spread over several rows. Returns the other items, with ``item_role``
+    ``test`` or ``unlabelled``, ``known_<noun>``, ``predicted_<noun>`` and ``confidence``; none if
+    there is nothing to learn from. An item without any known sign gets the commonest label.
     """
     role = F.when(F.col("known").isNull(), "unlabelled").when(held_out(4), TEST).otherwise("train")
-    examples = materialize(examples.withColumn("item_role", role))
-    training = examples.where("item_role = 'train'")
-    labels = with_ordinal(training.select("known").distinct(), "label", ["known"])
-    label_count = labels.count()
-
-    if label_count:
-        slots = max(1, min(_MAX_FEATURES, _MAX_MODEL_WEIGHTS // label_count))
-        hashing = HashingTF(inputCol="signs", outputCol="features", numFeatures=slots, binary=True)
-        learner = NaiveBayes(smoothing=_SMOOTHING)
-        scored = (
-            learner.fit(hashing.transform(training.join(labels, "known")))
-            .transform(hashing.transform(examples.where("item_role != 'train'")))
-            .withColumn("label", F.col("prediction").cast("bigint"))
-            .withColumn("confidence", F.array_max(vector_to_array("probability")))
-            .join(labels.withColumnRenamed("known", "predicted"), "label")
+    item = ["item_number", "item_role", "known"]
+    signs = examples.withColumn("item_role", role).select(*item, F.explode_outer("signs"))
+    signs = materialize(signs.toDF(*item, "sign").distinct())
+    training, asked = signs.where("item_role = 'train'"), signs.where("item_role != 'train'")
+
+    commonest = "min(struct(-items, predicted)).predicted", "max(items) / sum(items)"
+    label, share = _label_sizes(training).selectExpr(*commonest).first()
+    predictions = _predict(training, asked, [_best_smoothing(training)])
+    return (
+        asked.where(F.lit(label is not None))
+        .select(*item)
+        .distinct()
+        .join(predictions.drop("known"), "item_number", "left")
+        .select(
+            "item_number",
+            "item_role",
+            F.col("known").alias(f"known_{noun}"),
+            F.coalesce("predicted", F.lit(label)).alias(f"predicted_{noun}"),
+            F.coalesce("confidence", F.lit(share)).alias("confidence"),
         )
-    else:
-        scored = examples.limit(0).selectExpr("*", "known AS predicted", "0D AS confidence")
-    return scored.selectExpr(
-        "item_number",
-        "item_role",
-        f"known AS known_{noun}",
-        f"predicted AS predicted_{noun}",
-        "confidence",
+    )
+
+
+def _best_smoothing(training: DataFrame) -> float:
+    trial = _predict(training.where(~held_out(6)), training.where(held_out(6)), _SMOOTHINGS)
+    hits = dict(trial.where("predicted = known").groupBy("smoothing").count().collect())
+    return max(_SMOOTHINGS, key=lambda smoothing: hits.get(smoothing, 0))
+
+
+def _predict(training: DataFrame, asked: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    """Per item and ``smoothing``, the likeliest of the labels that it shares a sign with."""
+    counts = training.dropna().groupBy("sign", F.col("known").alias("predicted")).count()
+    counts = materialize(counts)
+    vocabulary = counts.select("sign").distinct().count()
+    sizes = asked.join(counts, "sign", "left_semi").groupBy("item_number").count()
+    # Sums of decimals do not depend on the order of the rows, so neither do ties.
+    supports = ", ".join(
+        f"{s}D, sum(CAST(ln(1 + count / {s}D) AS decimal(18, 9)))" for s in smoothings
+    )
+    unseen = f"ln(smoothing / (signs + smoothing * {vocabulary}))"
+    case = ["item_number", "known", "smoothing"]
+    return (
+        asked.join(counts, "sign")
+        .groupBy("item_number", "known", "predicted")
+        .agg(F.expr(f"map({supports}) AS supports"))
+        .join(_label_sizes(training), "predicted")
+        .join(sizes, "item_number")
+        .selectExpr("*", "explode(supports) AS (smoothing, support)")
+        .withColumn("fit", F.expr(f"ln(items) + count * {unseen} + support"))
+        .withColumn("behind", F.max("fit").over(Window.partitionBy(*case)) - F.col("fit"))
+        .groupBy(*case)
+        .agg(
+            F.expr("min(struct(behind, predicted)).predicted AS predicted"),
+            F.expr("round(1 / sum(exp(-behind)), 9) AS confidence"),
+        )
+    )
+
+
+def _label_sizes(training: DataFrame) -> DataFrame:
+    return training.groupBy(F.col("known").alias("predicted")).agg(
+        F.countDistinct("item_number").alias("items"), F.count("sign").alias("signs")
     )
 
 
 def _sign(name: str, value: Column) -> Column:
-    """The number of a named value; null for a null value."""
-    return F.when(value.isNotNull(), F.pmod(F.hash(F.lit(name), value), F.lit(_SIGN_NUMBERS)))
+    """A value together with the name of its field; null for a null value."""
+    return F.concat(F.lit(f"{name}="), value.cast("string"))

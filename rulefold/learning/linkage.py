@@ -2,13 +2,11 @@
 
 This is the model of Fellegi and Sunter ("A Theory for Record Linkage", 1969). Items that both
 sources know show how often each field agrees for one item; value frequencies show how often it
-agrees by chance. The same figures pick the combinations of fields on which records are looked up,
-each selective enough for the size of the table. A set of fields is written as a bit mask.
+agrees by chance. The links are those that scoring all pairs would give, for any number of fields.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,67 +14,43 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.operators.items import ItemTable
-from rulefold.operators.relational import join_totals, never_broadcast
-from rulefold.session import materialize
-
-MAX_FIELDS = 16
-_MAX_LOOKUPS = 16
-# A lookup should find fewer than this many records by chance.
-_CHANCE_HITS = 0.05
-# Above this many records under one lookup key, the best is found without trying them all.
+from rulefold.operators.relational import join_totals, never_broadcast, union_all
+from rulefold.session import materialize, release
+
+# With more records than this on both sides of a key, it is split instead of having its pairs tried.
 CROWDED = 32
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class LinkModel:
-    """What was learned.
+    """The log odds that two records are one item: ``prior``, plus a gain per field that agrees.
 
-    Attributes:
-        same: Per field, how often two records of one item agree on it.
-        chance: Per field, how often any two records do.
-        patterns: The masks of agreeing fields seen in true pairs, commonest first.
-        records: How many records there are to link to.
+    ``gains`` has the positions of the fields that tell anything, the most telling first.
     """
 
-    same: list[float]
-    chance: list[float]
-    patterns: list[int]
-    records: int
-
-    def probability(self, a: str, b: str) -> Column:
-        """That the records in two array columns are one item. Every agreement raises it."""
-        terms = [
-            f"if({a}[{i}] = {b}[{i}], {math.log(m / u):e}, {math.log((1 - m) / (1 - u)):e})"
-            for i, (m, u) in enumerate(zip(self.same, self.chance))
-            if m > u
-        ]
-        return 1 / (1 + self.records * F.exp(-F.expr(" + ".join(terms) or "0D")))
-
-    def lookups(self) -> list[int]:
-        """Masks such that nearly every true pair agrees on all fields of at least one."""
-        telling_first = sorted(range(len(self.chance)), key=self.chance.__getitem__)
-        chosen: list[int] = []
-        for pattern in [(1 << len(self.chance)) - 1, *self.patterns]:
-            if len(chosen) == _MAX_LOOKUPS or any(mask & pattern == mask for mask in chosen):
-                continue
-            mask, hits = 0, self.records
-            for i in telling_first:
-                if pattern >> i & 1 and hits > _CHANCE_HITS:
-                    mask, hits = mask | 1 << i, hits * self.chance[i]
-            if hits <= _CHANCE_HITS or not chosen:
-                chosen.append(mask)
-        return chosen
+    prior: float
+    gains: dict[int, float]
+
+    def telling_cells(self, cells: str) -> Column:
+        return F.array([F.col(cells)[i] for i in self.gains]).cast("array<bigint>")
+
+    def log_odds(self, a: str, b: str) -> Column:
+        """For two columns of ``telling_cells``."""
+        gains = enumerate(self.gains.values())
+        terms = [f"if({a}[{i}] = {b}[{i}], {gain!r}D, 0D)" for i, gain in gains]
+        return F.expr(" + ".join([f"{self.prior!r}D", *terms]))
 
 
 def link_items(leader: ItemTable, other: ItemTable, fields: list[str] | None = None) -> DataFrame:
     """The likeliest active item of ``leader`` for items of ``other``; null if none is likely.
 
     Rows are the items that ``leader`` lacks (``unpaired``) and a held-out sixteenth of those that
-    both have (``test``). Only ``fields``, by default all shared ones, count as evidence.
+    both have (``test``). Only ``fields``, by default all shared ones, count as evidence. Among
+    equally likely records, the lowest number wins.
     """
     fields = fields or leader.shared_fields(other)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"choose at most {MAX_FIELDS} of the fields {fields}")
     cells = F.transform(F.array(*map(quoted, fields)), lambda c: F.xxhash64(without_formatting(c)))
     known = materialize(leader.active().select("item_number", cells.alias("known")))
     role = F.when(F.col("known").isNull(), "unpaired").when(held_out(1), TEST).otherwise("train")
@@ -87,30 +61,19 @@ def link_items(leader: ItemTable, other: ItemTable, fields: list[str] | None = N
         .withColumn("item_role", role)
     )
     model = _learn(others.where("item_role = 'train'"), known, len(fields))
-    sought = others.where("item_role != 'train'").drop("known")
-
-    # Among equally likely records, the lowest number wins.
-    best = (
-        _candidates(sought, known, model.lookups(), len(fields))
-        .join(sought, "item_number")
-        .join(known.withColumnRenamed("item_number", "match"), "match")
-        .withColumn("score", model.probability("sought", "known"))
-        .where("score >= 0.5")
-        .groupBy("item_number")
-        .agg(
-            F.min(F.struct(-F.col("score"), "match"))["match"].alias("match"),
-            F.max("score").alias("score"),
-        )
-    )
-    return sought.join(best, "item_number", "left").selectExpr(
-        f"item_number AS {other.name}_item", "item_role", f"match AS {leader.name}_item", "score"
+    sought = others.where("item_role != 'train'")
+    return sought.join(_best_matches(sought, known, model), "item_number", "left").selectExpr(
+        f"item_number AS {other.name}_item",
+        "item_role",
+        f"match AS {leader.name}_item",
+        "1 / (1 + exp(-odds)) AS score",
     )
 
 
 def _learn(pairs: DataFrame, known: DataFrame, width: int) -> LinkModel:
-    """Only counts are collected: one per field, and one per mask of at most ``MAX_FIELDS`` bits."""
-    pattern = F.expr(" + ".join(f"if(sought[{i}] = known[{i}], {1 << i}, 0)" for i in range(width)))
-    patterns = dict(pairs.groupBy(pattern).count().collect())
+    """Only two counts per field are collected."""
+    agreements = [f"count_if(sought[{i}] = known[{i}])" for i in range(width)]
+    pair_count, *agreeing = pairs.selectExpr("count(*)", *agreements).first()
     collisions = dict(
         known.select(F.posexplode("known"))
         .groupBy("pos", "col")
@@ -120,54 +83,76 @@ def _learn(pairs: DataFrame, known: DataFrame, width: int) -> LinkModel:
         .collect()
     )
     records = known.count()
-    agreeing = [sum(n for mask, n in patterns.items() if mask >> i & 1) for i in range(width)]
-    return LinkModel(
-        same=[(count + 0.9) / (sum(patterns.values()) + 1) for count in agreeing],
-        chance=[(collisions.get(i, 0) + 0.5) / (records * (records - 1) + 1) for i in range(width)],
-        patterns=sorted(patterns, key=lambda mask: (-patterns[mask], -mask)),
-        records=records,
-    )
-
-
-def _candidates(sought: DataFrame, known: DataFrame, lookups: list[int], width: int) -> DataFrame:
-    """Pairs of ``item_number`` and ``match`` that hold the best match under every lookup key.
-
-    A crowded key is refined by each combination of the remaining fields, and each refined key keeps
-    one record. Nothing is lost: the key for exactly the fields on which the best record agrees
-    holds only records that are at least as good.
+    prior, gains = -math.log(max(records, 1)), {}
+    for i in range(width):
+        same = (agreeing[i] + 0.9) / (pair_count + 1)
+        chance = (collisions.get(i, 0) + 0.5) / (records * (records - 1) + 1)
+        if same > chance:
+            against = math.log((1 - same) / (1 - chance))
+            prior, gains[i] = prior + against, math.log(same / chance) - against
+    return LinkModel(prior, dict(sorted(gains.items(), key=lambda entry: -entry[1])))
+
+
+def _best_matches(sought: DataFrame, known: DataFrame, model: LinkModel) -> DataFrame:
+    """Each ``item_number`` that has a ``match`` with log ``odds`` of 0 or more, and the best one.
+
+    Two records meet under the key of the first field on which they agree. A crowded key is split by
+    the next field on which they agree, and so on, for as long as the fields that remain could still
+    beat the best match so far. Under one key, records that are equal in all remaining fields are
+    stood in for by the lowest of them, which is at least as good a match.
     """
-    asks = _keyed(_with_mask(sought, F.lit(lookups)), "sought")
-    offers = _keyed(_with_mask(known, F.lit(lookups)), "known").selectExpr(
-        "item_number AS match", "mask", "key"
+    gains = list(model.gains.values())
+    gain_of = F.lit([0.0, *gains])[F.col("passed")]
+    ahead = F.lit([float(sum(gains[i:])) for i in range(len(gains) + 1)])[F.col("passed")]
+    start = [F.lit(0).cast("bigint").alias("key"), F.lit(0).alias("passed")]
+    asks = sought.select("item_number", model.telling_cells("sought").alias("sought"), *start)
+    asks = asks.withColumn("sure", F.lit(model.prior))
+    offers = known.select(
+        F.col("item_number").alias("match"), model.telling_cells("known").alias("known"), *start
+    )
+    best = asks.selectExpr("item_number", "item_number AS match", "sure AS odds").limit(0)
+    outdated = []
+    while True:
+        asks = materialize(
+            _with_next_field(asks.join(best.drop("match"), "item_number", "left"), "sought")
+            .withColumn("sure", F.col("sure") + gain_of)
+            .where(F.col("sure") + ahead >= F.coalesce("odds", F.lit(0)) - _ROUNDING)
+            .drop("odds")
+        )
+        asked = asks.groupBy("key").count()
+        offers = materialize(
+            join_totals(_with_next_field(offers, "known"), asked, ["key"], "left_semi")
+            .groupBy("key", "passed", F.expr("slice(known, passed + 1, size(known))"))
+            .agg(F.min(F.struct("match", "known")).alias("lowest"))
+            .select("key", "passed", "lowest.*")
+        )
+        crowded = materialize(
+            offers.groupBy("key")
+            .agg(F.count("*").alias("offers"), F.min(F.struct("match", "known")).alias("lowest"))
+            .join(asked, "key")
+            .where(F.least("offers", "count") > CROWDED)
+            .select("key", "lowest.*")
+        )
+        tried = asks.join(union_all([offers.join(crowded, "key", "left_anti"), crowded]), "key")
+        tried = tried.withColumn("odds", model.log_odds("sought", "known")).where("odds >= 0")
+        best = materialize(
+            best.union(tried.select(*best.columns))
+            .groupBy("item_number")
+            .agg(F.expr("min(struct(-odds, match)).match AS match"), F.max("odds").alias("odds"))
+        )
+        release(*outdated)
+        if crowded.isEmpty():
+            release(asks, offers, crowded)
+            return best
+        outdated = [asks, offers, crowded, best]
+        asks, offers = (rows.join(crowded, "key", "left_semi") for rows in (asks, offers))
+
+
+def _with_next_field(rows: DataFrame, cells: str) -> DataFrame:
+    """Each row once for every field after the ``passed`` ones, with that field added to its key."""
+    return (
+        rows.select("*", F.posexplode(cells).alias("field", "cell"))
+        .where("field >= passed")
+        .withColumns({"key": F.xxhash64("key", "field", "cell"), "passed": F.col("field") + 1})
+        .drop("field", "cell")
     )
-    offers = materialize(join_totals(offers, asks.select("key").distinct(), ["key"], "left_semi"))
-    crowded = materialize(offers.groupBy("key").count().where(F.col("count") > CROWDED))
-    roomy = offers.join(crowded, "key", "left_anti")
-    pairs = asks.join(roomy, "key").select("item_number", "match")
-    if crowded.isEmpty():
-        return pairs.distinct()
-
-    entries = [f"{mask}, array({str(_supersets(mask, width))[1:-1]})" for mask in lookups]
-    refinements = F.expr(f"map({', '.join(entries)})[mask]")
-
-    def refined(rows: DataFrame, cells: str) -> DataFrame:
-        return _keyed(_with_mask(rows.join(crowded, "key", "left_semi"), refinements), cells)
-
-    records = offers.join(known.withColumnRenamed("item_number", "match"), "match")
-    examples = refined(records, "known").groupBy("key").agg(F.min("match").alias("match"))
-    more = join_totals(refined(asks, "sought"), examples, ["key"]).select("item_number", "match")
-    return pairs.union(more).distinct()
-
-
-def _with_mask(rows: DataFrame, masks: Column) -> DataFrame:
-    return rows.withColumn("mask", F.explode(masks))
-
-
-def _keyed(rows: DataFrame, cells: str) -> DataFrame:
-    chosen = f"filter({cells}, (cell, i) -> getbit(mask, i) = 1)"
-    return rows.withColumn("key", F.expr(f"xxhash64(mask, {chosen})"))
-
-
-def _supersets(mask: int, width: int) -> list[int]:
-    free = [1 << i for i in range(width) if not mask >> i & 1]
-    return [mask + sum(bits) for n in range(len(free) + 1) for bits in combinations(free, n)]

@@ -10,7 +10,7 @@ from rulefold.functions.text import decimal_value, without_formatting
 from rulefold.operators.disagreements import consensus
 from rulefold.operators.items import ItemSources
 from rulefold.operators.ordering import with_ordinal
-from rulefold.operators.relational import join_totals
+from rulefold.operators.relational import join_totals, with_group_totals
 from rulefold.session import materialize
 
 _PEERS = ["item_kind", "field"]
@@ -28,32 +28,27 @@ def unusual_items(
     kind_field: str = "commodity_class",
     amounts: Sequence[str] = ("unit_cost", "unit_weight", "lead_time_days"),
     codes: Sequence[str] = ("gl_class", "unit_of_measure"),
-    rarity: float = 1000,
-    min_peers: int = 20,
 ) -> DataFrame:
-    """Rank the items with a value ``rarity`` times less likely than the one typical of their kind.
+    """Rank every item that has a value to judge, each by its most surprising field.
 
-    Values are those that the sources vote for. ``surprise`` is the logarithm of that ratio: for an
-    amount by its distance from the median, measured against the 5th or 95th percentile, which a
-    few outliers do not move; for a code by how often it occurs. An item of no kind, or of one with
-    fewer than ``min_peers`` items, is compared with all items. Each item is shown with its most
-    surprising field.
+    Values are those that the sources vote for. ``surprise`` is the logarithm of how many times less
+    likely a value is than the one typical of the item's kind: for an amount by its distance from
+    the median, measured against the 5th or 95th percentile, which a few outliers do not move; for
+    a code by how many peers have it. All items together count as one more peer, so the smaller a
+    kind, the more it leans on them. Where to cut the ranking is left to the caller.
     """
     voted = consensus(sources).where(F.col("field").isin(kind_field, *amounts, *codes))
     voted = materialize(voted.withColumn("text", without_formatting(F.col("chosen_value"))))
-    kinds = voted.where(F.col("field") == kind_field).selectExpr("item_number", "text AS own_kind")
-    large = kinds.groupBy("own_kind").count().where(F.col("count") >= min_peers)
-    cells = voted.join(join_totals(kinds, large, ["own_kind"], "left_semi"), "item_number", "left")
-    # Every cell counts towards its own kind and towards the empty kind, which is all items.
-    cells = materialize(cells.fillna({"own_kind": ""})).withColumn(
-        "item_kind", F.explode(F.array_distinct(F.array("own_kind", F.lit(""))))
-    )
+    kinds = voted.where(F.col("field") == kind_field).selectExpr("item_number", "text AS item_kind")
+    cells = materialize(voted.join(kinds, "item_number", "left"))
 
     judged = _judge_amounts(cells.where(F.col("field").isin(*amounts))).unionByName(
         _judge_codes(cells.where(F.col("field").isin(*codes)))
     )
+    # The two likelihoods are mixed on the scale of the larger one, so that neither underflows.
+    surprise = "nearest - ln((peers * exp(nearest - in_kind) + exp(nearest - in_all)) / (peers + 1))"
     finding = F.struct(
-        "surprise",
+        F.expr(surprise).alias("surprise"),
         "field",
         F.col("chosen_value").alias("cell_value"),
         "typical_value",
@@ -61,50 +56,67 @@ def unusual_items(
         "voters",
     )
     items = (
-        judged.where("item_kind = own_kind")
-        .where(F.col("surprise") >= math.log(rarity))
-        .groupBy("item_number", F.nullif("item_kind", F.lit("")).alias("item_kind"))
-        .agg(F.max(finding).alias("worst"), F.count("*").alias("unusual_fields"))
-        .select("item_number", "item_kind", "worst.*", "unusual_fields")
+        judged.withColumn("peers", F.expr("if(item_kind IS NULL, 0, members - 1)"))
+        .withColumn("in_kind", F.expr("if(peers = 0, in_all, in_kind)"))
+        .withColumn("typical_value", F.expr("if(peers = 0, typical_of_all, typical_of_kind)"))
+        .withColumn("nearest", F.least("in_kind", "in_all"))
+        .groupBy("item_number", "item_kind")
+        .agg(F.max(finding).alias("worst"))
+        .select("item_number", "item_kind", "worst.*")
     )
     ranked = with_ordinal(materialize(items), "position", [F.desc("surprise"), "item_number"])
     return ranked.select((F.col("position") + 1).alias("unusual_rank"), *items.columns)
 
 
 def _judge_amounts(cells: DataFrame) -> DataFrame:
+    """Add the surprise ``in_kind`` and ``in_all``, both typical values and the kind's size."""
     level = F.asinh(decimal_value(F.col("text")) / _SMALLEST_AMOUNT)
     amounts = cells.withColumn("level", level).where(F.abs("level") < math.inf)
-    peers = Window.partitionBy(*_PEERS)
-    reached = F.sum("count").over(peers.orderBy("step")) / F.sum("count").over(peers)
-
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("step"))) / _STEPS_PER_UNIT
-
-    norms = (
-        amounts.groupBy(*_PEERS, F.rint(F.col("level") * _STEPS_PER_UNIT).alias("step"))
-        .count()
-        .withColumn("reached", reached)
-        .groupBy(*_PEERS)
-        .agg(
-            quantile(_TAIL).alias("low"),
-            quantile(0.5).alias("median"),
-            quantile(1 - _TAIL).alias("high"),
-        )
-    )
-    reach = F.expr("if(level < median, median - low, high - median)")
-    deviations = F.expr("level - median") / F.greatest(reach / _TAIL_DEVIATIONS, F.lit(_MIN_SPREAD))
-    return join_totals(amounts, norms, _PEERS).select(
-        *cells.columns,
-        (deviations**2 / 2).alias("surprise"),
-        F.format_string("%.2f", F.sinh("median") * _SMALLEST_AMOUNT).alias("typical_value"),
+    step = F.rint(F.col("level") * _STEPS_PER_UNIT).alias("step")
+    histogram = materialize(amounts.groupBy(*_PEERS, step).count())
+
+    def norms(name: str, *group: str) -> DataFrame:
+        peers = Window.partitionBy(*group)
+        reached = F.sum("count").over(peers.orderBy("step")) / F.sum("count").over(peers)
+        quantiles = [
+            (F.min(F.when(F.col("reached") >= share, F.col("step"))) / _STEPS_PER_UNIT).alias(part)
+            for part, share in {"low": _TAIL, "median": 0.5, "high": 1 - _TAIL}.items()
+        ]
+        steps = histogram.groupBy(*group, "step").agg(F.sum("count").alias("count"))
+        norm = F.struct(F.sum("count").alias("members"), *quantiles).alias(name)
+        return steps.withColumn("reached", reached).groupBy(*group).agg(norm)
+
+    def reach(norm: str) -> Column:
+        median = f"{norm}.median"
+        return F.expr(f"if(level < {median}, {median} - {norm}.low, {norm}.high - {median})")
+
+    def verdict(norm: str) -> list[Column]:
+        # In a small kind the odd amount is itself the percentile, so all items bound the spread.
+        spread = F.least(reach(f"of_{norm}"), reach("of_all")) / _TAIL_DEVIATIONS
+        median = F.col(f"of_{norm}.median")
+        deviations = (F.col("level") - median) / F.greatest(spread, F.lit(_MIN_SPREAD))
+        typical = F.format_string("%.2f", F.sinh(median) * _SMALLEST_AMOUNT)
+        return [(deviations**2 / 2).alias(f"in_{norm}"), typical.alias(f"typical_of_{norm}")]
+
+    both = join_totals(norms("of_kind", *_PEERS), norms("of_all", "field"), ["field"])
+    return join_totals(amounts, both, _PEERS).select(
+        *cells.columns, "of_kind.members", *verdict("kind"), *verdict("all")
     )
 
 
 def _judge_codes(cells: DataFrame) -> DataFrame:
-    counts = cells.groupBy(*_PEERS, "text").count()
-    norms = counts.groupBy(*_PEERS).agg(F.max(F.struct("count", "text")).alias("commonest"))
-    return join_totals(cells, counts.join(norms, _PEERS), [*_PEERS, "text"]).select(
-        *cells.columns,
-        F.expr("ln(commonest.count / count)").alias("surprise"),
-        F.col("commonest.text").alias("typical_value"),
+    """Like ``_judge_amounts``. Within its kind, an item is no witness for its own code."""
+    commonest, members = F.max(F.struct("count", "text")), F.sum("count").alias("members")
+    in_kind = materialize(cells.groupBy(*_PEERS, "text").count())
+    in_all = in_kind.groupBy("field", "text").agg(F.sum("count").alias("count"))
+    in_all = with_group_totals(in_all, ["field"], commonest.alias("top")).selectExpr(
+        "field", "text", "ln(top.count / count) AS in_all", "top.text AS typical_of_all"
+    )
+    in_kind = with_group_totals(in_kind, _PEERS, commonest.alias("top"), members).selectExpr(
+        *_PEERS,
+        "text",
+        "members",
+        "if(count > 1, ln((top.count - 1) / (count - 1)), double('inf')) AS in_kind",
+        "top.text AS typical_of_kind",
     )
+    return join_totals(cells, in_kind.join(in_all, ["field", "text"]), [*_PEERS, "text"])

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,47 @@ def test_crowded_lookups_give_the_same_links_as_trying_all_records(spark, monkey
     assert len(refined) > 150 and refined == links(crowded=len(records))
 
 
+@pytest.mark.parametrize("values, error_rate", [([9] * 5 + [3], 0.1), ([40] * 30, 0.7)])
+def test_links_equal_those_of_scoring_all_pairs(spark, monkeypatch, values, error_rate):
+    rng, fields = random.Random(5), [f"f{i}" for i in range(len(values))]
+    records = [[str(rng.randrange(count)) for count in values] for _ in range(300)]
+    records += [records[0]] * 40
+    retyped = [[c if rng.random() > error_rate else "?" for c in cells] for cells in records]
+    known = {f"m{n}": cells for n, cells in enumerate(records)}
+    sought = {f"{'ms'[n % 2]}{n}": cells for n, cells in enumerate(retyped)}
+
+    def table(name, items):
+        rows = [(0, item, "S", *cells) for item, cells in items.items()]
+        columns = f"row_ord item_number stocking_type_code {' '.join(fields)}"
+        return ItemTable.of(name, frame(spark, columns, *rows))
+
+    search = Mock(wraps=linkage._best_matches)
+    monkeypatch.setattr(linkage, "_best_matches", search)
+    monkeypatch.setattr(linkage, "CROWDED", 2)
+    links = linkage.link_items(table("master", known), table("other", sought), fields).collect()
+    model = search.call_args.args[-1]
+
+    def log_odds(a, b):
+        return model.prior + sum(gain for i, gain in model.gains.items() if a[i] == b[i])
+
+    for link in links:
+        odds, best = min((-log_odds(sought[link.other_item], c), m) for m, c in known.items())
+        assert link.master_item == (best if odds <= 0 else None)
+    assert 100 < sum(link.master_item is not None for link in links) < len(links)
+
+
+def test_thousands_of_labels_keep_all_their_signs(spark):
+    examples = spark.range(60_000).selectExpr(
+        "string(id) AS item_number", "string(id % 5000) AS known", "array(id % 5000) AS signs"
+    )
+    assert suggest_labels(examples, "tag").where("known_tag != predicted_tag").isEmpty()
+
+
+def test_items_that_test_different_options_are_never_taken_for_alike(spark):
+    options = spark.range(400).selectExpr("string(id) AS item_number", "id % 40 AS parent_segment")
+    assert set(tuples(cluster_items(options, clusters=40), "distance")) == {(0,)}
+
+
 @on_filled_tables
 @pytest.mark.parametrize("query", [suggestions.propose_item_families])
 def test_clusters_are_tight_and_distances_exact(result, data_dir):
@@ -147,9 +189,10 @@ def test_fewer_profiles_than_clusters(spark):
     assert {row.distance for row in rows.values()} == {0}
 
 
-def test_planted_oddities_are_ranked_and_nothing_else(spark):
+@pytest.mark.parametrize("screws", [100, 1500])
+def test_planted_oddities_lead_the_ranking_in_kinds_of_any_size(spark, screws):
     rng = random.Random(8)
-    items = {f"screw {n}": ["SCREW", f"{rng.uniform(0.2, 0.9):.2f}", "G1"] for n in range(1500)}
+    items = {f"screw {n}": ["SCREW", f"{rng.uniform(0.2, 0.9):.2f}", "G1"] for n in range(screws)}
     items |= {f"motor {n}": ["MOTOR", f"{rng.uniform(200, 900):.2f}", "G2"] for n in range(200)}
     items |= {
         "dear screw": ["screw ", "500.00", "G1"],
@@ -161,9 +204,22 @@ def test_planted_oddities_are_ranked_and_nothing_else(spark):
     columns = "row_ord item_number stocking_type_code commodity_class unit_cost gl_class"
     rows = frame(spark, columns, *[(n, item, "S", *items[item]) for n, item in enumerate(items)])
     sources = ItemSources.of([ItemTable.of(name, rows) for name in ("master", "sar100")])
-    ranked = unusual_items(sources)
-    assert sorted(tuples(ranked, "unusual_rank", "item_number", "field", "votes")) == [
-        (1, "dear screw", "unit_cost", 2),
-        (2, "cheap motor", "unit_cost", 2),
-        (3, "misbooked screw", "gl_class", 2),
-    ]
+    ranked = unusual_items(sources).orderBy("unusual_rank").collect()
+    assert {(row.item_number, row.field, row.votes) for row in ranked[:3]} == {
+        ("dear screw", "unit_cost", 2),
+        ("cheap motor", "unit_cost", 2),
+        ("misbooked screw", "gl_class", 2),
+    }
+    assert ranked[2].surprise > 2 * ranked[3].surprise
+    assert {row.item_number for row in ranked} == items.keys() - {"priceless"}
+
+
+@on_filled_tables
+@pytest.mark.parametrize("query", [suggestions.unusual_item_records])
+def test_every_item_with_a_value_is_ranked_once(result, data_dir):
+    ranked = sorted(result, key=lambda row: (-row["surprise"], row["item_number"]))
+    assert [row["unusual_rank"] for row in ranked] == list(range(1, len(ranked) + 1))
+    assert all(-1e-9 <= row["surprise"] < math.inf for row in ranked)
+    items = {row["item_number"] for row in ranked}
+    booked = {item for item, c in active_cells(data_dir, "master", "gl_class").items() if c.strip()}
+    assert booked <= items and len(items) == len(ranked)
