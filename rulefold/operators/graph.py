@@ -1,20 +1,21 @@
 """Graph algorithms over a stored table of distinct ``source`` and ``target`` edges.
 
-Each step of a search is stored, and each follows the shortcuts found so far, so a chain of n edges
-takes about log n steps and no depth limit is needed. Only the path searches, whose result they
-are, form pairs of nodes; the others never hold more rows than the graph has edges and nodes.
+Each step of a search is stored and the one before it freed; none has a depth limit. Searches of the
+whole graph follow the shortcuts found so far, so a chain of n edges takes about log n steps. Only
+the path searches, whose result they are, form pairs of nodes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.operators.relational import join_totals, union_all
-from rulefold.session import map_concurrently, materialize
+from rulefold.session import map_concurrently, materialize, release
 
 # Lengths double on a loop until it is recognized; this keeps them from overflowing.
 _ENDLESS = 1 << 60
-# Beyond this depth, a search one level at a time gives way to doubling.
-_LEVEL_BY_LEVEL_DEPTH = 24
+_LEVELS_PER_STEP = 3
+# The steps taken so far are stored as one table once they are this many.
+_MAX_STORED_STEPS = 12
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -34,20 +35,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def shortest_paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Those ``shortest_paths`` whose ``target`` is among ``targets``.
 
-    Searching back from the targets forms no other pairs, but takes one step per level. A graph
-    that turns out to be deeper than any real assembly is handed to the doubling search.
+    Searching back from the targets forms no other pairs. Each step goes back a few levels.
     """
     steps = edges.selectExpr("source", "target", "1L AS depth")
     inner_steps = materialize(_leading_on(steps))
-    paths = frontier = materialize(steps.join(targets, "target", "left_semi"))
-    for _ in range(_LEVEL_BY_LEVEL_DEPTH):
-        if frontier.isEmpty():
-            break
-        frontier = _unseen(_chained(inner_steps, frontier), paths)
-        paths = paths.unionByName(frontier)
-    else:
-        paths = shortest_paths(edges).join(targets, "target", "left_semi")
-    return paths.select("source", "target", "depth")
+    found, depth = [materialize(steps.join(targets, "target", "left_semi"))], 1
+    while not (frontier := found[-1].where(F.col("depth") == depth)).isEmpty():
+        levels = [frontier]
+        for _ in range(_LEVELS_PER_STEP):
+            levels.append(_shortest(_chained(inner_steps, levels[-1])))
+        found.append(_unseen(union_all(levels[1:]), union_all(found)))
+        depth += _LEVELS_PER_STEP
+        if len(found) == _MAX_STORED_STEPS:
+            parts, found = found, [materialize(union_all(found))]
+            release(*parts)
+    release(inner_steps)
+    return union_all(found).select("source", "target", "depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ def heights(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        edges = materialize(_bypass_simple_nodes(edges))
+        before, edges = edges, materialize(_bypass_simple_nodes(edges))
+        release(before)
         if edges.where("just_closed").isEmpty():
             break
     height = F.when(F.count("target") == 0, F.max("length"))
@@ -141,12 +145,14 @@ def _lowest_reachable(edges: DataFrame, undirected: bool = False) -> DataFrame:
             # A node tells its former label of the better one, and so all that still carry it.
             steps.append(moved.selectExpr("previous AS source", "label AS target"))
         offers = union_all(steps).join(labels.selectExpr("node AS target", "label"), "target")
+        before = labels
         labels = materialize(
             labels.withColumn("previous", F.col("label"))
             .unionByName(offers.selectExpr("source AS node", "label"), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
         )
+        release(before)
     return labels.drop("previous")
 
 

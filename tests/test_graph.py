@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 
 from rulefold.operators import graph
+from rulefold.operators.graph import shortest_paths
 from rulefold.session import materialize
 from tests.support import frame, tuples
 
@@ -53,10 +54,12 @@ def found(spark):
         assert len(steps.get()) < MAX_STEPS and set(rows.values()) <= {1}
         return set(rows)
 
-    searches = [graph.loops, paths_to_targets, graph.shortest_paths]
+    searches = [graph.loops, paths_to_targets, shortest_paths]
     searches += [graph.connected_components, graph.heights]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(graph, "materialize", counted)
+        # However deep the graph, no other search may fall back on finding all paths.
+        patch.delattr(graph, "shortest_paths")
         runs = {(s, shape): pool.submit(run, s, shape) for s in searches for shape in GRAPHS}
         yield lambda search, shape: runs[search, shape].result()
 
@@ -81,7 +84,7 @@ def lowest_partners(pairs):
 
 def test_shortest_paths(found, shape):
     paths = {(*pair, depth) for pair, depth in depths(GRAPHS[shape]).items()}
-    assert found(graph.shortest_paths, shape) == paths
+    assert found(shortest_paths, shape) == paths
     assert found(paths_to_targets, shape) == {path for path in paths if path[1] in TARGETS}
 
 
