@@ -25,12 +25,16 @@ def union_tagged(tag: str, tables: dict[str, DataFrame]) -> DataFrame:
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a stored table of keys, and mark it for broadcast if it is within the set limit."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a stored table measures no more than ``spark.rulefold.maxBroadcastBytes``."""
     conf = keys.sparkSession.conf
     limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     cells = [f"coalesce(octet_length(string({quoted(c)})), 0)" for c in keys.columns]
     row_bytes = F.expr(" + ".join(cells)) + _OVERHEAD_BYTES_PER_CELL * len(cells)
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

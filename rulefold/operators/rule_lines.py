@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.model import RuleKind, require_columns
 from rulefold.operators.ordering import with_ordinal, with_window_ordinal
-from rulefold.operators.relational import broadcast_if_small, union_all
-from rulefold.operators.skew import heavy_keys, spread_join
+from rulefold.operators.relational import broadcast_if_small, join_null_safe, union_all
+from rulefold.operators.skew import heavy_groups, heavy_keys, spread_join
 from rulefold.session import materialize
 
 
@@ -31,7 +31,7 @@ class RuleTables:
         rules: One row per rule line, with its input position in ``row_ord``.
         values: One row per listed value, likewise; None for an extract that came without values.
         scope: Columns that keep independent extracts apart, such as the workbook of each row.
-        small_scopes: Promises that each scope fits in one task, as the rows of a workbook do.
+        small_scopes: Promises that a scope's input rows fit in one task, as a workbook's do.
     """
 
     kind: RuleKind
@@ -67,12 +67,10 @@ class RuleTables:
 
     @cached_property
     def heavy_instances(self) -> DataFrame | None:
-        """The instances too large for one task, if any. Subsets reuse the finding."""
-        if self.small_scopes:
-            return None
+        """The instances with too many lines for one task, if any. Subsets reuse the finding."""
         if self._subset_of is not None:
             return self._subset_of.heavy_instances
-        return heavy_keys(list(self.by_name.values()), self.instance_key)
+        return self._suspects and heavy_groups(self._suspects, self.line_key, self.instance_key)
 
     @cached_property
     def heavy_lines(self) -> DataFrame | None:
@@ -81,7 +79,19 @@ class RuleTables:
             return None
         if self._subset_of is not None:
             return self._subset_of.heavy_lines
-        return heavy_keys(list(self.by_name.values()), self.line_key)
+        return heavy_keys(self._suspects, self.line_key)
+
+    @cached_property
+    def _suspects(self) -> list[DataFrame] | None:
+        """The rows of the instances that would be heavy if all of their rows shared a line key.
+
+        Counting per instance shuffles far less than counting per line, and rarely finds any.
+        """
+        sides = list(self.by_name.values())
+        large = heavy_keys(sides, self.instance_key)
+        if large is None:
+            return None
+        return [join_null_safe(side, large, self.instance_key, "left_semi") for side in sides]
 
     def all_rows(self, *columns: str) -> DataFrame:
         """The given columns of the rows of both tables."""

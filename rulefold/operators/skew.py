@@ -12,52 +12,49 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulefold.functions.fingerprint import digest
 from rulefold.operators.relational import join_null_safe, union_all
 from rulefold.session import materialize
 
 HEAVY_KEY_ROWS_SETTING = "spark.rulefold.heavyKeyRows"
 DEFAULT_HEAVY_KEY_ROWS = 1_000_000
 
-_SAMPLED_ROWS_PER_HEAVY_KEY = 200
 # Parts are kept well below the limit, since several of them may hash to the same task.
 _PARTS_PER_LIMIT = 8
 _MAX_BROADCAST_KEYS = 10_000
 
 
 def heavy_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than ``spark.rulefold.heavyKeyRows``, or None if there are none.
+    """The keys that join to more rows than ``spark.rulefold.heavyKeyRows``; None if there are none.
 
-    Column ``_parts`` says into how many parts each side's rows of that key should be cut. The sizes
-    are estimated from a sample of the key columns; they steer the plan but never change a result.
+    Column ``_parts`` says into how many parts each side's rows of that key should be cut. This
+    steers the plan but never changes a result.
     """
-    limit = _row_limit(sides[0])
-    sampled_limit = min(limit, _SAMPLED_ROWS_PER_HEAVY_KEY)
-    tagged = union_all(side.select(*keys, F.lit(i).alias("_side")) for i, side in enumerate(sides))
-    parts = [
-        F.expr(f"{_PARTS_PER_LIMIT} * count_if(_side = {i}) div {sampled_limit} + 1")
-        for i in range(len(sides))
-    ]
-    return _settled(
-        tagged.sample(sampled_limit / limit, seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.array(*parts).alias("_parts"))
-        .where(F.col("_rows") > sampled_limit)
-        .drop("_rows")
-    )
+    counted, counts = _counted(sides, keys)
+    return multiplying_keys(counted, keys, counts)
+
+
+def heavy_groups(
+    sides: Sequence[DataFrame], keys: Sequence[str], group: Sequence[str]
+) -> DataFrame | None:
+    """The values of ``group``, a part of ``keys``, whose keys together join to that many rows."""
+    counted, counts = _counted(sides, keys)
+    totals = counted.groupBy(*group).agg(F.sum(reduce(mul, _sizes(counts))).alias("_rows"))
+    return _settled(totals.where(F.col("_rows") > _row_limit(counted)).drop("_rows"))
 
 
 def multiplying_keys(
     counted: DataFrame, keys: Sequence[str], counts: Sequence[Column], fan_out: int = 1
 ) -> DataFrame | None:
-    """Like ``heavy_keys`` for the rows that a join puts out, given each side's exact ``counts``.
+    """Like ``heavy_keys``, given a table of the keys with each side's ``counts``.
 
     ``fan_out`` is how many rows each joined row goes on to become.
     """
     limit = max(1, _row_limit(counted) // fan_out)
-    sizes = [F.greatest(count, F.lit(1)).cast("double") for count in counts]
+    sizes = _sizes(counts)
     joined = reduce(mul, sizes)
-    # Cutting every side by the same power of its size leaves about `limit` rows per combination.
-    power = 1 - math.log(limit) / F.log(joined)
+    # Cutting every side by the same power of its size leaves equally many rows per combination.
+    power = 1 - math.log(max(1, limit / _PARTS_PER_LIMIT)) / F.log(joined)
     parts = F.array(*[F.ceil(F.pow(size, power)) for size in sizes])
     return _settled(counted.where(joined > limit).select(*keys, parts.alias("_parts")))
 
@@ -76,15 +73,32 @@ def spread_join(
     axes = range(len(sides))
     salts = [f"_salt_{axis}" for axis in axes]
     markers = [f"_present_{axis}" for axis in axes]
+    # The inputs may be tiny beside what they join to, so the tasks must not be merged by their bytes.
+    tasks = int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = [
-        _salted(side, keys, heavy, axis, salts).withColumn(markers[axis], F.lit(True))
+        _salted(side, keys, heavy, axis, salts)
+        .withColumns({"_cell": digest(*keys, *salts), markers[axis]: F.struct(*keys, *salts)})
+        .drop(*keys, *salts)
+        .repartition(tasks, "_cell")
         for axis, side in enumerate(sides)
     ]
-    joined = spread_join(salted, [*keys, *salts], None, how)
+    joined = reduce(lambda a, b: a.join(b, "_cell", how), salted)
+    joined = joined.withColumn("_cell", F.coalesce(*markers)).select("_cell.*", "*")
     # A side that was cut does have rows for the key, even if one of its parts came out empty.
     for salt, marker in zip(salts, markers):
-        joined = joined.where((F.col(salt) == 0) | F.col(marker))
-    return joined.drop(*salts, *markers)
+        joined = joined.where((F.col(salt) == 0) | F.col(marker).isNotNull())
+    return joined.drop("_cell", *salts, *markers)
+
+
+def _counted(sides: Sequence[DataFrame], keys: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    tagged = union_all(side.select(*keys, F.lit(i).alias("_side")) for i, side in enumerate(sides))
+    counts = [F.expr(f"count_if(_side = {i}) AS _rows_{i}") for i in range(len(sides))]
+    return tagged.groupBy(*keys).agg(*counts), [F.col(f"_rows_{i}") for i in range(len(sides))]
+
+
+def _sizes(counts: Sequence[Column]) -> list[Column]:
+    """By how much each side multiplies a key's rows in an outer join."""
+    return [F.greatest(count, F.lit(1)).cast("double") for count in counts]
 
 
 def _row_limit(rows: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
@@ -16,7 +17,7 @@ from rulefold.operators.relational import (
     broadcast_if_small,
     with_group_totals,
 )
-from rulefold.operators.rule_lines import rule_instances
+from rulefold.operators.rule_lines import attach_values, rule_instances
 from rulefold.operators.skew import heavy_keys, multiplying_keys, spread_join
 from rulefold.operators.squash import squash
 from rulefold.plans import reconciliation
@@ -91,9 +92,9 @@ def test_a_hot_join_key_spans_tasks(strained_spark):
 
 
 def test_keys_are_cut_by_what_their_join_puts_out(strained_spark):
-    counted = strained_spark.sql("VALUES ('cold', 4, 5), ('square', 16, 16), ('long', 90, 0)")
+    counted = strained_spark.sql("VALUES ('cold', 4, 5), ('square', 16, 16), ('long', 91, 0)")
     heavy = multiplying_keys(counted, ["col1"], [F.col("col2"), F.col("col3")])
-    assert dict(heavy.collect()) == {"square": [4, 4], "long": [5, 1]}
+    assert dict(heavy.collect()) == {"square": [11, 11], "long": [37, 1]}
 
 
 def test_an_oversized_rule_keeps_its_fingerprint(spark, strained_spark):
@@ -115,6 +116,18 @@ def test_the_lines_of_an_oversized_rule_stay_spread_over_tasks(spark):
     assert max(tuples(lines.select(F.spark_partition_id())).values()) < 450
 
 
+@pytest.mark.parametrize("small_scopes", [False, True])
+def test_a_line_key_that_multiplies_is_spread_under_default_settings(spark, small_scopes):
+    line = {"item_number": "x", "rule_no": 1}
+    rules = [line | {"select_value": str(n)} for n in range(1500)]
+    values = [line | {"segment_value": str(n)} for n in range(1500)]
+    tables = replace(rule_tables(spark, CSER, rules, values), small_scopes=small_scopes)
+    squashed = squash(tables).where("line_no = 1500 * int(select_value) + int(segment_value)")
+    for lines in (attach_values(tables), squashed):
+        per_task = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 1500**2 and max(per_task) < 1500**2 / 2
+
+
 def test_adaptive_execution_can_split_a_join_to_group_totals(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
