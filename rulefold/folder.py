@@ -30,6 +30,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def make(self) -> Folder:
         self._fs.mkdirs(self._root)
         return self

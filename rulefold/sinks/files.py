@@ -32,6 +32,7 @@ class Layout:
         order: The order of the rows within a folder, across its part files taken by name.
         headers: The columns to write and their names in the file; all as they are by default.
         one_file: Give each folder exactly one file; only for folders of bounded size.
+        buckets: Into how many hash buckets a compacted table is cut.
     """
 
     format: str = "parquet"
@@ -39,6 +40,7 @@ class Layout:
     order: Sequence[str | Column] = ()
     headers: dict[str, str] | None = None
     one_file: bool = False
+    buckets: int = 1
 
     @property
     def folder_columns(self) -> list[str]:
@@ -79,3 +81,12 @@ def folder_name(value: Column) -> Column:
     name = value.cast("string")
     fits = F.octet_length(name).between(1, _MAX_FOLDER_NAME_BYTES)
     return F.when(fits, name).otherwise(F.md5(name))
+
+
+def folder_names(rows: DataFrame, layout: Layout) -> DataFrame | None:
+    """Each folder's name beside the texts that it stands for, unless the files have those."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    if layout.headers is None or not texts & {*layout.folders} - {*layout.headers}:
+        return None
+    names = dict(zip(layout.folder_columns, (folder_name(F.col(c)) for c in layout.folders)))
+    return rows.select(*layout.folders).distinct().withColumns(names)

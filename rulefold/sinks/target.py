@@ -19,11 +19,22 @@ from rulefold.folder import Folder
 from rulefold.functions.text import quoted
 from rulefold.operators.relational import latest_per_key
 from rulefold.session import map_concurrently, scratch_folder
-from rulefold.sinks.files import READ_OPTIONS, Layout, arrange, folder_name, write_arranged
+from rulefold.sinks import buckets
+from rulefold.sinks.files import (
+    READ_OPTIONS,
+    Layout,
+    arrange,
+    folder_name,
+    folder_names,
+    write_arranged,
+)
 
 RUN_NO = "run_no"
 DELETED = "_deleted"
 
+# What is taken to hold for a table whose log entry does not say.
+_OLDER_ENTRY = {"bucket_by": [], "buckets": 1, "folds": [], "bytes": 0}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,6 +48,9 @@ class Table:
             ``_deleted`` column is true only withdraws the earlier one.
         follows: Names a keyed table. Whenever a run writes a key there, its rows here, if any,
             supersede all earlier rows with that key: a family's lines follow the list of families.
+        bucket_by: The columns that rows are looked up by, which rows with one key must share.
+            ``Target.compact`` lays a large table out in hash buckets of them.
+        folds: The earlier runs whose rows these are.
     """
 
     rows: DataFrame
@@ -44,6 +58,8 @@ class Table:
     replace: bool = False
     key: Sequence[str] = ()
     follows: str | None = None
+    bucket_by: Sequence[str] = ()
+    folds: Sequence[int] = ()
 
 
 class Target:
@@ -61,7 +77,14 @@ class Target:
         return Target(self.spark, f"{self.folder.path}/{name}")
 
     def commit(self, tables: dict[str, Table], batch_id: int | None = None) -> int:
-        """Write ``tables`` side by side as one run and return its number, counted from 1."""
+        """Write ``tables`` side by side as one run and return its number, counted from 1.
+
+        A table whose files leave out what their folders stand for, which a folder's name cannot
+        always spell, gets a CSV table ``<name>_folders`` that says it.
+        """
+        for name, table in list(tables.items()):
+            if (names := folder_names(table.rows, table.layout)) is not None:
+                tables = tables | {f"{name}_folders": Table(names, Layout("csv"), table.replace)}
         number = self._last_started() + 1
         self._log.create_text(f"{number:09}.started")
         written = map_concurrently(
@@ -84,6 +107,7 @@ class Target:
         only: dict[str, str | int] | None = None,
         like: DataFrame | None = None,
         run_no: bool = False,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows of a table.
 
@@ -92,6 +116,7 @@ class Target:
             only: Narrows the scan to some folders, such as ``{"family": "0450"}``.
             like: Gives the columns of the empty result if the table was never written.
             run_no: Keep the column that says which run wrote each row of a keyed table.
+            near: Narrows the scan to the buckets that these rows would fall into.
         """
         runs = self._live_runs(name)
         if not runs:
@@ -100,19 +125,9 @@ class Target:
             return like.limit(0)
 
         spec = runs[0]["tables"][name]
-        layout = Layout(spec["format"], spec["folders"])
-        rows = (
-            self.spark.read.format(layout.format)
-            .schema(StructType.fromJson(spec["schema"]))
-            .options(basePath=f"{self.folder.path}/{name}", **READ_OPTIONS[layout.format])
-            .load([self.path_of(name, run["number"]) for run in runs])
-        )
-        for column, value in (only or {}).items():
-            rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
-        rows = rows.drop("run", *layout.folder_columns)
+        rows = self._scan(name, runs, only or {}, near)
         columns = [quoted(c) for c in rows.columns if c != DELETED and (run_no or c != RUN_NO)]
         if spec["key"]:
-            rows = latest_per_key(rows, spec["key"], RUN_NO) if len(runs) > 1 else rows
             rows = rows.where(~F.col(DELETED).eqNullSafe(True))
         if leader := spec["follows"]:
             leader_runs = self._live_runs(leader)
@@ -121,28 +136,64 @@ class Target:
                 rows = rows.join(self.read(leader, run_no=True), on, "left_semi")
         return rows.select(*columns)
 
-    def compact(self) -> None:
-        """Fold each keyed table into one new run, so that readers can skip its history."""
-        keys = {name: spec["key"] for run in self._runs() for name, spec in run["tables"].items()}
-        folded = {
-            name: Table(self.read(name, run_no=True), replace=True, key=key)
-            for name, key in keys.items()
-            if key
-        }
+    def compact(self, min_runs: int = 4) -> None:
+        """Fold the newest runs of each keyed or bucketed table into one, so that readers open few.
+
+        That happens once ``min_runs`` of like size have piled up, or when one outgrows a bucket.
+        """
+        folded = {}
+        for name in {name for run in self._runs() for name in run["tables"]}:
+            runs = self._live_runs(name)
+            spec, sizes = runs[0]["tables"][name], [run["tables"][name]["bytes"] for run in runs]
+            runs = runs[: buckets.runs_of_like_size(sizes)]
+            count = buckets.bucket_count(self.spark, sum(sizes[: len(runs)]))
+            outgrown = spec["bucket_by"] and count > 1 and len(runs) == spec["buckets"] == 1
+            if outgrown or (len(runs) >= min_runs and (spec["key"] or spec["bucket_by"])):
+                folded[name] = Table(
+                    self._scan(name, runs, {}),
+                    Layout(buckets=count if spec["bucket_by"] else 1),
+                    key=spec["key"],
+                    bucket_by=spec["bucket_by"],
+                    folds=[run["number"] for run in runs],
+                )
         if folded:
             self.commit(folded)
 
     def path_of(self, name: str, run_no: int) -> str:
         return f"{self.folder.path}/{name}/run={run_no}"
 
+    def _scan(
+        self, name: str, runs: list[dict], only: dict, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some runs; of a keyed table the latest of each key, withdrawals included."""
+        spec = runs[0]["tables"][name]
+        layout = Layout(spec["format"], spec["folders"])
+        paths = []
+        most = max(run["tables"][name]["buckets"] for run in runs)
+        touched = buckets.touched_buckets(near, spec["bucket_by"], most)
+        for run in runs:
+            folder = self.path_of(name, run["number"])
+            paths += buckets.paths_in(self.spark, folder, run["tables"][name]["buckets"], touched)
+        base = {"basePath": f"{self.folder.path}/{name}"} if layout.folders else {}
+        reader = self.spark.read.format(layout.format).schema(StructType.fromJson(spec["schema"]))
+        rows = reader.options(**base, **READ_OPTIONS[layout.format]).load(paths)
+        for column, value in only.items():
+            rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
+        if layout.folders:
+            rows = rows.drop("run", *layout.folder_columns)
+        return latest_per_key(rows, spec["key"], RUN_NO) if spec["key"] and len(runs) > 1 else rows
+
     def _write(self, name: str, table: Table, number: int) -> dict:
-        rows = table.rows
+        rows, path = table.rows, self.path_of(name, number)
         if (table.key or table.follows) and RUN_NO not in rows.columns:
             rows = rows.withColumn(RUN_NO, F.lit(number).cast("bigint"))
         if table.key and DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = arrange(rows, table.layout)
-        write_arranged(rows, table.layout, self.path_of(name, number))
+        if table.folds:
+            buckets.write_buckets(rows, table.bucket_by, table.layout.buckets, path)
+        else:
+            write_arranged(rows, table.layout, path)
         return {
             "format": table.layout.format,
             "folders": list(table.layout.folders),
@@ -150,6 +201,10 @@ class Target:
             "replace": table.replace,
             "key": list(table.key),
             "follows": table.follows,
+            "bucket_by": list(table.bucket_by),
+            "buckets": table.layout.buckets,
+            "folds": list(table.folds),
+            "bytes": Folder(self.spark, path).size() if table.key or table.bucket_by else 0,
         }
 
     def _last_started(self) -> int:
@@ -162,16 +217,20 @@ class Target:
         for number in range(self._last_started(), 0, -1):
             name = f"{number:09}.json"
             if number not in self._entries and self._log.has(name):
-                self._entries[number] = json.loads(self._log.read_text(name))
+                entry = json.loads(self._log.read_text(name))
+                tables = {table: _OLDER_ENTRY | spec for table, spec in entry["tables"].items()}
+                self._entries[number] = entry | {"tables": tables}
             if number in self._entries:
                 yield self._entries[number]
 
     def _live_runs(self, name: str) -> list[dict]:
-        """The runs that wrote a table since it was last replaced, newest first."""
-        live = []
+        """The runs that wrote a table since it was last replaced, if not folded, newest first."""
+        live, folded = [], set()
         for run in self._runs():
-            if name in run["tables"]:
-                live.append(run)
-                if run["tables"][name]["replace"]:
+            if spec := run["tables"].get(name):
+                folded.update(spec["folds"])
+                if run["number"] not in folded:
+                    live.append(run)
+                if spec["replace"]:
                     break
         return live

@@ -2,6 +2,7 @@
 
 No row is ever dropped for lateness, so there are no watermarks. What must be remembered without
 limit lies in the target's tables, where it is joined like any other table and a hot key spreads.
+Those tables are kept in hash buckets, of which a batch reads only the ones that its rows fall into.
 """
 
 from collections.abc import Callable
@@ -13,15 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from rulefold.jobs.families import FAMILY_SHEET
 from rulefold.model import RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.families import assign_families
-from rulefold.operators.relational import (
-    join_null_safe,
-    never_broadcast,
-    union_all,
-    union_tagged,
-    within_span,
-)
+from rulefold.operators.relational import join_null_safe, never_broadcast, union_all, union_tagged
 from rulefold.operators.rule_lines import RuleTables, rule_instances
-from rulefold.operators.squash import distinct_bodies, first_instance, item_count
+from rulefold.operators.squash import first_instance
 from rulefold.session import materialize
 from rulefold.sinks.target import DELETED, Table, Target
 from rulefold.streaming.runner import commit_batches
@@ -45,36 +40,35 @@ def route_to_families(arriving: RuleTables, members: DataFrame, target: Target)
 def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
     """Keep table ``rule_counts``: each distinct rule with its first instance, copies and items.
 
-    A batch fingerprints only the instances that it adds rows to, and counts only the bodies that
-    these instances leave or join.
+    A batch reads the history of its own items, fingerprints the instances that it adds rows to,
+    and adjusts the counts of the bodies that these leave or join. The other holders of a body are
+    only looked up when its first instance has left it.
     """
     kind = arriving.kind
-    key = list(kind.key)
+    key, by_item, by_body = list(kind.key), ["item_number"], ["body_id"]
 
     def tables_of(batch: RuleTables) -> dict[str, Table]:
         touched = materialize(batch.all_rows(*key).distinct())
-        whole = [
-            target.read(name, like=rows).join(touched, key, "left_semi").unionByName(rows)
-            for name, rows in batch.by_name.items()
-        ]
-        moved = materialize(rule_instances(RuleTables(kind, *whole)))
-        stored = target.read("instances", like=moved)
-        former = stored.join(moved, key, "left_semi")
-        affected = materialize(former.unionByName(moved).select("body_id").distinct())
-        members = stored.join(moved, key, "left_anti").join(affected, "body_id", "left_semi")
-        counts = distinct_bodies(members.unionByName(moved), kind, item_count())
-        counts = affected.join(counts, "body_id", "left").select(
-            "body_id",
-            *first_instance(kind),
-            "line_count",
-            "number_of_appearances",
-            "item_count",
-            F.col("line_count").isNull().alias(DELETED),
+
+        def history(name: str, like: DataFrame, on: list[str]) -> DataFrame:
+            return target.read(name, like=like, near=touched).join(touched, on, "left_semi")
+
+        whole = [history(name, rows, key).unionByName(rows) for name, rows in batch.by_name.items()]
+        moved = materialize(rule_instances(RuleTables(kind, *whole)).withColumn("now", F.lit(True)))
+        instances = moved.drop("now")
+        before = (
+            history("instances", instances, by_item)
+            .join(moved.select(*key, "now"), key, "left")
+            .withColumns({"now": F.isnull("now"), "before": F.lit(True)})
         )
+        changes = materialize(union_all([before, moved]))
+        left = changes.where("NOT now").join(moved, [*key, *by_body], "left_anti")
+        holders = union_all([left, moved]).select(*by_body, *key, F.expr(f"NOT now AS {DELETED}"))
         return {
-            **{name: Table(rows) for name, rows in batch.by_name.items()},
-            "instances": Table(moved, key=key),
-            "rule_counts": Table(counts, key=["body_id"]),
+            **{name: Table(rows, bucket_by=by_item) for name, rows in batch.by_name.items()},
+            "instances": Table(instances, key=key, bucket_by=by_item),
+            "holders": Table(holders, key=[*by_body, *key], bucket_by=by_body),
+            "rule_counts": Table(_new_counts(changes, kind, target), key=by_body, bucket_by=by_body),
         }
 
     needed = RuleTables(
@@ -94,14 +88,16 @@ def track_unmatched_values(arriving: RuleTables, target: Target) -> DataStreamWr
         batch = materialize(batch, target.spark)
         lines = batch.where("side = 'line'").select(*line_key).distinct()
         values = batch.where("side = 'value'").select(*value_columns)
-        known = within_span(target.read("lines", like=lines), values, "pulled_at")
-        known = never_broadcast(known.unionByName(lines))
+        known = never_broadcast(target.read("lines", like=lines, near=values).unionByName(lines))
 
         unmatched = join_null_safe(values, known, line_key, "left_anti")
-        waiting = target.read("unmatched", like=values)
+        waiting = target.read("unmatched", like=values, near=lines)
         cleared = join_null_safe(waiting, lines, line_key, "left_semi")
         changes = union_all([unmatched, cleared.withColumn(DELETED, F.lit(True))])
-        return {"lines": Table(lines), "unmatched": Table(changes, key=["row_ord"])}
+        return {
+            "lines": Table(lines, bucket_by=line_key),
+            "unmatched": Table(changes, key=["row_ord"], bucket_by=line_key),
+        }
 
     rows = union_tagged("side", {"value": arriving.values, "line": arriving.rules})
     return commit_batches(rows.select("side", *value_columns), target, tables_of)
@@ -134,6 +130,61 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
     )
 
 
+def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame:
+    """The rows of ``rule_counts`` for the bodies that a batch's items held ``before`` or do ``now``."""
+    instance = F.struct(*kind.key)
+    shifts = materialize(
+        changes.groupBy("body_id", "line_count", "item_number")
+        .agg(
+            F.count_if("before").alias("had"),
+            F.count_if("now").alias("has"),
+            F.min(F.when(F.col("now"), instance)).alias("lowest"),
+        )
+        .groupBy("body_id", "line_count")
+        .agg(
+            F.expr("sum(has - had) AS number_of_appearances"),
+            F.expr("count_if(has > 0) - count_if(had > 0) AS item_count"),
+            F.min("lowest").alias("lowest"),
+        )
+    )
+    counts = ["line_count", "number_of_appearances", "item_count"]
+
+    def as_stored(rows: DataFrame) -> DataFrame:
+        return rows.select("*", "lowest.*").select("body_id", *first_instance(kind), *counts)
+
+    # A stored first instance stands unless it is one of the batch's items, which speak for themselves.
+    items = changes.selectExpr("item_number", "true AS in_batch").distinct()
+    stored = materialize(
+        target.read("rule_counts", like=as_stored(shifts), near=shifts)
+        .toDF("body_id", *kind.key, *counts)
+        .join(shifts.select("body_id", "lowest"), "body_id")
+        .join(items, "item_number", "left")
+        .select(
+            "body_id",
+            *counts,
+            F.when(F.isnull("in_batch"), instance).alias("lowest"),
+            (F.col("in_batch") & ~(F.col("lowest") <= instance).eqNullSafe(True)).alias("orphaned"),
+        )
+    )
+    orphans = stored.where("orphaned").select("body_id")
+    heirs = (
+        target.read("holders", like=changes, near=orphans)
+        .join(orphans, "body_id", "left_semi")
+        .join(items, "item_number", "left_anti")
+        .select("body_id", instance.alias("lowest"))
+    )
+    totals = (
+        union_all([shifts, stored, heirs])
+        .groupBy("body_id")
+        .agg(
+            F.min("lowest").alias("lowest"),
+            F.max("line_count").alias("line_count"),
+            *[F.sum(count).alias(count) for count in counts[1:]],
+        )
+    )
+    return as_stored(totals).withColumn(DELETED, F.col("number_of_appearances") == 0)
+
+
 def _commit_rule_batches(
     arriving: RuleTables, target: Target, tables_of: Callable[[RuleTables], dict[str, Table]]
 ) -> DataStreamWriter:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rulefold.session import map_concurrently, scratch_folder, scratch_scope
 from rulefold.sinks.target import Table, Target
 
-COMPACT_EVERY_BATCHES = 20
+COMPACT_RUNS = 4
 REPLAY_BATCHES = 3
 
 
@@ -35,8 +35,7 @@ def commit_batches(
             return
         with scratch_scope(target.spark):
             target.commit(tables_of(batch), batch_id)
-        if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
-            target.compact()
+        target.compact(COMPACT_RUNS)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     return writer.option("checkpointLocation", f"{target.folder.path}/_checkpoint")

@@ -1,12 +1,18 @@
 """Streams keep their tables current batch by batch, and survive being stopped at any point."""
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rulefold import CSER, RuleTables, Target
 from rulefold.folder import Folder
 from rulefold.operators.items import ItemTable
+from rulefold.operators.rule_lines import rule_instances
+from rulefold.operators.squash import distinct_bodies, item_count
 from rulefold.plans.streams import stream_active_items
+from rulefold.sinks.buckets import BUCKET_BYTES_SETTING
 from rulefold.streaming import runner
 from rulefold.streaming.items import track_active_items, track_differences
 from rulefold.streaming.rules import count_rules, route_to_families, track_unmatched_values
@@ -95,7 +101,7 @@ def test_a_backfill_refuses_a_target_in_use(spark, odd_dir, target):
 
 
 def test_differences_come_change_and_go(spark, feed, target, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
+    monkeypatch.setattr(runner, "COMPACT_RUNS", 2)
     for master, sar100, expected in [
         ([(1, "a", "S", "red")], [(1, "z", "S", "")], [("a", "missing", None, 1, None)]),
         ([], [(2, "a", "S", "blue")], [("a", "differs", "colour", 1, 2)]),
@@ -124,3 +130,38 @@ def test_a_line_clears_values_before_and_after_it(spark, feed, target):
     assert waiting([], [rule_row(0, "a"), rule_row(1, "a", pull=1)]) == [0, 1]
     assert waiting([rule_row(0, "a")], []) == [1]
     assert waiting([], [rule_row(2, "a")]) == [1]
+
+
+def test_counts_follow_instances_that_keep_changing_rules(spark, feed, target):
+    rng, rules, values = random.Random(9), [], []
+    for batch in range(5):
+        rows = [rule_row(9 * batch + n, rng.choice("abcdef"), rule_no=n % 2) for n in range(9)]
+        rules, values = rules + rows[:6], values + rows[6:]
+        drain(count_rules(send_rules(spark, feed, rows[:6], rows[6:]), target))
+        instances = rule_instances(rule_tables(spark, CSER, rules, values))
+        expected = distinct_bodies(instances, CSER, item_count())
+        assert tuples(target.read("rule_counts").drop("body_id")) == tuples(expected.drop("body_id"))
+
+
+@pytest.mark.parametrize("job", [count_rules, track_unmatched_values])
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, feed, tmp_path, monkeypatch, job):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "40000")
+    target, read, files = Target(session, f"{tmp_path}/target"), Target.read, set()
+
+    def send(items):
+        rows = [rule_row(n, random.Random(n).randbytes(20).hex()) for n in items]
+        files.clear()
+        drain(job(send_rules(session, feed, rows, rows), target))
+
+    def recorded(*args, **options):
+        rows = read(*args, **options)
+        files.update(Path(f.removeprefix("file://")) for f in rows.inputFiles() if "/run=" in f)
+        return rows
+
+    monkeypatch.setattr(Target, "read", recorded)
+    send(range(30_000))
+    history = sum(file.stat().st_size for file in tmp_path.glob("target/*/run=2/*/*.parquet"))
+    for batch in range(9):
+        send([30_000 + batch])
+        assert 0 < len(files) <= 30 and sum(file.stat().st_size for file in files) < history / 10

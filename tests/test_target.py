@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rulefold.session import map_concurrently, materialize, scratch_scope, shared_folder
+from rulefold.session import map_concurrently, materialize, release, scratch_scope, shared_folder
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import DELETED, Table, Target
 from tests.support import frame, tuples
@@ -40,7 +40,7 @@ def test_each_kind_of_table_supersedes_in_its_own_way(target, pairs):
     for _ in range(2):
         assert current(target, "keyed") == ["a2", "b1", "c2"]
         assert current(target, "following") == ["az", "bx"]
-        target.compact()
+        target.compact(min_runs=2)
 
 
 def test_a_withdrawn_key_takes_its_followers_along_and_can_return(target, pairs):
@@ -81,6 +81,27 @@ def test_any_name_can_be_a_folder(spark, target):
         assert tuples(target.read("rows", only={"name": name})) == {(name,): 1}
 
 
+def test_csv_output_says_which_name_each_folder_stands_for(spark, target):
+    rows = frame(spark, "family value", ("é" * 100, "long"), ("", "empty"), ("a/b", "short"))
+    layout = Layout("csv", ["family"], headers={"value": "Value"})
+    target.commit({"rows": Table(rows, layout)})
+    for family, folder in target.read("rows_folders").collect():
+        assert Path(target.path_of("rows", 1), f"by_family={folder}".replace("/", "%2F")).is_dir()
+        assert (family, target.read("rows", only={"family": family}).first().Value) in tuples(rows)
+    assert target.read("rows_folders").count() == 3
+
+
+def test_a_withdrawal_outlives_folding_only_the_newest_runs(spark, target, pairs):
+    many = spark.range(20_000).selectExpr("string(id) AS key", "md5(string(id)) AS value")
+    withdrawn = pairs("7x").withColumn(DELETED, F.lit(True))
+    for rows in (many, withdrawn, pairs("8y")):
+        target.commit({"keyed": Table(rows, key=["key"])})
+    target.compact(min_runs=2)
+    rows = target.read("keyed")
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"run=1", "run=4"}
+    assert tuples(rows.where("key IN ('7', '8')")) == {("8", "y"): 1}
+
+
 def test_csv_keeps_every_character(spark, target):
     cells = ["007", " a ", "", None, 'q"', "a,b", "l\nm", "\\", "NA", "é"]
     rows = frame(spark, "key value", *[("k", cell) for cell in cells])
@@ -100,6 +121,14 @@ def test_a_scope_frees_its_own_scratch_tables_only(spark, pairs):
     assert outside.is_relative_to(shared_folder(spark).removeprefix("file:"))
 
 
+def test_only_scratch_tables_can_be_released(spark, pairs, tmp_path):
+    pairs("a1").write.parquet(f"{tmp_path}/own")
+    tables = [materialize(pairs("a1")), spark.read.parquet(f"{tmp_path}/own")]
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
