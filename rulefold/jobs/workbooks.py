@@ -2,11 +2,12 @@
 
 Tables in the target:
 
-    AIR, CSER   the squashed lines, in one folder per workbook and sheet
-    workbooks   the finished names and the delivery behind each
-    bodies      the fingerprints of each workbook's rules, to tell how a new delivery differs
-    rejected    unusable deliveries, with a reason
-    skipped     the names that the latest run left alone because they were finished
+    AIR, CSER    the squashed lines, in one folder per workbook and sheet
+    membership   with ``lineage_rows``, each instance's rule, in place of the lists on its lines
+    workbooks    the finished names, and the delivery and content behind each
+    bodies       the fingerprints of each workbook's rules, to tell how a new delivery differs
+    rejected     unusable deliveries, with a reason
+    skipped      the names that the latest run left alone because they were finished
 """
 
 import logging
@@ -16,23 +17,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.model import RULE_KINDS, RULES_SHEET, VALUES_SHEET, RuleKind
-from rulefold.operators.ordering import with_window_ordinal
-from rulefold.operators.relational import union_all, union_tagged, within_span
-from rulefold.operators.squash import sheet_order, squashed_lines, squashed_rules
-from rulefold.session import map_concurrently, materialize
+from rulefold.operators.ordering import with_ordinal, with_window_ordinal
+from rulefold.operators.relational import union_all, union_tagged
+from rulefold.operators.squash import (
+    rules_and_membership,
+    sheet_order,
+    squashed_lines,
+    squashed_rules,
+)
+from rulefold.session import map_concurrently, materialize, scratch_scope
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
-from rulefold.sources.workbooks import Workbooks, find_deliveries, workbook_name
+from rulefold.sources.workbooks import (
+    DELIVERY,
+    Workbooks,
+    content_digest,
+    find_deliveries,
+    workbook_name,
+)
 
 log = logging.getLogger(__name__)
 
 _FILE = ["folder", "file_name"]
-_DELIVERY = ["delivery_id", *_FILE]
 _WORKBOOK = ["folder", "workbook"]
 
 
 def squash_workbook_files(
-    spark: SparkSession, wildcard: str, target: str, kind: RuleKind | None = None
+    spark: SparkSession,
+    wildcard: str,
+    target: str,
+    kind: RuleKind | None = None,
+    lineage_rows: bool = False,
 ) -> DataFrame:
     """Squash the unfinished workbooks that match ``wildcard`` into the folder ``target``.
 
@@ -40,27 +55,35 @@ def squash_workbook_files(
     """
     store = Target(spark, target)
     kinds = RULE_KINDS if kind is None else [kind]
-    skipped = squash_new_workbooks(find_deliveries(spark, wildcard, kind), store, kinds)
+    deliveries = find_deliveries(spark, wildcard, kind)
+    skipped = squash_new_workbooks(deliveries, store, kinds, lineage_rows)
     log.info("skipped %d workbooks that %s already holds", skipped.count(), target)
+    log.info("%d deliveries are listed in its table rejected", store.read("rejected").count())
     return saved_workbooks(store)
 
 
 def squash_new_workbooks(
-    deliveries: DataFrame, target: Target, kinds: Sequence[RuleKind] = RULE_KINDS
+    deliveries: DataFrame,
+    target: Target,
+    kinds: Sequence[RuleKind] = RULE_KINDS,
+    lineage_rows: bool = False,
 ) -> DataFrame:
     """Finish every name that the target lacks from its first usable delivery.
 
     Returns the ``folder`` and ``file_name`` of those that were skipped as already finished.
     """
     skipped = _finished_among(deliveries, target)
-    tables = new_workbook_tables(deliveries, target, kinds)
-    if tables:
-        target.commit(tables)
+    with scratch_scope(target.spark):
+        if tables := new_workbook_tables(deliveries, target, kinds, lineage_rows):
+            target.commit(tables)
     return skipped
 
 
 def new_workbook_tables(
-    deliveries: DataFrame, target: Target, kinds: Sequence[RuleKind] = RULE_KINDS
+    deliveries: DataFrame,
+    target: Target,
+    kinds: Sequence[RuleKind] = RULE_KINDS,
+    lineage_rows: bool = False,
 ) -> dict[str, Table]:
     """What ``squash_new_workbooks`` commits; nothing if all deliveries have been dealt with.
 
@@ -70,26 +93,36 @@ def new_workbook_tables(
     deliveries = deliveries.where(~F.col("folder").isin(other_kinds))
     if not target.has("workbooks"):
         books = Workbooks.read(deliveries)
-        return _squashed_tables(books, books.first_deliveries, kinds)
+        return _squashed_tables(books, books.first_deliveries, kinds, lineage_rows)
 
     pending = _still_open(deliveries.join(target.read("workbooks"), _FILE, "left_anti"), target)
     if pending.isEmpty():
         return {}
-    books = Workbooks.read(pending)
-    skipped = Table(_finished_among(deliveries, target), replace=True)
-    return _squashed_tables(books, books.first_deliveries, kinds) | {"skipped": skipped}
+    books = Workbooks.read(deliveries, pending)
+    tables = _squashed_tables(books, books.first_deliveries, kinds, lineage_rows)
+    return tables | {"skipped": Table(_finished_among(deliveries, target), replace=True)}
 
 
-def refresh_workbooks(deliveries: DataFrame, target: Target) -> DataFrame:
-    """Squash finished names again from their latest usable delivery, where that is a newer one.
+def refresh_workbooks(
+    deliveries: DataFrame, target: Target, lineage_rows: bool = False
+) -> DataFrame:
+    """Squash finished names again from their latest usable delivery, where that is another one.
 
-    Returns, for every finished name, how many distinct rules were kept, added and removed.
+    That is so if one has come after the squashed delivery, or if that is no longer there with the
+    same content, as when a file is overwritten, whatever its time then says. Returns, for every
+    finished name, how many distinct rules were kept, added and removed.
     """
-    old_ids = target.read("workbooks").withColumnRenamed("delivery_id", "old_delivery_id")
+    finished = target.read("workbooks")
+    old_ids = finished.selectExpr(*_FILE, "workbook", "delivery_id AS old_delivery_id")
     old_bodies = target.read("bodies").withColumn("old", F.lit(True))
-    newer = deliveries.join(old_ids, _FILE).where("delivery_id > old_delivery_id")
-    books = Workbooks.read(_still_open(newer, target))
-    target.commit(_squashed_tables(books, books.last_deliveries, saved_kinds(target)))
+    with scratch_scope(target.spark):
+        present = materialize(deliveries.select(*DELIVERY, "modified_at", content_digest()))
+        overwritten = finished.join(present, [*DELIVERY, "content_digest"], "left_anti")
+        later = present.join(old_ids, _FILE).where("delivery_id > old_delivery_id")
+        others = union_all([later, present.join(overwritten, _FILE, "left_semi")])
+        books = Workbooks.read(deliveries, _still_open(others, target))
+        kinds = saved_kinds(target)
+        target.commit(_squashed_tables(books, books.last_deliveries, kinds, lineage_rows))
 
     new_ids = target.read("workbooks").selectExpr(*_WORKBOOK, "delivery_id AS new_delivery_id")
     new_bodies = target.read("bodies").withColumn("new", F.lit(True))
@@ -154,28 +187,39 @@ def _finished_among(deliveries: DataFrame, target: Target) -> DataFrame:
 
 
 def _still_open(deliveries: DataFrame, target: Target) -> DataFrame:
-    """Drop the deliveries rejected before, and spare the scan all files outside the rest's span."""
-    pending = deliveries.join(target.read("rejected"), _DELIVERY, "left_anti")
-    return within_span(pending, pending, "modified_at")
+    """A stored list, without their bytes, of the deliveries that were not rejected before."""
+    listed = deliveries.select(*DELIVERY, "modified_at")
+    return materialize(listed.join(target.read("rejected"), DELIVERY, "left_anti"))
 
 
 def _squashed_tables(
-    books: Workbooks, chosen: DataFrame, kinds: Sequence[RuleKind]
+    books: Workbooks, chosen: DataFrame, kinds: Sequence[RuleKind], lineage_rows: bool
 ) -> dict[str, Table]:
-    def squash_kind(kind: RuleKind) -> tuple[DataFrame, DataFrame]:
+    def squash_kind(kind: RuleKind) -> tuple[Table, dict[str, DataFrame]]:
         tables = books.tables(kind, chosen)
-        folder = F.lit(kind.name).alias("folder")
-        rules = materialize(squashed_rules(tables))
-        lines = squashed_lines(rules.where(kind.sheet().isNotNull()), tables)
-        lines = lines.select(folder, kind.sheet().alias("sheet"), "*").drop("delivery_id")
-        lines = with_window_ordinal(lines, "sheet_row", sheet_order(), ["workbook", "sheet"])
-        return lines, rules.select(folder, "workbook", "body_id")
-
-    lines, bodies = zip(*map_concurrently(chosen.sparkSession, squash_kind, kinds))
-    sheets = Layout(folders=["workbook", "sheet"], order=["sheet_row"], one_file=True)
-    return {
-        **{k.name: Table(rows, sheets, follows="workbooks") for k, rows in zip(kinds, lines)},
-        "workbooks": Table(chosen.select(*_FILE, workbook_name(), "delivery_id"), key=_WORKBOOK),
-        "bodies": Table(union_all(bodies), follows="workbooks"),
-        "rejected": Table(books.rejected, key=_DELIVERY),
+        if lineage_rows:
+            rules, membership = rules_and_membership(tables)
+            shared = {"membership": membership.drop("delivery_id")}
+        else:
+            rules, shared = materialize(squashed_rules(tables)), {}
+        lines = squashed_lines(rules.where(kind.sheet().isNotNull()), tables).drop("delivery_id")
+        lines = lines.select(F.lit(kind.name).alias("folder"), kind.sheet().alias("sheet"), "*")
+        # A sheet is one task's work and one file, unless a rule joins to very many lines.
+        small = tables.heavy_instances is None
+        number = with_window_ordinal if small else with_ordinal
+        lines = number(lines, "sheet_row", sheet_order(), ["workbook", "sheet"])
+        sheets = Layout(folders=["workbook", "sheet"], order=["sheet_row"], one_file=small)
+        shared["bodies"] = rules.select("workbook", "body_id")
+        return Table(lines, sheets, follows="workbooks"), shared
+
+    names = [kind.name for kind in kinds]
+    lines, shared = zip(*map_concurrently(chosen.sparkSession, squash_kind, kinds))
+    finished = chosen.select(*_FILE, workbook_name(), "delivery_id", "content_digest")
+    tables = dict(zip(names, lines))
+    for table in shared[0]:
+        rows = union_tagged("folder", {name: own[table] for name, own in zip(names, shared)})
+        tables[table] = Table(rows, follows="workbooks")
+    return tables | {
+        "workbooks": Table(finished, key=_WORKBOOK),
+        "rejected": Table(books.rejected, key=DELIVERY),
     }

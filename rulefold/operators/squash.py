@@ -36,6 +36,27 @@ def squashed_rules(tables: RuleTables, members: DataFrame | None = None) -> Data
     return _with_lineage(numbered, tables.kind, [*groups, "body_id", "line_count"])
 
 
+def rules_and_membership(
+    tables: RuleTables, members: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Stored ``squashed_rules`` whose two lists are null, and each instance with its ``rule_id``.
+
+    No cell of this form grows with the number of items that use a rule.
+    """
+    numbered = _numbered_instances(tables, members)
+    groups, key = squash_groups(numbered, tables), tables.kind.key
+    first = F.min(F.struct(F.col("instance_no").alias("rule_id"), *key)).alias("first")
+    rules = materialize(
+        numbered.groupBy(*groups, "body_id", "line_count")
+        .agg(first, F.count("*").alias("number_of_appearances"))
+        .selectExpr("*", "first.*", "first.item_number AS first_part")
+        .withColumns(dict.fromkeys(["part_numbers", "rule_numbers"], F.lit(None).cast("string")))
+        .drop("first")
+    )
+    membership = numbered.join(rules.select(*groups, "body_id", "rule_id"), [*groups, "body_id"])
+    return rules, membership.select(*groups, "rule_id", *key)
+
+
 def squashed_lines(rules: DataFrame, tables: RuleTables) -> DataFrame:
     """Spell out stored ``squashed_rules``. Only now, after comparing, is ``seq`` made whole."""
     groups = squash_groups(rules, tables)

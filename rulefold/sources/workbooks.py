@@ -14,41 +14,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rulefold.model import RULE_HEADERS, RULE_KINDS, RULES_SHEET, VALUES_SHEET, RuleKind
-from rulefold.operators.relational import with_group_totals
+from rulefold.operators.relational import fits_broadcast, with_group_totals, within_span
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import materialize
 from rulefold.sources.extracts import required_headers, typed_cells
+from rulefold.sources.listing import HIDDEN_NAME, list_files
 from rulefold.sources.xlsx import DECODED_SCHEMA, decode_workbooks
 
 EXTENSION = ".xlsx"
+# The columns that tell deliveries apart.
+DELIVERY = ["delivery_id", "folder", "file_name"]
 
-_FILES_PER_MILLISECOND = 1 << 21
+_IDS_PER_SECOND = 1 << 29
 
 
 def find_deliveries(spark: SparkSession, wildcard: str, kind: RuleKind | None = None) -> DataFrame:
-    """Files on disk as deliveries of ``kind``, or of the kind that their folder is named for."""
-    return as_deliveries(spark.read.format("binaryFile").load(wildcard), kind)
+    """All matching files as deliveries of ``kind``, or of the kind that their folder is named for.
 
-
-def as_deliveries(files: DataFrame, kind: RuleKind | None = None) -> DataFrame:
-    """Rows of the ``binaryFile`` source as deliveries.
-
-    Ids come from the modification time, so a file that is delivered anew gets a higher one, also in
-    a later run.
+    An id is the second of the file's last change followed by a hash of its path, length and time,
+    so it is the same in every run until the file changes. Spark opens no empty files and none with
+    a hidden name; they are listed too, the latter with null bytes, so that they get their reason.
     """
-    tie_break = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
-    arrival = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + tie_break
+    unopened = list_files(spark, wildcard).where("hidden OR length = 0")
+    unopened = unopened.selectExpr("path", "modified_at", "length", "if(hidden, NULL, X'') AS content")
+    opened = spark.read.format("binaryFile").load(wildcard)
+    opened = opened.where("length > 0").withColumnRenamed("modificationTime", "modified_at")
+    version = F.pmod(F.xxhash64("path", "length", "modified_at"), F.lit(_IDS_PER_SECOND))
     steps = F.split("path", "/")
-    ids = materialize(files.select("path", arrival.alias("delivery_id")))
-    return files.join(ids, "path").select(
-        "delivery_id",
+    return opened.unionByName(unopened).select(
+        (F.unix_seconds("modified_at") * _IDS_PER_SECOND + version).alias("delivery_id"),
         (F.element_at(steps, -2) if kind is None else F.lit(kind.name)).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         F.col("content").alias("file_bytes"),
     )
 
 
+def content_digest() -> Column:
+    return F.xxhash64("file_bytes").alias("content_digest")
+
+
 def workbook_name() -> Column:
     """A delivery's file name without the extension."""
     return F.left("file_name", F.length("file_name") - len(EXTENSION)).alias("workbook")
@@ -61,8 +66,9 @@ class Workbooks:
     Attributes:
         inventory: One row per delivery. Its ``status`` is ``new`` for the first usable delivery of
             a name and ``repeat`` for later ones. The reasons for being unusable are
-            ``not_matched`` (by extension), ``unknown_kind``, ``unreadable``, ``missing_sheet`` and
-            ``bad_header``. ``last_usable`` is the id of the name's latest usable delivery.
+            ``not_matched`` (by extension), ``unknown_kind``, ``hidden_name``, ``unreadable``,
+            ``missing_sheet`` and ``bad_header``. ``last_usable`` is the id of the name's latest
+            usable delivery.
         decoded: The data rows of all sheets, with their text cells in an array.
     """
 
@@ -70,15 +76,28 @@ class Workbooks:
     decoded: DataFrame
 
     @classmethod
-    def read(cls, deliveries: DataFrame) -> Workbooks:
-        """Decode each delivery once. A bad file gets a status and never stops the others."""
+    def read(cls, deliveries: DataFrame, only: DataFrame | None = None) -> Workbooks:
+        """Decode each delivery once. A bad file gets a status and never stops the others.
+
+        ``only`` is a stored table with the ``DELIVERY`` and ``modified_at`` of those to take. Bytes
+        are never shuffled to meet it: if it is too large to broadcast, all files in its span of
+        time are decoded where they are scanned, and it is joined to their summaries.
+        """
+        if only is not None:
+            deliveries, only = within_span(deliveries, only, "modified_at"), only.select(*DELIVERY)
+            if fits_broadcast(only):
+                deliveries = deliveries.join(F.broadcast(only), DELIVERY, "left_semi")
         decode = partial(
             decode_workbooks, sheets=[RULES_SHEET, VALUES_SHEET], headers=[*RULE_HEADERS.values()]
         )
         content = F.when(F.col("file_name").endswith(EXTENSION), F.col("file_bytes"))
-        files = deliveries.select("delivery_id", "folder", "file_name", content.alias("content"))
+        digest = F.when(F.col("file_bytes").isNotNull(), content_digest()).alias("content_digest")
+        files = deliveries.select(*DELIVERY, digest, content.alias("content"))
         decoded = materialize(files.mapInArrow(decode, from_arrow_schema(DECODED_SCHEMA)))
-        return cls(materialize(_inventory(decoded.where("sheet IS NULL"))), decoded)
+        summaries = decoded.where("sheet IS NULL")
+        if only is not None:
+            summaries = summaries.join(only, DELIVERY, "left_semi")
+        return cls(materialize(_inventory(summaries)), decoded)
 
     @property
     def usable(self) -> DataFrame:
@@ -95,12 +114,12 @@ class Workbooks:
     @property
     def rejected(self) -> DataFrame:
         unusable = self.inventory.where(~F.col("status").isin("new", "repeat"))
-        return unusable.selectExpr("delivery_id", "folder", "file_name", "status AS reason")
+        return unusable.selectExpr(*DELIVERY, "status AS reason")
 
     def tables(self, kind: RuleKind, chosen: DataFrame) -> RuleTables:
         """The typed rows of the ``chosen`` usable inventory rows; the sheet row is ``row_ord``."""
         rows = self.decoded.where(F.col("folder") == kind.name)
-        rows = rows.join(chosen, "delivery_id", "left_semi")
+        rows = rows.join(chosen, DELIVERY, "left_semi")
         origin = ["delivery_id", workbook_name(), F.col("sheet_row").alias("row_ord")]
 
         def table(sheet: str, columns: list[str]) -> DataFrame:
@@ -123,6 +142,7 @@ def _inventory(summaries: DataFrame) -> DataFrame:
     problem = (
         F.when(~F.col("file_name").endswith(EXTENSION), "not_matched")
         .when(~F.col("folder").isin([kind.name for kind in RULE_KINDS]), "unknown_kind")
+        .when(F.col("content_digest").isNull(), HIDDEN_NAME)
         .when(F.col("sheets").isNull(), "unreadable")
         .when(rules.isNull() | values.isNull(), "missing_sheet")
         .when(~header_fits(rules, "_rules"), "bad_header")
@@ -134,9 +154,8 @@ def _inventory(summaries: DataFrame) -> DataFrame:
         F.expr("min(delivery_id) FILTER (WHERE problem IS NULL) AS first_usable"),
         F.expr("max(delivery_id) FILTER (WHERE problem IS NULL) AS last_usable"),
     ).selectExpr(
-        "delivery_id",
-        "folder",
-        "file_name",
+        *DELIVERY,
+        "content_digest",
         "coalesce(problem, if(delivery_id = first_usable, 'new', 'repeat')) AS status",
         f"if(problem IS NULL, sheets['{RULES_SHEET}'].data_rows, NULL) AS rule_rows",
         f"if(problem IS NULL, sheets['{VALUES_SHEET}'].data_rows, NULL) AS value_rows",

@@ -26,6 +26,7 @@ DECODED_SCHEMA = pa.schema(
         "delivery_id": pa.int64(),
         "folder": pa.string(),
         "file_name": pa.string(),
+        "content_digest": pa.int64(),
         "sheet": pa.string(),
         "sheet_row": pa.int64(),
         "cells": pa.list_(pa.string()),
@@ -50,7 +51,7 @@ _DAMAGE = (
 def decode_workbooks(
     batches: Iterable[pa.RecordBatch], sheets: Sequence[str], headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn (``delivery_id``, ``folder``, ``file_name``, bytes) into rows of ``DECODED_SCHEMA``.
+    """Turn the first four columns of ``DECODED_SCHEMA`` and a file's bytes into its rows.
 
     Each data row of the wanted ``sheets`` gives a row with its ``cells`` under the wanted
     ``headers``. Each file then closes with a row that has no ``sheet`` and describes the ``sheets``
@@ -59,8 +60,8 @@ def decode_workbooks(
     rows = (
         (*origin, *row)
         for batch in batches
-        for *origin, content in zip(*batch.to_pydict().values())
-        for row in _workbook_rows(content, sheets, headers)
+        for *origin, content in zip(*(c.to_pylist() for c in batch.columns[:-1]), batch.columns[-1])
+        for row in _workbook_rows(content.as_py(), sheets, headers)
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=DECODED_SCHEMA)

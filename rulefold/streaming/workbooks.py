@@ -3,30 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rulefold.jobs.workbooks import new_workbook_tables
-from rulefold.session import materialize
+from rulefold.jobs.workbooks import new_workbook_tables, squash_new_workbooks
+from rulefold.session import materialize, scratch_folder, scratch_scope
 from rulefold.sinks.target import Table, Target
-from rulefold.sources.workbooks import as_deliveries
+from rulefold.sources.workbooks import find_deliveries
 from rulefold.streaming.runner import commit_batches
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-def squash_arriving_deliveries(deliveries: DataFrame, target: Target) -> DataStreamWriter:
+def squash_arriving_deliveries(
+    deliveries: DataFrame, target: Target, lineage_rows: bool = False
+) -> DataStreamWriter:
     """Squash the first usable delivery of each name into the same tables as the batch job."""
 
     def tables_of(batch: DataFrame) -> dict[str, Table]:
-        return new_workbook_tables(materialize(batch, target.spark), target)
+        batch = materialize(batch, target.spark)
+        return new_workbook_tables(batch, target, lineage_rows=lineage_rows)
 
     return commit_batches(deliveries, target, tables_of)
 
 
-def watch_workbook_files(spark: SparkSession, wildcard: str, target: str) -> DataStreamWriter:
-    """The same for the files that appear under ``wildcard``, in folders named AIR or CSER."""
-    store = Target(spark, target)
+def watch_workbook_files(
+    spark: SparkSession, wildcard: str, target: str, lineage_rows: bool = False
+) -> DataStreamWriter:
+    """The same for the files under ``wildcard``, in folders named AIR or CSER, once a minute.
 
-    def tables_of(batch: DataFrame) -> dict[str, Table]:
-        return new_workbook_tables(as_deliveries(materialize(batch, spark)), store)
+    Spark's file source would pass over files with an old date and never look at a path twice, so a
+    file that was cut off or still being copied would be lost. The stream is therefore only a clock.
+    Each tick lists the folders and squashes what the target has neither finished nor rejected in
+    its present form, which also makes a checkpoint needless.
+    """
+    store = Target(spark, target)
 
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(wildcard)
-    return commit_batches(files, store, tables_of)
+    def look(*_) -> None:
+        with scratch_scope(spark):
+            try:
+                deliveries = find_deliveries(spark, wildcard)
+            except FileNotFoundError:
+                return
+            squash_new_workbooks(deliveries, store, lineage_rows=lineage_rows)
+        store.compact()
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(look).trigger(processingTime="1 minute")
+    return writer.option("checkpointLocation", scratch_folder(spark).path)

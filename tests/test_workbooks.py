@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from rulefold import CSER
+from rulefold import CSER, Target
 from rulefold.jobs.workbooks import refresh_workbooks, squash_workbook_files
 from rulefold.model import RULE_HEADERS
+from rulefold.session import materialize
+from rulefold.sources import workbooks
 from rulefold.sources.workbooks import Workbooks, find_deliveries
 from rulefold.streaming.workbooks import watch_workbook_files
 from tests.support import frame, tuples, workbook_bytes
@@ -23,14 +25,14 @@ def book(*tested_values):
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Writes a file into folder CSER, each with a later time than the one before."""
+    """Writes a file into folder CSER, by default with a later time than the one before."""
     (tmp_path / "CSER").mkdir()
     times = iter(range(1_700_000_000, 1_700_000_100))
 
-    def write(name, content):
+    def write(name, content, time=None):
         path = tmp_path / "CSER" / name
         path.write_bytes(content)
-        os.utime(path, (next(times),) * 2)
+        os.utime(path, (time or next(times),) * 2)
 
     return write
 
@@ -110,3 +112,73 @@ def test_watched_folders_are_squashed_as_files_arrive(spark, tmp_path, deliver,
         ("first", "first"): 1,
         ("second", "second"): 1,
     }
+
+
+def test_the_watcher_takes_up_old_and_repaired_files(spark, tmp_path, deliver, target):
+    def watch():
+        writer = watch_workbook_files(spark, f"{tmp_path}/CSER/*", target.folder.path)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    watch()
+    deliver("new.xlsx", book("1"))
+    deliver("cut off.xlsx", book("2")[:100], time=1_700_000_000)
+    watch()
+    deliver("cut off.xlsx", book("2"), time=1_700_000_000)
+    deliver("old.xlsx", book("3"), time=1_700_000_000 - 14 * 86_400)
+    watch()
+    assert set(tuples(target.read("CSER"), "workbook")) == {("new",), ("cut off",), ("old",)}
+    finished = files_in(target)
+    watch()
+    assert files_in(target) == finished
+
+
+def test_every_matched_file_is_squashed_or_rejected(spark, tmp_path, deliver, target):
+    for name, content in {"a": book("1"), "_b": book("2"), ".c": book("3"), "z": b""}.items():
+        deliver(f"{name}.xlsx", content, time=1_700_000_000)
+    saved = squash_workbook_files(spark, f"{tmp_path}/CSER/*", target.folder.path, CSER)
+    assert tuples(saved, "workbook") == {("a",): 1}
+    assert tuples(target.read("rejected"), "file_name", "reason") == {
+        ("_b.xlsx", "hidden_name"): 1,
+        (".c.xlsx", "hidden_name"): 1,
+        ("z.xlsx", "unreadable"): 1,
+    }
+
+
+def test_changed_files_are_refreshed_whatever_their_time_and_no_bytes_are_shuffled(
+    strained_spark, tmp_path, deliver, monkeypatch, capsys
+):
+    wildcard, target = f"{tmp_path}/CSER/*", Target(strained_spark)
+
+    def explained(rows):
+        if "cells" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    def of_equal_length(value):
+        return book(value).ljust(5000, b"\0")
+
+    monkeypatch.setattr(workbooks, "materialize", explained)
+    times = {"older": 1_600_000_000, "same": 1_700_000_000, "untouched": None}
+    for name in times:
+        deliver(f"{name}.xlsx", of_equal_length("old"), time=1_700_000_000)
+    squash_workbook_files(strained_spark, wildcard, target.folder.path, CSER)
+    for name in filter(times.get, times):
+        deliver(f"{name}.xlsx", of_equal_length("new"), times[name])
+    refresh_workbooks(find_deliveries(strained_spark, wildcard), target)
+    assert set(tuples(target.read("CSER", run_no=True), "workbook", "select_value", "run_no")) == {
+        ("older", "new", 2),
+        ("same", "new", 2),
+        ("untouched", "old", 1),
+    }
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == 2 and "Exchange" not in plans
+
+
+def test_lineage_as_rows_builds_no_lists(spark, tmp_path, deliver, target):
+    deliver("a.xlsx", book("1", "2", "1"))
+    squash_workbook_files(spark, f"{tmp_path}/CSER/*", target.folder.path, lineage_rows=True)
+    assert tuples(target.read("CSER"), "rule_id", "part_numbers", "number_of_appearances") == {
+        (0, None, 2): 1,
+        (1, None, 1): 1,
+    }
+    assert set(tuples(target.read("membership"), "rule_no", "rule_id")) == {(0, 0), (1, 1), (2, 0)}
