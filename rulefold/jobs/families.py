@@ -1,17 +1,25 @@
 """Split bulk extracts by product family, and squash each family alone.
 
-Both jobs write to the subfolder of the target that is named after the kind of rule.
+The jobs write to the subfolder of the target that is named after the kind of rule.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rulefold.jobs.squashing import with_sheet
 from rulefold.model import RULES_SHEET, VALUES_SHEET
 from rulefold.operators.families import assign_families, family_members
-from rulefold.operators.relational import union_tagged
+from rulefold.operators.relational import fits_broadcast, union_tagged
 from rulefold.operators.rule_lines import RuleTables
-from rulefold.operators.squash import sheet_order, squash
-from rulefold.session import materialize
+from rulefold.operators.squash import (
+    rules_and_membership,
+    sheet_order,
+    squashed_lines,
+    squashed_rules,
+)
+from rulefold.session import map_concurrently, materialize, release
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
 
@@ -43,17 +51,26 @@ def family_sheets(store: Target) -> DataFrame:
 
 
 def unfinished(families: DataFrame, store: Target, step: str) -> DataFrame:
-    """The ``families`` that are not yet listed in the table ``step`` of a kind's target."""
-    return families.join(store.read(step, like=families), "family", "left_anti")
+    """The ``families`` that the table ``step`` of a kind's target does not list just as they are.
+
+    Further columns can thus say what a family is made from, to have it redone when that changes.
+    """
+    finished = store.read(step, like=families)
+    return families.join(finished, [c for c in families.columns if c in finished.columns], "left_anti")
 
 
 def squash_by_family(
-    tables: RuleTables, catalog: DataFrame, families: DataFrame, target: Target
+    tables: RuleTables,
+    catalog: DataFrame,
+    families: DataFrame,
+    target: Target,
+    lineage_rows: bool = False,
 ) -> DataFrame:
     """Squash the unfinished ``families`` into table ``squashed``, by family and sheet.
 
     All families are one plan, and an item's rules are fingerprinted once however many families it
-    is in. Returns the squashed lines of every finished family.
+    is in. With ``lineage_rows``, the lists of a rule's users stay null and table ``membership``
+    gets a row per instance instead. Returns the squashed lines of every finished family.
     """
     store = target / tables.kind.name
     pending = unfinished(families, store, "squashed_families")
@@ -61,15 +78,63 @@ def squash_by_family(
         return store.read("squashed")
 
     members = materialize(family_members(catalog, pending))
-    # Picking the items out first can cost a shuffle, which only pays if most of them drop out.
-    if 2 * members.count() < catalog.count():
-        tables = tables.matching(members, ["item_number"])
-    lines = with_sheet(squash(tables, members), tables.kind)
+    # Picking the items out first only pays where it costs no shuffle.
+    if fits_broadcast(members.select("item_number")):
+        tables = tables.matching(F.broadcast(members), ["item_number"])
+    written = {"squashed_families": Table(pending, key=["family"])}
+    if lineage_rows:
+        rules, membership = rules_and_membership(tables, members)
+        written["membership"] = Table(membership, follows="squashed_families")
+    else:
+        rules = materialize(squashed_rules(tables, members))
+    lines = with_sheet(squashed_lines(rules, tables), tables.kind)
     sheets = Layout(folders=["family", "sheet"], order=sheet_order())
-    store.commit(
-        {
-            "squashed": Table(lines, sheets, follows="squashed_families"),
-            "squashed_families": Table(pending, key=["family"]),
-        }
-    )
+    store.commit(written | {"squashed": Table(lines, sheets, follows="squashed_families")})
+    release(members, rules)
     return store.read("squashed")
+
+
+def split_and_squash(
+    tables: RuleTables,
+    catalog: DataFrame,
+    families: DataFrame,
+    target: Target,
+    lineage_rows: bool = False,
+) -> DataFrame:
+    """Take each of the ``families`` through those of the two steps that it has not finished."""
+    unsplit = unfinished(families, target / tables.kind.name, "split_families")
+    if not unsplit.isEmpty():
+        split_by_family(tables, catalog, unsplit, target)
+    return squash_by_family(tables, catalog, families, target, lineage_rows)
+
+
+def squash_book(
+    extracts: Sequence[RuleTables], catalog: DataFrame, families: DataFrame, target: Target
+) -> DataFrame:
+    """Split and squash the families of one book into a shared target, with lineage as rows.
+
+    Returns per family and ``rule_kind`` what the target then holds, and as ``status`` whether the
+    family is ``empty``, was ``skipped`` because an earlier run finished it, or was ``written``.
+    """
+    families = materialize(families)
+
+    def run(tables: RuleTables) -> tuple[str, DataFrame]:
+        store = target / tables.kind.name
+        earlier = store.read("squashed_families", like=families).selectExpr("family", "true AS old")
+        lines = split_and_squash(tables, catalog, families, target, lineage_rows=True)
+        held = {
+            "rule_rows": store.read(RULES_SHEET, like=families),
+            "value_rows": store.read(VALUES_SHEET, like=families),
+            "instance_count": store.read("membership", like=families),
+            "rule_count": lines.where("line_no = 0"),
+        }
+        counts = (
+            union_tagged("counted", {name: rows.select("family") for name, rows in held.items()})
+            .groupBy("family")
+            .agg(*[F.count_if(F.col("counted") == name).alias(name) for name in held])
+        )
+        status = "if(rule_rows + value_rows = 0, 'empty', if(old, 'skipped', 'written')) AS status"
+        report = families.join(earlier, "family", "left").join(counts, "family", "left").fillna(0)
+        return tables.kind.name, report.selectExpr("family", status, *held)
+
+    return union_tagged("rule_kind", dict(map_concurrently(target.spark, run, extracts)))

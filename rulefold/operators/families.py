@@ -5,7 +5,7 @@ Names and item numbers always match exactly, including case, outer spaces and le
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.operators.ordering import collect_in_order, with_ordinal
@@ -17,9 +17,16 @@ KEY_BATCH_SIZE = 250
 KEY_SEPARATOR = ";"
 
 
-def requested_families(lists: DataFrame) -> DataFrame:
-    """The distinct families that the lists ask for, as column ``family``."""
-    return lists.select(F.col("configured_family").alias("family")).distinct()
+def requested_families(lists: DataFrame, book: str | None = None) -> DataFrame:
+    """The distinct families that the lists, or one ``book`` of them, ask for, as ``family``."""
+    entries = lists if book is None else lists.where(F.col("book") == book)
+    return entries.select(F.col("configured_family").alias("family")).distinct()
+
+
+def named_families(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The distinct ``names`` as column ``family``."""
+    families = F.lit(sorted({*names})).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(families).alias("family"))
 
 
 def family_members(catalog: DataFrame, families: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulefold.jobs.families import family_sheets, split_by_family, squash_by_family
+from rulefold.jobs.families import family_sheets, split_by_family, squash_book, squash_by_family
 from rulefold.jobs.squashing import squash_to_membership
 from rulefold.model import AIR, CSER, RuleKind
 from rulefold.operators import rule_usage
@@ -10,36 +10,56 @@ from rulefold.operators.families import (
     audit_catalog,
     family_members,
     family_sizes,
+    named_families,
     requested_families,
 )
+from rulefold.operators.relational import union_tagged
 from rulefold.sinks.target import Target
 from rulefold.sources.tables import read_all_rules, read_catalog, read_members, read_rules
 
+# Which families to work on: those of one book, those in a list of names, or else all requested.
+Choice = str | list[str] | None
 
-def split_air_by_family(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+
+def split_air_by_family(
+    spark: SparkSession, data_dir: str, target: str | None = None, choice: Choice = None
+) -> DataFrame:
     """The AIR rules and values of each requested family, as written to its own folders."""
-    return _split(spark, data_dir, AIR, target)
+    return _split(spark, data_dir, AIR, target, choice)
 
 
 def split_cser_by_family(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, choice: Choice = None
 ) -> DataFrame:
     """The CSER rules and values of each requested family, as written to its own folders."""
-    return _split(spark, data_dir, CSER, target)
+    return _split(spark, data_dir, CSER, target, choice)
 
 
 def squash_air_by_family(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, choice: Choice = None
 ) -> DataFrame:
     """The distinct AIR rules of each requested family, squashed independently of the others."""
-    return _squash(spark, data_dir, AIR, target)
+    return _squash(spark, data_dir, AIR, target, choice)
 
 
 def squash_cser_by_family(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, choice: Choice = None
 ) -> DataFrame:
     """The distinct CSER rules of each requested family, squashed independently of the others."""
-    return _squash(spark, data_dir, CSER, target)
+    return _squash(spark, data_dir, CSER, target, choice)
+
+
+def squash_book_by_book(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What each book adds to one target when the books are split and squashed in turn."""
+    catalog, lists = read_catalog(spark, data_dir)
+    extracts, store = read_all_rules(spark, data_dir), Target(spark, target)
+    books = sorted(book for (book,) in lists.select("book").distinct().collect())
+    reports = {
+        book: squash_book(extracts, catalog, requested_families(lists, book), store)
+        for book in books or [""]
+    }
+    counts = ["rule_rows", "value_rows", "instance_count", "rule_count"]
+    return union_tagged("book", reports).select("book", "family", "rule_kind", "status", *counts)
 
 
 def air_rule_membership_by_family(
@@ -91,16 +111,28 @@ def rule_drift_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_usage.drift_from_standard(read_rules(spark, data_dir, CSER), members)
 
 
-def _split(spark: SparkSession, data_dir: str, kind: RuleKind, target: str | None) -> DataFrame:
+def _catalog_and_families(
+    spark: SparkSession, data_dir: str, choice: Choice
+) -> tuple[DataFrame, DataFrame]:
     catalog, lists = read_catalog(spark, data_dir)
+    if isinstance(choice, list):
+        return catalog, named_families(spark, choice)
+    return catalog, requested_families(lists, choice)
+
+
+def _split(
+    spark: SparkSession, data_dir: str, kind: RuleKind, target: str | None, choice: Choice
+) -> DataFrame:
+    catalog, families = _catalog_and_families(spark, data_dir, choice)
     tables = read_rules(spark, data_dir, kind)
-    store = split_by_family(tables, catalog, requested_families(lists), Target(spark, target))
+    store = split_by_family(tables, catalog, families, Target(spark, target))
     columns = dict.fromkeys(["row_ord", *kind.key, *kind.content, *tables.rules.columns])
     return family_sheets(store).select("family", "sheet", *columns)
 
 
-def _squash(spark: SparkSession, data_dir: str, kind: RuleKind, target: str | None) -> DataFrame:
-    catalog, lists = read_catalog(spark, data_dir)
+def _squash(
+    spark: SparkSession, data_dir: str, kind: RuleKind, target: str | None, choice: Choice
+) -> DataFrame:
+    catalog, families = _catalog_and_families(spark, data_dir, choice)
     tables = read_rules(spark, data_dir, kind)
-    lines = squash_by_family(tables, catalog, requested_families(lists), Target(spark, target))
-    return lines.drop("sheet")
+    return squash_by_family(tables, catalog, families, Target(spark, target)).drop("sheet")

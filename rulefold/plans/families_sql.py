@@ -23,6 +23,24 @@ def _split(kind: str) -> str:
     JOIN members USING (item_number)"""
 
 
+def _book_report(kind: str, bodies: str) -> str:
+    return f"""(
+    WITH {bodies}, {LISTED_MEMBERS},
+    a AS (SELECT family, count(*) n FROM members JOIN {kind}_rules USING (item_number) GROUP BY 1),
+    b AS (SELECT family, count(*) n FROM members JOIN {kind}_values USING (item_number) GROUP BY 1),
+    c AS (
+        SELECT family, count(*) AS n, count(DISTINCT body) AS rules
+        FROM members JOIN instances USING (item_number) GROUP BY 1)
+    SELECT book, family, '{kind.upper()}' AS rule_kind,
+           CASE WHEN a.n IS NULL AND b.n IS NULL THEN 'empty'
+                WHEN book > min(book) OVER (PARTITION BY family) THEN 'skipped'
+                ELSE 'written' END AS status,
+           coalesce(a.n, 0) AS rule_rows, coalesce(b.n, 0) AS value_rows,
+           coalesce(c.n, 0) AS instance_count, coalesce(c.rules, 0) AS rule_count
+    FROM (SELECT DISTINCT book, configured_family AS family FROM family_lists)
+    LEFT JOIN a USING (family) LEFT JOIN b USING (family) LEFT JOIN c USING (family))"""
+
+
 SPLIT_AIR_BY_FAMILY = _split("air")
 
 SPLIT_CSER_BY_FAMILY = _split("cser")
@@ -31,6 +49,9 @@ SQUASH_AIR_BY_FAMILY = squashed(AIR_BODIES, AIR_KEY, AIR_CONTENT, LISTED_MEMBERS
 
 SQUASH_CSER_BY_FAMILY = squashed(CSER_BODIES, CSER_KEY, CSER_CONTENT, LISTED_MEMBERS)
 
+SQUASH_BOOK_BY_BOOK = f"""
+{_book_report("air", AIR_BODIES)} UNION ALL {_book_report("cser", CSER_BODIES)}"""
+
 AIR_RULE_MEMBERSHIP_BY_FAMILY = f"""
 WITH {AIR_BODIES}, {LISTED_MEMBERS},
 numbered AS (
