@@ -5,20 +5,25 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rulefold.jobs.extracts import load_extracts, squash_extract_files
+from rulefold.functions.encodings import UTF_8
+from rulefold.jobs.extracts import load_extract_files, squash_extract_files, stamped_families
 from rulefold.jobs.families import split_by_family
-from rulefold.jobs.reconcile import compare_export_folders, report_export_folders
+from rulefold.jobs.reconcile import (
+    compare_export_folders,
+    report_export_folders,
+    type_export_folder,
+)
 from rulefold.jobs.squashing import export_sheets
+from rulefold.jobs.transcoding import transcode_files
 from rulefold.jobs.workbooks import refresh_workbooks, saved_kinds, squash_workbook_files
 from rulefold.model import RULE_KINDS
 from rulefold.operators.compare import CHUNK_ITEMS
-from rulefold.operators.families import requested_families
+from rulefold.operators.families import named_families, requested_families
 from rulefold.session import build_session
 from rulefold.sinks.target import Target
 from rulefold.sources.catalog import find_catalog
-from rulefold.sources.extracts import extract_tables, find_extracts
+from rulefold.sources.extracts import extract_tables
 from rulefold.sources.workbooks import find_deliveries
 from rulefold.streaming.workbooks import watch_workbook_files
 
@@ -27,10 +32,11 @@ _KINDS = {kind.name: kind for kind in RULE_KINDS}
 
 def squash_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Squash each family workbook that the target does not hold yet."""
-    squash_workbook_files(spark, args.source, args.target, _KINDS.get(args.kind))
+    chosen = _KINDS.get(args.kind)
+    squash_workbook_files(spark, args.source, args.target, chosen, args.lineage_rows)
     target = Target(spark, args.target)
     if args.refresh:
-        refresh_workbooks(find_deliveries(spark, args.source, _KINDS.get(args.kind)), target)
+        refresh_workbooks(find_deliveries(spark, args.source, chosen), target, args.lineage_rows)
     if args.csv:
         for kind in saved_kinds(target):
             export_sheets(target.read(kind.name), kind, target / "csv")
@@ -38,22 +44,25 @@ def squash_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep watching folders named AIR and CSER, and squash workbooks as they arrive."""
-    writer = watch_workbook_files(spark, args.source, args.target)
+    writer = watch_workbook_files(spark, args.source, args.target, args.lineage_rows)
     writer.trigger(processingTime=args.every).start().awaitTermination()
 
 
 def split_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Combine CSV extracts and write the Rules and Values of each family."""
     target = Target(spark, args.target)
-    combined = load_extracts(find_extracts(spark, args.source), target)
+    combined = load_extract_files(spark, args.source, target, args.encoding)
     catalog, families = _catalog_and_families(spark, args)
     for kind in RULE_KINDS:
-        split_by_family(extract_tables(combined, kind), catalog, families, target)
+        tables = extract_tables(combined, kind)
+        stamped = stamped_families(tables, catalog, families, target)
+        split_by_family(tables, catalog, stamped, target)
 
 
 def squash_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Combine CSV extracts, split them by family and squash each family."""
-    squash_extract_files(spark, args.source, args.target, *_catalog_and_families(spark, args))
+    chosen = _catalog_and_families(spark, args)
+    squash_extract_files(spark, args.source, args.target, *chosen, args.encoding, args.lineage_rows)
     target = Target(spark, args.target)
     if args.csv:
         for kind in RULE_KINDS:
@@ -62,12 +71,22 @@ def squash_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare_items(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every item and field of each folder's three exports side by side."""
-    compare_export_folders(spark, args.source, args.target)
+    compare_export_folders(spark, args.source, args.target, args.encoding)
 
 
 def report_differences(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the fields on which each folder's Master and SAR100 exports disagree."""
-    report_export_folders(spark, args.source, args.target, args.chunk_items)
+    report_export_folders(spark, args.source, args.target, args.chunk_items, args.encoding)
+
+
+def type_items(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one folder's three exports as wide tables whose columns have inferred types."""
+    type_export_folder(spark, args.source, args.target, args.encoding, args.keep_digits)
+
+
+def transcode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store CSV files as UTF-8, and set those with invalid bytes aside."""
+    transcode_files(spark, args.source, args.encoding, args.target)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,9 +99,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _catalog_and_families(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[DataFrame, DataFrame]:
-    catalog = find_catalog(spark, args.catalog)
+    catalog = find_catalog(spark, args.catalog, args.encoding)
     if args.family:
-        return catalog, spark.range(1).select(F.explode(F.lit([*{*args.family}])).alias("family"))
+        return catalog, named_families(spark, args.family)
     return catalog, requested_families(catalog).dropna()
 
 
@@ -110,7 +129,15 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--family", action="append", help="repeatable; default: all families")
     for options in (workbooks, squash):
         options.add_argument("--csv", action="store_true", help="also write the sheets as CSV")
-    command(compare_items, "the export folders")
+    for options in (workbooks, watch, squash):
+        options.add_argument(
+            "--lineage-rows", action="store_true", help="list each rule's users as rows, not in a cell"
+        )
+    compare = command(compare_items, "the export folders")
     report = command(report_differences, "the export folders")
     report.add_argument("--chunk-items", type=int, default=CHUNK_ITEMS, help="items per chunk")
+    typed = command(type_items, "one export folder")
+    typed.add_argument("--keep-digits", action="store_true", help="leave codes like 0011 as text")
+    for options in (split, squash, compare, report, typed, command(transcode, "the CSV files")):
+        options.add_argument("--encoding", default=UTF_8, help="of the CSV files; default: UTF-8")
     return parser

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPEN_QUOTE}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A quoted cell must close, and may only hold line breaks if nothing follows its closing quote.
+_CLOSED_CELL = rf'(?:{_OPEN_QUOTE}"(?=,|\z)|(?:"(?:[^"\n]++|"")*+"|(?!"))[^,]*+)'
 _RECORD = rf"(?=[^\r\n]|\r(?!\n)){_CELL}(?:,{_CELL})*+"
 
 
@@ -23,7 +25,7 @@ def split_records(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a record, without their quoting."""
+    """The cells of a record, without their quoting; null if it has an open quote."""
 
     def unquoted(cell: Column) -> Column:
         enclosed = cell.startswith('"') & cell.endswith('"')
@@ -31,9 +33,15 @@ def split_cells(record: Column) -> Column:
         return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
+    plain = F.when(~record.contains('"'), F.split(record, ","))
+    return plain.when(~has_open_quote(record), F.transform(raw, unquoted))
 
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record that starts with this line goes on in the next."""
     return line.rlike(rf"\A(?:{_CELL},)*+{_OPEN_QUOTE}\z")
+
+
+def has_open_quote(record: Column) -> Column:
+    """Whether a stray quote has swallowed the lines after it, up to the end or the next quote."""
+    return record.contains('"') & ~record.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")

@@ -1,61 +1,110 @@
-"""From raw CSV extracts to combined tables, and on to squashed rules per family."""
+"""From raw CSV extracts to combined tables, and on to squashed rules per family.
 
-from pyspark.sql import DataFrame, SparkSession
+Table ``files`` keeps a *stamp* of each loaded file: a hash of its text, or on disk of its path,
+length, time and encoding. A run that finds the same stamps loads nothing again, and after a change
+just the families with rows in an added, changed or removed file are redone.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulefold.jobs.families import split_by_family, squash_by_family, unfinished
+from rulefold.functions.encodings import UTF_8
+from rulefold.jobs.families import split_and_squash
 from rulefold.model import RULE_KINDS, RuleKind
+from rulefold.operators.families import family_members
 from rulefold.operators.relational import union_tagged
+from rulefold.operators.rule_lines import RuleTables
 from rulefold.operators.squash import rule_summary
-from rulefold.session import map_concurrently
+from rulefold.session import map_concurrently, materialize, release
 from rulefold.sinks.target import Table, Target
 from rulefold.sources.csv_files import CsvFiles, load_audit, rejects
 from rulefold.sources.extracts import (
+    FILE_KINDS,
     check_extracts,
     combine_extracts,
     extract_tables,
     find_extracts,
+    parse_extracts,
 )
+from rulefold.sources.listing import list_files
+
+
+def load_extract_files(
+    spark: SparkSession, wildcard: str, target: Target, encoding: str = UTF_8
+) -> DataFrame:
+    """Run ``load_extracts`` on the files that match ``wildcard``; if none is new, none is opened."""
+    if _holds(target, list_files(spark, wildcard).select(_disk_stamp(encoding))):
+        return _loaded(target)
+    return load_extracts(find_extracts(spark, wildcard, encoding), target, encoding)
 
 
-def load_extracts(extracts: CsvFiles, target: Target) -> DataFrame:
+def load_extracts(extracts: CsvFiles, target: Target, encoding: str = UTF_8) -> DataFrame:
     """Write one typed table per file kind, and what did not load to ``rejected``.
 
     Returns the rows of all four tables, with their ``file_kind``.
     """
-    checked = check_extracts(extracts)
-    combined = combine_extracts(checked)
-    names = [name for kind in RULE_KINDS for name in (kind.rules_table, kind.values_table)]
-    tables = {name: combined.where(F.col("file_kind") == name).drop("file_kind") for name in names}
-    tables["rejected"] = rejects(checked, "file_name")
-    target.commit({name: Table(rows, replace=True) for name, rows in tables.items()})
-    return combined
+    if extracts.stored_records is None:
+        stamp = F.xxhash64("file_id", "file_kind", "file_text").alias("stamp")
+    else:
+        stamp = _disk_stamp(encoding)
+    files = extracts.files.select("file_id", "file_name", stamp)
+    if not _holds(target, files):
+        checked = check_extracts(extracts)
+        parsed = parse_extracts(checked)
+        combined = combine_extracts(parsed)
+        tables = {k: combined.where(F.col("file_kind") == k).drop("file_kind") for k in FILE_KINDS}
+        tables["rejected"] = rejects(checked, "file_name", ragged=parsed.where("reason IS NOT NULL"))
+        tables["files"] = files
+        target.commit({name: Table(rows, replace=True) for name, rows in tables.items()})
+        release(parsed)
+    return _loaded(target)
+
+
+def stamped_families(
+    tables: RuleTables, catalog: DataFrame, families: DataFrame, target: Target
+) -> DataFrame:
+    """Each family with ``inputs``: a hash of its items and the loaded files that have their rows."""
+    inputs = (
+        tables.all_rows("item_number", "file_id")
+        .distinct()
+        .join(target.read("files"), "file_id")
+        .join(family_members(catalog, families), "item_number")
+        .groupBy("family")
+        .agg(F.bit_xor(F.xxhash64("item_number", "stamp")).alias("inputs"))
+    )
+    return materialize(families.join(inputs, "family", "left").fillna(0))
 
 
 def squash_extract_files(
-    spark: SparkSession, wildcard: str, target: str, catalog: DataFrame, families: DataFrame
+    spark: SparkSession,
+    wildcard: str,
+    target: str,
+    catalog: DataFrame,
+    families: DataFrame,
+    encoding: str = UTF_8,
+    lineage_rows: bool = False,
 ) -> DataFrame:
-    """Run ``squash_extracts`` on the CSV files that match ``wildcard``."""
-    return squash_extracts(find_extracts(spark, wildcard), catalog, families, Target(spark, target))
+    """The whole clean-up: ``load_extract_files``, then ``squash_extracts``."""
+    store = Target(spark, target)
+    load_extract_files(spark, wildcard, store, encoding)
+    return squash_extracts(catalog, families, store, lineage_rows)
 
 
 def squash_extracts(
-    extracts: CsvFiles, catalog: DataFrame, families: DataFrame, target: Target
+    catalog: DataFrame, families: DataFrame, target: Target, lineage_rows: bool = False
 ) -> DataFrame:
-    """The whole clean-up: combine the extracts, split them by family and squash each family.
+    """Split the extracts that are loaded in the target by family, and squash each family.
 
     Each step is committed per kind, so a second run goes on with what the first left unfinished.
-    Returns one row per kind, family and distinct rule.
+    Returns one row per kind, family and distinct rule. See ``squash_by_family`` for the option.
     """
-    combined = load_extracts(extracts, target)
 
     def clean_up(kind: RuleKind) -> tuple[str, DataFrame]:
         tables = extract_tables(combined, kind)
-        unsplit = unfinished(families, target / kind.name, "split_families")
-        if not unsplit.isEmpty():
-            split_by_family(tables, catalog, unsplit, target)
-        return kind.name, squash_by_family(tables, catalog, families, target)
+        stamped = stamped_families(tables, catalog, families, target)
+        return kind.name, split_and_squash(tables, catalog, stamped, target, lineage_rows)
 
+    combined = _loaded(target)
     squashed = dict(map_concurrently(target.spark, clean_up, RULE_KINDS))
     return rule_summary(union_tagged("rule_kind", squashed), ["rule_kind", "family"]).select(
         "rule_kind",
@@ -77,3 +126,20 @@ def audit_csv_files(checked: dict[str, CsvFiles], target: Target) -> DataFrame:
     }
     target.commit({"quarantine": Table(union_tagged("source_table", ragged), replace=True)})
     return union_tagged("source_table", {n: load_audit(files) for n, files in checked.items()})
+
+
+def _disk_stamp(encoding: str) -> Column:
+    return F.xxhash64("path", "length", "modified_at", F.lit(encoding)).alias("stamp")
+
+
+def _holds(target: Target, files: DataFrame) -> bool:
+    """Whether the target was loaded from exactly the files with these stamps."""
+    if not target.has("files"):
+        return False
+    loaded = target.read("files").selectExpr("stamp", "true AS loaded")
+    both = files.selectExpr("stamp", "true AS found").join(loaded, "stamp", "full")
+    return both.where("found IS NULL OR loaded IS NULL").isEmpty()
+
+
+def _loaded(target: Target) -> DataFrame:
+    return union_tagged("file_kind", {kind: target.read(kind) for kind in FILE_KINDS})

@@ -5,6 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.functions.encodings import UTF_8
+from rulefold.model import ITEM_SOURCES
 from rulefold.operators.compare import (
     CHUNK_ITEMS,
     chunk_manifest,
@@ -12,9 +14,10 @@ from rulefold.operators.compare import (
     full_comparison,
     pair_records,
 )
-from rulefold.operators.item_quality import active_cells
+from rulefold.operators.item_quality import active_cells, infer_types, typed_cells, with_types
 from rulefold.operators.items import ItemSources, ItemTable
-from rulefold.session import materialize
+from rulefold.operators.relational import union_tagged
+from rulefold.session import map_concurrently, materialize
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
 from rulefold.sources.csv_files import CsvFiles, rejects
@@ -23,6 +26,7 @@ from rulefold.sources.item_exports import (
     export_cells,
     export_folders,
     export_sources,
+    export_table,
     find_exports,
 )
 
@@ -38,21 +42,39 @@ REPORT_HEADERS = {
 }
 
 
-def compare_export_folders(spark: SparkSession, folders: str, target: str) -> DataFrame:
+def compare_export_folders(
+    spark: SparkSession, folders: str, target: str, encoding: str = UTF_8
+) -> DataFrame:
     """Write the full comparison of every export folder that matches the wildcard ``folders``."""
     store = Target(spark, target)
-    return write_full_comparison(load_export_sources(find_exports(spark, folders), store), store)
+    sources = load_export_sources(find_exports(spark, folders, encoding), store)
+    return write_full_comparison(sources, store)
 
 
 def report_export_folders(
-    spark: SparkSession, folders: str, target: str, chunk_items: int = CHUNK_ITEMS
+    spark: SparkSession,
+    folders: str,
+    target: str,
+    chunk_items: int = CHUNK_ITEMS,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Write the difference report of every export folder that matches the wildcard ``folders``."""
     store = Target(spark, target)
-    sources = load_export_sources(find_exports(spark, folders), store)
+    sources = load_export_sources(find_exports(spark, folders, encoding), store)
     return write_difference_report(sources, store, chunk_items)
 
 
+def type_export_folder(
+    spark: SparkSession, folder: str, target: str, encoding: str = UTF_8, keep_digits: bool = False
+) -> DataFrame:
+    """Run ``store_typed_tables`` on one folder's three exports; ragged records go to ``rejected``."""
+    store, checked = Target(spark, target), check_exports(find_exports(spark, folder, encoding))
+    name = folder.rstrip("/").rpartition("/")[2]
+    store.commit({"rejected": Table(rejects(checked, "folder", "source_name"), replace=True)})
+    tables = [export_table(checked, name, source) for source in ITEM_SOURCES]
+    return store_typed_tables(tables, store, keep_digits)
+
+
 def load_export_sources(exports: CsvFiles, target: Target) -> ItemSources:
     """The folders that can be compared. The rest goes to ``rejected`` and ``rejected_folders``."""
     checked = check_exports(exports)
@@ -74,16 +96,13 @@ def write_full_comparison(sources: ItemSources, target: Target) -> DataFrame:
     """
     cells = full_comparison(sources, materialize(pair_records(sources)))
     records = sources.all_records()
-    sizes = records.groupBy(*sources.scope, "source_name").agg(
-        F.count("*").alias("row_count"), F.max(F.size("cells")).alias("column_count")
-    )
     # One comparison is written as it comes. Many are sorted, so that each gets its own few files.
     layout = Layout("csv", sources.scope, order=["item_number"] if sources.scope else [])
     target.commit(
         {
             "comparison": _report(cells, layout),
             "merged_cells": _report(cells.drop("code"), layout),
-            "source_sizes": Table(sizes, replace=True),
+            "source_sizes": Table(sources.sizes(), replace=True),
             "unnumbered": Table(records.where(F.col("item_number") == ""), replace=True),
         }
     )
@@ -129,6 +148,19 @@ def store_active_cells(tables: list[ItemTable], target: Target) -> DataFrame:
     return target.read("active_cells")
 
 
+def store_typed_tables(
+    tables: list[ItemTable], target: Target, keep_digits: bool = False
+) -> DataFrame:
+    """Write each source as a wide table whose columns have the types that ``infer_types`` finds.
+
+    Returns the ``typed_cells`` of the written tables, with their ``source_name``.
+    """
+    found = map_concurrently(target.spark, lambda table: infer_types(table, keep_digits), tables)
+    types = {table.name: fields for table, fields in zip(tables, found)}
+    target.commit({t.name: Table(with_types(t, types[t.name]), replace=True) for t in tables})
+    return union_tagged("source_name", {n: typed_cells(target.read(n), types[n]) for n in types})
+
+
 def _report(rows: DataFrame, layout: Layout) -> Table:
     headers = {c: REPORT_HEADERS.get(c, c) for c in rows.columns if c not in layout.folders}
     return Table(rows, replace(layout, headers=headers), replace=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, empty_to_null, loose_key, quoted
@@ -11,6 +11,8 @@ from rulefold.operators.items import ItemTable
 from rulefold.operators.relational import join_totals, union_tagged, with_group_totals
 from rulefold.session import materialize
 
+# The types that a field can be found to have, narrowest first, and the column type of each.
+COLUMN_TYPES = {"empty": "string", "integer": "bigint", "decimal": "double", "text": "string"}
 # A double holds this many decimal digits without loss.
 _EXACT_DIGITS = 15
 
@@ -92,23 +94,48 @@ def profile_fields(tables: Sequence[ItemTable]) -> DataFrame:
     return all_fields.join(profiles, ["source_name", "field"], "left").fillna(0)
 
 
-def with_inferred_types(table: ItemTable) -> DataFrame:
-    """The table with blanks as nulls, and with numbers in the fields that hold nothing else.
+def infer_types(table: ItemTable, keep_digits: bool = False) -> dict[str, str]:
+    """Each field's type over all rows: ``empty``, ``integer``, ``decimal`` or ``text``.
 
-    The item number stays text, and so does any field that would lose a leading zero or a digit.
+    A number is a plain decimal, outer spaces aside, and the item number is always text. With
+    ``keep_digits``, so is any field that would lose a leading zero or a digit.
     """
-    types = ["bigint", "double", "string"]
+
+    def needed_type(cell: Column) -> Column:
+        number = F.trim(cell)
+        lossy = number.rlike(r"\A0[0-9]") | (F.length(number) > _EXACT_DIGITS)
+        return (
+            F.when(cell == "", 0)
+            .when(~number.rlike(PLAIN_DECIMAL) | (lossy & keep_digits), 3)
+            .when(number.rlike(INTEGER) & number.try_cast("bigint").isNotNull(), 1)
+            .otherwise(2)
+        )
+
+    widest = table.rows.agg(*[F.max(needed_type(F.col(quoted(f)))) for f in table.fields]).first()
+    types = {field: [*COLUMN_TYPES][need or 0] for field, need in zip(table.fields, widest)}
+    return types | {"item_number": "text"}
+
+
+def with_types(table: ItemTable, types: dict[str, str]) -> DataFrame:
+    """The wide table with each field as a column of its type, and with blanks as nulls."""
     cells = {field: empty_to_null(F.col(quoted(field))) for field in table.fields}
-    needed = [
-        F.when(cell.rlike(r"\A0[0-9]") | (F.length(cell) > _EXACT_DIGITS), 2)
-        .when(cell.rlike(INTEGER), 0)
-        .when(cell.rlike(PLAIN_DECIMAL), 1)
-        .when(cell.isNotNull(), 2)
-        for cell in cells.values()
-    ]
-    widest = table.rows.agg(*[F.coalesce(F.max(need), F.lit(2)) for need in needed]).first()
-    type_of = {field: types[i] for field, i in zip(cells, widest)} | {"item_number": "string"}
-    return table.rows.select("row_ord", *[c.cast(type_of[f]).alias(f) for f, c in cells.items()])
+    typed = [cell.cast(COLUMN_TYPES[types[field]]).alias(field) for field, cell in cells.items()]
+    return table.rows.select("row_ord", *typed)
+
+
+def typed_cells(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """A table ``with_types`` as one row per cell, whose value is in the column for its type."""
+
+    def cell(field: str) -> Column:
+        values = [
+            (F.col(quoted(field)) if kind == types[field] else F.lit(None))
+            .cast(COLUMN_TYPES[kind])
+            .alias(f"{kind}_value")
+            for kind in ("integer", "decimal", "text")
+        ]
+        return F.struct(F.lit(field).alias("field"), F.lit(types[field]).alias("inferred_type"), *values)
+
+    return rows.select("row_ord", F.inline(F.array(*map(cell, types))))
 
 
 def lookalike_numbers(one: ItemTable, other: ItemTable) -> DataFrame:

@@ -127,6 +127,18 @@ class ItemSources:
     def all_records(self) -> DataFrame:
         return union_tagged("source_name", self.records)
 
+    def sizes(self) -> DataFrame:
+        """Per comparison and ``source_name``, its rows and columns; also if it has no rows."""
+        fields = self.fields
+        if not self.scope:
+            fields = self.all_records().sparkSession.range(1, numPartitions=1).select(F.inline(fields))
+        source = [*self.scope, "source_name"]
+        held = {name: fields.where(f"{name}_at IS NOT NULL") for name in self.records}
+        columns = union_tagged("source_name", held).selectExpr(*source, "false AS is_row")
+        rows = self.all_records().selectExpr(*source, "true AS is_row")
+        counts = ["count_if(is_row) AS row_count", "count_if(NOT is_row) AS column_count"]
+        return rows.union(columns).groupBy(*source).agg(*map(F.expr, counts))
+
     def per_field(self, items: DataFrame) -> DataFrame:
         """Turn rows with one array of cells per source into rows with one cell per source.
 

@@ -27,8 +27,9 @@ def extracts_to_squashed_rules(
 ) -> DataFrame:
     """The distinct AIR and CSER rules of each requested family, all the way from the raw files."""
     catalog, lists = read_catalog(spark, data_dir)
-    extracts = _files(spark, data_dir, _EXTRACTS)
-    return squash_extracts(extracts, catalog, requested_families(lists), Target(spark, target))
+    store = Target(spark, target)
+    load_extracts(_files(spark, data_dir, _EXTRACTS), store)
+    return squash_extracts(catalog, requested_families(lists), store)
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

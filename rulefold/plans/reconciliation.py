@@ -46,6 +46,11 @@ def item_cell_store(spark: SparkSession, data_dir: str, target: str | None = Non
     return reconcile.store_active_cells(read_all_items(spark, data_dir), Target(spark, target))
 
 
+def typed_item_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every cell of the three sources, read back from wide tables with inferred column types."""
+    return reconcile.store_typed_tables(read_all_items(spark, data_dir), Target(spark, target))
+
+
 def sync_sar100_from_master(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

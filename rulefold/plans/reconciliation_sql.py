@@ -42,6 +42,23 @@ SELECT chunk, 'chunk_' || min(item_number) || '_to_' || max(item_number) AS labe
        count(DISTINCT item_number) AS item_count, count(*) AS row_count
 FROM ({ITEM_DIFFERENCE_REPORT}) GROUP BY chunk"""
 
+TYPED_ITEM_TABLES = f"""
+WITH {ITEM_CELLS},
+types AS (
+    SELECT source_name, field, CASE
+        WHEN field = 'item_number' THEN 'text'
+        WHEN bool_and(cell = '') THEN 'empty'
+        WHEN bool_and(cell = '' OR regexp_full_match(cell, ' *-?[0-9]+ *')
+                      AND try_cast(cell AS BIGINT) IS NOT NULL) THEN 'integer'
+        WHEN bool_and(regexp_full_match(cell, '| *-?[0-9]+([.][0-9]+)? *')) THEN 'decimal'
+        ELSE 'text' END AS inferred_type
+    FROM cells GROUP BY source_name, field)
+SELECT source_name, row_ord, field, inferred_type,
+       if(inferred_type = 'integer', try_cast(cell AS BIGINT), NULL) AS integer_value,
+       if(inferred_type = 'decimal', try_cast(cell AS DOUBLE), NULL) AS decimal_value,
+       if(inferred_type = 'text', nullif(cell, ''), NULL) AS text_value
+FROM cells JOIN types USING (source_name, field)"""
+
 ITEM_CELL_STORE = f"""
 WITH {ITEM_CELLS} SELECT source_name, item_number, field, cell AS cell_value, row_ord FROM active"""
 

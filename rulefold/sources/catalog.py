@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.functions.encodings import UTF_8
 from rulefold.functions.text import empty_to_null
 from rulefold.session import materialize
 from rulefold.sources.csv_files import CsvFiles, header_status, holds_once_each, rejects
@@ -11,13 +12,14 @@ from rulefold.sources.csv_files import CsvFiles, header_status, holds_once_each,
 CATALOG_HEADERS = {"item_number": "Item Number", "configured_family": "Configured Family"}
 
 
-def find_catalog(spark: SparkSession, wildcard: str) -> DataFrame:
+def find_catalog(spark: SparkSession, wildcard: str, encoding: str = UTF_8) -> DataFrame:
     """Each ``item_number`` with its ``configured_family``, both as untouched text.
 
     A lost record would silently drop an item's rules from the split, so any defect is an error.
     """
     complete = holds_once_each("header", F.lit([*CATALOG_HEADERS.values()]))
-    files = CsvFiles.from_wildcard(spark, wildcard).with_columns(status=header_status(complete))
+    files = CsvFiles.from_wildcard(spark, wildcard, encoding)
+    files = files.with_columns(status=header_status(complete))
     defect = rejects(files, "file_name").first()
     if defect:
         raise ValueError(f"catalog file {defect.file_name} cannot be used: {defect.reason}")

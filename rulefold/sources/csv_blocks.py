@@ -18,24 +18,36 @@ _BLOCK = ["file_id", "block"]
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """From ``file_id``, ``block``, ``position`` and ``line`` to ``record_no`` and ``cells``.
 
-    Records are numbered per file from 0, which is the header.
+    Records are numbered per file from 0, which is the header. One with an open quote has null
+    cells, and one is ``invalid`` if any of its lines is.
     """
     lines = _with_continuation(lines)
     lines = lines.where(F.col("continues") | ~F.col("line").isin("", "\r"))
     starts = F.count_if(~F.col("continues"))
     earlier = F.sum("records").over(_blocks_in_order()) - F.col("records")
-    blocks = lines.groupBy(*_BLOCK).agg(starts.alias("records")).withColumn("earlier", earlier)
+    ends_open = F.max_by(F.expr("if(resets, flips, flips + int(continues)) % 2 = 1"), "position")
+    whole_file = Window.partitionBy("file_id")
+    last_record = F.sum("records").over(whole_file) - 1
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(starts.alias("records"), ends_open.alias("ends_open"))
+        .withColumn("earlier", earlier)
+        .withColumn("unclosed", F.when(F.max_by("ends_open", "block").over(whole_file), last_record))
+    )
     record_no = F.col("earlier") + starts.over(_lines_in_order()) - 1
     lines = lines.join(materialize(blocks), _BLOCK).withColumn("record_no", record_no)
+    # A record that never closes may be most of its file; its first line is enough to reject it.
+    lines = lines.where("NOT (continues AND record_no <=> unclosed)")
 
     # Only the few records that span lines are shuffled again.
     whole = F.expr("NOT continues AND flips = 0")
     text = F.array_join(collect_in_order("line", F.struct("block", "position")), "\n")
-    joined = lines.where(~whole).groupBy("file_id", "record_no").agg(text.alias("line"))
+    invalid = F.bool_or("invalid").alias("invalid")
+    joined = lines.where(~whole).groupBy("file_id", "record_no").agg(text.alias("line"), invalid)
     return (
         joined.unionByName(lines.where(whole).select(*joined.columns))
         .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        .select("file_id", "record_no", split_cells(F.col("line")).alias("cells"))
+        .select("file_id", "record_no", "invalid", split_cells(F.col("line")).alias("cells"))
     )
 
 

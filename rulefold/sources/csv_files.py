@@ -7,18 +7,20 @@ cells instead. A byte order mark and empty lines are not data.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, replace
-from pathlib import PurePosixPath
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.functions.csv_text import first_record, split_cells, split_records
+from rulefold.functions.encodings import UTF_8, decoded, without_order_mark
+from rulefold.operators.ordering import with_ordinal
 from rulefold.session import materialize
 from rulefold.sources.csv_blocks import records_of_lines
+from rulefold.sources.listing import HIDDEN_NAME, list_files
+
+INVALID_BYTES = "invalid_bytes"
+UNCLOSED_QUOTE = "unclosed_quote"
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,8 @@ class CsvFiles:
     """A set of CSV files.
 
     Attributes:
-        files: One row per file with ``file_id``, ``header`` (null for an empty file) and whatever
-            else is known about it.
+        files: One row per file with ``file_id``, ``header`` (null for an empty file), the
+            ``defect`` that keeps it from being read, if any, and whatever else is known about it.
         stored_records: The records by ``file_id``, unless ``files`` holds the texts themselves.
     """
 
@@ -37,30 +39,43 @@ class CsvFiles:
     @classmethod
     def from_table(cls, table: DataFrame) -> CsvFiles:
         """Files that are rows of a table, each with a ``file_id`` and its ``file_text``."""
-        texts = table.withColumn("file_text", F.regexp_replace("file_text", r"\A\x{FEFF}", ""))
-        files = texts.withColumn("header", first_record(F.col("file_text")))
-        return cls(files.withColumn("header", _once(split_cells(F.col("header")))))
+        texts = table.withColumn("file_text", without_order_mark(F.col("file_text")))
+        files = cls(texts).with_columns(
+            first=first_record(F.col("file_text")), header=split_cells(F.col("first"))
+        )
+        defect = F.when(F.expr("first IS NOT NULL AND header IS NULL"), UNCLOSED_QUOTE)
+        return cls(files.files.withColumn("defect", defect).drop("first"))
 
     @classmethod
-    def from_wildcard(cls, spark: SparkSession, wildcard: str) -> CsvFiles:
-        """Files on disk, with ``folder`` and ``file_name``. A large file is read by many tasks.
+    def from_wildcard(cls, spark: SparkSession, wildcard: str, encoding: str = UTF_8) -> CsvFiles:
+        """Files on disk, with the columns of ``list_files``. A large file is read by many tasks.
 
-        ``file_id`` follows the natural order of the paths, where part 2 comes before part 10.
+        ``encoding`` is UTF-8 or has one byte per character; UTF-16 must be transcoded first.
         """
-        text = spark.read.text(wildcard, lineSep="\n")
-        listing = _listing(spark, text.inputFiles())
-        lines = text.select(
-            _plain_uri("_metadata.file_path").alias("uri"),
+        if "\n".encode(encoding) != b"\n":
+            raise ValueError(f"files in {encoding} cannot be cut into lines; transcode them first")
+        listing = with_file_ids(list_files(spark, wildcard))
+        text = decoded(F.col("value").cast("binary"), encoding)
+        lines = spark.read.text(wildcard, lineSep="\n").select(
+            _plain_path(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
+            F.coalesce(text, F.lit("?")).alias("line"),
+            text.isNull().alias("invalid"),
         )
         records = materialize(
-            records_of_lines(lines.join(listing.select("uri", "file_id"), "uri").drop("uri"))
+            records_of_lines(lines.join(listing.select("path", "file_id"), "path").drop("path"))
         )
-        headers = records.where("record_no = 0").selectExpr("file_id", "cells AS header")
-        files = materialize(listing.drop("uri").join(headers, "file_id", "left"))
-        return cls(files, records.where("record_no > 0"))
+        headers = records.where("record_no = 0").selectExpr("file_id", "record_no", "cells AS header")
+        invalid = records.where("invalid").select("file_id", "invalid").distinct()
+        defect = (
+            F.when(F.col("hidden"), HIDDEN_NAME)
+            .when(F.col("invalid"), INVALID_BYTES)
+            .when(F.expr("record_no = 0 AND header IS NULL"), UNCLOSED_QUOTE)
+        )
+        files = listing.join(headers, "file_id", "left").join(invalid, "file_id", "left")
+        files = materialize(files.withColumn("defect", defect).drop("record_no", "invalid"))
+        return cls(files, records.where("record_no > 0").drop("invalid"))
 
     def with_columns(self, **columns: Column) -> CsvFiles:
         """Derive columns once per file, each of which may use those before it."""
@@ -76,8 +91,9 @@ class CsvFiles:
         """The records after the headers, each with its file's columns.
 
         ``record_no`` counts from 1, and ``surplus`` is the number of ``cells`` beyond the header's.
+        Both are null for a record with an open quote.
         """
-        files = self.files.withColumn("width", F.size("header"))
+        files = self.files.withColumn("width", F.array_size("header"))
         if self.stored_records is None:
             texts = split_records(F.col("file_text"))
             records = (
@@ -89,22 +105,36 @@ class CsvFiles:
             )
         else:
             records = files.join(self.stored_records, "file_id")
-        return records.withColumn("surplus", F.size("cells") - F.col("width")).drop("width")
+        return records.withColumn("surplus", F.array_size("cells") - F.col("width")).drop("width")
 
     def sound_records(self) -> DataFrame:
         """The records that have as many cells as their header."""
         return self.records().where("surplus = 0")
 
     def ragged_records(self) -> DataFrame:
-        """The other records, with ``reason`` ``short_record`` or ``long_record``."""
-        reason = F.when(F.col("surplus") < 0, "short_record").otherwise("long_record")
-        return self.records().where("surplus != 0").withColumn("reason", reason)
+        """The other records, each with its ``record_fault`` as ``reason``."""
+        return self.records().withColumn("reason", record_fault()).where("reason IS NOT NULL")
+
+
+def record_fault() -> Column:
+    """``short_record``, ``long_record`` or ``unclosed_quote``; null for a sound record."""
+    surplus = F.col("surplus")
+    ragged = F.when(surplus < 0, "short_record").when(surplus > 0, "long_record")
+    return ragged.when(surplus.isNull(), UNCLOSED_QUOTE)
+
+
+def with_file_ids(listing: DataFrame) -> DataFrame:
+    """Number files from 1 in the natural order of their paths, where part 2 is before part 10."""
+    padded = F.regexp_replace("path", "[0-9]+", "0" * 20 + "$0")
+    natural = F.regexp_replace(padded, "0*([0-9]{20})", "$1")
+    numbered = with_ordinal(listing, "file_id", [natural, "path"])
+    return numbered.withColumn("file_id", F.col("file_id") + 1)
 
 
 def header_status(acceptable: Column) -> Column:
-    """A file's ``status``: ``empty``, or else ``usable`` or ``bad_header`` by ``acceptable``."""
+    """A file's ``status``: its defect, ``empty``, or by ``acceptable`` usable or ``bad_header``."""
     status = F.when(F.col("header").isNull(), "empty").when(acceptable, "usable")
-    return status.otherwise("bad_header")
+    return F.coalesce("defect", status.otherwise("bad_header"))
 
 
 def holds_once_each(names: str, required: Column) -> Column:
@@ -117,10 +147,13 @@ def usable(checked: CsvFiles) -> CsvFiles:
     return checked.where(F.col("status") == "usable")
 
 
-def rejects(checked: CsvFiles, *origin: str) -> DataFrame:
-    """All that does not load, with a ``reason``: unusable files, and ragged records of the rest."""
+def rejects(checked: CsvFiles, *origin: str, ragged: DataFrame | None = None) -> DataFrame:
+    """All that does not load, with a ``reason``: unusable files, and ragged records of the rest.
+
+    Where those have been stored already, passing them as ``ragged`` saves parsing the files again.
+    """
     files = checked.files.where(F.col("status") != "usable")
-    records = usable(checked).ragged_records()
+    records = usable(checked).ragged_records() if ragged is None else ragged
     return records.select("file_id", *origin, "reason", "record_no", "cells").unionByName(
         files.select("file_id", *origin, F.col("status").alias("reason")), allowMissingColumns=True
     )
@@ -148,23 +181,7 @@ def _once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
-    uris = sorted(uris, key=_natural_order)
-    paths = [PurePosixPath(unquote(uri)) for uri in uris]
-    columns = {
-        "file_id": pa.array(range(1, len(uris) + 1), pa.int64()),
-        "uri": pa.array(uris, pa.string()),
-        "folder": pa.array([path.parent.name for path in paths], pa.string()),
-        "file_name": pa.array([path.name for path in paths], pa.string()),
-    }
-    return spark.createDataFrame(pa.table(columns)).withColumn("uri", _plain_uri("uri"))
-
-
-def _plain_uri(column: str) -> Column:
-    """Spark spells one file both ``file:/a`` and ``file:///a``."""
-    return F.regexp_replace(column, r"\A(\w+):/+", "$1:/")
-
-
-def _natural_order(uri: str) -> tuple:
-    pieces = re.split(r"([0-9]+)", unquote(uri))
-    return [int(piece) if i % 2 else piece for i, piece in enumerate(pieces)], uri
+def _plain_path(uri: Column) -> Column:
+    """A scanned file's address as ``list_files`` spells it: not escaped, ``file:/a`` for a file."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")

@@ -3,19 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.functions.encodings import UTF_8
 from rulefold.functions.text import decimal_value, empty_to_null, whole_part
 from rulefold.model import RULE_HEADERS, RULE_KINDS, RuleKind
-from rulefold.operators.ordering import with_ordinal
+from rulefold.operators.ordering import with_running_totals
+from rulefold.operators.relational import broadcast_if_small
 from rulefold.operators.rule_lines import RuleTables
-from rulefold.sources.csv_files import CsvFiles, header_status, holds_once_each, usable
+from rulefold.session import materialize
+from rulefold.sources.csv_files import (
+    CsvFiles,
+    header_status,
+    holds_once_each,
+    record_fault,
+    usable,
+)
+
+FILE_KINDS = [name for kind in RULE_KINDS for name in (kind.rules_table, kind.values_table)]
 
 _NUMBER_COLUMNS = {"rule_no": whole_part, "seq": decimal_value}
+_RECORDS_PER_STRETCH = 1 << 16
+
+
+def find_extracts(spark: SparkSession, wildcard: str, encoding: str = UTF_8) -> CsvFiles:
+    """The extract files on disk that match ``wildcard``."""
+    return as_extracts(CsvFiles.from_wildcard(spark, wildcard, encoding))
 
 
-def find_extracts(spark: SparkSession, wildcard: str) -> CsvFiles:
-    """Extract files on disk. A name such as ``pull7_air_values_2.csv`` gives the ``file_kind``."""
-    kind = F.regexp_substr(F.lower("file_name"), F.lit("(air|cser)_(rules|values)"))
-    return CsvFiles.from_wildcard(spark, wildcard).with_columns(file_kind=kind)
+def as_extracts(files: CsvFiles) -> CsvFiles:
+    """Add ``file_kind``, which a name such as ``pull7_air_values_2.csv`` gives."""
+    kind = F.regexp_substr(F.lower("file_name"), F.lit("|".join(FILE_KINDS)))
+    return files.with_columns(file_kind=kind)
 
 
 def check_extracts(extracts: CsvFiles) -> CsvFiles:
@@ -25,19 +42,49 @@ def check_extracts(extracts: CsvFiles) -> CsvFiles:
     return extracts.with_columns(status=F.when(required.isNull(), "unknown_kind").otherwise(status))
 
 
-def combine_extracts(checked: CsvFiles) -> DataFrame:
-    """The sound records of all usable files as typed rows, with ``row_ord`` per ``file_kind``."""
+def parse_extracts(checked: CsvFiles) -> DataFrame:
+    """Parse the usable files once, into a stored table of all their records.
+
+    A sound record has the typed rule columns. Any other has its raw ``cells`` and a ``reason``.
+    """
     columns = list(RULE_HEADERS)
     positions = F.expr(f"transform({_header_array(columns)}, h -> int(array_position(header, h)))")
-    rows = (
+    raw = F.when(F.col("surplus") != 0, F.col("cells"))
+    origin = ["file_kind", "file_id", "file_name", "record_no"]
+    return materialize(
         usable(checked)
         .with_columns(positions=positions)
-        .sound_records()
+        .records()
+        .withColumns({"reason": record_fault(), "raw": raw})
         .withColumn("cells", F.expr("transform(positions, position -> get(cells, position - 1))"))
-        .select("file_kind", "file_id", "record_no", *typed_cells(columns))
+        .select(*origin, *typed_cells(columns), "reason", F.col("raw").alias("cells"))
+    )
+
+
+def combine_extracts(parsed: DataFrame) -> DataFrame:
+    """The sound ones of the parsed records, numbered from 0 per ``file_kind`` as ``row_ord``.
+
+    No record is sorted or shuffled for that. Each stretch of a file is summed up in one row, and
+    those rows say how many sound records precede it and which ragged ones to skip within it.
+    """
+    stretch = ["file_kind", "file_id", "stretch"]
+    parsed = parsed.withColumn("stretch", F.expr(f"record_no div {_RECORDS_PER_STRETCH}"))
+    summaries = parsed.groupBy(*stretch).agg(
+        F.min("record_no").alias("first_record"),
+        F.expr("count_if(reason IS NULL) AS sound"),
+        F.expr("collect_list(record_no) FILTER (WHERE reason IS NOT NULL) AS ragged"),
+    )
+    of_kind = {kind: F.expr(f"if(file_kind = '{kind}', sound, 0)") for kind in FILE_KINDS}
+    so_far = F.coalesce(*[F.when(F.col("file_kind") == kind, F.col(kind)) for kind in FILE_KINDS])
+    shifts = with_running_totals(summaries, of_kind, ["file_id", "stretch"]).select(
+        *stretch, "ragged", (so_far - F.col("sound") - F.col("first_record")).alias("shift")
+    )
+    row_ord = "record_no + shift - size(filter(ragged, other -> other < record_no)) AS row_ord"
+    return (
+        parsed.where("reason IS NULL")
+        .join(broadcast_if_small(materialize(shifts)), stretch)
+        .selectExpr("file_kind", row_ord, "file_id", "record_no", *RULE_HEADERS)
     )
-    numbered = with_ordinal(rows, "row_ord", ["file_id", "record_no"], ["file_kind"])
-    return numbered.select("file_kind", "row_ord", "file_id", "record_no", *columns)
 
 
 def extract_tables(combined: DataFrame, kind: RuleKind) -> RuleTables:

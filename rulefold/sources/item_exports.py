@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulefold.functions.encodings import UTF_8
 from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, header_code, header_field
 from rulefold.model import ITEM_SOURCES, MACP, MASTER, OBSOLETE, SAR100
 from rulefold.operators.items import ItemSources, ItemTable
@@ -14,11 +15,15 @@ ITEM_NUMBER = "Item Number"
 STOCKING_TYPE = "Stocking Type Code"
 
 
-def find_exports(spark: SparkSession, folders: str) -> CsvFiles:
-    """The CSV files in ``folders``, a wildcard. A file's name starts with that of its source."""
+def find_exports(spark: SparkSession, folders: str, encoding: str = UTF_8) -> CsvFiles:
+    """The CSV files in ``folders``, a wildcard. Each folder is named by the path that matched."""
+    return as_exports(CsvFiles.from_wildcard(spark, f"{folders.rstrip('/')}/*.csv", encoding))
+
+
+def as_exports(files: CsvFiles) -> CsvFiles:
+    """The files whose name starts with that of a source, with that as ``source_name``."""
     source = F.regexp_substr(F.lower("file_name"), F.lit(rf"\A({'|'.join(ITEM_SOURCES)})"))
-    found = CsvFiles.from_wildcard(spark, f"{folders.rstrip('/')}/*.csv")
-    return found.with_columns(source_name=source).where(F.col("source_name").isNotNull())
+    return files.with_columns(source_name=source).where(F.col("source_name").isNotNull())
 
 
 def check_exports(exports: CsvFiles) -> CsvFiles:

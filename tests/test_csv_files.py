@@ -5,12 +5,16 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rulefold.functions.encodings import decoded
 from rulefold.jobs.extracts import load_extracts
-from rulefold.operators.item_quality import with_inferred_types
+from rulefold.jobs.transcoding import transcode_files
+from rulefold.operators.item_quality import infer_types, with_types
+from rulefold.sources import csv_blocks, extracts
 from rulefold.sources.catalog import find_catalog
-from rulefold.sources.csv_files import CsvFiles
-from rulefold.sources.extracts import find_extracts
+from rulefold.sources.csv_files import CsvFiles, header_status, rejects
+from rulefold.sources.extracts import as_extracts, find_extracts
 from rulefold.sources.item_exports import check_exports, export_table
 from tests.support import csv_text, frame, tuples
 
@@ -28,6 +32,7 @@ TEXTS = [
     "",
     'size,note\n3/4" pipe,"a\nb"\n1",2"\nplain,x\n',
 ]
+VALUES_HEADER = "Item Number,Rule #,SEQ #,Parent Sgmt,Segment Value\n"
 
 
 def parsed(text):
@@ -75,7 +80,7 @@ def test_the_records_of_one_large_file_stay_spread_over_tasks(spark, tmp_path):
 
 
 def test_extracts_load_by_header_and_set_the_rest_aside(spark, tmp_path, target):
-    header = "Item Number,Rule #,SEQ #,Parent Sgmt,Segment Value\n"
+    header = VALUES_HEADER
     texts = {
         "b_cser_values_2.csv": header + "007,10.90,1.5,,NA\nshort\n",
         "b_cser_values_10.csv": "Segment Value,Parent Sgmt,SEQ #,Rule #,Item Number\nv,1,x,3,8\n",
@@ -100,6 +105,70 @@ def test_extracts_load_by_header_and_set_the_rest_aside(spark, tmp_path, target)
     }
 
 
+def test_rows_are_numbered_across_stretches_and_ragged_records(spark, target, monkeypatch):
+    monkeypatch.setattr(extracts, "_RECORDS_PER_STRETCH", 4)
+    text = VALUES_HEADER + "".join(f"{n},1,1,1,v\n" if n % 3 else "short\n" for n in range(20))
+    rows = [(number, "cser_values", "part.csv", text) for number in (7, -2)]
+    files = CsvFiles.from_table(frame(spark, "file_id file_kind file_name file_text", *rows))
+    loaded = load_extracts(files, target).orderBy("file_id", "record_no").collect()
+    assert [row.row_ord for row in loaded] == list(range(26))
+
+
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_a_stray_quote_is_rejected_instead_of_swallowing_records(
+    spark, tmp_path, monkeypatch, on_disk
+):
+    # Deliberately corrupted: a quote that never closes, one closed by the next, one in a header.
+    texts = ['a,b\n1,2\n3,"open\n' + "5,6\n" * 5000, 'a,b\n1,"open\n3,"x"\n5,6\n', 'a,"b\n1,2\n']
+    if on_disk:
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_text(text)
+        split = csv_blocks.split_cells
+        gathered = F.raise_error("the lines after the quote were gathered")
+        monkeypatch.setattr(
+            csv_blocks, "split_cells", lambda r: F.when(F.length(r) < 99, split(r)).otherwise(gathered)
+        )
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+        files = CsvFiles.from_wildcard(session, f"{tmp_path}/*.csv")
+    else:
+        files = CsvFiles.from_table(frame(spark, "file_id file_text", *enumerate(texts, start=1)))
+    checked = files.with_columns(status=header_status(F.lit(True)))
+    assert set(tuples(checked.sound_records(), "file_id", "record_no")) == {(1, 1), (2, 2)}
+    assert set(tuples(rejects(checked), "file_id", "record_no", "reason")) == {
+        (file_id, record_no, "unclosed_quote") for file_id, record_no in [(1, 2), (2, 1), (3, None)]
+    }
+
+
+@pytest.mark.parametrize("encoding", ["utf8", "windows-1252", "latin-1", "UTF-16LE", "UTF-16BE"])
+def test_decoding_is_as_strict_as_that_of_python(spark, encoding):
+    rng = random.Random(1)
+    contents = [bytes([byte]) for byte in range(256)]
+    contents += [bytes(rng.choices(b"\0\nA\x80\xa9\xc3\xd8\xdc\xed", k=n % 7)) for n in range(3000)]
+
+    def strictly(content):
+        try:
+            return content.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    files = frame(spark, "file_bytes", *zip(contents))
+    texts = files.select("file_bytes", decoded(F.col("file_bytes"), encoding))
+    assert dict(texts.collect()) == {content: strictly(content) for content in contents}
+
+
+def test_transcoded_files_load_and_the_rest_is_set_aside(spark, tmp_path, target):
+    content = f"\N{BOM}{VALUES_HEADER}½,1,1,1,\N{GRINNING FACE}\r\n".encode("utf-16-le")
+    names = {"cser_values.csv": content, "cut.csv": content[:-1], "_x.csv": content, "z.csv": b""}
+    for name, stored in names.items():
+        (tmp_path / name).write_bytes(stored)
+    report = transcode_files(spark, f"{tmp_path}/*.csv", "UTF-16LE", target.folder.path)
+    statuses = ["decoded", "invalid_bytes", "hidden_name", "decoded"]
+    assert set(tuples(report, "file_name", "status")) == set(zip(names, statuses))
+    loaded = load_extracts(as_extracts(CsvFiles.from_table(target.read("files"))), target / "load")
+    assert tuples(loaded, "item_number", "segment_value") == {("½", "\N{GRINNING FACE}"): 1}
+
+
 def test_a_ragged_catalog_is_refused(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text("Item Number,Configured Family\n1,F\n2\n")
     with pytest.raises(ValueError, match="catalog.csv cannot be used: short_record"):
@@ -113,7 +182,11 @@ def test_an_export_as_a_wide_table_with_inferred_types(spark):
     checked = check_exports(CsvFiles.from_table(files))
     table = export_table(checked, "f", "master")
     assert (table.codes["item_number"], table.codes["Cost No."]) == ("K", "C")
-    assert sorted(tuples(with_inferred_types(table))) == [
+    assert sorted(tuples(with_types(table, infer_types(table)))) == [
+        (1, "41", "S", -3, 1.0, 344, 1e20, None),
+        (2, "42", "O", None, 2.5, 12, 1.0, None),
+    ]
+    assert sorted(tuples(with_types(table, infer_types(table, keep_digits=True)))) == [
         (1, "41", "S", -3, 1.0, "0344", "9" * 20, None),
         (2, "42", "O", None, 2.5, "12", "1", None),
     ]
