@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.functions.text import canonical_decimal, decimal_value
 from rulefold.model import AIR
+from rulefold.operators.options import as_value_lists
 from rulefold.operators.relational import join_totals, with_group_totals
 from rulefold.session import materialize
 
@@ -61,13 +62,17 @@ def read_logic(lines: DataFrame) -> DataFrame:
     return materialize(join_totals(lines, steps, ["body_id", "seq"]))
 
 
-def normal_terms(logic: DataFrame) -> DataFrame:
+def normal_terms(logic: DataFrame, options: DataFrame | None = None) -> DataFrame:
     """The terms, each a ``relation`` and a ``value``, of every alternative that can be satisfied.
 
-    ``one_list`` marks an alternative that only lists allowed values of a single option.
+    ``one_list`` marks an alternative that only lists allowed values of a single option. Without
+    the ``options`` of ``as_value_lists``, an option can take any value and only numbers are ordered.
     """
     relation, point, low, high = map(F.col, ("relation", "point", "low", "high"))
-    mentions = materialize(_judged_mentions(logic.where("readable AND def_rel IS NOT NULL")))
+    tests = logic.where("readable AND def_rel IS NOT NULL")
+    if options is not None:
+        tests = as_value_lists(tests, options, _ALTERNATIVE)
+    mentions = materialize(_judged_mentions(tests))
 
     has_room = F.when(F.col("lists") == 0, ~(low > high).eqNullSafe(True))
     has_room = has_room.otherwise(F.col("kept") & (relation == "IN"))

@@ -20,17 +20,18 @@ from rulefold.operators.squash import distinct_bodies
 from rulefold.session import materialize
 
 
-def merge_by_logic(tables: RuleTables) -> DataFrame:
+def merge_by_logic(tables: RuleTables, options: DataFrame | None = None) -> DataFrame:
     """One row per distinct rule, with the rule that it can be merged into and its contradictions.
 
     ``logic`` is ``sound``, ``never_applies`` (no choice meets the condition), ``cannot_be_met``
     (none meets the consequence) or ``unreadable``. Only sound rules merge, into the most used of
     their group. ``contradicted_items`` counts the items on which another rule contradicts this one.
+    Given the values that the ``options`` can take, exclusions and bounds also match plain lists.
     """
     instances = materialize(rule_instances(tables))
     bodies = materialize(distinct_bodies(instances, tables.kind))
     lines = read_logic(rule_lines(tables, bodies))
-    terms = normal_terms(lines)
+    terms = normal_terms(lines, options)
     alternatives = normal_alternatives(terms)
     forms = normal_forms(lines, alternatives)
 

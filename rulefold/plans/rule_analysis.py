@@ -28,7 +28,8 @@ def rule_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rules_by_logic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of both kinds grouped by the choices that they accept, with contradictions."""
     extracts = read_all_rules(spark, data_dir)
-    merged = map_concurrently(spark, merge_by_logic, extracts)
+    options = read_table(spark, data_dir, "option_values")
+    merged = map_concurrently(spark, lambda tables: merge_by_logic(tables, options), extracts)
     return union_tagged("rule_kind", {t.kind.name: rules for t, rules in zip(extracts, merged)})
 
 

@@ -40,6 +40,7 @@ COLUMNS = {
     "cser_values": ["row_ord", *CSER.value_columns, *_PASSED_ON],
     "family_catalog": ["row_ord", "item_number", "configured_family"],
     "family_lists": ["entry_id", "book", "configured_family"],
+    "option_values": ["row_ord", "parent_segment", "option_value"],
     "master_items": ["row_ord", *MASTER_COLUMNS],
     "macp_items": ["row_ord", *MACP_COLUMNS],
     "sar100_items": ["row_ord", *SAR100_COLUMNS],
@@ -69,6 +70,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "family_lists": [
             {"book": f"b{i % 2}", "configured_family": family} for i, family in enumerate(listed)
         ],
+        "option_values": [
+            {"parent_segment": option, "option_value": value}
+            for option in ("10", "", None)
+            for value in [*TEXTS[:9], TEXTS[0], None]
+        ],
         "rule_workbooks": _workbooks(rng),
         "extract_files": _extracts(rng),
         "item_export_files": _exports(rng),

@@ -2,16 +2,19 @@
 
 import operator
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
 
 from rulefold import AIR, CSER
 from rulefold.operators.rule_logic import merge_by_logic
-from tests.support import rule_tables
+from rulefold.plans import rule_analysis
+from rulefold.plans.common_sql import AIR_BODIES, CSER_BODIES
+from tests.support import frame, rule_tables, run_sql
 
 
-def judge(spark, kind, items):
+def judge(spark, kind, items, options=None):
     """Merge rules written like ``I size IN 1 2; T finish EQ red`` or ``...; T part formula``."""
     rules, values = [], []
     for item, texts in items.items():
@@ -26,10 +29,15 @@ def judge(spark, kind, items):
                 else:
                     cells = {"parent_segment": subject, "def_rel": verb, "select_value": listed[0]}
                 rules.append(key | cells | {"and_or": and_or})
-    merged = merge_by_logic(rule_tables(spark, kind, rules, values)).collect()
+    merged = merge_by_logic(rule_tables(spark, kind, rules, values), options).collect()
     return {items[row.first_part][row.first_rule_no]: row for row in merged}
 
 
+def option_values(spark, order):
+    rows = [(rank, option, str(value)) for option in "abz" for rank, value in enumerate(order)]
+    return frame(spark, "row_ord parent_segment option_value", *rows)
+
+
 SAME = [
     [
         "I a IN 1 2",
@@ -96,10 +104,10 @@ def test_actions_contradict_only_on_the_same_component(spark):
     assert found == [(2, 1), (2, 1), (1, 1), (1, 0)]
 
 
-def truth_table(text):
+def truth_table(text, order=None):
     def holds(value, relation, listed):
         if relation in ("GT", "GE", "LT", "LE"):
-            return getattr(operator, relation.lower())(value, float(listed[0]))
+            return getattr(operator, relation.lower())(*map(points.index, (value, float(listed[0]))))
         return (value in map(float, listed)) == (relation in ("EQ", "IN"))
 
     def accepts(choice):
@@ -109,11 +117,12 @@ def truth_table(text):
             alternatives.append(before and holds(choice[option], relation, listed))
         return any(alternatives)
 
-    points = [n / 2 for n in range(1, 8)]
+    points = order or [n / 2 for n in range(1, 8)]
     return [accepts({"a": a, "b": b}) for a, b in product(points, points)]
 
 
-def test_random_rules_merge_only_with_their_equals(spark):
+@pytest.mark.parametrize("order", [None, [3, 1, 4, 2]])
+def test_random_rules_merge_only_with_their_equals(spark, order):
     rng = random.Random(4)
 
     def test(and_or):
@@ -123,8 +132,34 @@ def test_random_rules_merge_only_with_their_equals(spark):
 
     conditions = {"; ".join(map(test, ["I", *rng.choices("AAO", k=n % 4)])) for n in range(1200)}
     texts = [f"{condition}; T z EQ 1" for condition in sorted(conditions)]
-    rows = judge(spark, CSER, {"item": texts})
+    rows = judge(spark, CSER, {"item": texts}, order and option_values(spark, order))
     assert sum(row.merged_rules > 1 for row in rows.values()) > 150
     for text, row in rows.items():
-        assert truth_table(text) == truth_table(texts[row.merged_rule_no])
-        assert row.logic == ("sound" if any(truth_table(text)) else "never_applies")
+        assert truth_table(text, order) == truth_table(texts[row.merged_rule_no], order)
+        assert row.logic == ("sound" if any(truth_table(text, order)) else "never_applies")
+
+
+def test_listed_values_let_bounds_and_exclusions_merge_with_lists(spark):
+    groups = [
+        ["I a IN 3 1", "I a NOT_IN 4 2 9", "I a LT 4", "I a LE 1"],
+        ["I a GT 9", "I a GT 9; A a GT 9"],
+        ["I unknown EQ 1"],
+        ["I unknown IN 1"],
+    ]
+    texts = {f"{condition}; T z EQ 1": len(group) for group in groups for condition in group}
+    rows = judge(spark, CSER, {"item": list(texts)}, option_values(spark, [3, 1, 4, 2]))
+    assert {text: row.merged_rules for text, row in rows.items()} == texts
+
+
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+@pytest.mark.parametrize("query", [rule_analysis.merge_rules_by_logic])
+def test_every_distinct_rule_is_in_exactly_one_group(result, data_dir):
+    for kind, bodies in {"AIR": AIR_BODIES, "CSER": CSER_BODIES}.items():
+        rules = [row for row in result if row["rule_kind"] == kind]
+        expected = run_sql(data_dir, f"WITH {bodies} SELECT item_number, rule_no, uses FROM bodies")
+        assert Counter(tuple(row.values()) for row in expected) == Counter(
+            (r["first_part"], r["first_rule_no"], r["number_of_appearances"]) for r in rules
+        )
+        groups = [(r["merged_part"], r["merged_rule_no"], r["line_type"]) for r in rules]
+        assert [r["merged_rules"] for r in rules] == list(map(Counter(groups).get, groups))
+        assert all(r["logic"] == "sound" for r in rules if r["merged_rules"] > 1)
