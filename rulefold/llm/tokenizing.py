@@ -1,7 +1,9 @@
 """Turn documents into pieces of token ids that each fit into one training sequence."""
 
+import os
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,11 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_LENGTH = 32
-_WORDS_PER_CALL = 500
-_PROBE = "It's a  probe,\n\tof 12 Cafés ́ -- in (two)\r\nlines. "
+_REMEMBERED_WORD_BYTES = 32
+_WORDS_PER_CALL = 100
+_SEPARATOR = " ~ "
+# A tokenizer is only used word by word if that gives the right ids for this text.
+_PROBE = "It's A  Probe,\n\tof 12 Caf\u00e9s \u0301 -- in (two)\r\nUNHEARDOF lines. "
 
 
 def token_pieces(
@@ -42,6 +46,7 @@ def token_pieces(
     end = np.array(end_id, ID_TYPE).tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, known = shared.value
         for chunk in text_chunks(batches):
             if by_word:
@@ -54,33 +59,60 @@ def token_pieces(
 
 
 def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> list[bytes]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    return [_encode(text, tokenizer).tobytes() for text in texts.to_pylist()]
 
 
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    """The same, several times faster, for a tokenizer that drops the white space between words."""
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict) -> list[bytes]:
+    """The same, several times faster, by encoding each word once and remembering it.
+
+    This holds for a tokenizer that drops white space and case and splits off punctuation.
+    """
     words, counts = split_words(texts)
     encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    ids = list(map(known.get, distinct))
-    new = [position for position, found in enumerate(ids) if found is None]
-    calls = (distinct[new[i : i + _WORDS_PER_CALL]] for i in range(0, len(new), _WORDS_PER_CALL))
-    found = chain.from_iterable(_encode_words(call.tolist(), tokenizer) for call in calls)
-    for position, word_ids in zip(new, found):
-        ids[position] = word_ids
-        if len(known) < _REMEMBERED_WORDS and len(distinct[position]) <= _REMEMBERED_WORD_LENGTH:
-            known[distinct[position]] = word_ids
+    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    ids = np.fromiter(map(known.get, distinct), object, len(distinct))
+    new = np.flatnonzero(np.equal(ids, None))
+    ids[new] = np.fromiter(_encode_simple_words(distinct[new], tokenizer, known), object, len(new))
+    others = np.flatnonzero(np.equal(ids, None))
+    for start in range(0, len(others), _WORDS_PER_CALL):
+        call = others[start : start + _WORDS_PER_CALL]
+        ids[call] = np.fromiter(_encode_words(distinct[call], tokenizer), object, len(call))
+    for word, word_ids in islice(zip(distinct[new], ids[new]), _REMEMBERED_WORDS - len(known)):
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            known[word] = word_ids
     per_word = pa.array(ids, pa.binary()).take(encoded.indices)
     per_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), per_word)
     return pc.binary_join(per_text, b"").to_pylist()
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> list[bytes]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, ID_TYPE).tobytes()
-    bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+def _encode_simple_words(words: np.ndarray, tokenizer: Tokenizer, known: dict) -> Iterator:
+    """Words of the letters A to Z need no normalising and go straight to the model; else None."""
+    marks = {mark.encode(): _encode(mark, tokenizer).tobytes() for mark in ("", ".", ",")}
+    tokenize = tokenizer.model.tokenize
+    for word in words:
+        mark = word[-1:] if word[-1:] in marks else b""
+        stem = word.removesuffix(mark).lower()
+        if not stem.isalpha():
+            yield None
+        elif stem in known:
+            yield known[stem] + marks[mark]
+        else:
+            ids = [token.id for token in tokenize(stem.decode())]
+            yield struct.pack(f"<{len(ids)}I", *ids) + marks[mark]
+
+
+def _encode_words(words: np.ndarray, tokenizer: Tokenizer) -> list[bytes]:
+    """Encode words in one call with a separator between them, unless one could be taken for it."""
+    separator = _encode(_SEPARATOR, tokenizer)
+    ids = _encode(_SEPARATOR.encode().join(words).decode(), tokenizer)
+    cuts = np.flatnonzero(ids == separator[0]).tolist() if len(separator) == 1 else []
+    if len(cuts) != len(words) - 1:
+        return [_encode(word.decode(), tokenizer).tobytes() for word in words]
+    return [ids[start + 1 : end].tobytes() for start, end in pairwise([-1, *cuts, len(ids)])]
+
+
+def _encode(text: str, tokenizer: Tokenizer) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 def _cut(doc_ids: pa.Array, encoded: list[bytes], max_tokens: int) -> pa.RecordBatch:
