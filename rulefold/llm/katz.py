@@ -49,11 +49,20 @@ _SUMS_SCHEMA = """doc_id bigint, word bigint, tokens double, lacking double, sco
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model: the count of each word, and per shard its n-grams and backoff weights."""
+    """A trained model.
+
+    Attributes:
+        shape: Its sizes and discounts.
+        words: The count of each word.
+        shards: Per shard, its n-grams with their counts and its contexts with their weights.
+        shared_contexts: The weights that any shard may need: those of words whose followers are
+            split, which are all frequent words, and those of the start of a text.
+    """
 
     shape: Shape
     words: DataFrame
     shards: DataFrame
+    shared_contexts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per ``doc_id``, with its log10 probability as ``score`` and its ``perplexity``.
@@ -67,6 +76,7 @@ class KatzModel:
         shape, context = self.shape, docs.sparkSession.sparkContext
         texts = ids_and_texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
         frequent = _frequent_words(self.words, shape)
+        shared = context.broadcast(_series(self.shared_contexts, "context", "backoff"))
         doc_parts = docs.count() // _DOCS_PER_PART + 1
 
         # No more than _MAX_COPIED_SHARDS shards can hold this many tokens each.
@@ -78,14 +88,15 @@ class KatzModel:
         tokens = texts.mapInArrow(
             lambda rows: tasks.deal_tokens(rows, shape, frequent.value, copies.value), CELLS_SCHEMA
         )
+
+        def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return tasks.score_tokens(rows, shape, frequent.value, shared.value, doc_parts)
+
         sums = stored(
             union_all([tables, tokens])
             .repartition("part")
             .sortWithinPartitions("part", F.col("cell").isNotNull())
-            .mapInArrow(
-                lambda rows: tasks.score_tokens(rows, shape, frequent.value, doc_parts),
-                CELLS_SCHEMA,
-            )
+            .mapInArrow(score, CELLS_SCHEMA)
             .groupBy("part")
             .applyInArrow(tasks.sum_scores, _SUMS_SCHEMA)
         )
@@ -106,13 +117,15 @@ class KatzModel:
         """Write the model to a new folder; ``shape.json`` comes last and marks it as whole."""
         self.words.write.parquet(f"{path}/words")
         self.shards.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(f"{path}/shards")
+        self.shared_contexts.write.parquet(f"{path}/shared_contexts")
         folder = Folder(self.words.sparkSession, path)
         folder.publish_text("shape.json", json.dumps(asdict(self.shape)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KatzModel:
         shape = Shape(**json.loads(Folder(spark, path).read_text("shape.json")))
-        return cls(shape, spark.read.parquet(f"{path}/words"), spark.read.parquet(f"{path}/shards"))
+        names = ("words", "shards", "shared_contexts")
+        return cls(shape, *(spark.read.parquet(f"{path}/{name}") for name in names))
 
     def _with_rare_words(self, sums: DataFrame) -> DataFrame:
         """Finish the sums of tokens whose word was not broadcast."""
@@ -182,9 +195,14 @@ def train(
             lambda rows: tasks.sum_contexts(rows, shape, frequent.value), _CONTEXT_SCHEMA
         )
     )
+    weights = stored(_backoff_weights(sums, words, shape))
+    is_shared = F.expr(f"parent IS NULL AND seen >= {shape.part_tokens}")
+    is_shared |= F.col("context").isin(tasks.opening_contexts(order, frequent.value))
+    shared_contexts = stored(weights.where(is_shared).select("context", "backoff"))
     contexts = (
         sums.select("shard", "context")
-        .join(_backoff_weights(sums, words, shape), "context")
+        .join(weights, "context")
+        .withColumn("backoff", F.when(is_shared, 0.0).otherwise(F.col("backoff")))
         .groupBy("shard")
         .agg(F.collect_list(F.struct("context", "total", "backoff")).alias("contexts"))
     )
@@ -192,9 +210,9 @@ def train(
         ngrams.drop("low_counts").join(contexts.hint("merge"), "shard"),
         maxRecordsPerFile=_SHARDS_PER_FILE,
     )
-    release(ngrams, sums)
+    release(ngrams, sums, weights)
     frequent.destroy()
-    return KatzModel(shape, words, shards)
+    return KatzModel(shape, words, shards, shared_contexts)
 
 
 def katz_discounts(low_counts: Sequence[int]) -> list[float]:
@@ -238,14 +256,15 @@ def _shape_of(
     sizes = {band.lowest: band.words for band in bands}
     tokens = sum(band.tokens for band in bands)
     fitting = [a for a in sizes if sum(sizes[b] for b in sizes if b >= a) <= max_frequent_words]
+    frequent_count = min(fitting, default=tokens + 1)
     discounts = katz_discounts([sizes.get(count, 0) for count in range(trusted + 1)])
     freed = sum(count * sizes.get(count, 0) * (1 - d) for count, d in enumerate(discounts))
     total = tokens if freed else tokens + 1
     return Shape(
         order=order,
         shards=tokens // shard_tokens + 1,
-        part_tokens=shard_tokens // _PARTS_PER_SHARD + 1,
-        frequent_count=min(fitting, default=tokens + 1),
+        part_tokens=max(shard_tokens // _PARTS_PER_SHARD, frequent_count),
+        frequent_count=frequent_count,
         texts=sum(band.texts for band in bands),
         tokens=tokens,
         distinct_tokens=sum(sizes.values()),
@@ -268,10 +287,12 @@ def _backoff_weights(sums: DataFrame, words: DataFrame, shape: Shape) -> DataFra
         .groupBy("context")
         .agg(
             F.max("parent").alias("parent"),
+            F.sum("seen").alias("seen"),
             F.expr("sum(seen) + if(sum(freed) = 0, 1, 0) AS total"),
             F.expr("if(sum(freed) = 0, 1, sum(freed)) AS kept"),
             F.sum("lower").alias("lower"),
         )
+        .where("seen > 0")
     )
     weighed = contexts.where("parent IS NULL").withColumn("below", F.lit(shape.unigram_total))
     if shape.order > 2:
@@ -279,7 +300,7 @@ def _backoff_weights(sums: DataFrame, words: DataFrame, shape: Shape) -> DataFra
         longer = join_totals(contexts.where("parent IS NOT NULL"), parents, ["parent"])
         weighed = weighed.unionByName(longer)
     backoff = "log10(kept / total * below / (below - lower)) AS backoff"
-    return weighed.selectExpr("context", "total", backoff)
+    return weighed.selectExpr("context", "parent", "seen", "total", backoff)
 
 
 def _discounted_count(shape: Shape) -> Column:

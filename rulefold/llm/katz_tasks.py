@@ -6,6 +6,7 @@ frequent words, whose counts every task is given, and its key otherwise. So rare
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby
 
 import numpy as np
@@ -101,7 +102,8 @@ def sum_contexts(
     """Per shard and context, the sums over its followers that its backoff weight needs.
 
     ``seen`` is their count and ``freed`` what discounting takes off it. ``lower`` is their
-    discounted count one order down, except for ``rare_words``, whose counts are not at hand.
+    discounted count one order down, except for ``rare_words``, whose counts are not at hand. The
+    shard's shorter n-grams are listed too, since it needs their weights as contexts.
     """
     word_counts = np.append(frequent.to_numpy(), 0)
     for row in _rows(batches):
@@ -112,9 +114,12 @@ def sum_contexts(
                 lower, rare = word_counts[np.maximum(words, -1)], np.flatnonzero(words < 0)
             else:
                 lower, rare = look_up(*below, hash_columns(tally.keys[1:]), 0), np.arange(0)
+            shorter = np.arange(0) if below is None else below[0]
             below = pd.Index(hash_columns(tally.keys)), counts
 
-            groups, contexts = pd.factorize(hash_columns(tally.keys[:-1]))
+            groups, contexts = pd.factorize(np.append(hash_columns(tally.keys[:-1]), shorter))
+            groups = groups[: len(tally)]
+            sums = partial(np.bincount, groups, minlength=len(contexts))
             parents = np.zeros(len(contexts), np.int64)
             if order > 2:
                 parents[groups] = hash_columns(tally.keys[1:-1])
@@ -123,10 +128,10 @@ def sum_contexts(
                 {
                     "shard": np.full(len(contexts), row["shard"].as_py()),
                     "context": contexts,
-                    "parent": pa.array(parents, mask=np.full(len(contexts), order == 2)),
-                    "seen": np.bincount(groups, counts),
-                    "freed": np.bincount(groups, counts - shape.discounted(order, counts)),
-                    "lower": np.bincount(groups, shape.discounted(order - 1, lower)),
+                    "parent": pa.array(parents, mask=parents == 0),
+                    "seen": sums(counts),
+                    "freed": sums(counts - shape.discounted(order, counts)),
+                    "lower": sums(shape.discounted(order - 1, lower)),
                     "rare_words": pa.ListArray.from_arrays(
                         np.append(0, rare_ends), words[rare[np.argsort(groups[rare])]]
                     ),
@@ -148,7 +153,11 @@ def deal_tokens(
 
 
 def score_tokens(
-    batches: Iterable[pa.RecordBatch], shape: Shape, frequent: pd.Series, doc_parts: int
+    batches: Iterable[pa.RecordBatch],
+    shape: Shape,
+    frequent: pd.Series,
+    shared_backoffs: pd.Series,
+    doc_parts: int,
 ) -> Iterator[pa.RecordBatch]:
     """Score the tokens that follow each shard's row, and address the sums to their documents.
 
@@ -158,11 +167,12 @@ def score_tokens(
     baseline = np.append(np.log10((frequent.to_numpy() + 0.5) / shape.smoothed_total), 0)
     for _, rows in groupby(_rows(batches), lambda row: row["part"].as_py()):
         first = next(rows)
-        shard = _Shard(first, shape, frequent)
+        shard = _Shard(first, shape, frequent, shared_backoffs)
         cells = (row["cell"].as_py() for row in chain([first], rows) if row["cell"].is_valid)
         for tokens in gathered(cells):
             docs, words, repeats = tokens.keys[0], tokens.keys[-1], tokens.amounts[0]
             score, lacking = shard.log_probability(tokens.keys[1:])
+            score += shard.advances(tokens.keys[1:])
             amounts = [np.ones(len(docs)), lacking, score, baseline[np.maximum(words, -1)]]
             sums = Tally(np.array([docs, np.minimum(words, 0)]), repeats * amounts).summed()
             yield sums.dealt(hash_columns(sums.keys) % doc_parts)
@@ -175,35 +185,57 @@ def sum_scores(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.record_batch([*sums.keys, *sums.amounts], names)
 
 
+def opening_contexts(order: int, frequent: pd.Series) -> list[int]:
+    """The contexts of a text's first token, which hold nothing but start marks."""
+    marks = np.full((order - 1, 1), frequent.index.get_loc(START))
+    return [hash_columns(marks[size:]).item() for size in range(order - 1)]
+
+
 class _Shard:
     """All n-grams and contexts that the tokens of one shard can need, whatever their order."""
 
-    def __init__(self, row: pa.StructScalar, shape: Shape, frequent: pd.Series):
-        self.shape = shape
+    def __init__(self, row: pa.StructScalar, shape: Shape, frequent: pd.Series, shared: pd.Series):
+        self.shape, self.shared = shape, (shared.index, shared.to_numpy())
         unigrams = shape.discounted(1, np.maximum(frequent.to_numpy(), 1)) / shape.unigram_total
         self.unigrams = np.append(np.log10(unigrams), 0)
         self.counts = {
             len(tally.keys): (pd.Index(hash_columns(tally.keys)), tally.amounts[0].copy())
             for tally in map(read_cell, row["ngrams"].as_py() or [])
         }
-        if self.counts:
-            contexts, self.totals, self.backoffs = map(np.asarray, row["contexts"].values.flatten())
-            self.contexts = pd.Index(contexts)
+        cells = row["contexts"].values.flatten() if self.counts else [np.arange(0)] * 3
+        contexts, totals, backoffs = pd.Index(np.asarray(cells[0])), *map(np.asarray, cells[1:])
+        self.totals, self.backoffs = (contexts, totals), (contexts, backoffs)
 
     def log_probability(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Katz's recursion for each n-gram, and whether it ends at a rare word, which adds 0."""
-        order = len(ngrams)
-        if order not in self.counts:
-            return self.unigrams[np.maximum(ngrams[-1], -1)], ngrams[-1] < 0
+        if len(ngrams) == 1:
+            return self.unigrams[np.maximum(ngrams[0], -1)], ngrams[0] < 0
         score, lacking = self.log_probability(ngrams[1:])
-        counts = look_up(*self.counts[order], hash_columns(ngrams), 0)
-        contexts = self.contexts.get_indexer(hash_columns(ngrams[:-1]))
-        score += np.where(contexts < 0, 0, self.backoffs[contexts])
+        counts, contexts = self._count(ngrams), hash_columns(ngrams[:-1])
+        score += look_up(*self.shared, contexts, 0)
+        if len(ngrams) == 2:
+            score += look_up(*self.backoffs, contexts, 0)
         seen = counts > 0
-        kept = self.shape.discounted(order, counts[seen])
-        score[seen] = np.log10(kept / self.totals[contexts[seen]])
+        kept = self.shape.discounted(len(ngrams), counts[seen])
+        score[seen] = np.log10(kept / look_up(*self.totals, contexts[seen], np.nan))
         return score, lacking & ~seen
 
+    def advances(self, ngrams: np.ndarray) -> np.ndarray | float:
+        """The backoff weights of contexts of several words, which the recursion leaves out.
+
+        Such a context is only sure to be in the shard of the token that ends it. That token pays
+        its weight in advance, and the next one takes it back if it has no need to back off.
+        """
+        if len(ngrams) == 2:
+            return 0
+        paid, due = (look_up(*self.backoffs, hash_columns(c), 0) for c in (ngrams[:-1], ngrams[1:]))
+        return due - paid * (self._count(ngrams) > 0) + self.advances(ngrams[1:])
+
+    def _count(self, ngrams: np.ndarray) -> np.ndarray:
+        if not self.counts:
+            return np.zeros(ngrams.shape[1])
+        return look_up(*self.counts[len(ngrams)], hash_columns(ngrams), 0)
+
 
 def _ngrams(texts: pa.Array, order: int, frequent: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The codes of every token and of those before it, and the number of tokens per text."""
