@@ -30,7 +30,7 @@ from rulefold.folder import Folder
 from rulefold.llm import katz_tasks as tasks
 from rulefold.llm.corpus import ids_and_texts, stored
 from rulefold.llm.katz_tasks import END, START, Shape
-from rulefold.llm.tally import CELLS_SCHEMA
+from rulefold.llm.tally import Addressed, deal
 from rulefold.operators.relational import join_totals, union_all
 from rulefold.session import release
 
@@ -85,21 +85,17 @@ class KatzModel:
         copies = context.broadcast(_series(shards.where("copies > 1"), "shard", "copies"))
         parts = f"transform(sequence(0, copies - 1), copy -> shard + {shape.shards} * copy)"
         tables = shards.selectExpr(f"explode({parts}) AS part", "ngrams", "contexts")
-        tokens = texts.mapInArrow(
-            lambda rows: tasks.deal_tokens(rows, shape, frequent.value, copies.value), CELLS_SCHEMA
-        )
 
-        def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_tokens(rows: Iterator[pa.RecordBatch]) -> Addressed:
+            return tasks.list_tokens(rows, shape, frequent.value, copies.value)
+
+        def score_tokens(rows: Iterator[pa.RecordBatch]) -> Addressed:
             return tasks.score_tokens(rows, shape, frequent.value, shared.value, doc_parts)
 
-        sums = stored(
-            union_all([tables, tokens])
-            .repartition("part")
-            .sortWithinPartitions("part", F.col("cell").isNotNull())
-            .mapInArrow(score, CELLS_SCHEMA)
-            .groupBy("part")
-            .applyInArrow(tasks.sum_scores, _SUMS_SCHEMA)
-        )
+        met = union_all([tables, deal(texts, list_tokens, shape.shards)]).repartition("part")
+        met = met.sortWithinPartitions("part", F.col("cell").isNotNull())
+        scores = deal(met, score_tokens, doc_parts).groupBy("part")
+        sums = stored(scores.applyInArrow(tasks.sum_scores, _SUMS_SCHEMA))
         settled = sums.where("word = 0").withColumn("known", F.col("tokens"))
         return (
             union_all([settled, self._with_rare_words(sums.where("word != 0"))])
@@ -178,7 +174,7 @@ def train(
         yield tasks.merge_ngrams(key[0].as_py(), cells, max_discounted + 1)
 
     ngrams = stored(
-        texts.mapInArrow(lambda rows: tasks.deal_ngrams(rows, layout, frequent.value), CELLS_SCHEMA)
+        deal(texts, lambda rows: tasks.count_ngrams(rows, layout, frequent.value), layout.shards)
         .groupBy("part")
         .applyInArrow(merge, _SHARD_SCHEMA),
         maxRecordsPerFile=_SHARDS_PER_FILE,

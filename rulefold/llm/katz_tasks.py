@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rulefold.llm.batches import hash_columns, hash_distinct, look_up, split_words, text_chunks
-from rulefold.llm.tally import Tally, gathered, read_cell, total_of
+from rulefold.llm.tally import Addressed, Tally, gathered, read_cell, total_of
 
 # The keys of the marks before and after each text.
 START, END = -1, -2
@@ -69,14 +69,12 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def deal_ngrams(
-    batches: Iterable[pa.RecordBatch], shape: Shape, frequent: pd.Series
-) -> Iterator[pa.RecordBatch]:
+def count_ngrams(batches: Iterable[pa.RecordBatch], shape: Shape, frequent: pd.Series) -> Addressed:
     """Count the longest n-grams of each chunk of texts, and address them to their shards."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         ngrams, _ = _ngrams(chunk["text"], shape.order, frequent)
         counted = Tally(ngrams, np.ones((1, ngrams.shape[1]))).summed()
-        yield counted.dealt(_shard_of(counted.keys, shape, frequent))
+        yield counted, _shard_of(counted.keys, shape, frequent)
 
 
 def merge_ngrams(shard: int, batches: Iterable[pa.RecordBatch], max_count: int) -> pa.RecordBatch:
@@ -139,9 +137,9 @@ def sum_contexts(
             )
 
 
-def deal_tokens(
+def list_tokens(
     batches: Iterable[pa.RecordBatch], shape: Shape, frequent: pd.Series, copies: pd.Series
-) -> Iterator[pa.RecordBatch]:
+) -> Addressed:
     """Address each document's tokens, with their contexts, to one of the copies of their shard."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         ngrams, lengths = _ngrams(chunk["text"], shape.order, frequent)
@@ -149,7 +147,7 @@ def deal_tokens(
         tokens = Tally(np.vstack([docs, ngrams]), np.ones((1, len(docs)))).summed()
         shards = _shard_of(tokens.keys, shape, frequent)
         copy = hash_columns(tokens.keys) % look_up(copies.index, copies.to_numpy(), shards, 1)
-        yield tokens.dealt(shards + shape.shards * copy)
+        yield tokens, shards + shape.shards * copy
 
 
 def score_tokens(
@@ -158,7 +156,7 @@ def score_tokens(
     frequent: pd.Series,
     shared_backoffs: pd.Series,
     doc_parts: int,
-) -> Iterator[pa.RecordBatch]:
+) -> Addressed:
     """Score the tokens that follow each shard's row, and address the sums to their documents.
 
     The sums are keyed by document and rare word (0 for none), and hold: tokens, tokens that still
@@ -175,7 +173,7 @@ def score_tokens(
             score += shard.advances(tokens.keys[1:])
             amounts = [np.ones(len(docs)), lacking, score, baseline[np.maximum(words, -1)]]
             sums = Tally(np.array([docs, np.minimum(words, 0)]), repeats * amounts).summed()
-            yield sums.dealt(hash_columns(sums.keys) % doc_parts)
+            yield sums, hash_columns(sums.keys) % doc_parts
 
 
 def sum_scores(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

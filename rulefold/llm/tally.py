@@ -5,17 +5,22 @@ A Spark row per n-gram weighs about five times as much as the n-gram does in suc
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from rulefold.llm.batches import hash_columns, runs
 
-CELLS_SCHEMA = "part bigint, cell binary"
+# Into how many cells a tally is cut at most, so that they stay large enough to compress.
+FAN_OUT = 1024
+
+_CELLS_SCHEMA = "part bigint, cell binary"
 _ROWS_AT_ONCE = 1 << 20
 
 
@@ -40,14 +45,6 @@ class Tally:
         sums = [np.bincount(groups, amount, len(distinct)) for amount in self.amounts]
         return Tally(self.keys.take(examples, axis=1), np.array(sums, np.float64))
 
-    def dealt(self, parts: np.ndarray) -> pa.RecordBatch:
-        """Rows of ``CELLS_SCHEMA``, given the part that each row of the tally goes to."""
-        order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-        parts = parts[order]
-        cells = {parts[start]: self.take(order[start:end]).cell() for start, end in runs(parts)}
-        columns = [pa.array(list(cells), pa.int64()), pa.array(list(cells.values()), pa.binary())]
-        return pa.record_batch(columns, ["part", "cell"])
-
     def cell(self) -> bytes:
         """The two widths, then the bytes of each column by significance, which compresses well."""
         numbers = np.vstack([self.keys, self.amounts.view(np.int64)])
@@ -55,6 +52,25 @@ class Tally:
         return bytes([len(self.keys), len(self.amounts)]) + zstandard.compress(planes.tobytes(), 1)
 
 
+Addressed = Iterator[tuple[Tally, np.ndarray]]
+
+
+def deal(
+    rows: DataFrame, address: Callable[[Iterable[pa.RecordBatch]], Addressed], parts: int
+) -> DataFrame:
+    """Rows of ``part`` and ``cell``, given a task that yields tallies with the part of each row.
+
+    With more than ``FAN_OUT`` ``parts``, the rows get there in several shuffles, each finer than
+    the last. A row's part depends only on the row, so repeating a task changes nothing.
+    """
+    groups = FAN_OUT
+    while groups < parts:
+        cells = rows.mapInArrow(partial(_cells, address=address, groups=groups), _CELLS_SCHEMA)
+        rows = cells.hint("rebalance", "part").sortWithinPartitions("part")
+        address, groups = _readdressed, groups * FAN_OUT
+    return rows.mapInArrow(partial(_cells, address=address), _CELLS_SCHEMA)
+
+
 def read_cell(cell: bytes) -> Tally:
     key_width, amount_width = cell[:2]
     planes = np.frombuffer(zstandard.decompress(cell[2:]), np.uint8)
@@ -84,5 +100,24 @@ def total_of(batches: Iterable[pa.RecordBatch]) -> Tally:
     return total[0]
 
 
+def _cells(
+    batches: Iterable[pa.RecordBatch], address: Callable, groups: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """A cell per part, or per one of so many ``groups`` of parts with the part as a last key."""
+    for tally, parts in address(batches):
+        if groups:
+            tally, parts = Tally(np.vstack([tally.keys, parts]), tally.amounts), parts % groups
+        order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+        parts = parts[order]
+        cells = {parts[start]: tally.take(order[start:end]).cell() for start, end in runs(parts)}
+        columns = [pa.array(list(cells), pa.int64()), pa.array(list(cells.values()), pa.binary())]
+        yield pa.record_batch(columns, ["part", "cell"])
+
+
+def _readdressed(batches: Iterable[pa.RecordBatch]) -> Addressed:
+    for tally in gathered(cell.as_py() for batch in batches for cell in batch["cell"]):
+        yield Tally(tally.keys[:-1], tally.amounts), tally.keys[-1]
+
+
 def _stacked(tallies: list[Tally]) -> Tally:
     return Tally(np.hstack([t.keys for t in tallies]), np.hstack([t.amounts for t in tallies]))

@@ -7,7 +7,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from rulefold.llm import katz
+from rulefold.llm import katz, tally
 from tests.llm.texts import ODD_ROWS, documents, lowered_words, prose
 
 START, END = "<start mark>", "<end mark>"
@@ -65,7 +65,8 @@ def test_discounts_follow_good_turing_and_free_the_mass_of_the_singletons():
         (4, {"shard_tokens": 1000, "max_frequent_words": 60}),
     ],
 )
-def test_scores_equal_the_plain_recursion_however_the_model_is_cut(spark, order, layout):
+def test_scores_equal_the_plain_recursion_in_any_layout(spark, monkeypatch, order, layout):
+    monkeypatch.setattr(tally, "FAN_OUT", 6)
     training = [*TRAINING, (400, "hot pair " * 4000)]
     model = katz.train(documents(spark, training), order, **layout)
     probability, counts = plain_model([text for _, text in training], order)
