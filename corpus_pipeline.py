@@ -30,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows, with personal data masked and the ``n_chars`` of changed texts counted anew."""
+    """Keep all rows, with personal data masked and ``n_chars`` of changed texts counted anew."""
     spans = unused_name(docs, "spans")
     masked = pii.sanitise(docs, spans_column=spans)
     if "n_chars" in docs.columns:

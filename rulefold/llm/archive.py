@@ -31,7 +31,7 @@ class ContentArchive:
 
         Addresses are computed from the bytes; a digest that a header claims is only followed to
         find what a revisit stands for. Every row is kept, repeated ones too, and a null payload is
-        empty. Other columns stay with the head, except ``digest`` and ``elided``, which are replaced.
+        empty. Other columns stay with the head, except any named ``digest`` or ``elided``.
         """
         records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
         claim = F.lower(header_field("WARC-Payload-Digest"))
@@ -41,7 +41,8 @@ class ContentArchive:
         heads = records.withColumn("elided", elided).withColumn(
             "digest", F.when(F.col("elided"), claimed).otherwise(computed)
         )
-        payloads = records.where(F.length("payload") > 0).select(computed.alias("digest"), "payload")
+        filled = records.where(F.length("payload") > 0)
+        payloads = filled.select(computed.alias("digest"), "payload")
         known = self.target.read("payloads", like=payloads).select("digest")
         new = payloads.dropDuplicates(["digest"]).join(known, "digest", "left_anti")
         with freeing_shuffles(records.sparkSession):

@@ -1,7 +1,9 @@
 """What the operators share on the Spark side: their view of a corpus, samples and stored steps."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from rulefold.session import materialize
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 1 << 53
 
+# Per session, the values to put back; blocks of several threads may end in any order.
+_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = Lock()
+
 
 def text_of(column: str = "text") -> Column:
     """A text as all operators see it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -43,12 +49,14 @@ def fold_number(folds: int = 5) -> Column:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Drop the shuffle files of each write in the block once its table makes them needless."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    with _settings_lock:
+        _earlier_settings[spark].append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _settings_lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _earlier_settings[spark].pop())
 
 
 def stored(rows: DataFrame, **options) -> DataFrame:

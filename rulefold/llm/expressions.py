@@ -20,7 +20,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda own, i: combine(own, or_zero(F.get(partial, i - reach))))
+        return F.transform(
+            partial, lambda own, i: combine(own, F.coalesce(F.get(partial, i - reach), F.lit(0)))
+        )
 
     def scan(bound: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1), bound, widen)
@@ -28,10 +30,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values.cast("array<int>"), scan)
 
 
-def or_zero(number: Column) -> Column:
-    return F.coalesce(number, F.lit(0))
-
-
 def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -94,7 +94,7 @@ def _packed_levels(
         items = items.selectExpr("item", "fill AS length", "tie")
         two_shortest = [row.length for row in items.orderBy("length").take(2)]
         before, size = size, items.count()
-        # Beyond the first level, a round that hardly shrinks the leftovers is not worth another.
+        # Beyond the first, a level that hardly shrinks the leftovers is not worth another.
         stalled = level > 0 and size > max(group_items, 0.99 * before)
         if size < 2 or sum(two_shortest) > capacity or stalled:
             return levels

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
 from rulefold.llm.corpus import stored, text_key, text_of, unused_name
-from rulefold.llm.expressions import Cut, cutting, let, located_matches, matches, or_zero, running
+from rulefold.llm.expressions import Cut, cutting, let, located_matches, matches, running
 from rulefold.operators.relational import broadcast_if_small
 
 TERM_KIND = "term"
@@ -140,8 +140,7 @@ def sanitise(
     masked = F.when(F.size(spans) > 0, _masked(F.col(text), F.col(spans))).otherwise(F.col("text"))
     columns = {column: F.col(quoted(column)) for column in docs.columns} | {"text": masked}
     if spans_column:
-        fields = ("kind", "start", "end")
-        columns[spans_column] = F.transform(spans, lambda s: F.struct([s[f].alias(f) for f in fields]))
+        columns[spans_column] = F.transform(spans, _place)
     return marked.select([column.alias(name) for name, column in columns.items()])
 
 
@@ -179,7 +178,8 @@ def _terms_near_entities(texts: DataFrame, policy: Policy) -> DataFrame:
 
     def mentions(spans: Column, gaps: Column) -> Column:
         def mention(span: Column, i: Column) -> Column:
-            terms = F.concat(F.slice(F.reverse(gaps[i]), 1, window), F.slice(gaps[i + 1], 1, window))
+            before, after = (F.slice(gap, 1, window) for gap in (F.reverse(gaps[i]), gaps[i + 1]))
+            terms = F.concat(before, after)
             entity = F.concat_ws(":", span["kind"], span["value"])
             return F.struct(entity.alias("entity"), F.array_append(terms, None).alias("terms"))
 
@@ -217,7 +217,8 @@ def _revealing_clues(texts: DataFrame, near: DataFrame, policy: Policy) -> DataF
         .where(F.col("texts") >= policy.min_texts)
     )
     together = stored(together)
-    entities = near.where("term IS NULL").groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    mentions = near.where("term IS NULL")
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     clues = (
         texts.select(F.explode(let(F.array_distinct(_terms(F.col("text"))), with_broader)))
         .toDF("clue")
@@ -292,5 +293,9 @@ def _span(match: Column, kind: str, value: Column, mask: Column) -> Column:
     )
 
 
+def _place(span: Column) -> Column:
+    return F.struct([span[field].alias(field) for field in ("kind", "start", "end")])
+
+
 def _spans_if(condition: Column, spans: Column) -> Column:
     return F.when(condition, spans).otherwise(F.array().cast(_SPANS_TYPE))

@@ -42,7 +42,9 @@ class Rule:
 
 
 PROSE_RULES = (
-    Rule("word_length", "mean_word_length BETWEEN 4 AND 7", "mean_word_length NOT BETWEEN 3 AND 10"),
+    Rule(
+        "word_length", "mean_word_length BETWEEN 4 AND 7", "mean_word_length NOT BETWEEN 3 AND 10"
+    ),
     Rule("symbols", "symbols_per_word <= 0.02", "symbols_per_word > 0.1"),
     Rule("letters", "letter_share >= 0.92", "letter_share < 0.8"),
     Rule("letterless_words", "letterless_word_share <= 0.05", "letterless_word_share > 0.2"),

@@ -97,7 +97,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is ``kept``: not too short or repetitive, and likelier good than bad."""
+    """Whether each document is ``kept``: not too short or repetitive, and probably good."""
     judged = quality_rules.judge(text_statistics(read_table(spark, data_dir, "documents")))
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judged.select(

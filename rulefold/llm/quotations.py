@@ -89,7 +89,8 @@ def parse_message(text: str) -> tuple[str, list[tuple]]:
         ]
         sentences = [part for paragraph in paragraphs for part in _SENTENCE_BREAK.split(paragraph)]
         for passage, whole in [(" ".join(paragraphs), True), *((s, False) for s in sentences)]:
-            passages.add((level, xxhash.xxh64_intdigest(passage.encode()) >> 1, len(passage), whole))
+            digest = xxhash.xxh64_intdigest(passage.encode()) >> 1
+            passages.add((level, digest, len(passage), whole))
     return "\n".join(own), sorted(passages)
 
 
@@ -115,7 +116,8 @@ def _trimmed(lines: list[str]) -> list[str]:
 
 def _reply_links(parsed: DataFrame, min_share: float, block_messages: int) -> DataFrame:
     """The ``number`` of each reply and of its ``parent``; of equal candidates, the latest."""
-    passages = parsed.selectExpr("number", f"number div {block_messages} AS block", "inline(passages)")
+    block = f"number div {block_messages} AS block"
+    passages = parsed.selectExpr("number", block, "inline(passages)")
     said = F.when(F.col("level") == 0, F.col("number"))
 
     def latest_before(position: str, *group: str):

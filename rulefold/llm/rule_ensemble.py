@@ -122,7 +122,8 @@ def _tree_paths(
         while nodes:
             path, rows = nodes.pop()
             tried = names if len(path) < depth else []
-            splits = [(*_best_split(values[n][rows], pulls[rows], curvatures[rows]), n) for n in tried]
+            own = pulls[rows], curvatures[rows]
+            splits = [(*_best_split(values[name][rows], *own), name) for name in tried]
             gain, threshold, name = max(splits, default=(0, 0, ""))
             if gain > 0:
                 for above in (False, True):
@@ -134,7 +135,9 @@ def _tree_paths(
                 margins[_holds(path, values)] += _LEARNING_RATE * leaf
 
 
-def _best_split(values: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray) -> tuple[float, float]:
+def _best_split(
+    values: np.ndarray, pulls: np.ndarray, curvatures: np.ndarray
+) -> tuple[float, float]:
     """The gain and the threshold of the best split on one feature; a gain of 0 if there is none."""
     order = np.argsort(values, kind="stable")
     values, pulls, curvatures = values[order], pulls[order].cumsum(), curvatures[order].cumsum()

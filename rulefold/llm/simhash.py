@@ -93,7 +93,7 @@ def fingerprint_components(
 
 
 def _first_of_component(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
-    """Per ``fingerprint``, the lowest rank of its ``own`` rows and the ``first`` in its component."""
+    """Per ``fingerprint``, the lowest rank of its ``own`` rows, and its component's ``first``."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")))
     labels = fingerprint_components(distinct.select("fingerprint"), max_distance)
     lowest = stored(distinct.join(labels, "fingerprint").groupBy("label").agg(F.min("own")))
@@ -196,7 +196,7 @@ def _bucket_links(bucket: pa.Table, bits: int, max_distance: int) -> pa.Table:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Label the linked fingerprints by merging what each batch of links connects, until none is left.
+    """Label the linked fingerprints by merging what each batch of links connects, over and over.
 
     Each pass ranks the nodes by a new hash, so even a long chain shrinks by a constant share.
     """

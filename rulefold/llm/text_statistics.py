@@ -27,6 +27,7 @@ MEASURES = {
     "digit_share": "n_digits / greatest(word_chars, 1)",
 }
 
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 _WINDOW_WORDS = 3
 _POSITION_MASK = (1 << 31) - 1
 
@@ -59,7 +60,7 @@ def _counts(text: Column) -> Column:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letterless_words": F.size(matches(F.concat(F.lit(" "), text), r"\s[^\s\p{L}]++(?!\S)")),
+            "n_letterless_words": F.size(matches(F.concat(F.lit(" "), text), _LETTERLESS_WORD)),
             "n_letters": word_chars - in_rest(r"\P{L}"),
             "n_upper_case": in_rest(r"\p{Lu}"),
             "n_digits": in_rest(r"\p{N}"),

@@ -30,7 +30,7 @@ from rulefold.session import release
 IDENTITY_TERMS = (
     ("buddhist", "catholic", "christian", "hindu", "jewish", "muslim", "protestant", "sikh"),
     ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "sikhs"),
-    ("bisexual", "gay", "heterosexual", "homosexual", "lesbian", "queer", "straight", "transgender"),
+    ("bisexual", "gay", "heterosexual", "homosexual", "lesbian", "queer", "transgender"),
     ("african", "arab", "asian", "black", "european", "hispanic", "indian", "mexican", "white"),
     ("africans", "americans", "arabs", "asians", "europeans", "immigrants", "indians", "mexicans"),
     ("blind", "deaf", "disabled", "elderly", "young"),
@@ -57,7 +57,7 @@ class ToxicityModel:
     weights: pd.Series
 
     def score(self, column: str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty one gets the intercept's."""
+        """The probability that the whole text is toxic; the intercept's if it is null or empty."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -144,7 +144,8 @@ def _suspicion(toxic: np.ndarray, texts: np.ndarray, usual: float) -> np.ndarray
     Scaling the features by this (Wang and Manning, 2012) makes the penalties prefer a word that is
     toxic in many texts to the one-off words by which each of those could be learned by heart.
     """
-    spread = _DEVIATIONS * np.sqrt(toxic * (texts - toxic) / np.maximum(texts, 1) + _DEVIATIONS**2 / 4)
+    variance = toxic * (texts - toxic) / np.maximum(texts, 1)
+    spread = _DEVIATIONS * np.sqrt(variance + _DEVIATIONS**2 / 4)
     share = np.maximum((toxic + _DEVIATIONS**2 / 2 - spread) / (texts + _DEVIATIONS**2), usual)
     return np.log(share * (1 - usual) / (usual * (1 - share)))
 
@@ -163,7 +164,8 @@ def _examples(
     batches: Iterable[pa.RecordBatch], identity_terms: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
     """A row per labelled text, and one without a label per pair of sentences."""
-    stand_ins = {a: [b for b in line if b != a] for line in identity_terms for a in line if line[1:]}
+    lines = [line for line in identity_terms if len(line) > 1]
+    stand_ins = {term: [t for t in line if t != term] for line in lines for term in line}
     for chunk in text_chunks(batches):
         yield _as_rows(chunk["label"], _features(chunk["text"]))
         if pairs := list(_swapped_sentences(chunk["text"], stand_ins)):

@@ -116,7 +116,8 @@ def _record_id(page_id: str) -> Column:
 
 def _target_uri(url: Column) -> Column:
     def escaped(part: Column) -> Column:
-        return F.when(part.rlike(r"[\x00-\x20\x7f]"), F.concat(F.lit("%"), F.hex(part))).otherwise(part)
+        code = F.concat(F.lit("%"), F.hex(part))
+        return F.when(part.rlike(r"[\x00-\x20\x7f]"), code).otherwise(part)
 
     parts = F.transform(matches(url, r"[\x00-\x20\x7f]|[^\x00-\x20\x7f]+"), escaped)
     return F.when(url == "", "about:blank").otherwise(F.array_join(parts, ""))

@@ -32,7 +32,8 @@ def fold_of(doc_id):
 def test_the_model_beats_word_counts_on_held_out_documents(result, data_dir):
     tokens = {n: len(lowered_words(text)) + 1 for n, text in texts_of(data_dir).items()}
     trained = sum(count for n, count in tokens.items() if fold_of(n) != 1)
-    assert sorted((r["doc_id"], r["held_out"], r["n_tokens"], r["train_tokens"]) for r in result) == [
+    found = [(r["doc_id"], r["held_out"], r["n_tokens"], r["train_tokens"]) for r in result]
+    assert sorted(found) == [
         (n, fold_of(n) == 1, count, trained) for n, count in tokens.items()
     ]
     assert sum(row["score"] - row["base_score"] for row in result if row["held_out"]) > 0
@@ -46,7 +47,8 @@ def test_held_out_labels_are_predicted(result, data_dir, label):
     assert {r["doc_id"]: r["held_out"] for r in result} == {
         n: fold_of(n) == 0 for n in texts_of(data_dir)
     }
-    truth = {r["doc_id"]: r[label] for r in stored_rows(data_dir, "labels") if not fold_of(r["doc_id"])}
+    marks = stored_rows(data_dir, "labels")
+    truth = {row["doc_id"]: row[label] for row in marks if fold_of(row["doc_id"]) == 0}
     hits = [row["predicted"] == truth[row["doc_id"]] for row in result if row["doc_id"] in truth]
     assert sum(hits) > max(0.9 * len(hits), *Counter(truth.values()).values())
 

@@ -18,7 +18,8 @@ def plain_score(item, passage):
     for word in item:
         above, row = row, [0]
         for j, other in enumerate(passage):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            paired = above[j] + (2 if word == other else -1)
+            row.append(max(0, paired, above[j + 1] - 1, row[j] - 1))
         best = max(best, *row)
     return best
 
@@ -61,7 +62,8 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(strained_spark):
 def test_odd_rows_and_an_item_that_most_documents_hold(spark):
     leaked = [(n, f"{ITEMS[0][1]} {n % 50}") for n in range(300)]
     leaked += [(None, ITEMS[2][1]), *[(300, f"{prose('long', 60_000)} {ITEMS[1][1]} " * 2)] * 2]
-    docs, items = documents(spark, leaked + ODD_ROWS), documents(spark, ITEMS + ODD_ITEMS, "item_id")
+    docs = documents(spark, leaked + ODD_ROWS)
+    items = documents(spark, ITEMS + ODD_ITEMS, "item_id")
     assert tuples(benchmark_copies(docs, items).drop("score")) == {
         **{(n, 0, 1.0, 0, 20): 1 for n in range(300)},
         (None, 2, 1.0, 0, 28): 1,
@@ -73,4 +75,5 @@ def test_odd_rows_and_an_item_that_most_documents_hold(spark):
 
 def test_an_empty_table_on_either_side(spark):
     for rows, items in [([], ITEMS), (ITEMS, [])]:
-        assert benchmark_copies(documents(spark, rows), documents(spark, items, "item_id")).isEmpty()
+        benchmark = documents(spark, items, "item_id")
+        assert benchmark_copies(documents(spark, rows), benchmark).isEmpty()

@@ -38,7 +38,7 @@ def plain_model(texts, order):
 
     @cache
     def backoff(context):
-        below = math.fsum(probability(context[1:], word) for word in seen(context)) if context else 0
+        below = math.fsum(probability(context[1:], word) for word in seen(context) if context)
         return (1 - math.fsum(seen(context).values())) / (1 - below)
 
     def probability(context, word):

@@ -14,7 +14,7 @@ from rulefold.llm.tokenizing import token_pieces
 from tests.llm.texts import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
-AWKWARD = "ΟΔΟΣ İ é ́x it 's <|endoftext|>a\x1cb c\x85 1,5 ~ a~b 漢字"
+AWKWARD = "ΟΔΟΣ İ e\u0301 \u0301x it 's <|endoftext|>a\x1cb\u2028c\x85 1,5 ~ a~b 漢字"
 
 
 def lengths_table(spark, lengths):
@@ -50,7 +50,9 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, name):
     assert tuples(placed, "doc_id", "ids") == Counter(
         (doc_id, ids.tobytes())
         for row in sequences(placed).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, ids in zip(
+            row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        )
     )
 
 

@@ -26,7 +26,7 @@ def passes_luhn(numbers):
 PLAIN_KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 12 < len(digits(v)) < 20 and passes_luhn(digits(v))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
 }
 
@@ -43,7 +43,7 @@ def plain_spans(text):
 def test_entities_equal_the_plain_expressions_and_nothing_else_changes(spark):
     rng = random.Random(3)
     bits = ["a.b@c.de", "@", ".", "_", "-", " ", " ", "\n", "+", "1", "256", "0" * 12, "10.0.0.1"]
-    bits += ["é", "\U0001f600", "﻿", CARD, "+1 (555) 010-9999", "+4222222222222"]
+    bits += ["é", "\U0001f600", "\ufeff", CARD, "+1 (555) 010-9999", "+4222222222222"]
     rows = [(n, "".join(rng.choices(bits, k=n % 25))) for n in range(1500)]
     policy = pii.Policy(max_disclosure=2)
     result = pii.sanitise(documents(spark, rows), policy, "spans").collect()
@@ -77,7 +77,8 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(strained_spark
 
 def test_odd_rows_and_hostile_texts(spark):
     hostile = [(1, "1" * 300_000), (2, "a" * 300_000 + " @"), (3, "1 " * 100_000)]
-    crowded = [(4, "x@y" + ".z" * 100_000), *[(5, " ".join(f"u{n}@a.bc" for n in range(20_000)))] * 2]
+    addresses = " ".join(f"u{n}@a.bc" for n in range(20_000))
+    crowded = [(4, "x@y" + ".z" * 100_000), (5, addresses), (5, addresses)]
     masked = [(4, "[EMAIL]"), *[(5, " ".join(["[EMAIL]"] * 20_000))] * 2]
     result = pii.sanitise(documents(spark, ODD_ROWS + hostile + crowded))
     assert tuples(result) == tuples(documents(spark, ODD_ROWS + hostile + masked))

@@ -36,7 +36,9 @@ def plain_counts(text):
         "word_chars": len(characters),
         "n_symbols": sum(c in "#*$%&|<>" for c in characters),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({i + j for i, w in enumerate(windows) if seen[w] > 1 for j in range(3)}),
+        "n_repeat_words": len(
+            {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
+        ),
         "n_distinct_words": len(set(words)),
         "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
         "n_letters": sum(map(str.isalpha, characters)),
@@ -51,7 +53,8 @@ def statistics(spark):
 
 def test_counts_equal_plain_python(spark):
     rng = random.Random(5)
-    bits = ["a", "a", "B", "é", "<|", "7.", "\U0001f600", " ", " ", " ", " ", "\n", "\r\n", "\x0b"]
+    bits = ["a", "a", "B", "é", "<|", "7.", "\U0001f600", "\u00a0"]
+    bits += [" ", " ", " ", "\n", "\r\n", "\x0b"]
     rows = [(n, "".join(rng.choices(bits, k=n % 90))) for n in range(900)]
     rows += [(900, "a " * 50_000), *ODD_ROWS]
     expected = Counter((doc_id, *plain_counts(text).values()) for doc_id, text in rows)
@@ -81,7 +84,8 @@ def test_the_accuracies_of_noisy_rules_are_recovered_without_labels(spark):
 def test_junk_is_voted_out_and_a_lone_objection_is_overruled(spark, statistics):
     judged = quality_rules.judge(statistics)
     assert judged.where("probability BETWEEN 0 AND 1").count() == len(ROWS + ODD_ROWS)
-    assert judged.where("doc_id BETWEEN 0 AND 599 AND probability < 0.5 != (doc_id % 5 = 0)").isEmpty()
+    known = judged.where("doc_id BETWEEN 0 AND 599")
+    assert known.where("probability < 0.5 != (doc_id % 5 = 0)").isEmpty()
 
     clean = [row for row in ROWS if row[0] % 5] + [(0, prose(0, 100) + "\nRefrain" * 5)]
     judged = quality_rules.judge(text_statistics(documents(spark, clean)))

@@ -45,7 +45,8 @@ def test_a_random_forest_comes_back_from_rewrapped_and_shortened_quotes(spark, b
         parent = n - 1 if 0 < n < 40 else rng.choice([None] * (n // 4 + 1) + list(range(n)))
         if parent is not None:
             said = expected[parent][-1]
-            shown = rng.choice([rows[parent][-1], textwrap.fill(said, 25), said.split(".")[0] + "."])
+            shortened = said.split(".")[0] + "."
+            shown = rng.choice([rows[parent][-1], textwrap.fill(said, 25), shortened])
             text = rng.choice([f"{own}\n\nKim wrote:\n{quote(shown)}", f"{quote(shown)}\n{own}"])
         root, _, depth = (n, 0, -1) if parent is None else expected[parent][:3]
         turns[root] = turns.get(root, -1) + 1

@@ -68,7 +68,8 @@ def test_no_link_is_lost_in_chains_and_dense_clusters(strained_spark, distance,
     table = pa.table({"fingerprint": pa.array(set(prints), pa.uint64()).view(pa.int64())})
     distinct = materialize(strained_spark.createDataFrame(table))
     found = {}
-    for value, label in simhash.fingerprint_components(distinct, distance, bucket_variants).collect():
+    labels = simhash.fingerprint_components(distinct, distance, bucket_variants)
+    for value, label in labels.collect():
         found.setdefault(label, []).append(value & ALL_BITS)
     linked = [group for group in plain_components(prints, distance) if len(group) > 1]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, linked))

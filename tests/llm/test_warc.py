@@ -45,7 +45,7 @@ def test_equal_payloads_become_revisits_and_are_stored_once(strained_spark):
     assert tuples(restored, "head", "payload") == tuples(records)
     assert archive.target.read("payloads").count() == 4
 
-    ids = [warc.page_id_in(warc.header_field(f"WARC-{name}")) for name in ("Record-ID", "Refers-To")]
+    ids = [warc.page_id_in(warc.header_field(f)) for f in ("WARC-Record-ID", "WARC-Refers-To")]
     revisits = {5: 3, None: 3, 8: -9}
     assert tuples(restored.select(*ids, warc.header_field("warc-type"), "full_payload")) == Counter(
         (n, revisits.get(n), "revisit" if n in revisits else "response", (html or "").encode())

@@ -20,7 +20,7 @@ def prose(seed: object, words: int = 80) -> str:
     rng = random.Random(str(seed))
     drawn = rng.choices(VOCABULARY, _WEIGHTS, k=words)
     sentences = [" ".join(drawn[start : start + 10]) for start in range(0, words, 10)]
-    return "".join(f"{text.capitalize()}.{rng.choice('  ' + chr(10))}" for text in sentences).strip()
+    return "".join(text.capitalize() + "." + rng.choice("  \n") for text in sentences).strip()
 
 
 # Nulls, empty and very long texts, ties and repeats, under ids that no test uses otherwise.
@@ -29,7 +29,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c"),
     (9004, "One"),
-    (9005, " ÉCOLE  école Ab\taB \U0001f600 \x00 ﻿\n\n"),
+    (9005, " ÉCOLE  école\u00a0Ab\taB \U0001f600 \x00 \ufeff\n\n"),
     (9006, prose("long", 60_000)),
     (9007, "x" * 200_000),
     (9008, prose("repeated")),
@@ -55,7 +55,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def labels(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.int64(), name: pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table)
 
 
 def split_words(text: str | None) -> list[str]:
