@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--csv", action="store_true", help="also write the sheets as CSV")
     for options in (workbooks, watch, squash):
         options.add_argument(
-            "--lineage-rows", action="store_true", help="list each rule's users as rows, not in a cell"
+            "--lineage-rows", action="store_true", help="list each rule's users as rows"
         )
     compare = command(compare_items, "the export folders")
     report = command(report_differences, "the export folders")

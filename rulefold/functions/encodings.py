@@ -15,7 +15,7 @@ _VALID_UTF_16 = {
 
 
 def decoded(content: Column, encoding: str) -> Column:
-    """The text of bytes in UTF-8, UTF-16LE, UTF-16BE or any encoding with one byte per character."""
+    """The text of bytes in UTF-8, UTF-16LE, UTF-16BE or any single-byte encoding."""
     name = codecs.lookup(encoding).name.upper().replace("16-", "16")
     if name == UTF_8:
         return F.try_validate_utf8(content.cast("string"))

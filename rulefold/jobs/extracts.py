@@ -32,7 +32,7 @@ from rulefold.sources.listing import list_files
 def load_extract_files(
     spark: SparkSession, wildcard: str, target: Target, encoding: str = UTF_8
 ) -> DataFrame:
-    """Run ``load_extracts`` on the files that match ``wildcard``; if none is new, none is opened."""
+    """Run ``load_extracts`` on the matching files; if none has changed, none is opened."""
     if _holds(target, list_files(spark, wildcard).select(_disk_stamp(encoding))):
         return _loaded(target)
     return load_extracts(find_extracts(spark, wildcard, encoding), target, encoding)
@@ -53,7 +53,8 @@ def load_extracts(extracts: CsvFiles, target: Target, encoding: str = UTF_8) ->
         parsed = parse_extracts(checked)
         combined = combine_extracts(parsed)
         tables = {k: combined.where(F.col("file_kind") == k).drop("file_kind") for k in FILE_KINDS}
-        tables["rejected"] = rejects(checked, "file_name", ragged=parsed.where("reason IS NOT NULL"))
+        ragged = parsed.where("reason IS NOT NULL")
+        tables["rejected"] = rejects(checked, "file_name", ragged=ragged)
         tables["files"] = files
         target.commit({name: Table(rows, replace=True) for name, rows in tables.items()})
         release(parsed)
@@ -63,7 +64,7 @@ def load_extracts(extracts: CsvFiles, target: Target, encoding: str = UTF_8) ->
 def stamped_families(
     tables: RuleTables, catalog: DataFrame, families: DataFrame, target: Target
 ) -> DataFrame:
-    """Each family with ``inputs``: a hash of its items and the loaded files that have their rows."""
+    """Each family with ``inputs``: a hash of its items and the files that have their rows."""
     inputs = (
         tables.all_rows("item_number", "file_id")
         .distinct()

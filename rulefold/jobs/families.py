@@ -56,7 +56,8 @@ def unfinished(families: DataFrame, store: Target, step: str) -> DataFrame:
     Further columns can thus say what a family is made from, to have it redone when that changes.
     """
     finished = store.read(step, like=families)
-    return families.join(finished, [c for c in families.columns if c in finished.columns], "left_anti")
+    compared = [column for column in families.columns if column in finished.columns]
+    return families.join(finished, compared, "left_anti")
 
 
 def squash_by_family(

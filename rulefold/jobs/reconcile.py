@@ -67,7 +67,7 @@ def report_export_folders(
 def type_export_folder(
     spark: SparkSession, folder: str, target: str, encoding: str = UTF_8, keep_digits: bool = False
 ) -> DataFrame:
-    """Run ``store_typed_tables`` on one folder's three exports; ragged records go to ``rejected``."""
+    """Run ``store_typed_tables`` on one folder's exports; ragged records go to ``rejected``."""
     store, checked = Target(spark, target), check_exports(find_exports(spark, folder, encoding))
     name = folder.rstrip("/").rpartition("/")[2]
     store.commit({"rejected": Table(rejects(checked, "folder", "source_name"), replace=True)})

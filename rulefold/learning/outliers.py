@@ -46,9 +46,9 @@ def unusual_items(
         _judge_codes(cells.where(F.col("field").isin(*codes)))
     )
     # The two likelihoods are mixed on the scale of the larger one, so that neither underflows.
-    surprise = "nearest - ln((peers * exp(nearest - in_kind) + exp(nearest - in_all)) / (peers + 1))"
+    mixed = "(peers * exp(nearest - in_kind) + exp(nearest - in_all)) / (peers + 1)"
     finding = F.struct(
-        F.expr(surprise).alias("surprise"),
+        F.expr(f"nearest - ln({mixed})").alias("surprise"),
         "field",
         F.col("chosen_value").alias("cell_value"),
         "typical_value",

@@ -133,7 +133,8 @@ def typed_cells(rows: DataFrame, types: dict[str, str]) -> DataFrame:
             .alias(f"{kind}_value")
             for kind in ("integer", "decimal", "text")
         ]
-        return F.struct(F.lit(field).alias("field"), F.lit(types[field]).alias("inferred_type"), *values)
+        names = F.lit(field).alias("field"), F.lit(types[field]).alias("inferred_type")
+        return F.struct(*names, *values)
 
     return rows.select("row_ord", F.inline(F.array(*map(cell, types))))
 

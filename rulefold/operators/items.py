@@ -131,7 +131,8 @@ class ItemSources:
         """Per comparison and ``source_name``, its rows and columns; also if it has no rows."""
         fields = self.fields
         if not self.scope:
-            fields = self.all_records().sparkSession.range(1, numPartitions=1).select(F.inline(fields))
+            one_row = self.all_records().sparkSession.range(1, numPartitions=1)
+            fields = one_row.select(F.inline(fields))
         source = [*self.scope, "source_name"]
         held = {name: fields.where(f"{name}_at IS NOT NULL") for name in self.records}
         columns = union_tagged("source_name", held).selectExpr(*source, "false AS is_row")

@@ -66,7 +66,7 @@ def normal_terms(logic: DataFrame, options: DataFrame | None = None) -> DataFram
     """The terms, each a ``relation`` and a ``value``, of every alternative that can be satisfied.
 
     ``one_list`` marks an alternative that only lists allowed values of a single option. Without
-    the ``options`` of ``as_value_lists``, an option can take any value and only numbers are ordered.
+    the ``options`` of ``as_value_lists``, an option can take any value and only numbers compare.
     """
     relation, point, low, high = map(F.col, ("relation", "point", "low", "high"))
     tests = logic.where("readable AND def_rel IS NOT NULL")

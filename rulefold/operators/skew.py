@@ -73,7 +73,7 @@ def spread_join(
     axes = range(len(sides))
     salts = [f"_salt_{axis}" for axis in axes]
     markers = [f"_present_{axis}" for axis in axes]
-    # The inputs may be tiny beside what they join to, so the tasks must not be merged by their bytes.
+    # The inputs may be tiny beside what they join to, so tasks must not be merged by their bytes.
     tasks = int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = [
         _salted(side, keys, heavy, axis, salts)

@@ -32,7 +32,8 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
         lines.groupBy(*_BLOCK)
         .agg(starts.alias("records"), ends_open.alias("ends_open"))
         .withColumn("earlier", earlier)
-        .withColumn("unclosed", F.when(F.max_by("ends_open", "block").over(whole_file), last_record))
+        .withColumn("ends_open", F.max_by("ends_open", "block").over(whole_file))
+        .withColumn("unclosed", F.when(F.col("ends_open"), last_record))
     )
     record_no = F.col("earlier") + starts.over(_lines_in_order()) - 1
     lines = lines.join(materialize(blocks), _BLOCK).withColumn("record_no", record_no)

@@ -66,7 +66,8 @@ class CsvFiles:
         records = materialize(
             records_of_lines(lines.join(listing.select("path", "file_id"), "path").drop("path"))
         )
-        headers = records.where("record_no = 0").selectExpr("file_id", "record_no", "cells AS header")
+        headers = records.where("record_no = 0").drop("invalid")
+        headers = headers.withColumnRenamed("cells", "header")
         invalid = records.where("invalid").select("file_id", "invalid").distinct()
         defect = (
             F.when(F.col("hidden"), HIDDEN_NAME)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,7 +36,8 @@ def find_deliveries(spark: SparkSession, wildcard: str, kind: RuleKind | None =
     a hidden name; they are listed too, the latter with null bytes, so that they get their reason.
     """
     unopened = list_files(spark, wildcard).where("hidden OR length = 0")
-    unopened = unopened.selectExpr("path", "modified_at", "length", "if(hidden, NULL, X'') AS content")
+    content = "if(hidden, NULL, X'') AS content"
+    unopened = unopened.selectExpr("path", "modified_at", "length", content)
     opened = spark.read.format("binaryFile").load(wildcard)
     opened = opened.where("length > 0").withColumnRenamed("modificationTime", "modified_at")
     version = F.pmod(F.xxhash64("path", "length", "modified_at"), F.lit(_IDS_PER_SECOND))

@@ -64,11 +64,12 @@ def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
         changes = materialize(union_all([before, moved]))
         left = changes.where("NOT now").join(moved, [*key, *by_body], "left_anti")
         holders = union_all([left, moved]).select(*by_body, *key, F.expr(f"NOT now AS {DELETED}"))
+        counts = _new_counts(changes, kind, target)
         return {
             **{name: Table(rows, bucket_by=by_item) for name, rows in batch.by_name.items()},
             "instances": Table(instances, key=key, bucket_by=by_item),
             "holders": Table(holders, key=[*by_body, *key], bucket_by=by_body),
-            "rule_counts": Table(_new_counts(changes, kind, target), key=by_body, bucket_by=by_body),
+            "rule_counts": Table(counts, key=by_body, bucket_by=by_body),
         }
 
     needed = RuleTables(
@@ -131,7 +132,7 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
 
 
 def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame:
-    """The rows of ``rule_counts`` for the bodies that a batch's items held ``before`` or do ``now``."""
+    """The ``rule_counts`` of the bodies that a batch's items held ``before`` or hold ``now``."""
     instance = F.struct(*kind.key)
     shifts = materialize(
         changes.groupBy("body_id", "line_count", "item_number")
@@ -152,7 +153,7 @@ def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame
     def as_stored(rows: DataFrame) -> DataFrame:
         return rows.select("*", "lowest.*").select("body_id", *first_instance(kind), *counts)
 
-    # A stored first instance stands unless it is one of the batch's items, which speak for themselves.
+    # A stored first instance stands, unless its item is in the batch and so speaks for itself.
     items = changes.selectExpr("item_number", "true AS in_batch").distinct()
     stored = materialize(
         target.read("rule_counts", like=as_stored(shifts), near=shifts)

@@ -126,7 +126,9 @@ def test_a_stray_quote_is_rejected_instead_of_swallowing_records(
         split = csv_blocks.split_cells
         gathered = F.raise_error("the lines after the quote were gathered")
         monkeypatch.setattr(
-            csv_blocks, "split_cells", lambda r: F.when(F.length(r) < 99, split(r)).otherwise(gathered)
+            csv_blocks,
+            "split_cells",
+            lambda record: F.when(F.length(record) < 99, split(record)).otherwise(gathered),
         )
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", "4k")

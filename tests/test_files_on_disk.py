@@ -127,7 +127,9 @@ def test_an_export_in_another_encoding_is_rejected_unless_declared(spark, tmp_pa
     write_exports(tmp_path / "plant", "½ €", "¾ €", "cp1252")
     assert report_export_folders(spark, f"{tmp_path}/plant", target.folder.path).isEmpty()
     assert tuples(target.read("rejected"), "reason") == {("invalid_bytes",): 2}
-    report = report_export_folders(spark, f"{tmp_path}/plant", target.folder.path, encoding="cp1252")
+    report = report_export_folders(
+        spark, f"{tmp_path}/plant", target.folder.path, encoding="cp1252"
+    )
     assert tuples(report, "folder", "master", "sar100") == {("plant", "½ €", "¾ €"): 1}
 
 
@@ -149,7 +151,8 @@ def test_a_rerun_writes_nothing_and_a_new_file_redoes_only_its_families(spark, t
             header = [RULE_HEADERS[column] for column in CSER.rule_columns]
             rows = [[item, len(items), 1, "I", 10, "EQ", "x"] for item in items]
             write(tmp_path / f"in/{name}_cser_rules.csv", csv_text([header, *rows]).encode())
-        squash_extract_files(spark, f"{tmp_path}/in/*", target.folder.path, *chosen, lineage_rows=True)
+        wildcard = f"{tmp_path}/in/*"
+        squash_extract_files(spark, wildcard, target.folder.path, *chosen, lineage_rows=True)
         return set(Path(target.folder.path).rglob("*"))
 
     assert run(later="ab") == run()

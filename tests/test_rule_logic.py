@@ -107,7 +107,8 @@ def test_actions_contradict_only_on_the_same_component(spark):
 def truth_table(text, order=None):
     def holds(value, relation, listed):
         if relation in ("GT", "GE", "LT", "LE"):
-            return getattr(operator, relation.lower())(*map(points.index, (value, float(listed[0]))))
+            ranks = map(points.index, (value, float(listed[0])))
+            return getattr(operator, relation.lower())(*ranks)
         return (value in map(float, listed)) == (relation in ("EQ", "IN"))
 
     def accepts(choice):

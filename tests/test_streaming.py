@@ -140,7 +140,8 @@ def test_counts_follow_instances_that_keep_changing_rules(spark, feed, target):
         drain(count_rules(send_rules(spark, feed, rows[:6], rows[6:]), target))
         instances = rule_instances(rule_tables(spark, CSER, rules, values))
         expected = distinct_bodies(instances, CSER, item_count())
-        assert tuples(target.read("rule_counts").drop("body_id")) == tuples(expected.drop("body_id"))
+        counts = target.read("rule_counts")
+        assert tuples(counts.drop("body_id")) == tuples(expected.drop("body_id"))
 
 
 @pytest.mark.parametrize("job", [count_rules, track_unmatched_values])
