@@ -1,13 +1,11 @@
 """Bulk rule and value extracts that arrive as many CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulefold.functions.encodings import UTF_8
 from rulefold.functions.text import decimal_value, empty_to_null, whole_part
 from rulefold.model import RULE_HEADERS, RULE_KINDS, RuleKind
-from rulefold.operators.ordering import with_running_totals
-from rulefold.operators.relational import broadcast_if_small
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import materialize
 from rulefold.sources.csv_files import (
@@ -22,6 +20,7 @@ FILE_KINDS = [name for kind in RULE_KINDS for name in (kind.rules_table, kind.va
 
 _NUMBER_COLUMNS = {"rule_no": whole_part, "seq": decimal_value}
 _RECORDS_PER_STRETCH = 1 << 16
+_FILES_PER_SHELF = 1 << 12
 
 
 def find_extracts(spark: SparkSession, wildcard: str, encoding: str = UTF_8) -> CsvFiles:
@@ -64,7 +63,7 @@ def parse_extracts(checked: CsvFiles) -> DataFrame:
 def combine_extracts(parsed: DataFrame) -> DataFrame:
     """The sound ones of the parsed records, numbered from 0 per ``file_kind`` as ``row_ord``.
 
-    No record is sorted or shuffled for that. Each stretch of a file is summed up in one row, and
+    No record is sorted for that. Each stretch of a file is summed up in one row, and
     those rows say how many sound records precede it and which ragged ones to skip within it.
     """
     stretch = ["file_kind", "file_id", "stretch"]
@@ -74,15 +73,20 @@ def combine_extracts(parsed: DataFrame) -> DataFrame:
         F.expr("count_if(reason IS NULL) AS sound"),
         F.expr("collect_list(record_no) FILTER (WHERE reason IS NOT NULL) AS ragged"),
     )
-    of_kind = {kind: F.expr(f"if(file_kind = '{kind}', sound, 0)") for kind in FILE_KINDS}
-    so_far = F.coalesce(*[F.when(F.col("file_kind") == kind, F.col(kind)) for kind in FILE_KINDS])
-    shifts = with_running_totals(summaries, of_kind, ["file_id", "stretch"]).select(
-        *stretch, "ragged", (so_far - F.col("sound") - F.col("first_record")).alias("shift")
-    )
+    summaries = summaries.withColumn("shelf", F.expr(f"file_id div {_FILES_PER_SHELF}"))
+
+    def sound_before(group: list[str], *order: str) -> Column:
+        return F.sum("sound").over(Window.partitionBy(*group).orderBy(*order)) - F.col("sound")
+
+    shelf = ["file_kind", "shelf"]
+    shelves = summaries.groupBy(*shelf).agg(F.sum("sound").alias("sound"))
+    shelves = shelves.select(*shelf, sound_before(["file_kind"], "shelf").alias("before"))
+    shift = F.col("before") + sound_before(shelf, "file_id", "stretch") - F.col("first_record")
+    shifts = summaries.join(shelves, shelf).select(*stretch, "ragged", shift.alias("shift"))
     row_ord = "record_no + shift - size(filter(ragged, other -> other < record_no)) AS row_ord"
     return (
         parsed.where("reason IS NULL")
-        .join(broadcast_if_small(materialize(shifts)), stretch)
+        .join(materialize(shifts), stretch)
         .selectExpr("file_kind", row_ord, "file_id", "record_no", *RULE_HEADERS)
     )
 
