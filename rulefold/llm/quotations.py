@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rulefold.functions.text import quoted
 from rulefold.llm.corpus import stored, text_of
 from rulefold.operators.ordering import with_ordinal
-from rulefold.session import release
+from rulefold.operators.relational import union_all
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
@@ -152,18 +152,21 @@ def _reply_links(parsed: DataFrame, min_share: float, block_messages: int) -> Da
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """Each reply's ``root`` and ``depth``. Every pass doubles how far back a reply can see."""
-    reached = links.selectExpr("number", "parent AS root", "1L AS depth", "true AS moved")
-    while not reached.where("moved").isEmpty():
-        onward = reached.selectExpr("number AS root", "root AS further", "depth AS more")
-        earlier = reached
-        reached = stored(
-            reached.join(onward, "root", "left").selectExpr(
+    """Each reply's ``root`` and ``depth``.
+
+    Every pass doubles how far back a reply can see, and leaves out those that have arrived.
+    """
+    arrived, climbing = [], links.selectExpr("number", "parent AS root", "1L AS depth")
+    while not climbing.isEmpty():
+        onward = union_all([*arrived, climbing]).toDF("root", "further", "more")
+        step = stored(
+            climbing.join(onward, "root", "left").selectExpr(
                 "number",
                 "coalesce(further, root) AS root",
                 "depth + coalesce(more, 0) AS depth",
                 "further IS NOT NULL AS moved",
             )
         )
-        release(earlier)
-    return reached
+        arrived.append(step.where("NOT moved").drop("moved"))
+        climbing = step.where("moved").drop("moved")
+    return union_all([*arrived, climbing])
