@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.functions.encodings import decoded, without_order_mark
-from rulefold.operators.relational import union_all
+from rulefold.operators.relational import broadcast_if_small, union_all
 from rulefold.session import materialize, release
 from rulefold.sinks.target import Table, Target
 from rulefold.sources.csv_files import INVALID_BYTES, with_file_ids
-from rulefold.sources.listing import HIDDEN_NAME, list_files
+from rulefold.sources.listing import HIDDEN_NAME, list_files, read_files
 
 DECODED = "decoded"
 
@@ -23,16 +23,14 @@ DECODED = "decoded"
 def transcode_files(spark: SparkSession, wildcard: str, encoding: str, target: str) -> DataFrame:
     """Run ``transcode`` on the files that match ``wildcard``. A task decodes each file whole."""
     listing = with_file_ids(list_files(spark, wildcard))
-    contents = spark.read.format("binaryFile").load(wildcard).select("path", "content")
-    # Spark's reader has no row for an empty file.
-    content = F.coalesce("content", F.when(F.col("length") == 0, F.lit(b"")))
-    files = listing.join(contents, "path", "left").select(
+    contents = read_files(spark, wildcard, listing).select("path", "content")
+    files = contents.join(broadcast_if_small(listing), "path").select(
         "file_id",
         "folder",
         "file_name",
         "modified_at",
         F.lit(encoding).alias("declared_encoding"),
-        content.alias("file_bytes"),
+        F.col("content").alias("file_bytes"),
     )
     return transcode(files, [encoding], Target(spark, target))
 

@@ -46,6 +46,15 @@ def list_files(spark: SparkSession, wildcard: str) -> DataFrame:
     )
 
 
+def read_files(spark: SparkSession, wildcard: str, listing: DataFrame) -> DataFrame:
+    """Each listed file's ``path``, ``modified_at``, ``length`` and ``content``, null if hidden."""
+    opened = spark.read.format("binaryFile").load(wildcard).where("length > 0")
+    unopened = listing.where("hidden OR length = 0").selectExpr(
+        "path", "modified_at", "length", "if(hidden, NULL, X'') AS content"
+    )
+    return opened.withColumnRenamed("modificationTime", "modified_at").unionByName(unopened)
+
+
 def _matching_files(spark: SparkSession, wildcard: str) -> Iterator[tuple[str, int, int]]:
     pattern, system = _hadoop_path(spark, wildcard)
     for match in system.globStatus(pattern) or []:

@@ -18,7 +18,7 @@ from rulefold.operators.relational import fits_broadcast, with_group_totals, wit
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.session import materialize
 from rulefold.sources.extracts import required_headers, typed_cells
-from rulefold.sources.listing import HIDDEN_NAME, list_files
+from rulefold.sources.listing import HIDDEN_NAME, list_files, read_files
 from rulefold.sources.xlsx import DECODED_SCHEMA, decode_workbooks
 
 EXTENSION = ".xlsx"
@@ -35,14 +35,10 @@ def find_deliveries(spark: SparkSession, wildcard: str, kind: RuleKind | None =
     so it is the same in every run until the file changes. Spark opens no empty files and none with
     a hidden name; they are listed too, the latter with null bytes, so that they get their reason.
     """
-    unopened = list_files(spark, wildcard).where("hidden OR length = 0")
-    content = "if(hidden, NULL, X'') AS content"
-    unopened = unopened.selectExpr("path", "modified_at", "length", content)
-    opened = spark.read.format("binaryFile").load(wildcard)
-    opened = opened.where("length > 0").withColumnRenamed("modificationTime", "modified_at")
+    files = read_files(spark, wildcard, list_files(spark, wildcard))
     version = F.pmod(F.xxhash64("path", "length", "modified_at"), F.lit(_IDS_PER_SECOND))
     steps = F.split("path", "/")
-    return opened.unionByName(unopened).select(
+    return files.select(
         (F.unix_seconds("modified_at") * _IDS_PER_SECOND + version).alias("delivery_id"),
         (F.element_at(steps, -2) if kind is None else F.lit(kind.name)).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),

@@ -13,6 +13,7 @@ from rulefold.jobs.squashing import export_sheets, squash_to_membership, squash_
 from rulefold.operators import ordering
 from rulefold.operators.rule_lines import rule_instances
 from rulefold.operators.squash import audit_squash, squash
+from rulefold.plans.families import split_cser_by_family
 from rulefold.sources.tables import read_rules
 from tests.support import frame, rule_tables, tuples
 
@@ -146,3 +147,11 @@ def test_finished_families_are_not_squashed_again(spark, colours, catalog, targe
             ("c", 0, "new"),
         }
     assert not Path((target / "CSER").path_of("squashed", 3)).exists()
+
+
+def test_a_book_or_a_list_narrows_the_families(spark, odd_dir):
+    def families(choice):
+        return {row.family for row in split_cser_by_family(spark, odd_dir, None, choice).collect()}
+
+    assert families(["45", "unknown"]) == {"45"}
+    assert "45" in families("b1") - families("b0")
