@@ -16,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from rulefold.llm.batches import look_up, plain_texts, plain_word_hashes, text_c
 from rulefold.llm.corpus import ids_and_texts, labelled_sample, stored, text_of
 from rulefold.llm.logistic import fit_lasso, sigmoid
 from rulefold.llm.tally import Tally
+from rulefold.operators.relational import broadcast_if_small
 from rulefold.session import release
 
 # English words for groups of people; those on one line can stand in for each other.
@@ -105,49 +105,57 @@ def train(
         .agg(F.max("label").alias("label"))
         .mapInArrow(lambda batches: _examples(batches, identity_terms), _EXAMPLE_SCHEMA)
     )
-    draw = F.xxhash64("label", "words", "values")
-    examples_drawn = examples.withColumn("draw", draw)
-    pairs = examples_drawn.where("label IS NULL").orderBy("draw").limit(max_rows)
-    table = examples_drawn.where("label IS NOT NULL").union(pairs).toArrow().sort_by("draw")
-    release(examples)
-    return _fit(table, pairing, lasso)
+    drawn = examples.withColumn("example", F.xxhash64("label", "words", "values"))
+    pairs = drawn.where("label IS NULL").orderBy("example").limit(max_rows)
+    chosen = stored(drawn.where("label IS NOT NULL").union(pairs))
+    model = _fit(chosen, pairing, lasso)
+    release(examples, chosen)
+    return model
 
 
-def _fit(examples: pa.Table, pairing: float, lasso: float) -> ToxicityModel:
+def _fit(examples: DataFrame, pairing: float, lasso: float) -> ToxicityModel:
     """A pair's row is the difference of its two sentences, and aims at a logit of zero."""
-    if not len(examples):
+    rows = examples.groupBy("example", "label").count().toArrow().sort_by("example")
+    if not len(rows):
         return ToxicityModel(-np.inf, pd.Series([], np.arange(0), float))
-    targets = examples["label"].cast(pa.float64()).fill_null(0.5).to_numpy()
+    targets = rows["label"].cast(pa.float64()).fill_null(0.5).to_numpy()
     texts = np.flatnonzero(targets != 0.5)
-    rows = pc.list_parent_indices(examples["words"]).to_numpy()
-    columns, words = pd.factorize(pc.list_flatten(examples["words"]).to_numpy())
-    clean, toxic = (np.bincount(columns[targets[rows] == y], minlength=len(words)) for y in (0, 1))
-    scales = _suspicion(toxic, clean + toxic, (targets[texts].sum() + 1) / (len(texts) + 2))
-    kept = np.flatnonzero(scales[columns])
-    values = pc.list_flatten(examples["values"]).to_numpy()[kept] * scales[columns[kept]]
+
+    cells = examples.selectExpr("example", "label", "inline(arrays_zip(words, values))")
+    cells = cells.toDF("example", "label", "word", "value")
+    scales = stored(_suspicious_words(cells, float(targets[texts].sum() + 1) / (len(texts) + 2)))
+    scaled = cells.join(broadcast_if_small(scales), "word")
+    scaled = scaled.selectExpr("example", "word", "value * scale AS value").distinct().toArrow()
+    scaled = scaled.sort_by([("word", "ascending"), ("example", "ascending")])
+
+    columns, words = pd.factorize(scaled["word"].to_numpy())
     weights = fit_lasso(
-        rows=np.append(rows[kept], texts),
-        columns=np.append(columns[kept], np.full(len(texts), len(words))),
-        values=np.append(values, np.ones(len(texts))),
+        rows=np.append(np.searchsorted(rows["example"], scaled["example"]), texts),
+        columns=np.append(columns, np.full(len(texts), len(words))),
+        values=np.append(scaled["value"], np.ones(len(texts))),
         targets=targets,
-        row_weights=np.where(targets == 0.5, pairing, 1.0),
+        row_weights=np.where(targets == 0.5, pairing, 1.0) * rows["count"].to_numpy(),
         lasso=np.append(np.full(len(words), lasso), 0),
         ridge=_RIDGE,
     )
+    scale_of = scales.toArrow().to_pandas().set_index("word")["scale"]
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(weights[-1], pd.Series(weights[used] * scales[used], words[used]))
+    release(scales)
+    return ToxicityModel(weights[-1], scale_of[words[used]] * weights[used])
 
 
-def _suspicion(toxic: np.ndarray, texts: np.ndarray, usual: float) -> np.ndarray:
-    """By how much the log odds of toxicity surely rise with each word, by Wilson's lower bound.
+def _suspicious_words(cells: DataFrame, usual: float) -> DataFrame:
+    """Each word that surely raises the log odds of toxicity, with Wilson's bound as ``scale``.
 
     Scaling the features by this (Wang and Manning, 2012) makes the penalties prefer a word that is
     toxic in many texts to the one-off words by which each of those could be learned by heart.
     """
-    variance = toxic * (texts - toxic) / np.maximum(texts, 1)
-    spread = _DEVIATIONS * np.sqrt(variance + _DEVIATIONS**2 / 4)
-    share = np.maximum((toxic + _DEVIATIONS**2 / 2 - spread) / (texts + _DEVIATIONS**2), usual)
-    return np.log(share * (1 - usual) / (usual * (1 - share)))
+    toxic, texts, z = F.sum("label"), F.count("label"), _DEVIATIONS
+    spread = z * F.sqrt(toxic * (texts - toxic) / texts + z**2 / 4)
+    share = ((toxic + z**2 / 2 - spread) / (texts + z**2)).alias("share")
+    words = cells.where("label IS NOT NULL").groupBy("word").agg(share)
+    odds = F.expr("share / (1 - share)") * (1 - usual) / usual
+    return words.where(F.col("share") > usual).select("word", F.log(odds).alias("scale"))
 
 
 def _features(texts: pa.Array, only: pd.Index | None = None) -> Tally:
