@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 # The seed of Spark's xxhash64, so that both sides give a text the same hash.
 HASH_SEED = 42
 
@@ -27,6 +27,13 @@ def text_chunks(
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for start, end in runs(filled // size):
             yield batch.slice(start, end - start)
+        return_free_memory()
+
+
+def return_free_memory() -> None:
+    """A worker outlives its task, and would otherwise keep its peak from the executor for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from rulefold.session import materialize
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Once a table is written, the shuffle files that led to it are needless.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _DRAWS = 1 << 53
 
 # Per session, the values to put back; blocks of several threads may end in any order.
-_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_earlier_settings: dict[SparkSession, list[dict]] = defaultdict(list)
 _settings_lock = Lock()
 
 
@@ -47,21 +52,26 @@ def fold_number(folds: int = 5) -> Column:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Drop the shuffle files of each write in the block once its table makes them needless."""
+def lean_writes(spark: SparkSession) -> Iterator[None]:
+    """Keep the disk and memory of the writes in the block low, and then restore the session."""
+
+    def apply(settings: dict) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
     with _settings_lock:
-        _earlier_settings[spark].append(spark.conf.get(_DROP_SHUFFLE_FILES))
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        _earlier_settings[spark].append({name: spark.conf.get(name) for name in _WRITE_SETTINGS})
+        apply(_WRITE_SETTINGS)
     try:
         yield
     finally:
         with _settings_lock:
-            spark.conf.set(_DROP_SHUFFLE_FILES, _earlier_settings[spark].pop())
+            apply(_earlier_settings[spark].pop())
 
 
 def stored(rows: DataFrame, **options) -> DataFrame:
     """``materialize`` a step in the shared folder, and keep nothing else of it on disk."""
-    with freeing_shuffles(rows.sparkSession):
+    with lean_writes(rows.sparkSession):
         return materialize(rows, **options)
 
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
-from rulefold.llm.batches import HASH_SEED, hash_columns, split_words, starts_run, text_chunks
+from rulefold.llm.batches import (
+    HASH_SEED,
+    hash_columns,
+    return_free_memory,
+    split_words,
+    starts_run,
+    text_chunks,
+)
 from rulefold.llm.corpus import ids_and_texts, stored, text_of, unused_name
 from rulefold.operators.relational import broadcast_if_small, union_all
 from rulefold.session import release
@@ -85,7 +92,9 @@ def fingerprint_components(
     """
 
     def links(key: tuple, bucket: pa.Table) -> pa.Table:
-        return _bucket_links(bucket, key[0].as_py(), max_distance)
+        found = _bucket_links(bucket, key[0].as_py(), max_distance)
+        return_free_memory()
+        return found
 
     buckets = union_all(_variant_buckets(fingerprints, _half(max_distance), bucket_variants))
     found = buckets.groupBy("bits", "bucket").applyInArrow(links, "source bigint, target bigint")
@@ -177,16 +186,15 @@ def _bucket_links(bucket: pa.Table, bits: int, max_distance: int) -> pa.Table:
     """
     prints, stems = bucket["fingerprint"].to_numpy(), bucket["variant"].to_numpy()
     spare = _half(max_distance) - _distance(prints, stems)
-    owners, variants = [], []
-    for most in np.unique(spare):
-        flips = _flips(bits, _BITS, most)
-        owners.append(np.repeat(prints[spare == most], len(flips)))
-        variants.append(np.bitwise_xor.outer(stems[spare == most], flips).ravel())
-    owners, variants = np.concatenate(owners), np.concatenate(variants)
+    flips = [_flips(bits, _BITS, most) for most in range(spare.max() + 1)]
+    ends = np.cumsum(np.take([len(masks) for masks in flips], spare))
+    variants = np.repeat(stems, np.diff(ends, prepend=0))
+    for row in np.flatnonzero(spare).tolist():
+        variants[ends[row] - len(flips[spare[row]]) : ends[row]] ^= flips[spare[row]]
 
     ordered = np.sort(variants)
-    shared = pd.Series(variants).isin(ordered[~starts_run(ordered)]).to_numpy()
-    owners, variants = owners[shared], variants[shared]
+    shared = np.flatnonzero(pd.Series(variants).isin(ordered[~starts_run(ordered)]))
+    owners, variants = prints[np.searchsorted(ends, shared, "right")], variants[shared]
     order = np.lexsort((owners, _distance(owners, variants), variants))
     owners, is_nearest = owners[order], starts_run(variants[order])
     nearest = owners[is_nearest][np.cumsum(is_nearest) - 1]

@@ -17,7 +17,8 @@ from rulefold.llm.corpus import ids_and_texts
 ID_TYPE = np.dtype("<u4")
 
 _PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_REMEMBERED_WORDS = 600_000
+_CHUNK_BYTES = 2 << 20
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 100
 _SEPARATOR = " ~ "
@@ -48,7 +49,7 @@ def token_pieces(
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, known = shared.value
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             if by_word:
                 encoded = _encode_by_word(chunk["text"], tokenizer, known)
             else:
@@ -77,6 +78,9 @@ def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict) -> list[
     for start in range(0, len(others), _WORDS_PER_CALL):
         call = others[start : start + _WORDS_PER_CALL]
         ids[call] = np.fromiter(_encode_words(distinct[call], tokenizer), object, len(call))
+    # The second half of the memory is kept for words that have shown that they recur.
+    if len(known) > _REMEMBERED_WORDS // 2:
+        new = new[np.bincount(encoded.indices)[new] > 1]
     for word, word_ids in islice(zip(distinct[new], ids[new]), _REMEMBERED_WORDS - len(known)):
         if len(word) <= _REMEMBERED_WORD_BYTES:
             known[word] = word_ids
