@@ -20,7 +20,7 @@ from rulefold.llm.tally import Addressed, Tally, gathered, read_cell, total_of
 # The keys of the marks before and after each text.
 START, END = -1, -2
 _SIGN_BIT = np.int64(-(1 << 63))
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -84,11 +84,13 @@ def merge_ngrams(shard: int, batches: Iterable[pa.RecordBatch], max_count: int)
         orders.insert(0, Tally(orders[0].keys[1:], orders[0].amounts).summed())
     counts = [tally.amounts[0].astype(np.int64) for tally in orders]
     low_counts = [np.bincount(c[c <= max_count], minlength=max_count + 1).tolist() for c in counts]
+    # Sorted, the n-grams of one context share their leading bytes and compress much better.
+    cells = [tally.take(np.lexsort(tally.keys[::-1])).cell() for tally in orders]
     return pa.record_batch(
         {
             "shard": [shard],
             "tokens": [counts[0].sum()],
-            "ngrams": [[tally.cell() for tally in orders]],
+            "ngrams": [cells],
             "low_counts": [low_counts],
         }
     )
