@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulefold.llm.corpus import freeing_shuffles
+from rulefold.llm.corpus import lean_writes
 from rulefold.llm.warc import DIGEST_LABEL, header_field
 from rulefold.operators.relational import never_broadcast
 from rulefold.sinks.target import Table, Target
@@ -45,7 +45,7 @@ class ContentArchive:
         payloads = filled.select(computed.alias("digest"), "payload")
         known = self.target.read("payloads", like=payloads).select("digest")
         new = payloads.dropDuplicates(["digest"]).join(known, "digest", "left_anti")
-        with freeing_shuffles(records.sparkSession):
+        with lean_writes(records.sparkSession):
             self.target.commit({"heads": Table(heads.drop("payload")), "payloads": Table(new)})
 
     def records(self) -> DataFrame:
