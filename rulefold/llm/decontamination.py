@@ -240,7 +240,9 @@ def _aligned(pairs: DataFrame) -> DataFrame:
         columns = np.array(found, np.int64).reshape(-1, 3).T
         return pa.StructArray.from_arrays(list(columns), ["score", "start", "end"])
 
-    return pairs.withColumn("found", alignment("item_words", "words")).selectExpr(
+    # Otherwise a filter on the score would get a copy of the alignment, and a second worker for it.
+    once = alignment.asNondeterministic()
+    return pairs.withColumn("found", once("item_words", "words")).selectExpr(
         "text_key",
         "item",
         "found.score",
