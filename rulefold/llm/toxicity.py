@@ -4,8 +4,9 @@ Abuse often names its targets, so a plain classifier learns that the names thems
 Here each labelled sentence that names a group is paired with copies that name other groups, and the
 gap between the two logits is penalised (counterfactual logit pairing, Garg et al. 2019).
 
-The model is a lasso logistic regression on word shares. It is fitted on a bounded sample, and
-scores the corpus in one pass without a shuffle.
+The model is a lasso logistic regression on the shares of words and of their stems, by which it also
+knows forms of an insult that no labelled text has. It is fitted on a bounded sample, and scores the
+corpus in one pass without a shuffle.
 """
 
 import re
@@ -16,10 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulefold.llm.batches import look_up, plain_texts, plain_word_hashes, text_chunks
+from rulefold.llm.batches import hash_distinct, look_up, plain_texts, split_words, text_chunks
 from rulefold.llm.corpus import ids_and_texts, labelled_sample, stored, text_of
 from rulefold.llm.logistic import fit_lasso, sigmoid
 from rulefold.llm.tally import Tally
@@ -42,6 +44,8 @@ THRESHOLD = 0.5
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 _SWAPS_PER_SENTENCE = 3
+# A word's first letters stand in for a short and a long stem, which needs no grammar of a language.
+_STEM_LETTERS = (4, 6)
 # Added to every text's length, so that a single word of a tiny text cannot weigh too much.
 _LENGTH_PADDING = 30
 _RIDGE = 0.002
@@ -51,7 +55,7 @@ _EXAMPLE_SCHEMA = "label int, words array<bigint>, values array<float>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of the words that matter, by their hash."""
+    """The weights of the words and stems that matter, by their hash."""
 
     intercept: float
     weights: pd.Series
@@ -106,10 +110,9 @@ def train(
         .mapInArrow(lambda batches: _examples(batches, identity_terms), _EXAMPLE_SCHEMA)
     )
     drawn = examples.withColumn("example", F.xxhash64("label", "words", "values"))
-    pairs = drawn.where("label IS NULL").orderBy("example").limit(max_rows)
-    chosen = stored(drawn.where("label IS NOT NULL").union(pairs))
-    model = _fit(chosen, pairing, lasso)
-    release(examples, chosen)
+    pairs = stored(drawn.where("label IS NULL").orderBy("example").limit(max_rows))
+    model = _fit(drawn.where("label IS NOT NULL").union(pairs), pairing, lasso)
+    release(examples, pairs)
     return model
 
 
@@ -159,15 +162,30 @@ def _suspicious_words(cells: DataFrame, usual: float) -> DataFrame:
 
 
 def _features(texts: pa.Array, only: pd.Index | None = None) -> Tally:
-    """By position of the text and word, the square root of the word's share of that text."""
-    words, lengths = plain_word_hashes(texts)
-    keys = np.array([np.repeat(np.arange(len(texts)), lengths), words])
-    if only is not None:
-        keys = keys.compress(only.get_indexer(words) >= 0, axis=1)
+    """By position of the text and by word or stem, the square root of its share of that text."""
+    words, lengths = split_words(plain_texts(texts))
+    encoded = words.dictionary_encode()
+    owners, positions = np.repeat(np.arange(len(texts)), lengths), encoded.indices.to_numpy()
+    found = []
+    for hashes, wanted in _word_forms(encoded.dictionary):
+        if only is not None:
+            wanted &= only.get_indexer(hashes) >= 0
+        kept = wanted[positions]
+        found.append([owners[kept], hashes[positions[kept]]])
+    keys = np.hstack(found)
     counts = Tally(keys, np.ones((1, keys.shape[1]))).summed()
     return Tally(counts.keys, np.sqrt(counts.amounts / (lengths[counts.keys[0]] + _LENGTH_PADDING)))
 
 
+def _word_forms(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of the words, then of their stems of each length, and which words have one."""
+    letters = pc.utf8_length(words).to_numpy()
+    for size in (0, *_STEM_LETTERS):
+        forms = pc.utf8_slice_codeunits(words, 0, size) if size else words
+        hashes, positions = hash_distinct(forms)
+        yield hashes[positions] ^ size, letters >= size
+
+
 def _examples(
     batches: Iterable[pa.RecordBatch], identity_terms: Sequence[Sequence[str]]
 ) -> Iterator[pa.RecordBatch]:
@@ -180,8 +198,7 @@ def _examples(
             before, after = (_features(pa.array(side)) for side in zip(*pairs))
             keys, amounts = [before.keys, after.keys], [before.amounts, -after.amounts]
             gaps = Tally(np.hstack(keys), np.hstack(amounts)).summed()
-            changed = np.flatnonzero(gaps.amounts[0])
-            gaps = gaps.take(changed[np.argsort(gaps.keys[0][changed], kind="stable")])
+            gaps = gaps.take(np.flatnonzero(gaps.amounts[0]))
             yield _as_rows(pa.nulls(len(pairs), pa.int32()), gaps)
 
 
@@ -197,6 +214,7 @@ def _swapped_sentences(texts: pa.Array, stand_ins: dict[str, list[str]]) -> Iter
 
 
 def _as_rows(labels: pa.Array, features: Tally) -> pa.RecordBatch:
+    features = features.take(np.argsort(features.keys[0], kind="stable"))
     offsets = np.searchsorted(features.keys[0], np.arange(len(labels) + 1))
     lists = [features.keys[1], features.amounts[0].astype(np.float32)]
     columns = [labels, *(pa.ListArray.from_arrays(offsets, values) for values in lists)]

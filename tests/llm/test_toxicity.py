@@ -4,7 +4,7 @@ import pytest
 
 from rulefold.llm import toxicity
 from rulefold.llm.corpus import ids_and_texts, labelled_sample
-from tests.llm.texts import ODD_ROWS, documents, labels, prose
+from tests.llm.texts import ODD_ROWS, VOCABULARY, documents, labels, prose
 from tests.support import tuples
 
 INSULTS = ["dolt", "oaf", "nitwit", "dunce"]
@@ -43,6 +43,16 @@ def test_only_toxic_rows_are_dropped_and_the_sample_bound_holds(spark, biased):
     assert tuples(kept) == tuples(docs.where("nvl(doc_id % 3 != 0 OR doc_id >= 300, true)"))
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    def inflected(n):
+        return f"{prose(n, 20)} {'nitwit' if n % 4 == 0 else 'neighbour'}{VOCABULARY[n]}."
+
+    docs = documents(spark, [(n, inflected(n)) for n in range(200)])
+    model = toxicity.train(docs, labels(spark, "toxic", [(n, int(n % 4 == 0)) for n in range(200)]))
+    found = scores(spark, model, [inflected(n) for n in range(200, 260)])
+    assert [score >= toxicity.THRESHOLD for score in found] == [n % 4 == 0 for n in range(200, 260)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.train(documents(spark, []), labels(spark, "toxic", []))
     assert scores(spark, model, [None, "oaf"]) == [0, 0] and scores(spark, model, []) == []
