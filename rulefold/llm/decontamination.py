@@ -28,7 +28,7 @@ from rulefold.llm.batches import (
     text_chunks,
 )
 from rulefold.llm.corpus import ids_and_texts, stored, text_key, text_of, unused_name
-from rulefold.operators.relational import broadcast_if_small, with_group_totals
+from rulefold.operators.relational import broadcast_if_small, fits_broadcast, with_group_totals
 
 # The alignment's points for an equal word, a changed word and a word on one side only.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -76,11 +76,24 @@ def benchmark_copies(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
-    """The rows whose text holds no copy of an item, as they are, repeated ones included."""
+    """The rows whose text holds no copy of an item, as they are, repeated ones included.
+
+    If the leaked texts are too many to broadcast, only rows that pass their filter are shuffled.
+    """
     key = unused_name(docs, "text_key")
     leaked = _copies(ids_and_texts(docs), benchmark, criteria).select(F.col("text_key").alias(key))
-    leaked = broadcast_if_small(stored(leaked.distinct()))
-    return docs.withColumn(key, text_key()).join(leaked, key, "left_anti").drop(key)
+    leaked, keyed = stored(leaked.distinct()), docs.withColumn(key, text_key())
+    if fits_broadcast(leaked):
+        return keyed.join(F.broadcast(leaked), key, "left_anti").drop(key)
+    bloom_filter = _bloom_filter(leaked.select(F.xxhash64(key)))
+
+    @F.arrow_udf("boolean")
+    def may_be_leaked(hashes: pa.Array) -> pa.Array:
+        return pa.array(_may_hold(bloom_filter.value, hashes.to_numpy()))
+
+    suspect = may_be_leaked(F.xxhash64(key))
+    cleared = keyed.where(suspect).join(leaked, key, "left_anti")
+    return keyed.where(~suspect).unionByName(cleared).drop(key)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import quoted
 from rulefold.llm.corpus import stored, text_key, text_of, unused_name
 from rulefold.llm.expressions import Cut, cutting, let, located_matches, matches, running
-from rulefold.operators.relational import broadcast_if_small
+from rulefold.operators.relational import fits_broadcast, union_all
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
@@ -132,8 +132,7 @@ def sanitise(
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "mask"))).alias(masks))
     )
     marked = (
-        docs.withColumn(key, text_key())
-        .join(broadcast_if_small(stored(per_text)), key, "left")
+        _with_masks(docs, stored(per_text), key, policy.kinds)
         .withColumn(text, text_of())
         .withColumn(spans, _all_spans(F.col(text), F.col(masks), policy.kinds))
     )
@@ -172,6 +171,15 @@ def entity_spans(text: Column, kinds: Sequence[Kind] = CONTACT_DETAILS) -> Colum
     return F.concat(*map(spans_of, kinds))
 
 
+def _with_masks(docs: DataFrame, per_text: DataFrame, key: str, kinds: Sequence[Kind]) -> DataFrame:
+    """Join each text to its masks. Only one with the sign of an entity is ever shuffled for it."""
+    keyed = docs.withColumn(key, text_key())
+    if fits_broadcast(per_text):
+        return keyed.join(F.broadcast(per_text), key, "left")
+    suspect = text_of().rlike("|".join(f"(?:{kind.sign})" for kind in kinds))
+    return union_all([keyed.where(suspect).join(per_text, key, "left"), docs.where(~suspect)])
+
+
 def _terms_near_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     """The distinct (``text_key``, ``copies``, ``entity``, ``term``), and one more with no term."""
     window = policy.window

@@ -73,6 +73,14 @@ def test_odd_rows_and_an_item_that_most_documents_hold(spark):
     assert tuples(drop_contaminated(docs, items)) == tuples(documents(spark, ODD_ROWS))
 
 
+def test_leaked_rows_are_dropped_without_a_broadcast_of_their_keys(strained_spark):
+    leaked = [(n, f"{prose(n % 20)} {ITEMS[n % 2][1]}") for n in range(60)]
+    docs = documents(strained_spark, leaked + ODD_ROWS)
+    kept = drop_contaminated(docs, documents(strained_spark, ITEMS, "item_id"))
+    assert kept.columns == docs.columns
+    assert tuples(kept) == tuples(documents(strained_spark, ODD_ROWS))
+
+
 def test_an_empty_table_on_either_side(spark):
     for rows, items in [([], ITEMS), (ITEMS, [])]:
         benchmark = documents(spark, items, "item_id")
