@@ -65,7 +65,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    That is the row with the smallest ``doc_id``, nulls last; a hash of the row settles ties.
+    That is the row with the smallest ``doc_id``, nulls last; a hash of the row settles ties. The
+    texts stay in their partitions unless the list of rows to drop is too large to broadcast.
     """
     cells = [F.col(quoted(column)).cast("string") for column in docs.columns]
     rank = F.struct(
@@ -76,9 +77,19 @@ def drop_near_duplicates(
     ranked = docs.select(rank.alias("rank"), text_of().alias("text"))
     prints = stored(_with_fingerprints(ranked, shingle_words))
     firsts = _first_of_component(prints, F.col("rank"), max_distance)
+    kept = firsts.where("own = first").selectExpr("first AS rank", "true AS kept")
+    counted = prints.groupBy("rank").count().join(kept, "rank", "left")
+    surplus = stored(counted.where("kept IS NULL OR count > 1"))
+    release(prints, firsts)
+
     key = unused_name(docs, "rank")
-    kept = firsts.where("own = first").select(F.col("first").alias(key))
-    return docs.withColumn(key, rank).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+
+    def rows_by(ranks: DataFrame, how: str) -> DataFrame:
+        ranks = broadcast_if_small(ranks.select(F.col("rank").alias(key)))
+        return docs.withColumn(key, rank).join(ranks, key, how)
+
+    repeated = rows_by(surplus.where("kept"), "left_semi").dropDuplicates([key])
+    return rows_by(surplus, "left_anti").union(repeated).drop(key)
 
 
 def fingerprint_components(

@@ -48,8 +48,9 @@ def test_groups_of_documents(spark, expected):
     assert len({p for _, p, _ in expected}) > len({first for *_, first in expected}) + 1
 
 
-def test_exactly_one_row_of_each_group_stays(strained_spark, expected):
-    docs = documents(strained_spark, ROWS)
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_exactly_one_row_of_each_group_stays(request, session, expected):
+    docs = documents(request.getfixturevalue(session), ROWS)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == Counter((i,) for i, _, first in set(expected) if i == first)
