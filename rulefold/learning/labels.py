@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import decimal_value, empty_to_null, quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
+from rulefold.learning.fields import amounts_and_codes
 from rulefold.operators.items import ItemTable
 from rulefold.session import materialize
 
@@ -39,13 +40,12 @@ def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
     return suggest_labels(examples.where("coalesce(families, 1) = 1"), "family")
 
 
-def suggest_classes(
-    items: ItemTable,
-    texts: Sequence[str] = ("description",),
-    codes: Sequence[str] = ("gl_class", "unit_of_measure"),
-    amounts: Sequence[str] = ("unit_weight", "unit_cost"),
-) -> DataFrame:
-    """Predict commodity classes from the words of ``texts``, ``codes`` and sizes of ``amounts``."""
+def suggest_classes(items: ItemTable) -> DataFrame:
+    """Predict commodity classes from all other fields: sizes of amounts, codes, words of texts."""
+    fields = [field for field in items.fields if field not in ("item_number", "commodity_class")]
+    cells = F.explode(F.map_from_arrays(F.lit(fields), F.array(*map(quoted, fields))))
+    amounts, codes = amounts_and_codes(items.rows.select(cells.alias("field", "cell")), "cell")
+    texts = [field for field in fields if field not in amounts + codes]
 
     def word_signs(field: str) -> Column:
         words = F.split(F.upper(F.trim(quoted(field))), " +")

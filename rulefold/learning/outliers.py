@@ -1,12 +1,12 @@
 """Find item values that are implausible for their kind of item, even where all sources agree."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulefold.functions.text import decimal_value, without_formatting
+from rulefold.learning.fields import amounts_and_codes
 from rulefold.operators.disagreements import consensus
 from rulefold.operators.items import ItemSources
 from rulefold.operators.ordering import with_ordinal
@@ -23,27 +23,27 @@ _TAIL, _TAIL_DEVIATIONS = 0.05, 1.645
 _MIN_SPREAD = 0.25
 
 
-def unusual_items(
-    sources: ItemSources,
-    kind_field: str = "commodity_class",
-    amounts: Sequence[str] = ("unit_cost", "unit_weight", "lead_time_days"),
-    codes: Sequence[str] = ("gl_class", "unit_of_measure"),
-) -> DataFrame:
+def unusual_items(sources: ItemSources, kind_field: str = "commodity_class") -> DataFrame:
     """Rank every item that has a value to judge, each by its most surprising field.
 
+    All fields of amounts or codes are judged, other than the item's number, stocking type and
+    kind. Free text is not, since no value is typical of it.
+
     Values are those that the sources vote for. ``surprise`` is the logarithm of how many times less
     likely a value is than the one typical of the item's kind: for an amount by its distance from
     the median, measured against the 5th or 95th percentile, which a few outliers do not move; for
     a code by how many peers have it. All items together count as one more peer, so the smaller a
     kind, the more it leans on them. Where to cut the ranking is left to the caller.
     """
-    voted = consensus(sources).where(F.col("field").isin(kind_field, *amounts, *codes))
+    voted = consensus(sources).where(~F.col("field").isin(sources.key_field, "stocking_type_code"))
     voted = materialize(voted.withColumn("text", without_formatting(F.col("chosen_value"))))
     kinds = voted.where(F.col("field") == kind_field).selectExpr("item_number", "text AS item_kind")
-    cells = materialize(voted.join(kinds, "item_number", "left"))
+    others = voted.where(F.col("field") != kind_field)
+    cells = materialize(others.join(kinds, "item_number", "left"))
+    amounts, codes = amounts_and_codes(cells, "chosen_value")
 
-    judged = _judge_amounts(cells.where(F.col("field").isin(*amounts))).unionByName(
-        _judge_codes(cells.where(F.col("field").isin(*codes)))
+    judged = _judge_amounts(cells.where(F.col("field").isin(amounts))).unionByName(
+        _judge_codes(cells.where(F.col("field").isin(codes)))
     )
     # The two likelihoods are mixed on the scale of the larger one, so that neither underflows.
     mixed = "(peers * exp(nearest - in_kind) + exp(nearest - in_all)) / (peers + 1)"

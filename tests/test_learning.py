@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from rulefold.learning import linkage
 from rulefold.learning.clustering import cluster_items
 from rulefold.learning.evaluation import held_out, publish_predictions
-from rulefold.learning.labels import suggest_labels
+from rulefold.learning.fields import amounts_and_codes
+from rulefold.learning.labels import suggest_classes, suggest_labels
 from rulefold.learning.outliers import unusual_items
 from rulefold.operators.items import ItemSources, ItemTable
 from rulefold.plans import suggestions
@@ -63,6 +64,31 @@ def test_classes_of_held_out_records(result, data_dir):
     check_predictions(result, {item: c or None for item, c in classes.items()}, "class", 0.85)
 
 
+@pytest.mark.parametrize("rows", [200, 20_000])
+def test_fields_are_told_apart_alike_at_any_size(spark, rows):
+    cells = spark.range(rows).selectExpr(
+        """stack(5,
+            'price', if(id % 10 = 0, 'tbd', concat(id, '.50 ')),
+            'planner', lpad(id % 20, 4, '0'),
+            'colour', concat('C', id % 7),
+            'note', concat('note ', id % 500),
+            'blank', ''
+        ) AS (field, cell)"""
+    )
+    assert amounts_and_codes(cells, "cell") == (["price"], ["colour", "planner"])
+
+
+def test_a_field_of_any_name_informs_classes_and_is_judged(spark):
+    records = [(n, f"item {n}", "S", f"C{n % 3}", str(10 ** (n % 3 * 2))) for n in range(300)]
+    records.append((300, "odd", "S", "C0", "10000"))
+    columns = "row_ord item_number stocking_type_code commodity_class voltage"
+    tables = [ItemTable.of(name, frame(spark, columns, *records)) for name in ("master", "sar100")]
+    suggested = suggest_classes(tables[0]).where("item_number != 'odd'").collect()
+    assert suggested and all(row.predicted_class == row.known_class for row in suggested)
+    first = unusual_items(ItemSources.of(tables)).where("unusual_rank = 1").first()
+    assert (first.item_number, first.field) == ("odd", "voltage")
+
+
 def test_held_out_labels_change_the_accuracy_but_no_prediction(spark, target):
     examples = spark.range(200).selectExpr(
         "string(id) AS item_number", "string(id % 3) AS known", "array(id % 3) AS signs"
