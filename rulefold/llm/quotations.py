@@ -4,22 +4,28 @@ Each message is split into what it says itself and what it quotes, level by leve
 passages and hashed without case or line breaks, so quotes may be re-wrapped or shortened. A quoted
 passage is joined to the latest earlier message that said it, and a message replies to the one that
 it quotes most at its shallowest level that can be traced.
+
+Most replies quote in full, and one hash settles them; only the others are traced sentence by
+sentence. Texts are parsed where they are read, and only ids and hashes are sorted and linked.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rulefold.functions.text import quoted
 from rulefold.llm.corpus import stored, text_of
 from rulefold.operators.ordering import with_ordinal
-from rulefold.operators.relational import union_all
+from rulefold.operators.relational import broadcast_if_small, union_all
+from rulefold.session import release
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
@@ -43,36 +49,36 @@ def link_quotations(
 
     A message that quotes nothing traceable starts a conversation, as do null and empty ones.
     Repeated rows and null ids stay messages of their own. Nulls in ``order`` come first, and ties
-    go by id, text and role. Other columns are ignored; no rows give no rows.
+    go by id, role and a hash of the text. Other columns are ignored; no rows give no rows.
 
     Args:
         messages: ``message_id``, ``role``, ``text`` and the ``order`` columns.
         order: The columns that sort the messages by when they were sent.
         min_share: How much of a level's quoted text must come from one message to link the two.
-        block_messages: A passage that very many messages hold is matched in blocks of so many.
+        block_messages: Passages are matched and replies followed in blocks of so many messages,
+            which bounds a task and changes no result.
     """
-    sent = F.struct([F.col(quoted(column)) for column in order]).alias("sent")
-    rows = messages.select(sent, "message_id", text_of().alias("text"), "role")
-    numbered = with_ordinal(rows, "number", rows.columns)
-
-    @F.arrow_udf(from_arrow_type(_PARSED))
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([parse_message(text.as_py()) for text in texts], _PARSED)
-
-    parsed = numbered.select("number", "message_id", "role", parse("text").alias("parsed"))
-    parsed = stored(parsed.select("number", "message_id", "role", "parsed.*"))
-    links = stored(_reply_links(parsed, min_share, block_messages))
-    parents = parsed.selectExpr("number AS parent", "message_id AS reply_to")
+    parsed = stored(_parsed(messages, order), compression="zstd")
+    sending_order = ["sent", "message_id", "role", "tie", "row"]
+    numbered = with_ordinal(parsed.drop("text", "passages"), "number", sending_order)
+    in_full = stored(_links_by_full_quotes(numbered, block_messages))
+    links = in_full.where("parent IS NOT NULL").select("number", "parent")
+    if not (unsettled := in_full.where("parent IS NULL").select("row", "number")).isEmpty():
+        passages = _passages_to_trace(parsed, numbered, unsettled)
+        links = links.union(stored(_links_by_shares(passages, min_share, block_messages)))
+
+    parents = numbered.selectExpr("number AS parent", "message_id AS reply_to")
     placed = (
-        parsed.select("number")
-        .join(_roots(links), "number", "left")
-        .selectExpr("number", "coalesce(root, number) AS conversation_id", "nvl(depth, 0) AS depth")
+        numbered.join(links.join(parents, "parent"), "number", "left")
+        .join(_roots(links, block_messages), "number", "left")
+        .withColumns({"conversation_id": F.nvl("root", "number"), "depth": F.expr("nvl(depth, 0)")})
+        .select("row", "number", "conversation_id", "depth", "reply_to")
     )
-    return (
-        with_ordinal(placed, "turn", ["number"], within=["conversation_id"])
-        .join(links.join(parents, "parent"), "number", "left")
-        .join(parsed, "number")
-        .select("conversation_id", "turn", "depth", "message_id", "reply_to", "role", "text")
+    places = with_ordinal(placed, "turn", ["number"], within=["conversation_id"])
+    places = stored(places.drop("number"))
+    release(in_full)
+    return parsed.join(broadcast_if_small(places), "row").select(
+        "conversation_id", "turn", "depth", "message_id", "reply_to", "role", "text"
     )
 
 
@@ -114,49 +120,108 @@ def _trimmed(lines: list[str]) -> list[str]:
     return lines[filled[0] : filled[-1] + 1] if filled else []
 
 
-def _reply_links(parsed: DataFrame, min_share: float, block_messages: int) -> DataFrame:
+def _parsed(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each message's own ``text`` and ``passages``, under a ``row`` id that holds once stored.
+
+    ``own_blocks`` hashes each run of its own lines, ``nearest_quotes`` each run of the lines at its
+    shallowest quote level.
+    """
+
+    @F.arrow_udf(from_arrow_type(_PARSED))
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([parse_message(text) for text in texts.to_pylist()], _PARSED)
+
+    def blocks_at(level: str) -> Column:
+        return F.expr(f"filter(blocks, block -> block.level = {level}).hash")
+
+    return (
+        messages.select(
+            F.struct([F.col(quoted(column)) for column in order]).alias("sent"),
+            "message_id",
+            "role",
+            F.xxhash64(text_of()).alias("tie"),
+            parse(text_of()).alias("parsed"),
+        )
+        .select("*", "parsed.*", F.monotonically_increasing_id().alias("row"))
+        .withColumn("blocks", F.expr("filter(passages, passage -> passage.whole)"))
+        .withColumn("shallowest", F.expr("array_min(array_remove(blocks.level, 0))"))
+        .withColumns({"own_blocks": blocks_at("0"), "nearest_quotes": blocks_at("shallowest")})
+        .drop("parsed", "blocks", "shallowest")
+    )
+
+
+def _links_by_full_quotes(numbered: DataFrame, block_messages: int) -> DataFrame:
+    """Each message that quotes, with its ``parent`` if the nearest quote is one unbroken block."""
+    quotes = F.size("nearest_quotes")
+    said = numbered.selectExpr("number", "0 AS level", "explode(own_blocks) AS hash")
+    cited = numbered.where(quotes == 1)
+    cited = cited.selectExpr("row", "number", "1 AS level", "nearest_quotes[0] AS hash")
+    traced = _traced(union_all([said, cited]), block_messages).select("row", "number", "parent")
+    return union_all([traced, numbered.where(quotes > 1).select("row", "number")])
+
+
+def _passages_to_trace(parsed: DataFrame, numbered: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """All that the ``unsettled`` messages quote, and each place where any message said it."""
+    passages = parsed.selectExpr("row", "inline(passages)")
+    cited = stored(passages.where("level > 0").join(broadcast_if_small(unsettled), "row"))
+    wanted = broadcast_if_small(stored(cited.select("hash").distinct()))
+    said = passages.where("level = 0").join(wanted, "hash", "left_semi")
+    return union_all([cited, said.join(numbered.select("row", "number"), "row")]).drop("row")
+
+
+def _links_by_shares(passages: DataFrame, min_share: float, block_messages: int) -> DataFrame:
     """The ``number`` of each reply and of its ``parent``; of equal candidates, the latest."""
-    block = f"number div {block_messages} AS block"
-    passages = parsed.selectExpr("number", block, "inline(passages)")
-    said = F.when(F.col("level") == 0, F.col("number"))
+    return (
+        _traced(passages, block_messages)
+        .groupBy("number", "level", "parent")
+        .agg(
+            F.expr("sum(if(whole, 0, size)) AS in_sentences"),
+            F.expr("sum(if(whole, size, 0)) AS in_wholes"),
+        )
+        .withColumn("quoted", F.sum("in_sentences").over(Window.partitionBy("number", "level")))
+        .where("parent IS NOT NULL")
+        .where(F.greatest("in_sentences", "in_wholes") >= min_share * F.col("quoted"))
+        .groupBy("number")
+        .agg(F.expr("max(struct(-level, in_sentences + in_wholes, parent)).parent AS parent"))
+    )
 
-    def latest_before(position: str, *group: str):
+
+def _traced(passages: DataFrame, block_messages: int) -> DataFrame:
+    """The quoted passages, each with the latest earlier message that said it as ``parent``.
+
+    No task sees all holders of a passage: only one block of them, or one row per block.
+    """
+
+    def latest_before(position: str, *group: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(position)
         return F.max("said").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
 
-    # No task sees all holders of a passage: only one block of them, or one row per block.
-    passages = passages.withColumn("said", said)
+    block = f"number div {block_messages} AS block"
+    passages = passages.selectExpr("*", block, "if(level = 0, number, null) AS said")
     carried = (
         passages.groupBy("hash", "block")
         .agg(F.max("said").alias("said"))
         .select("hash", "block", latest_before("block", "hash").alias("carried"))
         .where("carried IS NOT NULL")
     )
-    traced = (
+    return (
         passages.withColumn("nearby", latest_before("number", "hash", "block"))
         .where("level > 0")
         .join(carried, ["hash", "block"], "left")
-        .groupBy("number", "level", F.coalesce("nearby", "carried").alias("parent"))
-        .agg(
-            F.expr("sum(if(whole, 0, size)) AS in_sentences"),
-            F.expr("sum(if(whole, size, 0)) AS in_wholes"),
-        )
-        .withColumn("quoted", F.sum("in_sentences").over(Window.partitionBy("number", "level")))
-    )
-    return (
-        traced.where("parent IS NOT NULL")
-        .where(F.greatest("in_sentences", "in_wholes") >= min_share * F.col("quoted"))
-        .groupBy("number")
-        .agg(F.expr("max(struct(-level, in_sentences + in_wholes, parent)).parent AS parent"))
+        .withColumn("parent", F.coalesce("nearby", "carried"))
     )
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def _roots(links: DataFrame, block_messages: int) -> DataFrame:
     """Each reply's ``root`` and ``depth``.
 
-    Every pass doubles how far back a reply can see, and leaves out those that have arrived.
+    Replies are first followed as far as their block of messages goes. For those that lead out of
+    it, every pass doubles how far back they can see, and leaves out those that have arrived.
     """
-    arrived, climbing = [], links.selectExpr("number", "parent AS root", "1L AS depth")
+    blocks = links.selectExpr("*", f"number div {block_messages} AS block").groupBy("block")
+    nearby = stored(blocks.applyInArrow(_climb_block, "number bigint, root bigint, depth bigint"))
+    inside = F.expr(f"root div {block_messages} = number div {block_messages}")
+    arrived, climbing = [nearby.where(inside)], nearby.where(~inside)
     while not climbing.isEmpty():
         onward = union_all([*arrived, climbing]).toDF("root", "further", "more")
         step = stored(
@@ -170,3 +235,13 @@ def _roots(links: DataFrame) -> DataFrame:
         arrived.append(step.where("NOT moved").drop("moved"))
         climbing = step.where("moved").drop("moved")
     return union_all([*arrived, climbing])
+
+
+def _climb_block(links: pa.Table) -> pa.Table:
+    """The earliest message that these links lead each reply to, and in how many steps."""
+    replies, roots = pd.Index(links["number"].to_numpy()), links["parent"].to_numpy().copy()
+    depths = np.ones(len(links), np.int64)
+    while (moving := (above := replies.get_indexer(roots)) >= 0).any():
+        depths[moving] += depths[above[moving]]
+        roots[moving] = roots[above[moving]]
+    return pa.table({"number": links["number"], "root": roots, "depth": depths})

@@ -81,5 +81,22 @@ def test_gaps_ties_and_odd_rows(strained_spark):
     ]
 
 
+def test_full_quotes_inline_answers_and_a_passage_that_everyone_says(strained_spark):
+    rows = [
+        (0, 0, "user", "Is it ready?"),
+        (1, 1, "user", "Is it ready? I need it today."),
+        (2, 2, "user", "> Is it ready?\nYes."),
+        (3, 3, "user", "Which size? Which colour?"),
+        (4, 4, "user", "> Which size?\nLarge.\n> Which colour?\nGreen."),
+        (5, 5, "user", ">> Which colour?\n> Green.\nFine."),
+        *[(n, n, "user", "> Same here.\nSame here.") for n in range(6, 40)],
+    ]
+    linked = link_quotations(messages(strained_spark, rows), block_messages=4)
+    assert sorted(tuples(linked, "message_id", "reply_to", "depth")) == [
+        *[(0, None, 0), (1, None, 0), (2, 0, 1), (3, None, 0), (4, 3, 1), (5, 4, 2), (6, None, 0)],
+        *[(n, n - 1, n - 6) for n in range(7, 40)],
+    ]
+
+
 def test_empty_table(spark):
     assert link_quotations(messages(spark, [])).isEmpty()
