@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.llm.corpus import lean_writes
+from rulefold.llm.crowds import join_crowded
 from rulefold.llm.warc import DIGEST_LABEL, header_field
 from rulefold.operators.relational import never_broadcast
 from rulefold.sinks.target import Table, Target
@@ -53,9 +54,11 @@ class ContentArchive:
 
         That is null for a revisit whose payload the archive does not have under a SHA-256 digest.
         Every payload is checked against its address; a damaged or missing one raises an error.
+        The records of a payload that very many share are rebuilt by several tasks.
         """
-        joined = self.target.read("heads").drop("full_payload")
-        joined = joined.join(never_broadcast(self.target.read("payloads")), "digest", "left")
+        heads = self.target.read("heads").drop("full_payload")
+        payloads = never_broadcast(self.target.read("payloads"))
+        joined = join_crowded(heads, payloads, heads.groupBy("digest").count(), "left")
         damaged = F.concat(F.lit("the archive's payload is damaged or missing: "), "digest")
         verified = (
             F.when(F.col("digest") == _EMPTY_DIGEST, F.lit(b""))

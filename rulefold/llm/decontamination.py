@@ -27,13 +27,13 @@ from rulefold.llm.batches import (
     split_words,
     text_chunks,
 )
+from rulefold.llm.bloom import bloom_filter, may_be_among, may_hold, without_keys
 from rulefold.llm.corpus import ids_and_texts, stored, text_key, text_of, unused_name
 from rulefold.operators.relational import broadcast_if_small, fits_broadcast, with_group_totals
 
 # The alignment's points for an equal word, a changed word and a word on one side only.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_MIN_FILTER_WORDS, _MAX_FILTER_WORDS = 1 << 17, 1 << 22
 _START_BITS = 32
 
 
@@ -81,19 +81,9 @@ def drop_contaminated(
     If the leaked texts are too many to broadcast, only rows that pass their filter are shuffled.
     """
     key = unused_name(docs, "text_key")
-    leaked = _copies(ids_and_texts(docs), benchmark, criteria).select(F.col("text_key").alias(key))
-    leaked, keyed = stored(leaked.distinct()), docs.withColumn(key, text_key())
-    if fits_broadcast(leaked):
-        return keyed.join(F.broadcast(leaked), key, "left_anti").drop(key)
-    bloom_filter = _bloom_filter(leaked.select(F.xxhash64(key)))
-
-    @F.arrow_udf("boolean")
-    def may_be_leaked(hashes: pa.Array) -> pa.Array:
-        return pa.array(_may_hold(bloom_filter.value, hashes.to_numpy()))
-
-    suspect = may_be_leaked(F.xxhash64(key))
-    cleared = keyed.where(suspect).join(leaked, key, "left_anti")
-    return keyed.where(~suspect).unionByName(cleared).drop(key)
+    copies = _copies(ids_and_texts(docs), benchmark, criteria)
+    leaked = stored(copies.groupBy(F.col("text_key").alias(key)).count())
+    return without_keys(docs.withColumn(key, text_key()), leaked).drop(key)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -122,7 +112,7 @@ def _copies(texts: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
     seeds = stored(_rare_seeds(items, texts, criteria))
     reach = F.col("reach")
     passages = stored(
-        _likely_hits(texts, _bloom_filter(seeds.select("seed")), criteria.seed_words)
+        _likely_hits(texts, bloom_filter(seeds.select("seed")), criteria.seed_words)
         .join(broadcast_if_small(seeds), "seed")
         .groupBy("doc_id", "text_key", "item", F.expr("position div reach").alias("stretch"))
         .agg(
@@ -130,12 +120,11 @@ def _copies(texts: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
             F.max(F.col("position") + reach).alias("after"),
         )
     )
-    suspects = broadcast_if_small(passages.select("text_key"))
-    suspects = texts.drop("doc_id").join(suspects, "text_key", "left_semi")
+    suspects = _suspected_texts(texts, stored(passages.select("text_key").distinct()))
     pairs = (
         passages.select("text_key", "item", "first", "after")
         .distinct()
-        .join(_with_words(suspects.dropDuplicates(["text_key"]), criteria.seed_words), "text_key")
+        .join(_with_words(suspects, criteria.seed_words), "text_key")
         .selectExpr("text_key", "item", "first", "slice(words, first + 1, after - first) AS words")
         .join(items.drop("ngrams"), "item")
     )
@@ -162,6 +151,15 @@ def _copies(texts: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataF
     )
 
 
+def _suspected_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One copy of each text with one of the ``keys``, and if those are many, of a few others."""
+    if fits_broadcast(keys):
+        suspects = texts.join(F.broadcast(keys), "text_key", "left_semi")
+    else:
+        suspects = texts.where(may_be_among(keys))
+    return suspects.drop("doc_id").dropDuplicates(["text_key"])
+
+
 def _needed_score(criteria: Criteria) -> Column:
     share = F.greatest(F.col("perfect") * criteria.similarity, F.lit(MATCH * criteria.min_words))
     return F.least("perfect", share, F.lit(MATCH * criteria.sure_words))
@@ -169,7 +167,7 @@ def _needed_score(criteria: Criteria) -> Column:
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, criteria: Criteria) -> DataFrame:
     """Each ``item`` and ``seed``, with how many words an alignment can ``reach`` from there."""
-    vocabulary = _bloom_filter(items.select(F.explode("item_words")).distinct())
+    vocabulary = bloom_filter(items.select(F.explode("item_words")).distinct())
     counts = stored(_word_counts(texts, vocabulary))
     total = counts.agg(F.sum("count")).first()[0] or 0
     ngrams = (
@@ -200,7 +198,7 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words, positions = hash_distinct(split_words(plain_texts(chunk["text"]))[0])
-            counts, kept = np.bincount(positions), _may_hold(wanted.value, words)
+            counts, kept = np.bincount(positions), may_hold(wanted.value, words)
             yield pa.record_batch({"word": words[kept], "count": counts[kept]})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [counts[~kept].sum()]})
 
@@ -215,7 +213,7 @@ def _likely_hits(texts: DataFrame, seeds: Broadcast, seed_words: int) -> DataFra
         for chunk in text_chunks(batches):
             words, lengths = plain_word_hashes(chunk["text"])
             ngrams, ends = _ngram_hashes(words, seed_words), np.cumsum(lengths)
-            found = np.flatnonzero(_may_hold(seeds.value, ngrams))
+            found = np.flatnonzero(may_hold(seeds.value, ngrams))
             rows = np.searchsorted(ends, found, "right")
             yield (
                 chunk.drop_columns("text")
@@ -268,19 +266,3 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 def _ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     count = max(len(words) - size + 1, 0)
     return hash_columns(words[offset : offset + count] for offset in range(size))
-
-
-def _bloom_filter(keys: DataFrame) -> Broadcast:
-    """Two bits per key in one of at most ``_MAX_FILTER_WORDS`` words, which is 32 MB."""
-    size = int(np.clip(1 << keys.count().bit_length(), _MIN_FILTER_WORDS, _MAX_FILTER_WORDS))
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (52, 58))
-    filled = keys.toDF("key").groupBy(F.expr(f"key & {size - 1}")).agg(F.bit_or(F.expr(bits)))
-    positions, values = (column.to_numpy() for column in filled.toArrow().columns)
-    words = np.zeros(size, np.int64)
-    words[positions] = values
-    return keys.sparkSession.sparkContext.broadcast(words)
-
-
-def _may_hold(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words = bloom_filter[keys & (len(bloom_filter) - 1)]
-    return (words >> (keys >> 52 & 63) & words >> (keys >> 58 & 63) & 1).astype(bool)

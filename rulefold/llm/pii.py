@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
 from rulefold.llm.corpus import stored, text_key, text_of, unused_name
+from rulefold.llm.crowds import join_crowded
 from rulefold.llm.expressions import Cut, cutting, let, located_matches, matches, running
 from rulefold.operators.relational import fits_broadcast, union_all
 
@@ -125,10 +126,10 @@ def sanitise(
     key, text, masks, spans = (unused_name(docs, n) for n in ("key", "plain", "masks", "found"))
     per_text = (
         disclosing_terms(docs, policy)
-        .groupBy("text_key", "term")
+        .groupBy("text_key", "copies", "term")
         .agg(F.when(F.bool_and(F.col("mask") != REMOVED), F.min("mask")).otherwise(REMOVED))
-        .toDF(key, "term", "mask")
-        .groupBy(key)
+        .toDF(key, "copies", "term", "mask")
+        .groupBy(key, "copies")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "mask"))).alias(masks))
     )
     marked = (
@@ -155,7 +156,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .withColumn("broader", policy.generalise(F.col("term")))
         .join(broader, ["entity", "broader"], "left")
         .withColumn("mask", F.coalesce(mask, F.lit(REMOVED)))
-        .select("text_key", "entity", "term", "disclosed_bits", "entity_bits", "mask")
+        .select("text_key", "copies", "entity", "term", "disclosed_bits", "entity_bits", "mask")
     )
 
 
@@ -173,11 +174,12 @@ def entity_spans(text: Column, kinds: Sequence[Kind] = CONTACT_DETAILS) -> Colum
 
 def _with_masks(docs: DataFrame, per_text: DataFrame, key: str, kinds: Sequence[Kind]) -> DataFrame:
     """Join each text to its masks. Only one with the sign of an entity is ever shuffled for it."""
-    keyed = docs.withColumn(key, text_key())
-    if fits_broadcast(per_text):
-        return keyed.join(F.broadcast(per_text), key, "left")
+    keyed, masks = docs.withColumn(key, text_key()), per_text.drop("copies")
+    if fits_broadcast(masks):
+        return keyed.join(F.broadcast(masks), key, "left")
     suspect = text_of().rlike("|".join(f"(?:{kind.sign})" for kind in kinds))
-    return union_all([keyed.where(suspect).join(per_text, key, "left"), docs.where(~suspect)])
+    marked = join_crowded(keyed.where(suspect), masks, per_text.select(key, "copies"), "left")
+    return union_all([marked, docs.where(~suspect)])
 
 
 def _terms_near_entities(texts: DataFrame, policy: Policy) -> DataFrame:

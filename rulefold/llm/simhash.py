@@ -30,7 +30,9 @@ from rulefold.llm.batches import (
     starts_run,
     text_chunks,
 )
+from rulefold.llm.bloom import without_keys
 from rulefold.llm.corpus import ids_and_texts, stored, text_of, unused_name
+from rulefold.llm.crowds import join_crowded
 from rulefold.operators.relational import broadcast_if_small, union_all
 from rulefold.session import release
 
@@ -55,7 +57,7 @@ def near_duplicate_groups(
     """
     prints = stored(_with_fingerprints(ids_and_texts(docs), shingle_words))
     firsts = _first_of_component(prints, F.col("doc_id"), max_distance)
-    return prints.join(firsts, "fingerprint").select(
+    return join_crowded(prints, firsts, firsts.select("fingerprint", "rows"), "inner").select(
         "doc_id", "fingerprint", F.col("first").alias("component_id")
     )
 
@@ -65,8 +67,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    That is the row with the smallest ``doc_id``, nulls last; a hash of the row settles ties. The
-    texts stay in their partitions unless the list of rows to drop is too large to broadcast.
+    That is the row with the smallest ``doc_id``, nulls last; a hash of the row settles ties. If
+    the rows to drop are too many to broadcast, only those that pass their filter are shuffled.
     """
     cells = [F.col(quoted(column)).cast("string") for column in docs.columns]
     rank = F.struct(
@@ -83,13 +85,12 @@ def drop_near_duplicates(
     release(prints, firsts)
 
     key = unused_name(docs, "rank")
-
-    def rows_by(ranks: DataFrame, how: str) -> DataFrame:
-        ranks = broadcast_if_small(ranks.select(F.col("rank").alias(key)))
-        return docs.withColumn(key, rank).join(ranks, key, how)
-
-    repeated = rows_by(surplus.where("kept"), "left_semi").dropDuplicates([key])
-    return rows_by(surplus, "left_anti").union(repeated).drop(key)
+    keyed, surplus = docs.withColumn(key, rank), surplus.withColumnRenamed("rank", key)
+    single = without_keys(keyed, surplus.select(key, "count")).drop(key)
+    if (repeated := surplus.where("kept").select(key)).isEmpty():
+        return single
+    repeats = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+    return single.union(repeats.dropDuplicates([key]).drop(key))
 
 
 def fingerprint_components(
@@ -113,14 +114,15 @@ def fingerprint_components(
 
 
 def _first_of_component(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
-    """Per ``fingerprint``, the lowest rank of its ``own`` rows, and its component's ``first``."""
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")))
+    """Per ``fingerprint``: its ``rows``, their ``own`` lowest rank, its component's ``first``."""
+    own, rows = F.min(rank).alias("own"), F.count("*").alias("rows")
+    distinct = stored(prints.groupBy("fingerprint").agg(own, rows))
     labels = fingerprint_components(distinct.select("fingerprint"), max_distance)
     lowest = stored(distinct.join(labels, "fingerprint").groupBy("label").agg(F.min("own")))
     linked = labels.join(lowest.toDF("label", "first"), "label")
     return stored(
         distinct.join(linked, "fingerprint", "left").select(
-            "fingerprint", "own", F.coalesce("first", "own").alias("first")
+            "fingerprint", "rows", "own", F.coalesce("first", "own").alias("first")
         )
     )
 

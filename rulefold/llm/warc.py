@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.llm.corpus import stored, text_of
+from rulefold.llm.crowds import join_crowded
 from rulefold.llm.expressions import matches
-from rulefold.operators.relational import broadcast_if_small
+from rulefold.operators.relational import fits_broadcast
 
 RECORD_END = "\r\n\r\n"
 DIGEST_LABEL = "sha256:"
@@ -45,8 +46,11 @@ def page_records(
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1 AND original IS NOT NULL")
-        .drop("copies")
     )
+    if fits_broadcast(originals):
+        rows = rows.join(F.broadcast(originals), "digest", "left")
+    else:
+        rows = join_crowded(rows, originals, originals.select("digest", "copies"), "left")
     revisit = F.expr("original IS NOT NULL AND NOT original <=> page_id")
     payload = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     http_header = _header(
@@ -67,7 +71,7 @@ def page_records(
             "Content-Length": F.length(http_header) + F.length(payload),
         },
     )
-    return rows.join(broadcast_if_small(originals), "digest", "left").select(
+    return rows.select(
         F.concat(warc_header, http_header).cast("binary").alias("head"), payload.alias("payload")
     )
 
