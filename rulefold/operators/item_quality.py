@@ -1,6 +1,7 @@
 """Look at the item sources themselves: coverage, profiles, repeats and retyped numbers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,12 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import INTEGER, PLAIN_DECIMAL, empty_to_null, loose_key, quoted
 from rulefold.model import OBSOLETE
 from rulefold.operators.items import ItemTable
-from rulefold.operators.relational import join_totals, union_tagged, with_group_totals
+from rulefold.operators.relational import (
+    join_totals,
+    never_broadcast,
+    union_tagged,
+    with_group_totals,
+)
 from rulefold.session import materialize
 
 # The types that a field can be found to have, narrowest first, and the column type of each.
@@ -46,7 +52,16 @@ def source_coverage(tables: Sequence[ItemTable]) -> DataFrame:
 
 
 def overwritten_values(tables: Sequence[ItemTable]) -> DataFrame:
-    """The values that are lost because a later row of the same item wins."""
+    """The values that are lost because a later row of the same item wins.
+
+    Nothing is broadcast: Spark sizes an array as one cell, and so takes whole sources for small.
+    """
+
+    def repeated_items(table: ItemTable) -> ItemTable:
+        rows = table.live_rows()
+        repeated = rows.groupBy("item_number").count().where("count > 1").hint("shuffle_hash")
+        rows = join_totals(rows, repeated, ["item_number"], "left_semi")
+        return replace(table, rows=materialize(rows))
 
     def lost(table: ItemTable) -> DataFrame:
         def record(side: str) -> list:
@@ -54,10 +69,10 @@ def overwritten_values(tables: Sequence[ItemTable]) -> DataFrame:
             return ["item_number", F.col("row_ord").alias(f"{side}_row_ord"), cells]
 
         rows = table.live_rows().select(*record("lost"))
-        repeated = table.active(F.count("*").alias("_versions")).where("_versions > 1")
+        kept = never_broadcast(table.active().select(*record("kept")))
         cells = F.arrays_zip(F.lit(table.fields).alias("field"), "lost_value", "kept_value")
         return (
-            join_totals(rows, repeated.select(*record("kept")), ["item_number"])
+            join_totals(rows, kept, ["item_number"])
             .where("lost_row_ord < kept_row_ord")
             .select("item_number", "lost_row_ord", "kept_row_ord", F.inline(cells))
             .where("lost_value != kept_value")
@@ -66,7 +81,7 @@ def overwritten_values(tables: Sequence[ItemTable]) -> DataFrame:
             )
         )
 
-    return union_tagged("source_name", {table.name: lost(table) for table in tables})
+    return union_tagged("source_name", {t.name: lost(repeated_items(t)) for t in tables})
 
 
 def profile_fields(tables: Sequence[ItemTable]) -> DataFrame:
