@@ -6,7 +6,9 @@ agrees by chance. The links are those that scoring all pairs would give, for any
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,12 @@ from pyspark.sql import functions as F
 from rulefold.functions.text import quoted, without_formatting
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.operators.items import ItemTable
-from rulefold.operators.relational import join_totals, never_broadcast, union_all
+from rulefold.operators.relational import (
+    broadcast_if_small,
+    join_totals,
+    never_broadcast,
+    union_all,
+)
 from rulefold.session import materialize, release
 
 # With more records than this on both sides of a key, it is split instead of having its pairs tried.
@@ -28,10 +35,12 @@ class LinkModel:
     """The log odds that two records are one item: ``prior``, plus a gain per field that agrees.
 
     ``gains`` has the positions of the fields that tell anything, the most telling first.
+    ``chances`` says for each position how often two different items agree there.
     """
 
     prior: float
     gains: dict[int, float]
+    chances: dict[int, float]
 
     def telling_cells(self, cells: str) -> Column:
         return F.array([F.col(cells)[i] for i in self.gains]).cast("array<bigint>")
@@ -42,6 +51,22 @@ class LinkModel:
         terms = [f"if({a}[{i}] = {b}[{i}], {gain!r}D, 0D)" for i, gain in gains]
         return F.expr(" + ".join([f"{self.prior!r}D", *terms]))
 
+    def gains_from(self, position: str) -> Column:
+        """All that the telling cells from the one at column ``position`` on can add."""
+        gains = list(self.gains.values())
+        return F.lit([float(sum(gains[i:])) for i in range(len(gains) + 1)])[F.col(position)]
+
+
+class _Pattern(NamedTuple):
+    """Telling ``fields`` that agree, and the log odds within ``reach`` if those between do not."""
+
+    fields: tuple[int, ...]
+    reach: float
+
+    @property
+    def passed(self) -> int:
+        return max(self.fields, default=-1) + 1
+
 
 def link_items(leader: ItemTable, other: ItemTable, fields: list[str] | None = None) -> DataFrame:
     """The likeliest active item of ``leader`` for items of ``other``; null if none is likely.
@@ -83,57 +108,55 @@ def _learn(pairs: DataFrame, known: DataFrame, width: int) -> LinkModel:
         .collect()
     )
     records = known.count()
-    prior, gains = -math.log(max(records, 1)), {}
+    prior, gains, chances = -math.log(max(records, 1)), {}, {}
     for i in range(width):
         same = (agreeing[i] + 0.9) / (pair_count + 1)
-        chance = (collisions.get(i, 0) + 0.5) / (records * (records - 1) + 1)
+        chance = chances[i] = (collisions.get(i, 0) + 0.5) / (records * (records - 1) + 1)
         if same > chance:
             against = math.log((1 - same) / (1 - chance))
             prior, gains[i] = prior + against, math.log(same / chance) - against
-    return LinkModel(prior, dict(sorted(gains.items(), key=lambda entry: -entry[1])))
+    return LinkModel(prior, dict(sorted(gains.items(), key=lambda entry: -entry[1])), chances)
 
 
 def _best_matches(sought: DataFrame, known: DataFrame, model: LinkModel) -> DataFrame:
     """Each ``item_number`` that has a ``match`` with log ``odds`` of 0 or more, and the best one.
 
-    Two records meet under the key of the first field on which they agree. A crowded key is split by
-    the next field on which they agree, and so on, for as long as the fields that remain could still
-    beat the best match so far. Under one key, records that are equal in all remaining fields are
-    stood in for by the lowest of them, which is at least as good a match.
+    Two records meet under the key of the first fields on which they agree. A crowded key is split
+    by the next field on which they agree, and so on, for as long as the fields that remain could
+    still beat the best match so far. Fields that a match can no longer do without join the key at
+    once. Under one key, records that are equal in all remaining fields are stood in for by the
+    lowest of them, which is at least as good a match.
     """
-    gains = list(model.gains.values())
-    gain_of = F.lit([0.0, *gains])[F.col("passed")]
-    ahead = F.lit([float(sum(gains[i:])) for i in range(len(gains) + 1)])[F.col("passed")]
-    start = [F.lit(0).cast("bigint").alias("key"), F.lit(0).alias("passed")]
-    asks = sought.select("item_number", model.telling_cells("sought").alias("sought"), *start)
-    asks = asks.withColumn("sure", F.lit(model.prior))
-    offers = known.select(
-        F.col("item_number").alias("match"), model.telling_cells("known").alias("known"), *start
-    )
-    best = asks.selectExpr("item_number", "item_number AS match", "sure AS odds").limit(0)
+    best = sought.selectExpr("item_number", "item_number AS match", "0D AS odds").limit(0)
+    patterns = _first_patterns(model, min(sought.count(), known.count()))
+    if not patterns:
+        return best
+    asks = sought.select("item_number", model.telling_cells("sought").alias("sought"))
+    offers = known.select("item_number", model.telling_cells("known")).toDF("match", "known")
+    asks, offers = _with_keys(asks, "sought", patterns), _with_keys(offers, "known", patterns)
+    lowest = F.min(F.struct("match", "known")).alias("lowest")
     outdated = []
     while True:
-        asks = materialize(
-            _with_next_field(asks.join(best.drop("match"), "item_number", "left"), "sought")
-            .withColumn("sure", F.col("sure") + gain_of)
-            .where(F.col("sure") + ahead >= F.coalesce("odds", F.lit(0)) - _ROUNDING)
-            .drop("odds")
-        )
-        asked = asks.groupBy("key").count()
+        asks = materialize(asks)
+        asked = asks.groupBy("key").count().hint("shuffle_hash")
         offers = materialize(
-            join_totals(_with_next_field(offers, "known"), asked, ["key"], "left_semi")
-            .groupBy("key", "passed", F.expr("slice(known, passed + 1, size(known))"))
-            .agg(F.min(F.struct("match", "known")).alias("lowest"))
-            .select("key", "passed", "lowest.*")
+            join_totals(offers, asked, ["key"], "left_semi")
+            .groupBy("key", "passed", "reach", F.expr("slice(known, passed + 1, size(known))"))
+            .agg(lowest)
+            .select("key", "passed", "reach", "lowest.*")
         )
-        crowded = materialize(
-            offers.groupBy("key")
-            .agg(F.count("*").alias("offers"), F.min(F.struct("match", "known")).alias("lowest"))
-            .join(asked, "key")
-            .where(F.least("offers", "count") > CROWDED)
+        crowded = materialize(_crowded_keys(offers).join(_crowded_keys(asks), "key"))
+        keys = broadcast_if_small(crowded)
+        # Where the key alone makes a match, a record need not agree on any further field.
+        stand_ins = (
+            offers.where(F.col("reach") - model.gains_from("passed") >= -_ROUNDING)
+            .join(keys, "key", "left_semi")
+            .groupBy("key")
+            .agg(lowest)
             .select("key", "lowest.*")
         )
-        tried = asks.join(union_all([offers.join(crowded, "key", "left_anti"), crowded]), "key")
+        candidates = union_all([offers.join(keys, "key", "left_anti"), stand_ins])
+        tried = asks.join(never_broadcast(candidates.select("key", "match", "known")), "key")
         tried = tried.withColumn("odds", model.log_odds("sought", "known")).where("odds >= 0")
         best = materialize(
             best.union(tried.select(*best.columns))
@@ -145,14 +168,66 @@ def _best_matches(sought: DataFrame, known: DataFrame, model: LinkModel) -> Data
             release(asks, offers, crowded)
             return best
         outdated = [asks, offers, crowded, best]
-        asks, offers = (rows.join(crowded, "key", "left_semi") for rows in (asks, offers))
+        asks = asks.join(keys, "key", "left_semi").join(best.drop("match"), "item_number", "left")
+        asks = _with_next_field(asks, "sought", model)
+        asks = asks.where(F.col("reach") >= F.coalesce("odds", F.lit(0)) - _ROUNDING).drop("odds")
+        offers = _with_next_field(offers.join(keys, "key", "left_semi"), "known", model)
 
 
-def _with_next_field(rows: DataFrame, cells: str) -> DataFrame:
-    """Each row once for every field after the ``passed`` ones, with that field added to its key."""
+def _first_patterns(model: LinkModel, records: int) -> list[_Pattern]:
+    """Patterns of which every match has one, split ahead where so many records would crowd them."""
+    gains = list(model.gains.values())
+    chances = [model.chances[i] for i in model.gains]
+
+    def split(pattern: _Pattern) -> Iterator[_Pattern]:
+        for field in range(pattern.passed, len(gains)):
+            reach = pattern.reach - sum(gains[pattern.passed : field])
+            needed = sum(gain > reach + _ROUNDING for gain in gains)
+            if reach >= -_ROUNDING:
+                yield _Pattern((*pattern.fields, field, *range(field + 1, needed)), reach)
+
+    def crowd(pattern: _Pattern) -> float:
+        matches_alone = pattern.reach - sum(gains[pattern.passed :]) >= -_ROUNDING
+        return 0 if matches_alone else records * math.prod(chances[i] for i in pattern.fields)
+
+    patterns = list(split(_Pattern((), model.prior + sum(gains))))
+    while 0 < len(patterns) < len(gains) and crowd(widest := max(patterns, key=crowd)) > CROWDED:
+        patterns.remove(widest)
+        patterns += split(widest)
+    return patterns
+
+
+def _with_keys(rows: DataFrame, cells: str, patterns: list[_Pattern]) -> DataFrame:
+    """Each row once for every pattern, with its cells in those fields as its ``key``."""
+    keys = [
+        F.struct(
+            F.xxhash64(F.lit(number), *[F.col(cells)[i] for i in pattern.fields]).alias("key"),
+            F.lit(pattern.passed).alias("passed"),
+            F.lit(pattern.reach).alias("reach"),
+        )
+        for number, pattern in enumerate(patterns)
+    ]
+    return rows.select("*", F.inline(F.array(keys)))
+
+
+def _with_next_field(rows: DataFrame, cells: str, model: LinkModel) -> DataFrame:
+    """Each row once for every field that a match could agree on next, with that added to its key.
+
+    The fields that such a match needs as well are the most telling ones left, so they follow it.
+    """
+    skipped = model.gains_from("passed") - model.gains_from("field")
+    needed = " + ".join(f"int({gain - _ROUNDING!r}D > reach)" for gain in model.gains.values())
     return (
         rows.select("*", F.posexplode(cells).alias("field", "cell"))
         .where("field >= passed")
-        .withColumns({"key": F.xxhash64("key", "field", "cell"), "passed": F.col("field") + 1})
+        .withColumn("reach", F.col("reach") - skipped)
+        .where(F.col("reach") >= -_ROUNDING)
+        .withColumn("passed", F.expr(f"greatest(field + 1, {needed})"))
+        .withColumn("cell", F.expr(f"slice({cells}, field + 1, passed - field)"))
+        .withColumn("key", F.xxhash64("key", "field", "cell"))
         .drop("field", "cell")
     )
+
+
+def _crowded_keys(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").count().where(F.col("count") > CROWDED).select("key")
