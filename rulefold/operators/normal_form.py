@@ -10,6 +10,8 @@ of the same option, unites alternative lists of one option and drops alternative
 satisfies. Rules with equal forms accept the same choices. The reverse does not always hold.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,89 +32,89 @@ _ALTERNATIVE = ["body_id", "consequence", "alternative"]
 _CONSTRAINT = [*_ALTERNATIVE, "parent_segment"]
 
 
-def read_logic(lines: DataFrame) -> DataFrame:
-    """Place each line of a ``body_id`` in its ``alternative`` of the condition or ``consequence``.
+@dataclass(frozen=True)
+class Logic:
+    """Rules as they are read.
+
+    Attributes:
+        lines: The lines of each ``body_id``.
+        steps: Its distinct lines without their listed values, each placed in its ``alternative`` of
+            the condition or ``consequence``. A ``readable`` rule has one per ``seq``.
+    """
+
+    lines: DataFrame
+    steps: DataFrame
+
+
+def read_logic(lines: DataFrame) -> Logic:
+    """Read the lines of each ``body_id``.
 
     A rule is not ``readable`` if different lines share a ``seq``, a value has no line, a test has
     no value, or a connective or relation is unknown or out of place.
     """
     lacking = {c: F.lit(None).cast("string") for c in AIR.content if c not in lines.columns}
-    clause = digest(*[c for c in AIR.content if c != "segment_value"])
+    clause = [c for c in AIR.content if c != "segment_value"]
     lines = materialize(lines.withColumns(lacking).select("body_id", *AIR.content))
 
     connective = F.coalesce("and_or", F.lit("T"))
     rule = Window.partitionBy("body_id")
     so_far = rule.orderBy("seq")
+    alone = F.count("*").over(so_far.rangeBetween(0, 0)) == 1
     in_place = (connective != "I") | (F.count("*").over(so_far) == 1)
     steps = (
-        lines.groupBy("body_id", "seq")
-        .agg(
-            F.max("and_or").alias("and_or"),
-            (F.bool_and(_is_test_or_action()) & (F.min(clause) == F.max(clause))).alias("fits"),
-        )
-        .withColumn("fits", F.col("fits") & in_place & F.col("seq").isNotNull())
+        lines.groupBy("body_id", *clause)
+        .agg(F.bool_and(_is_test_or_action()).alias("fits"))
+        .withColumn("fits", F.col("fits") & alone & in_place & F.col("seq").isNotNull())
         .select(
             "body_id",
-            "seq",
+            *clause,
             F.bool_and("fits").over(rule).alias("readable"),
             F.bool_or(connective == "T").over(so_far).alias("consequence"),
             F.count_if(connective == "O").over(so_far).alias("alternative"),
         )
     )
-    return materialize(join_totals(lines, steps, ["body_id", "seq"]))
+    return Logic(lines, materialize(steps))
 
 
-def normal_terms(logic: DataFrame, options: DataFrame | None = None) -> DataFrame:
+def normal_terms(logic: Logic, options: DataFrame | None = None) -> DataFrame:
     """The terms, each a ``relation`` and a ``value``, of every alternative that can be satisfied.
 
-    ``one_list`` marks an alternative that only lists allowed values of a single option. Without
-    the ``options`` of ``as_value_lists``, an option can take any value and only numbers compare.
+    ``one_list`` marks an alternative that only lists allowed values of a single option. With the
+    ``options`` of ``as_value_lists``, a term's value is a block, of which it lists ``members``.
+    Without them, it is its only member, an option can take any value and only numbers compare.
     """
-    relation, point, low, high = map(F.col, ("relation", "point", "low", "high"))
-    tests = logic.where("readable AND def_rel IS NOT NULL")
+    tests = logic.steps.where("readable AND def_rel IS NOT NULL")
     if options is not None:
-        tests = as_value_lists(tests, options, _ALTERNATIVE)
-    mentions = materialize(_judged_mentions(tests))
-
-    has_room = F.when(F.col("lists") == 0, ~(low > high).eqNullSafe(True))
-    has_room = has_room.otherwise(F.col("kept") & (relation == "IN"))
-    fills_room = ((relation == "NOT IN") & (point == low) & (point == high)).eqNullSafe(True)
-    unsatisfiable = (
-        mentions.groupBy(*_CONSTRAINT)
-        .agg((F.bool_or(has_room) & ~F.bool_or(fills_room)).alias("possible"))
-        .where("NOT possible")
-    )
-    terms = mentions.where("kept").select(*_CONSTRAINT, "relation", "value")
-    terms = terms.join(unsatisfiable, _ALTERNATIVE, "left_anti")
-
-    option = F.struct("parent_segment")
-    one_list = F.bool_and(relation == "IN") & (F.min(option) == F.max(option))
-    return materialize(with_group_totals(terms, _ALTERNATIVE, one_list.alias("one_list")))
+        return _listed_terms(as_value_lists(tests, logic.lines, options, _ALTERNATIVE))
+    places = tests.select(*_ALTERNATIVE, "seq")
+    return _written_terms(logic.lines.join(places, ["body_id", "seq"]))
 
 
 def normal_alternatives(terms: DataFrame) -> DataFrame:
-    """The distinct alternatives of each rule's two parts, each as a digest ``choice``.
+    """The distinct alternatives of each rule's two parts: the ``members`` of a digest ``choice``.
 
-    A plain list becomes one alternative per value, so ``IN (a, b)`` equals ``EQ a or EQ b``.
+    A plain list becomes one alternative per value, so ``IN (a, b)`` equals ``EQ a or EQ b``. Any
+    other alternative is the only member of its choice.
     """
     return materialize(
-        terms.withColumn("term", digest("parent_segment", "relation", "value"))
+        terms.withColumn("bundled", F.expr("if(one_list, NULL, members)"))
+        .withColumn("term", digest("parent_segment", "relation", "value", "bundled"))
         .groupBy(*_ALTERNATIVE, F.when(F.col("one_list"), F.col("value")))
-        .agg(set_digest("term").alias("choice"))
-        .select("body_id", "consequence", "choice")
-        .distinct()
+        .agg(set_digest("term").alias("choice"), F.expr("max(if(one_list, members, 1)) AS members"))
+        .groupBy("body_id", "consequence", "choice")
+        .agg(F.bit_or("members").alias("members"))
     )
 
 
-def normal_forms(lines: DataFrame, alternatives: DataFrame) -> DataFrame:
+def normal_forms(steps: DataFrame, alternatives: DataFrame) -> DataFrame:
     """Per body its ``logic`` and its ``form``, which only sound bodies can share."""
     consequence, is_test = F.col("consequence"), F.col("def_rel").isNotNull()
-    written = lines.groupBy("body_id", "line_type", "readable").agg(
+    written = steps.groupBy("body_id", "line_type", "readable").agg(
         F.bool_or(is_test & ~consequence).alias("has_condition"),
         F.bool_or(is_test & consequence).alias("has_requirement"),
     )
     normal = (
-        alternatives.withColumn("member", digest("consequence", "choice"))
+        alternatives.withColumn("member", digest("consequence", "choice", "members"))
         .groupBy("body_id")
         .agg(
             set_digest("member").alias("choices"),
@@ -129,21 +131,20 @@ def normal_forms(lines: DataFrame, alternatives: DataFrame) -> DataFrame:
     form = F.when(F.col("logic") == "sound", as_hex(digest("line_type", "choices", "actions")))
     return (
         written.join(normal, "body_id", "left")
-        .join(action_digests(lines), "body_id", "left")
+        .join(action_digests(steps), "body_id", "left")
         .fillna(False)
         .withColumn("logic", logic)
-        .select("body_id", "line_type", "logic", F.coalesce(form, "body_id").alias("form"))
+        .withColumn("form", F.coalesce(form, F.col("body_id").cast("string")))
+        .select("body_id", "line_type", "logic", "form")
     )
 
 
-def action_digests(lines: DataFrame, *group: str) -> DataFrame:
+def action_digests(steps: DataFrame, *group: str) -> DataFrame:
     """Per readable body and ``group``, the digest of its ``actions`` in the order written."""
     action = ["parent_segment", *_ACTION_COLUMNS]
     step = F.rank().over(Window.partitionBy("body_id", *group).orderBy("seq"))
     return (
-        lines.where("readable AND def_rel IS NULL")
-        .select("body_id", "line_type", "seq", *action)
-        .distinct()
+        steps.where("readable AND def_rel IS NULL")
         .withColumn("step", step)
         .withColumn("action", digest("step", *action))
         .groupBy("body_id", *group)
@@ -162,6 +163,42 @@ def _is_test_or_action() -> Column:
     return (is_test | is_action).eqNullSafe(True)
 
 
+def _listed_terms(lists: DataFrame) -> DataFrame:
+    """Intersect the lists of each option. Like its steps, a rule's lists are one task's work."""
+    filled, option = F.col("members") != 0, F.col("parent_segment")
+    alternative = Window.partitionBy(*_ALTERNATIVE)
+    return materialize(
+        lists.repartition("body_id")
+        .groupBy(*_CONSTRAINT, "block")
+        .agg(F.bit_and("members").alias("members"))
+        .withColumn("possible", F.bool_or(filled).over(Window.partitionBy(*_CONSTRAINT)))
+        .withColumn("satisfiable", F.bool_and("possible").over(alternative))
+        .withColumn("one_list", F.min(option).over(alternative) == F.max(option).over(alternative))
+        .where(F.col("satisfiable") & filled)
+        .selectExpr(*_CONSTRAINT, "'IN' AS relation", "block AS value", "members", "one_list")
+    )
+
+
+def _written_terms(tests: DataFrame) -> DataFrame:
+    relation, point, low, high = map(F.col, ("relation", "point", "low", "high"))
+    mentions = materialize(_judged_mentions(tests))
+
+    has_room = F.when(F.col("lists") == 0, ~(low > high).eqNullSafe(True))
+    has_room = has_room.otherwise(F.col("kept") & (relation == "IN"))
+    fills_room = ((relation == "NOT IN") & (point == low) & (point == high)).eqNullSafe(True)
+    unsatisfiable = (
+        mentions.groupBy(*_CONSTRAINT)
+        .agg((F.bool_or(has_room) & ~F.bool_or(fills_room)).alias("possible"))
+        .where("NOT possible")
+    )
+    terms = mentions.where("kept").selectExpr(*_CONSTRAINT, "relation", "value", "1L AS members")
+    terms = terms.join(unsatisfiable, _ALTERNATIVE, "left_anti")
+
+    option = F.struct("parent_segment")
+    one_list = F.bool_and(relation == "IN") & (F.min(option) == F.max(option))
+    return materialize(with_group_totals(terms, _ALTERNATIVE, one_list.alias("one_list")))
+
+
 def _judged_mentions(tests: DataFrame) -> DataFrame:
     """Each value that an alternative's tests of one option mention, and whether it is ``kept``.
 

@@ -1,59 +1,103 @@
-"""Read the tests in rules against the values that each option can take."""
+"""Read the tests in rules against the values that each option can take.
+
+An option's values are numbered in order and cut into blocks of 64. A set of them is one row per
+``block``, with a bit for each of its ``members``, so ``NE x`` does not cost a row for every value.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
-from rulefold.operators.relational import union_all
+from rulefold.operators.relational import broadcast_if_small, union_all
 from rulefold.session import materialize
 
-_HOLDS = """CASE
-    WHEN def_rel IN ('EQ', 'IN') THEN named IS NOT NULL
-    WHEN def_rel IN ('NE', 'NOT IN') THEN named IS NULL
-    WHEN def_rel = 'GT' THEN rank > bound
-    WHEN def_rel = 'GE' THEN rank >= bound
-    WHEN def_rel = 'LT' THEN rank < bound
-    WHEN def_rel = 'LE' THEN rank <= bound
-END"""
-_DECIDABLE = "first_rank IS NOT NULL AND (bound IS NOT NULL OR def_rel NOT RLIKE '^[GL][TE]$')"
+BLOCK_VALUES = 64
+
+_VALUE = ["parent_segment", "option_value"]
+_TEST = ["body_id", "seq"]
+_DECIDABLE = "coalesce(ranked, 0) > 0 AND (below IS NOT NULL OR def_rel NOT RLIKE '^[GL][TE]$')"
 
 
-def as_value_lists(tests: DataFrame, options: DataFrame, place: Sequence[str]) -> DataFrame:
-    """Restate each test as ``IN`` the values of its option for which it holds.
+def as_value_lists(
+    tests: DataFrame, lines: DataFrame, options: DataFrame, place: Sequence[str]
+) -> DataFrame:
+    """Per test and ``block`` of its option, the ``members`` for which it holds; there may be none.
 
-    ``options`` lists each ``option_value`` of a ``parent_segment``, ascending by ``row_ord``, which
-    is the order that bounds go by. A test of something that is no option, or against a bound that
-    is no value, becomes a yes-or-no question that only the very same test shares. ``place`` names
-    the columns that, with ``seq``, say which test a line belongs to.
+    ``tests`` has one row per ``body_id`` and ``seq``, whose ``place`` columns are kept, and
+    ``lines`` the values that they name. ``options`` lists each ``option_value`` of a
+    ``parent_segment``, ascending by ``row_ord``, which is the order that bounds go by. A test of
+    something that is no option, or against a bound that is no value, becomes a yes-or-no question
+    that only the very same test shares.
     """
-    value, test = ["parent_segment", "option_value"], [*place, "seq", "parent_segment", "def_rel"]
-    values = options.dropna(subset=value).groupBy(*value).agg(F.min("row_ord").alias("rank"))
-    firsts = values.groupBy("parent_segment").agg(F.min("rank").alias("first_rank"))
-    operand = F.coalesce("select_value", "segment_value").alias("option_value")
-    operands = tests.select(*test, operand).distinct().withColumn("named", digest("option_value"))
-    clauses = materialize(
-        operands.join(values, value, "left")
-        .groupBy(*test)
-        .agg(set_digest("named").alias("operands"), F.max("rank").alias("bound"))
-        .join(firsts, "parent_segment", "left")
+    values = broadcast_if_small(materialize(_numbered_values(options)))
+    sizes = values.where("position = 0").select("parent_segment", "size", "ranked")
+
+    def looked_up(rows: DataFrame, operand: Column) -> DataFrame:
+        rows = rows.withColumn("option_value", operand).join(sizes, "parent_segment", "left")
+        return rows.join(values.drop("size", "ranked"), _VALUE, "left")
+
+    tests = looked_up(tests, F.col("select_value"))
+    operands = lines.where("def_rel IS NOT NULL")
+    operands = looked_up(operands, F.coalesce("select_value", "segment_value"))
+    named = (
+        operands.where("position IS NOT NULL")
+        .groupBy(*_TEST, F.expr(f"position div {BLOCK_VALUES}").alias("block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, position % {BLOCK_VALUES})) AS named"))
     )
-    # A test that holds for nothing must still list something: the first value, which it excludes.
-    relations = f"if({_HOLDS}, array('IN'), if(rank = first_rank, array('IN', 'NOT IN'), NULL))"
     lists = (
-        clauses.where(_DECIDABLE)
-        .join(values, "parent_segment")
-        .join(operands, [*test, "option_value"], "left")
-        .withColumn("def_rel", F.explode(F.expr(relations)))
+        tests.where(_DECIDABLE)
+        .withColumn("block", F.explode(F.expr(f"sequence(0L, (size - 1) div {BLOCK_VALUES})")))
+        .join(named, [*_TEST, "block"], "left")
+        .withColumn("members", _passing_members())
     )
-    questions = clauses.where(f"NOT ({_DECIDABLE})").withColumns(
-        {
-            "parent_segment": as_hex(digest("parent_segment", "def_rel", "operands")),
-            "def_rel": F.lit("IN"),
-            "option_value": F.lit("yes"),
-        }
+    questions = (
+        operands.where(f"NOT ({_DECIDABLE})")
+        .select(*_TEST, "option_value")
+        .distinct()
+        .withColumn("named", digest("option_value"))
+        .groupBy(*_TEST)
+        .agg(set_digest("named").alias("operands"))
+        .join(tests.where(f"NOT ({_DECIDABLE})"), _TEST)
+        .withColumn("parent_segment", as_hex(digest("parent_segment", "def_rel", "operands")))
+        .selectExpr("*", "0L AS block", "1L AS members")
     )
-    return union_all([lists, questions]).selectExpr(
-        *test, "string(NULL) AS select_value", "option_value AS segment_value"
+    return union_all(
+        rows.select(*place, "parent_segment", "block", "members") for rows in (lists, questions)
+    )
+
+
+def _numbered_values(options: DataFrame) -> DataFrame:
+    """Each value's ``position``, and how many values rank ``below`` it and ``through`` it.
+
+    Its option has ``size`` values, of which so many are ``ranked``.
+    """
+    option = Window.partitionBy("parent_segment")
+    rank = F.asc_nulls_last("rank")
+    so_far, has_rank = option.orderBy(rank), F.col("rank").isNotNull()
+    values = options.dropna(subset=_VALUE).groupBy(*_VALUE).agg(F.min("row_ord").alias("rank"))
+    return values.select(
+        *_VALUE,
+        (F.row_number().over(option.orderBy(rank, "option_value")) - 1).alias("position"),
+        F.when(has_rank, F.rank().over(so_far) - 1).alias("below"),
+        F.when(has_rank, F.count("*").over(so_far)).alias("through"),
+        F.count("*").over(option).alias("size"),
+        F.count("rank").over(option).alias("ranked"),
+    )
+
+
+def _passing_members() -> Column:
+    def first(count: str) -> Column:
+        here = f"int(greatest({count} - {BLOCK_VALUES} * block, 0))"
+        return F.expr(f"if({here} >= {BLOCK_VALUES}, -1L, ~shiftleft(-1L, {here}))")
+
+    relation, named = F.col("def_rel"), F.coalesce("named", F.lit(0))
+    return (
+        F.when(relation.isin("EQ", "IN"), named)
+        .when(relation.isin("NE", "NOT IN"), first("size").bitwiseXOR(named))
+        .when(relation == "GT", first("ranked").bitwiseXOR(first("through")))
+        .when(relation == "GE", first("ranked").bitwiseXOR(first("below")))
+        .when(relation == "LT", first("below"))
+        .when(relation == "LE", first("through"))
     )

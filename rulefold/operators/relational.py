@@ -1,5 +1,6 @@
 """Small relational idioms that the DataFrame API has no single call for."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +13,9 @@ MAX_BROADCAST_BYTES_SETTING = "spark.rulefold.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 _OVERHEAD_BYTES_PER_CELL = 32
 
+TASK_ROWS_SETTING = "spark.rulefold.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -42,6 +46,22 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def task_rows(rows: DataFrame) -> int:
+    """How many rows a task should hold at most, as set by ``spark.rulefold.taskRows``."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def partition_by_rows(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Shuffle by ``keys`` into enough tasks for a step that holds ``row_count`` rows in all.
+
+    Adaptive execution goes by compressed bytes and never adds tasks, so it cannot bound a sort.
+    """
+    tasks = math.ceil(row_count / task_rows(rows))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from rulefold.operators.normal_form import (
     normal_terms,
     read_logic,
 )
-from rulefold.operators.relational import with_group_totals
+from rulefold.operators.options import BLOCK_VALUES
+from rulefold.operators.relational import join_totals, never_broadcast, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.operators.squash import distinct_bodies
 from rulefold.session import materialize
@@ -28,15 +29,22 @@ def merge_by_logic(tables: RuleTables, options: DataFrame | None = None) -> Data
     their group. ``contradicted_items`` counts the items on which another rule contradicts this one.
     Given the values that the ``options`` can take, exclusions and bounds also match plain lists.
     """
-    instances = materialize(rule_instances(tables))
-    bodies = materialize(distinct_bodies(instances, tables.kind))
-    lines = read_logic(rule_lines(tables, bodies))
-    terms = normal_terms(lines, options)
+    instances = materialize(rule_instances(tables.counted))
+    # Every later row carries its body's id, so a short number stands in for the fingerprint.
+    bodies = materialize(
+        distinct_bodies(instances, tables.kind)
+        .withColumnRenamed("body_id", "fingerprint")
+        .withColumn("body_id", F.monotonically_increasing_id())
+    )
+    logic = read_logic(rule_lines(tables.counted, bodies))
+    terms = normal_terms(logic, options)
     alternatives = normal_alternatives(terms)
-    forms = normal_forms(lines, alternatives)
+    forms = normal_forms(logic.steps, alternatives)
 
-    clashes = _contradictions(instances, _demands(lines, terms), alternatives)
-    rules = materialize(bodies.drop("line_type").join(forms, "body_id"))
+    ids = never_broadcast(bodies.select("fingerprint", "body_id"))
+    instances = instances.withColumnRenamed("body_id", "fingerprint").join(ids, "fingerprint")
+    clashes = _contradictions(instances, _demands(logic.steps, terms), alternatives)
+    rules = materialize(bodies.drop("line_type", "fingerprint").join(forms, "body_id"))
     standing = F.struct(-F.col("number_of_appearances"), "item_number", "rule_no")
     return (
         with_group_totals(
@@ -64,8 +72,8 @@ def merge_by_logic(tables: RuleTables, options: DataFrame | None = None) -> Data
     )
 
 
-def _demands(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """What each rule insists on: per ``subject``, every ``outcome`` that it would accept.
+def _demands(steps: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each rule insists on: per ``subject``, the ``accepted`` members of every ``outcome``.
 
     A consequence without alternatives demands one of the listed values of an option. An action
     demands its own way of treating a named component.
@@ -78,10 +86,12 @@ def _demands(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
     options = required.where("relation = 'IN'").join(unambiguous, "body_id", "left_semi")
     subject = ["line_type", "second_item_number"]
-    components = action_digests(lines.where("second_item_number IS NOT NULL"), *subject)
-    return options.select(
-        "body_id", digest("parent_segment").alias("subject"), digest("value").alias("outcome")
-    ).union(components.select("body_id", digest(*subject), "actions"))
+    components = action_digests(steps.where("second_item_number IS NOT NULL"), *subject)
+    return (
+        options.select("body_id", digest("parent_segment"), digest("value"), "members")
+        .union(components.select("body_id", digest(*subject), "actions", F.lit(1)))
+        .toDF("body_id", "subject", "outcome", "accepted")
+    )
 
 
 def _contradictions(instances: DataFrame, demands: DataFrame, alternatives: DataFrame) -> DataFrame:
@@ -89,27 +99,38 @@ def _contradictions(instances: DataFrame, demands: DataFrame, alternatives: Data
 
     Rules of one item contradict each other if one choice triggers them all and they accept no
     common outcome for a subject. Such groups are found by counting; no pairs of rules are formed.
+    The members of a choice are only spelled out where an item has it twice for one subject.
     """
     demands = materialize(demands)
-    situation = ["item_number", "choice", "subject"]
+    situation = ["item_number", "choice", "member", "subject"]
     stances = alternatives.where("NOT consequence").join(
         demands.select("body_id", "subject").distinct(), "body_id"
     )
-    contested = stances.groupBy("choice", "subject").count().where("count > 1")
-    held = (
+    held = materialize(
         instances.groupBy("item_number", "body_id")
         .agg(F.min("rule_no").alias("rule_no"))
-        .join(stances.join(contested, ["choice", "subject"], "left_semi"), "body_id")
+        .join(stances, "body_id")
+    ).withColumn("topic", F.xxhash64("item_number", "choice", "subject"))
+    contested = held.groupBy("topic").count().where("count > 1")
+    triggered = (
+        join_totals(held, contested, ["topic"], "left_semi")
+        .withColumn("member", F.explode(F.lit(list(range(BLOCK_VALUES)))))
+        .where("getbit(members, member) = 1")
+        .select("body_id", "rule_no", *situation)
     )
     rivals = with_group_totals(
-        materialize(held),
+        materialize(triggered),
         situation,
         F.count("*").alias("rules"),
         F.min("rule_no").alias("lowest"),
         F.max("rule_no").alias("highest"),
     ).where("rules > 1")
-    accepted = rivals.join(demands, ["body_id", "subject"]).groupBy(*situation, "rules", "outcome")
-    settled = accepted.count().where("count = rules")
+    settled = (
+        rivals.join(demands, ["body_id", "subject"])
+        .groupBy(*situation, "rules", "outcome")
+        .agg(F.count("*").alias("count"), F.bit_and("accepted").alias("accepted"))
+        .where("count = rules AND accepted != 0")
+    )
     other = F.expr("if(rule_no = lowest, highest, lowest)").alias("other")
     return (
         rivals.join(settled, situation, "left_anti")
