@@ -13,10 +13,20 @@ from rulefold.functions.text import decimal_value, empty_to_null, quoted, withou
 from rulefold.learning.evaluation import TEST, held_out
 from rulefold.learning.fields import amounts_and_codes
 from rulefold.operators.items import ItemTable
+from rulefold.operators.relational import (
+    broadcast_if_small,
+    max_broadcast_bytes,
+    never_broadcast,
+    partition_by_rows,
+    union_all,
+)
 from rulefold.session import materialize
 
 # The smoothing is chosen among these, on a sixth of the training items.
 _SMOOTHINGS = (0.01, 0.1, 1.0)
+# Weights are whole billionths: their sums do not depend on the order of rows, so neither do ties.
+_WEIGHT_SCALE = 10**9
+_SIGN_BYTES = "96 + 2 * octet_length(string(sign)) + 16 * size(labels)"
 
 
 def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
@@ -33,6 +43,7 @@ def suggest_families(rules: DataFrame, members: DataFrame) -> DataFrame:
         ],
     ]
     lines = rules.select("item_number", F.array(*signs).alias("signs")).dropna()
+    lines = partition_by_rows(lines, ["item_number"], rules.count() * len(signs))
     families = members.groupBy("item_number").agg(
         F.min("family").alias("known"), F.count("*").alias("families")
     )
@@ -86,47 +97,103 @@ def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
             "item_number",
             "item_role",
             F.col("known").alias(f"known_{noun}"),
-            F.coalesce("predicted", F.lit(label)).alias(f"predicted_{noun}"),
-            F.coalesce("confidence", F.lit(share)).alias("confidence"),
+            F.coalesce("predicted_0", F.lit(label)).alias(f"predicted_{noun}"),
+            F.coalesce("confidence_0", F.lit(share)).alias("confidence"),
         )
     )
 
 
 def _best_smoothing(training: DataFrame) -> float:
     trial = _predict(training.where(~held_out(6)), training.where(held_out(6)), _SMOOTHINGS)
-    hits = dict(trial.where("predicted = known").groupBy("smoothing").count().collect())
-    return max(_SMOOTHINGS, key=lambda smoothing: hits.get(smoothing, 0))
+    right = [f"count_if(predicted_{i} = known)" for i in range(len(_SMOOTHINGS))]
+    hits = dict(zip(_SMOOTHINGS, trial.selectExpr(*right).first()))
+    return max(_SMOOTHINGS, key=hits.get)
 
 
 def _predict(training: DataFrame, asked: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-    """Per item and ``smoothing``, the likeliest of the labels that it shares a sign with."""
-    counts = training.dropna().groupBy("sign", F.col("known").alias("predicted")).count()
-    counts = materialize(counts)
-    vocabulary = counts.select("sign").distinct().count()
-    sizes = asked.join(counts, "sign", "left_semi").groupBy("item_number").count()
-    # Sums of decimals do not depend on the order of the rows, so neither do ties.
-    supports = ", ".join(
-        f"{s}D, sum(CAST(ln(1 + count / {s}D) AS decimal(18, 9)))" for s in smoothings
+    """Per item, the likeliest of the labels that it shares a sign with.
+
+    The i-th smoothing gives ``predicted_<i>`` and ``confidence_<i>``. An item is only paired with
+    labels once all of its signs are in one task, so those pairs are never shuffled.
+    """
+    sizes = materialize(_label_sizes(training).withColumn("label", F.monotonically_increasing_id()))
+    label_count, items = sizes.selectExpr("count(*)", "coalesce(sum(items), 0)").first()
+    sizes = broadcast_if_small(sizes)
+    model = materialize(
+        training.dropna()
+        .groupBy("sign", F.col("known").alias("predicted"))
+        .count()
+        .join(sizes, "predicted")
+        .groupBy("sign")
+        .agg(F.expr("collect_list(struct(label, count)) AS seen"), F.sum("count").alias("uses"))
+        .selectExpr("sign", "uses", "seen.label AS labels", "seen.count AS counts")
     )
-    unseen = f"ln(smoothing / (signs + smoothing * {vocabulary}))"
-    case = ["item_number", "known", "smoothing"]
+    totals = "count(*)", "coalesce(sum(uses), 1)", "coalesce(sum(double(uses) * size(labels)), 0)"
+    vocabulary, uses, pairs = model.selectExpr(*totals).first()
+    rows_per_sign = max(1, min(pairs, items * label_count) / uses)
+
+    weights, supports, fits, verdicts = [], [], {}, []
+    for i, s in enumerate(smoothings):
+        weight = f"CAST(ln(1 + count / {s}D) AS decimal(18, 9))"
+        weights.append(f"bigint({weight} * {_WEIGHT_SCALE}) AS weight_{i}")
+        supports.append(F.expr(f"sum(weight_{i}) / {_WEIGHT_SCALE} AS support_{i}"))
+        unseen = f"ln({s}D / (signs + {s}D * {vocabulary}))"
+        fits[f"fit_{i}"] = F.expr(f"ln(items) + own_signs * {unseen} + support_{i}")
+        verdicts.append(F.expr(f"min(struct(-fit_{i}, predicted)).predicted AS predicted_{i}"))
+        verdicts.append(F.expr(f"round(1 / sum(exp(fit_{i} - top_fit_{i})), 9) AS confidence_{i}"))
+    # There are fewer distinct counts than the square root of twice their sum.
+    weights = model.selectExpr("explode(counts) AS count").distinct().selectExpr("*", *weights)
+    item = Window.partitionBy("item_number", "known")
     return (
-        asked.join(counts, "sign")
-        .groupBy("item_number", "known", "predicted")
-        .agg(F.expr(f"map({supports}) AS supports"))
-        .join(_label_sizes(training), "predicted")
-        .join(sizes, "item_number")
-        .selectExpr("*", "explode(supports) AS (smoothing, support)")
-        .withColumn("fit", F.expr(f"ln(items) + count * {unseen} + support"))
-        .withColumn("behind", F.max("fit").over(Window.partitionBy(*case)) - F.col("fit"))
-        .groupBy(*case)
-        .agg(
-            F.expr("min(struct(behind, predicted)).predicted AS predicted"),
-            F.expr("round(1 / sum(exp(-behind)), 9) AS confidence"),
-        )
+        _votes(asked, model, asked.count() * rows_per_sign)
+        .join(F.broadcast(weights), "count")
+        .groupBy("item_number", "known", "own_signs", "label")
+        .agg(*supports)
+        .join(sizes, "label")
+        .withColumns(fits)
+        .withColumns({f"top_{fit}": F.max(fit).over(item) for fit in fits})
+        .groupBy("item_number", "known")
+        .agg(*verdicts)
     )
 
 
+def _votes(asked: DataFrame, model: DataFrame, pair_count: float) -> DataFrame:
+    """Each ``label`` and ``count`` of each of an item's ``own_signs``, partitioned by item.
+
+    The most used signs, which have the most labels, are looked up after the shuffle in a broadcast
+    part of the model. All others bring their labels with them.
+    """
+    is_common = F.col("uses") >= _least_broadcast_uses(model)
+    common = model.where(is_common).selectExpr("sign", "struct(labels, counts) AS common")
+    rare = model.where(~is_common).selectExpr("sign", "struct(labels, counts) AS rare")
+    common_signs = F.broadcast(common.select("sign"))
+    signs = [
+        asked.join(common_signs, "sign", "left_semi"),
+        asked.join(common_signs, "sign", "left_anti").join(never_broadcast(rare), "sign"),
+    ]
+    item = ["item_number", "known"]
+    votes = "inline(arrays_zip(seen.labels, seen.counts)) AS (label, count)"
+    return (
+        partition_by_rows(union_all(signs), ["item_number"], pair_count)
+        .withColumn("own_signs", F.count("*").over(Window.partitionBy(*item)))
+        .join(F.broadcast(common), "sign", "left")
+        .withColumn("seen", F.coalesce("common", "rare"))
+        .selectExpr(*item, "own_signs", votes)
+    )
+
+
+def _least_broadcast_uses(model: DataFrame) -> int:
+    """The signs with this many uses or more fit a broadcast. One row per doubling is collected."""
+    level = F.expr("length(bin(uses))")
+    levels = model.groupBy(level).agg(F.expr(f"sum({_SIGN_BYTES})")).collect()
+    room = max_broadcast_bytes(model)
+    for bits, size in sorted(levels, reverse=True):
+        room -= size
+        if room < 0:
+            return 1 << bits
+    return 0
+
+
 def _label_sizes(training: DataFrame) -> DataFrame:
     return training.groupBy(F.col("known").alias("predicted")).agg(
         F.countDistinct("item_number").alias("items"), F.count("sign").alias("signs")

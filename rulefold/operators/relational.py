@@ -34,11 +34,14 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a stored table measures no more than ``spark.rulefold.maxBroadcastBytes``."""
-    conf = keys.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
     cells = [f"coalesce(octet_length(string({quoted(c)})), 0)" for c in keys.columns]
     row_bytes = F.expr(" + ".join(cells)) + _OVERHEAD_BYTES_PER_CELL * len(cells)
-    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(keys)
+
+
+def max_broadcast_bytes(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    return int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
