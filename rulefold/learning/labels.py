@@ -69,20 +69,23 @@ def suggest_classes(items: ItemTable) -> DataFrame:
         empty_to_null(F.col("commodity_class")).alias("known"),
         F.concat(*map(word_signs, texts), F.array(*exact, *sizes)).alias("signs"),
     )
-    return suggest_labels(examples, "class")
+    return suggest_labels(examples, "class", one_row_each=True)
 
 
-def suggest_labels(examples: DataFrame, noun: str) -> DataFrame:
+def suggest_labels(examples: DataFrame, noun: str, one_row_each: bool = False) -> DataFrame:
     """Learn the ``known`` label from the ``signs`` of three quarters of the labelled items.
 
     An item's signs may be spread over several rows. Returns the other items, with ``item_role``
     ``test`` or ``unlabelled``, ``known_<noun>``, ``predicted_<noun>`` and ``confidence``; none if
     there is nothing to learn from. An item without any known sign gets the commonest label.
+
+    If items have ``one_row_each``, repeated signs are dropped row by row, without a table of all.
     """
     role = F.when(F.col("known").isNull(), "unlabelled").when(held_out(4), TEST).otherwise("train")
     item = ["item_number", "item_role", "known"]
-    signs = examples.withColumn("item_role", role).select(*item, F.explode_outer("signs"))
-    signs = materialize(signs.toDF(*item, "sign").distinct())
+    sign = F.explode_outer(F.array_distinct("signs")).alias("sign")
+    signs = examples.withColumn("item_role", role).select(*item, sign)
+    signs = materialize(signs if one_row_each else signs.distinct())
     training, asked = signs.where("item_role = 'train'"), signs.where("item_role != 'train'")
 
     commonest = "min(struct(-items, predicted)).predicted", "max(items) / sum(items)"
