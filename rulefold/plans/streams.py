@@ -9,6 +9,7 @@ from rulefold.model import AIR, CSER, MASTER, SAR100, RuleKind
 from rulefold.operators.families import family_members, requested_families
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.operators.squash import item_count, rule_summary
+from rulefold.session import materialize
 from rulefold.sinks.target import Target
 from rulefold.sources.tables import as_item_table, read_catalog, read_file_table, read_table
 from rulefold.streaming import items, rules
@@ -25,7 +26,10 @@ def stream_squash_workbooks(
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).fillna(0).first()
     in_arrival_order = F.expr(f"(delivery_id - {first}) div {(last - first) // REPLAY_BATCHES + 1}")
     replay([deliveries], lambda stream: squash_arriving_deliveries(stream, store), in_arrival_order)
-    return rule_summary(saved_lines(store), ["folder", "workbook"]).select(
+    # The summary reads the lines twice, and opening a file per sheet is most of that work.
+    rule = ["folder", "workbook", "sheet", "rule_id", "first_part", "part_numbers"]
+    lines = materialize(saved_lines(store).select(*rule, "number_of_appearances", "line_no"))
+    return rule_summary(lines, ["folder", "workbook"]).select(
         "folder",
         "workbook",
         "sheet",
