@@ -47,6 +47,7 @@ def squash_to_membership(
     on ``rule_id`` gives back every instance's lines. With ``members``, each family is squashed
     alone and both tables have its name. Returns the membership.
     """
+    tables = tables.counted
     membership = rule_membership(tables, members)
     firsts = membership.where("instance_no = rule_id")
     rule = [*squash_groups(membership, tables), "rule_id"]

@@ -1,7 +1,7 @@
 """Small relational idioms that the DataFrame API has no single call for."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,32 @@ def max_broadcast_bytes(rows: DataFrame) -> int:
     return int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps exactly the rows whose key is in a stored table of ``keys``.
+
+    If these are too many to broadcast, a bitmap of their hashes that does fit drops most other
+    rows before the shuffle.
+    """
+    if fits_broadcast(keys):
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    # As text, a key hashes alike in tables that store it as numbers of different widths.
+    code = F.xxhash64(*[F.col(quoted(c)).cast("string") for c in keys.columns])
+    words = max(1, max_broadcast_bytes(keys) // (2 * _OVERHEAD_BYTES_PER_CELL))
+    place = {
+        "_word": F.pmod(F.shiftright(code, 6), F.lit(words)),
+        "_bit": code.bitwiseAND(63).cast("int"),
+    }
+    bits = F.expr("bit_or(shiftleft(1L, _bit)) AS _bits")
+    bitmap = F.broadcast(keys.withColumns(place).groupBy("_word").agg(bits))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        likely = rows.withColumns(place).join(bitmap, "_word").where("getbit(_bits, _bit) = 1")
+        # The optimizer would move a semi join below the bitmap.
+        return likely.drop(*place, "_bits").join(never_broadcast(keys.distinct()), keys.columns)
+
+    return keep
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is as large as the input, however small Spark estimates it to be."""
     return rows.hint("merge")

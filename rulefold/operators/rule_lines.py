@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.model import RuleKind, require_columns
 from rulefold.operators.ordering import with_ordinal, with_window_ordinal
-from rulefold.operators.relational import (
-    broadcast_if_small,
-    join_null_safe,
-    partition_by_rows,
-    union_all,
-)
+from rulefold.operators.relational import join_null_safe, key_filter, partition_by_rows, union_all
 from rulefold.operators.skew import heavy_groups, heavy_keys, spread_join
 from rulefold.session import materialize
 
@@ -221,7 +216,7 @@ def _numbered_lines(
         own = tables.subset(pick)
         if instances is not None:
             wanted = materialize(pick(instances)) if oversized else instances
-            own = own.matching(broadcast_if_small(wanted.select(*key)), key)
+            own = own.subset(key_filter(wanted.select(*key)))
         if oversized or tables.row_count is None or tables.values is None:
             lines = _joined(own, tables.heavy_lines if oversized else None)
         else:

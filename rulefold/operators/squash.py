@@ -11,10 +11,13 @@ from rulefold.operators.ordering import (
     with_running_totals,
     with_window_ordinal,
 )
-from rulefold.operators.relational import with_group_totals
+from rulefold.operators.relational import join_totals, never_broadcast, union_all, with_group_totals
 from rulefold.operators.rule_lines import RuleTables, rule_instances, rule_lines
 from rulefold.session import materialize
 
+# How many neighbouring lines of an instance travel together when they are audited.
+_AUDIT_BLOCK_LINES = 32
+
 
 def squash(tables: RuleTables, members: DataFrame | None = None) -> DataFrame:
     """One row per line of each distinct rule, with ``rule_id``, ``line_no`` and the rule's users.
@@ -149,20 +152,31 @@ def audit_squash(tables: RuleTables, rules: DataFrame, membership: DataFrame) ->
 
     ``rules`` has the lines of each ``rule_id`` and ``membership`` the ``rule_id`` of each instance.
     Per item, this counts the input's lines and those that the two tables do not give back exactly.
+    Lines are shuffled in blocks, because neighbours repeat most of their cells and compress well.
     """
-    place = [*tables.kind.key, "line_no"]
-    cells = F.struct(*[c for c in tables.content if c not in place])
-    stored = rules.select("rule_id", "line_no", cells.alias("rebuilt"))
+    key = list(tables.kind.key)
+    cells = F.struct(*[c for c in tables.content if c not in key])
+    block = F.expr(f"line_no div {_AUDIT_BLOCK_LINES}").alias("block")
+    stored = rules.select("rule_id", block, "line_no", cells)
+    stored = stored.toDF("stored_id", "stored_block", "stored_no", "rebuilt")
+    # Written as an equality, the line number would become part of the shuffle key.
+    same_line = F.expr("rule_id = stored_id AND block = stored_block AND line_no - stored_no = 0")
+    compared = (
+        rule_lines(tables.counted)
+        .join(never_broadcast(membership.select(*key, "rule_id")), key, "left")
+        .select("item_number", "rule_id", block, "line_no", cells.alias("given"))
+        .join(never_broadcast(stored), same_line, "left")
+        .selectExpr("item_number", "rebuilt IS NOT NULL AS found", "given != rebuilt AS altered")
+    )
+    promised = join_totals(membership, rules.groupBy("rule_id").count(), ["rule_id"])
     return (
-        rule_lines(tables)
-        .select(*place, cells.alias("given"))
-        .join(membership.join(stored, "rule_id"), place, "full")
+        union_all([compared, promised.selectExpr("item_number", "count AS stored_lines")])
         .groupBy("item_number")
         .agg(
-            F.count("given").alias("line_count"),
-            F.expr("count_if(rebuilt IS NULL) AS lost_lines"),
-            F.expr("count_if(given IS NULL) AS invented_lines"),
-            F.expr("count_if(given != rebuilt) AS altered_lines"),
+            F.count("found").alias("line_count"),
+            F.expr("count_if(NOT found) AS lost_lines"),
+            F.expr("coalesce(sum(stored_lines), 0) - count_if(found) AS invented_lines"),
+            F.count_if("altered").alias("altered_lines"),
         )
     )
 
