@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
 from rulefold.operators.items import ItemTable
+from rulefold.operators.relational import never_broadcast
 from rulefold.session import materialize
 from rulefold.sinks.target import Table, Target
 
@@ -53,4 +54,4 @@ def merge_items(leader: ItemTable, target: Target) -> DataFrame:
     ).where("old_value IS DISTINCT FROM new_value")
     upserts = changed.select("item_number", "new.*").select(*map(quoted, stored.columns))
     target.commit({"items": Table(upserts, key=["item_number"]), "change_log": Table(log)})
-    return target.read("items").join(merged.drop("pair"), "item_number")
+    return target.read("items").join(never_broadcast(merged.drop("pair")), "item_number")

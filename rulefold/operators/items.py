@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
 from rulefold.model import OBSOLETE, require_columns
-from rulefold.operators.relational import latest_per_key, union_tagged
+from rulefold.operators.relational import latest_per_key, partition_by_rows, task_rows, union_tagged
+from rulefold.operators.skew import heavy_keys
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,16 @@ class ItemTable:
         return self.rows.where(F.col("stocking_type_code") != OBSOLETE)
 
     def active(self, *more: Column) -> DataFrame:
-        """Each item's active record: the last of its rows that is not obsolete."""
-        return latest_per_key(self.live_rows(), ["item_number"], "row_ord", *more)
+        """Each item's active record: the last of its rows that is not obsolete.
+
+        Picking it sorts the rows, so a large table is first dealt over tasks of bounded size. Only
+        if one item has too many rows for a task are they reduced where they are read.
+        """
+        rows, key = self.live_rows(), ["item_number"]
+        size = 0 if rows.isStreaming else self.rows.count()
+        if size > task_rows(rows) and heavy_keys([rows], key) is None:
+            rows = partition_by_rows(rows, key, size)
+        return latest_per_key(rows, key, "row_ord", *more)
 
     def head(self, rows: int) -> ItemTable:
         """The first rows in input order, for trying a comparison out."""

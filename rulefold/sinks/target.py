@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from rulefold.folder import Folder
 from rulefold.functions.text import quoted
-from rulefold.operators.relational import latest_per_key
+from rulefold.operators.relational import latest_per_key, partition_by_rows, task_rows
 from rulefold.session import map_concurrently, scratch_folder
 from rulefold.sinks import buckets
 from rulefold.sinks.files import (
@@ -34,6 +34,8 @@ DELETED = "_deleted"
 
 # What is taken to hold for a table whose log entry does not say.
 _OLDER_ENTRY = {"bucket_by": [], "buckets": 1, "folds": [], "bytes": 0}
+# About the least that a row with a key of its own takes; small tables are not worth counting.
+_KEYED_ROW_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,12 @@ class Target:
             rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
         if layout.folders:
             rows = rows.drop("run", *layout.folder_columns)
-        return latest_per_key(rows, spec["key"], RUN_NO) if spec["key"] and len(runs) > 1 else rows
+        if not spec["key"] or len(runs) == 1:
+            return rows
+        # A key comes once in a run, so sorting whole files before the shuffle would reduce nothing.
+        if sum(run["tables"][name]["bytes"] for run in runs) > _KEYED_ROW_BYTES * task_rows(rows):
+            rows = partition_by_rows(rows, spec["key"], rows.count())
+        return latest_per_key(rows, spec["key"], RUN_NO)
 
     def _write(self, name: str, table: Table, number: int) -> dict:
         rows, path = table.rows, self.path_of(name, number)
