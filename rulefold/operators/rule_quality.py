@@ -1,10 +1,19 @@
 """Find the rule and value rows that squashing would silently drop, multiply or distort."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulefold.operators.relational import join_null_safe, join_totals, never_broadcast
+from rulefold.functions.text import quoted
+from rulefold.operators.relational import (
+    join_null_safe,
+    join_totals,
+    never_broadcast,
+    partition_by_rows,
+    union_all,
+)
 from rulefold.operators.rule_lines import RuleTables
+from rulefold.operators.skew import heavy_keys
+from rulefold.session import materialize
 
 
 def flagged_rows(tables: RuleTables) -> dict[str, DataFrame]:
@@ -13,26 +22,72 @@ def flagged_rows(tables: RuleTables) -> dict[str, DataFrame]:
     Any row can have ``null_key``, ``null_seq`` and ``fractional_seq``. A rule row can be a
     ``repeated_line``, and a value row a ``repeated_value`` or an ``orphan_value``.
     """
+    key = tables.instance_key
+    heavy = heavy_keys(list(tables.by_name.values()), key)
+    if heavy is None:
+        return _flagged_by_instance(tables.counted)
+    usual = tables.counted.subset(lambda rows: join_null_safe(rows, heavy, key, "left_anti"))
+    oversized = tables.subset(lambda rows: join_null_safe(rows, heavy, key, "left_semi"))
+    parts = _flagged_by_instance(usual), _flagged_by_joins(oversized)
+    return {name: union_all(part[name] for part in parts) for name in tables.by_name}
+
+
+def _flagged_by_instance(tables: RuleTables) -> dict[str, DataFrame]:
+    """Bring each instance's rows of both tables together in one shuffle, and judge them there."""
     line_key = tables.line_key
-    general = {
-        "null_key": F.expr(" OR ".join(f"{c} IS NULL" for c in tables.kind.key)),
-        "null_seq": F.col("seq").isNull(),
-        "fractional_seq": F.col("seq") != F.rint("seq"),
+
+    def packed(name: str, rows: DataFrame) -> DataFrame:
+        rest = F.struct(*[quoted(c) for c in rows.columns if c not in line_key])
+        return rows.select(*line_key, rest.alias(name))
+
+    rows = union_all(packed(name, rows) for name, rows in tables.by_name.items())
+    values_table = tables.kind.values_table
+    listed = F.lit("") if tables.values is None else F.col(values_table)["segment_value"]
+    copies = Window.partitionBy(*line_key, "_is_value", "_listed")
+    judged = (
+        partition_by_rows(rows, tables.instance_key, tables.row_count)
+        .withColumn("row_ord", F.coalesce(*[F.col(name)["row_ord"] for name in tables.by_name]))
+        .withColumns({"_is_value": F.isnull(tables.kind.rules_table), "_listed": listed})
+        .withColumn("_first_copy", F.min("row_ord").over(copies))
+        .withColumn("_has_line", F.bool_or(~F.col("_is_value")).over(Window.partitionBy(*line_key)))
+    )
+    checks = _checks(tables, F.col("_is_value"), F.col("_has_line"))
+    flagged = materialize(_failing(judged, checks, rows.columns))
+    return {
+        name: flagged.where(F.col(name).isNotNull())
+        .select(*line_key, f"{name}.*", "problems")
+        .select(*map(quoted, rows.columns), "problems")
+        for name, rows in tables.by_name.items()
     }
-    repeated = F.col("row_ord") > F.col("_first_copy")
 
+
+def _flagged_by_joins(tables: RuleTables) -> dict[str, DataFrame]:
+    """The same for instances of any size, at the price of several shuffles."""
+    line_key = tables.line_key
     rules = _with_first_copy(tables.rules, line_key)
-    checks = general | {"repeated_line": repeated}
+    checks = _checks(tables, F.lit(False), F.lit(True))
     flagged = {tables.kind.rules_table: _failing(rules, checks, tables.rules.columns)}
     if tables.values is not None:
         lines = tables.rules.select(*line_key, F.lit(True).alias("_has_line")).distinct()
         values = _with_first_copy(tables.values, [*line_key, "segment_value"])
         values = join_null_safe(values, never_broadcast(lines), line_key, "left")
-        checks = general | {"repeated_value": repeated, "orphan_value": F.isnull("_has_line")}
+        checks = _checks(tables, F.lit(True), F.isnotnull("_has_line"))
         flagged[tables.kind.values_table] = _failing(values, checks, tables.values.columns)
     return flagged
 
 
+def _checks(tables: RuleTables, is_value: Column, has_line: Column) -> dict[str, Column]:
+    repeated = F.col("row_ord") > F.col("_first_copy")
+    return {
+        "null_key": F.expr(" OR ".join(f"{c} IS NULL" for c in tables.kind.key)),
+        "null_seq": F.col("seq").isNull(),
+        "fractional_seq": F.col("seq") != F.rint("seq"),
+        "repeated_line": repeated & ~is_value,
+        "repeated_value": repeated & is_value,
+        "orphan_value": ~has_line,
+    }
+
+
 def _with_first_copy(rows: DataFrame, key: list[str]) -> DataFrame:
     """On the rows of a repeated key, ``_first_copy`` is their lowest ``row_ord``."""
     copies = rows.groupBy(*key).agg(F.min("row_ord").alias("_first_copy"), F.count("*").alias("n"))
