@@ -14,7 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from rulefold.jobs.families import FAMILY_SHEET
 from rulefold.model import RULES_SHEET, VALUES_SHEET, RuleKind
 from rulefold.operators.families import assign_families
-from rulefold.operators.relational import join_null_safe, never_broadcast, union_all, union_tagged
+from rulefold.operators.relational import (
+    broadcast_if_small,
+    fits_broadcast,
+    join_null_safe,
+    never_broadcast,
+    union_all,
+    union_tagged,
+)
 from rulefold.operators.rule_lines import RuleTables, rule_instances
 from rulefold.operators.squash import first_instance
 from rulefold.session import materialize
@@ -49,22 +56,24 @@ def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
 
     def tables_of(batch: RuleTables) -> dict[str, Table]:
         touched = materialize(batch.all_rows(*key).distinct())
-
-        def history(name: str, like: DataFrame, on: list[str]) -> DataFrame:
-            return target.read(name, like=like, near=touched).join(touched, on, "left_semi")
-
-        whole = [history(name, rows, key).unionByName(rows) for name, rows in batch.by_name.items()]
-        moved = materialize(rule_instances(RuleTables(kind, *whole)).withColumn("now", F.lit(True)))
-        instances = moved.drop("now")
+        items = broadcast_if_small(materialize(touched.select(*by_item).distinct()))
+        instances = materialize(_touched_instances(batch, touched, target))
+        moved = instances.withColumn("now", F.lit(True))
         before = (
-            history("instances", instances, by_item)
-            .join(moved.select(*key, "now"), key, "left")
-            .withColumns({"now": F.isnull("now"), "before": F.lit(True)})
+            target.read("instances", like=instances, near=touched)
+            .join(items, by_item, "left_semi")
+            .join(instances.selectExpr(*key, "body_id AS new_id"), key, "left")
+            .selectExpr(
+                *instances.columns,
+                "new_id IS NULL AS now",
+                "true AS before",
+                "new_id != body_id AS has_left",
+            )
         )
-        changes = materialize(union_all([before, moved]))
-        left = changes.where("NOT now").join(moved, [*key, *by_body], "left_anti")
+        changes = union_all([materialize(before), moved])
+        left = changes.where("has_left")
         holders = union_all([left, moved]).select(*by_body, *key, F.expr(f"NOT now AS {DELETED}"))
-        counts = _new_counts(changes, kind, target)
+        counts = _new_counts(changes, items, kind, target)
         return {
             **{name: Table(rows, bucket_by=by_item) for name, rows in batch.by_name.items()},
             "instances": Table(instances, key=key, bucket_by=by_item),
@@ -131,8 +140,27 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
     )
 
 
-def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame:
-    """The ``rule_counts`` of the bodies that a batch's items held ``before`` or hold ``now``."""
+def _touched_instances(batch: RuleTables, touched: DataFrame, target: Target) -> DataFrame:
+    """Fingerprint the ``touched`` instances, from their stored rows and those of the batch.
+
+    If their keys are too many to broadcast, picking their rows would be a shuffle of its own. All
+    instances in their buckets are then fingerprinted, and the touched ones picked afterwards.
+    """
+    key, few = list(batch.kind.key), fits_broadcast(touched)
+
+    def with_history(name: str, rows: DataFrame) -> DataFrame:
+        history = target.read(name, like=rows, near=touched)
+        if few:
+            history = history.join(F.broadcast(touched), key, "left_semi")
+        return history.unionByName(rows)
+
+    whole = RuleTables(batch.kind, *[with_history(*table) for table in batch.by_name.items()])
+    instances = rule_instances(whole.counted)
+    return instances if few else instances.join(never_broadcast(touched), key, "left_semi")
+
+
+def _new_counts(changes: DataFrame, items: DataFrame, kind: RuleKind, target: Target) -> DataFrame:
+    """The ``rule_counts`` of the bodies that the ``items`` held ``before`` or hold ``now``."""
     instance = F.struct(*kind.key)
     shifts = materialize(
         changes.groupBy("body_id", "line_count", "item_number")
@@ -146,6 +174,7 @@ def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame
             F.expr("sum(has - had) AS number_of_appearances"),
             F.expr("count_if(has > 0) - count_if(had > 0) AS item_count"),
             F.min("lowest").alias("lowest"),
+            F.sum("had").alias("had"),
         )
     )
     counts = ["line_count", "number_of_appearances", "item_count"]
@@ -154,23 +183,24 @@ def _new_counts(changes: DataFrame, kind: RuleKind, target: Target) -> DataFrame
         return rows.select("*", "lowest.*").select("body_id", *first_instance(kind), *counts)
 
     # A stored first instance stands, unless its item is in the batch and so speaks for itself.
-    items = changes.selectExpr("item_number", "true AS in_batch").distinct()
+    items = items.withColumn("in_batch", F.lit(True))
     stored = materialize(
         target.read("rule_counts", like=as_stored(shifts), near=shifts)
         .toDF("body_id", *kind.key, *counts)
-        .join(shifts.select("body_id", "lowest"), "body_id")
+        .join(shifts.select("body_id", "lowest", "had"), "body_id")
         .join(items, "item_number", "left")
         .select(
             "body_id",
             *counts,
             F.when(F.isnull("in_batch"), instance).alias("lowest"),
             (F.col("in_batch") & ~(F.col("lowest") <= instance).eqNullSafe(True)).alias("orphaned"),
+            F.expr("number_of_appearances > had AS has_other_holders"),
         )
     )
-    orphans = stored.where("orphaned").select("body_id")
+    orphans = stored.where("orphaned AND has_other_holders").select("body_id")
     heirs = (
         target.read("holders", like=changes, near=orphans)
-        .join(orphans, "body_id", "left_semi")
+        .join(broadcast_if_small(orphans), "body_id", "left_semi")
         .join(items, "item_number", "left_anti")
         .select("body_id", instance.alias("lowest"))
     )
