@@ -1,9 +1,10 @@
 """Write one table as Parquet, CSV or text files, in folders and in order if wanted."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulefold.functions.text import quoted
@@ -21,6 +22,8 @@ READ_OPTIONS = WRITE_OPTIONS | {"csv": _CSV | {"multiLine": True, "nullValue": "
 # Escaping can triple a name's bytes, and file systems allow 255.
 _MAX_FOLDER_NAME_BYTES = 75
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -76,6 +79,19 @@ def write_arranged(rows: DataFrame, layout: Layout, path: str) -> None:
     writer.partitionBy(*layout.folder_columns).save(path)
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """List folders in one task per core, not one per folder, unless the session says otherwise."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def folder_name(value: Column) -> Column:
     """The value itself, or its hash if it is empty or too long to name a folder."""
     name = value.cast("string")

@@ -26,6 +26,7 @@ from rulefold.sinks.files import (
     arrange,
     folder_name,
     folder_names,
+    listing_in_bulk,
     write_arranged,
 )
 
@@ -178,7 +179,8 @@ class Target:
             paths += buckets.paths_in(self.spark, folder, run["tables"][name]["buckets"], touched)
         base = {"basePath": f"{self.folder.path}/{name}"} if layout.folders else {}
         reader = self.spark.read.format(layout.format).schema(StructType.fromJson(spec["schema"]))
-        rows = reader.options(**base, **READ_OPTIONS[layout.format]).load(paths)
+        with listing_in_bulk(self.spark):
+            rows = reader.options(**base, **READ_OPTIONS[layout.format]).load(paths)
         for column, value in only.items():
             rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
         if layout.folders:
