Give each book only its own rows in squash_book_by_book

Symptom: Every book scanned the whole extracts again to split, fingerprint and spell out its families, and every report reread what all earlier books had written.
Evidence: On sf0.01, with 70,733 rule and value rows, the job had read 1,579,655 rows in 685 stages when it outgrew 1,500 MB of driver memory, before its report was done.
Fix: One pass deals the extracts into a scratch folder per book. A book's pending families, members and report are computed once, and the report opens only that book's folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3400 -> 4558 s, shuffle 8.46 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 4.84 GB, longest task 6 -> 15 s, peak JVM execution memory of a task 323 -> 705 MB; at 6 GB of input CPU 15875 -> 13318 s, shuffle 123.16 -> 75.03 GB, spill 2.99 -> 2.80 GB, read 45.84 -> 24.02 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 5408 -> 5004 s, shuffle 13.93 -> 16.51 GB, spill 0.00 -> 0.12 GB, read 13.91 -> 6.92 GB, longest task 7 -> 19 s, peak JVM execution memory of a task 323 -> 805 MB.

@@ -3,7 +3,7 @@
 The jobs write to the subfolder of the target that is named after the kind of rule.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rulefold.jobs.squashing import with_sheet
 from rulefold.model import RULES_SHEET, VALUES_SHEET
 from rulefold.operators.families import assign_families, family_members
-from rulefold.operators.relational import fits_broadcast, union_tagged
+from rulefold.operators.relational import fits_broadcast, union_all, union_tagged
 from rulefold.operators.rule_lines import RuleTables
 from rulefold.operators.squash import (
     rules_and_membership,
@@ -19,7 +19,7 @@ from rulefold.operators.squash import (
     squashed_lines,
     squashed_rules,
 )
-from rulefold.session import map_concurrently, materialize, release
+from rulefold.session import map_concurrently, materialize, materialize_by, release
 from rulefold.sinks.files import Layout
 from rulefold.sinks.target import Table, Target
 
@@ -34,13 +34,14 @@ def split_by_family(
     ``families`` has one distinct ``family`` per row. Their earlier output is superseded, also where
     they now have no rows; other families keep theirs. Returns the kind's target.
     """
-    members = family_members(catalog, families)
+    members = materialize(family_members(catalog, families))
     sheets = {
         sheet: Table(assign_families(rows, members), FAMILY_SHEET, follows="split_families")
         for sheet, rows in zip((RULES_SHEET, VALUES_SHEET), tables.by_name.values())
     }
     store = target / tables.kind.name
     store.commit(sheets | {"split_families": Table(families, key=["family"])})
+    release(members)
     return store
 
 
@@ -74,8 +75,9 @@ def squash_by_family(
     gets a row per instance instead. Returns the squashed lines of every finished family.
     """
     store = target / tables.kind.name
-    pending = unfinished(families, store, "squashed_families")
+    pending = materialize(unfinished(families, store, "squashed_families"))
     if store.has("squashed_families") and pending.isEmpty():
+        release(pending)
         return store.read("squashed")
 
     members = materialize(family_members(catalog, pending))
@@ -91,7 +93,7 @@ def squash_by_family(
     lines = with_sheet(squashed_lines(rules, tables), tables.kind)
     sheets = Layout(folders=["family", "sheet"], order=sheet_order())
     store.commit(written | {"squashed": Table(lines, sheets, follows="squashed_families")})
-    release(members, rules)
+    release(pending, members, rules)
     return store.read("squashed")
 
 
@@ -103,12 +105,49 @@ def split_and_squash(
     lineage_rows: bool = False,
 ) -> DataFrame:
     """Take each of the ``families`` through those of the two steps that it has not finished."""
-    unsplit = unfinished(families, target / tables.kind.name, "split_families")
+    unsplit = materialize(unfinished(families, target / tables.kind.name, "split_families"))
     if not unsplit.isEmpty():
         split_by_family(tables, catalog, unsplit, target)
+    release(unsplit)
     return squash_by_family(tables, catalog, families, target, lineage_rows)
 
 
+def deal_to_books(
+    extracts: Sequence[RuleTables],
+    catalog: DataFrame,
+    lists: DataFrame,
+    books: list[str],
+    target: Target,
+) -> Iterator[tuple[str, list[RuleTables]]]:
+    """Each of the ``books`` in turn, with just the rows that ``squash_book`` needs for it.
+
+    A family is finished by the first book that lists it. One pass over the extracts therefore puts
+    its rows into that book's scratch folder, however many books there are.
+    """
+    book_no = F.min(F.array_position(F.lit(books), F.col("book"))).alias("book_no")
+    families = lists.groupBy(F.col("configured_family").alias("family")).agg(book_no)
+
+    def deal(tables: RuleTables) -> RuleTables:
+        store, steps = target / tables.kind.name, ("split_families", "squashed_families")
+        pending = union_all(unfinished(families, store, step) for step in steps)
+        members = family_members(catalog, pending).join(families, "family")
+        items = materialize(members.select("item_number", "book_no").distinct())
+
+        def by_book(rows: DataFrame) -> DataFrame:
+            # The writer sorts a task's rows by book, so the join must not sort them as well.
+            joined = rows.join(items.hint("shuffle_hash"), "item_number")
+            return materialize_by(joined.select(*rows.columns, "book_no"), "book_no")
+
+        stored = tables.subset(by_book)
+        release(items)
+        return stored
+
+    dealt = map_concurrently(target.spark, deal, extracts)
+    for number, book in enumerate(books, 1):
+        yield book, [_rows_of_book(tables, number) for tables in dealt]
+    release(*[rows for tables in dealt for rows in tables.by_name.values()])
+
+
 def squash_book(
     extracts: Sequence[RuleTables], catalog: DataFrame, families: DataFrame, target: Target
 ) -> DataFrame:
@@ -118,19 +157,23 @@ def squash_book(
     family is ``empty``, was ``skipped`` because an earlier run finished it, or was ``written``.
     """
     families = materialize(families)
+    # Unlike a join, a list of names reaches the scans, which then skip the files of other books.
+    names = [name for (name,) in families.select("family").collect()]
+    own = {"family": names}
 
     def run(tables: RuleTables) -> tuple[str, DataFrame]:
         store = target / tables.kind.name
         earlier = store.read("squashed_families", like=families).selectExpr("family", "true AS old")
-        lines = split_and_squash(tables, catalog, families, target, lineage_rows=True)
+        split_and_squash(tables, catalog, families, target, lineage_rows=True)
         held = {
-            "rule_rows": store.read(RULES_SHEET, like=families),
-            "value_rows": store.read(VALUES_SHEET, like=families),
+            "rule_rows": store.read(RULES_SHEET, own, like=families),
+            "value_rows": store.read(VALUES_SHEET, own, like=families),
             "instance_count": store.read("membership", like=families),
-            "rule_count": lines.where("line_no = 0"),
+            "rule_count": store.read("squashed", own).where("line_no = 0"),
         }
         counts = (
             union_tagged("counted", {name: rows.select("family") for name, rows in held.items()})
+            .where(F.col("family").isin(names))
             .groupBy("family")
             .agg(*[F.count_if(F.col("counted") == name).alias(name) for name in held])
         )
@@ -138,4 +181,9 @@ def squash_book(
         report = families.join(earlier, "family", "left").join(counts, "family", "left").fillna(0)
         return tables.kind.name, report.selectExpr("family", status, *held)
 
-    return union_tagged("rule_kind", dict(map_concurrently(target.spark, run, extracts)))
+    reports = dict(map_concurrently(target.spark, run, extracts))
+    return materialize(union_tagged("rule_kind", reports))
+
+
+def _rows_of_book(dealt: RuleTables, number: int) -> RuleTables:
+    return dealt.subset(lambda rows: rows.where(F.col("book_no") == number).drop("book_no"))

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulefold.jobs.families import family_sheets, split_by_family, squash_book, squash_by_family
+from rulefold.jobs.families import (
+    deal_to_books,
+    family_sheets,
+    split_by_family,
+    squash_book,
+    squash_by_family,
+)
 from rulefold.jobs.squashing import squash_to_membership
 from rulefold.model import AIR, CSER, RuleKind
 from rulefold.operators import rule_usage
@@ -55,8 +61,8 @@ def squash_book_by_book(spark: SparkSession, data_dir: str, target: str | None =
     extracts, store = read_all_rules(spark, data_dir), Target(spark, target)
     books = sorted(book for (book,) in lists.select("book").distinct().collect())
     reports = {
-        book: squash_book(extracts, catalog, requested_families(lists, book), store)
-        for book in books or [""]
+        book: squash_book(own, catalog, requested_families(lists, book), store)
+        for book, own in deal_to_books(extracts, catalog, lists, books or [""], store)
     }
     counts = ["rule_rows", "value_rows", "instance_count", "rule_count"]
     return union_tagged("book", reports).select("book", "family", "rule_kind", "status", *counts)

@@ -88,6 +88,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options) -
     return table
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with a folder per value of ``column``: a filter on it reads no more."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").partitionBy(column).parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _scratch_tables[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free results of ``materialize`` that nothing reads any more; other tables are left alone."""
     for table in tables:

@@ -21,6 +21,8 @@ READ_OPTIONS = WRITE_OPTIONS | {"csv": _CSV | {"multiLine": True, "nullValue": "
 
 # Escaping can triple a name's bytes, and file systems allow 255.
 _MAX_FOLDER_NAME_BYTES = 75
+# Spark reads a folder of this name as null, also where it stands for that very text.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -99,6 +101,12 @@ def folder_name(value: Column) -> Column:
     return F.when(fits, name).otherwise(F.md5(name))
 
 
+def in_folders(column: str, values: Sequence[str | int]) -> Column:
+    """Whether a stored row lies in the folder that one of the ``values`` of ``column`` gives."""
+    folder = F.coalesce(f"by_{column}", F.lit(_NULL_FOLDER))
+    return folder.isin([folder_name(F.lit(value)) for value in values])
+
+
 def folder_names(rows: DataFrame, layout: Layout) -> DataFrame | None:
     """Each folder's name beside the texts that it stands for, unless the files have those."""
     texts = {name for name, kind in rows.dtypes if kind == "string"}

@@ -24,8 +24,8 @@ from rulefold.sinks.files import (
     READ_OPTIONS,
     Layout,
     arrange,
-    folder_name,
     folder_names,
+    in_folders,
     listing_in_bulk,
     write_arranged,
 )
@@ -107,7 +107,7 @@ class Target:
     def read(
         self,
         name: str,
-        only: dict[str, str | int] | None = None,
+        only: dict[str, str | int | list] | None = None,
         like: DataFrame | None = None,
         run_no: bool = False,
         near: DataFrame | None = None,
@@ -116,7 +116,7 @@ class Target:
 
         Args:
             name: The table.
-            only: Narrows the scan to some folders, such as ``{"family": "0450"}``.
+            only: Narrows the scan to some folders, such as ``{"family": "0450"}``, or a list.
             like: Gives the columns of the empty result if the table was never written.
             run_no: Keep the column that says which run wrote each row of a keyed table.
             near: Narrows the scan to the buckets that these rows would fall into.
@@ -182,7 +182,7 @@ class Target:
         with listing_in_bulk(self.spark):
             rows = reader.options(**base, **READ_OPTIONS[layout.format]).load(paths)
         for column, value in only.items():
-            rows = rows.where(F.col(f"by_{column}") == folder_name(F.lit(value)))
+            rows = rows.where(in_folders(column, value if isinstance(value, list) else [value]))
         if layout.folders:
             rows = rows.drop("run", *layout.folder_columns)
         if not spec["key"] or len(runs) == 1:
