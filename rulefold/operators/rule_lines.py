@@ -18,7 +18,7 @@ from rulefold.functions.fingerprint import as_hex, digest, set_digest
 from rulefold.model import RuleKind, require_columns
 from rulefold.operators.ordering import with_ordinal, with_window_ordinal
 from rulefold.operators.relational import join_null_safe, key_filter, partition_by_rows, union_all
-from rulefold.operators.skew import heavy_groups, heavy_keys, spread_join
+from rulefold.operators.skew import can_be_heavy, heavy_groups, heavy_keys, spread_join
 from rulefold.session import materialize
 
 
@@ -106,6 +106,16 @@ class RuleTables:
             return None
         return [join_null_safe(side, large, self.instance_key, "left_semi") for side in sides]
 
+    def at_most(self, row_count: int, instance_rows: int) -> RuleTables:
+        """The same tables, known to have no more than so many rows in all and in any one instance.
+
+        They are then not read to be counted, and only searched if an instance can be heavy.
+        """
+        searched = self
+        if not can_be_heavy(self.rules, instance_rows):
+            searched = replace(self.subset(lambda rows: rows.limit(0)), _subset_of=None)
+        return replace(self, row_count=row_count, _subset_of=searched)
+
     def all_rows(self, *columns: str) -> DataFrame:
         """The given columns of the rows of both tables."""
         return union_all(rows.select(*columns) for rows in self.by_name.values())

@@ -59,6 +59,11 @@ def multiplying_keys(
     return _settled(counted.where(joined > limit).select(*keys, parts.alias("_parts")))
 
 
+def can_be_heavy(side: DataFrame, key_rows: int) -> bool:
+    """Whether a key with so many rows, in ``side`` and one more table together, can be heavy."""
+    return max(key_rows, (key_rows / 2) ** 2) > _row_limit(side)
+
+
 def spread_join(
     sides: Sequence[DataFrame], keys: Sequence[str], heavy: DataFrame | None, how: str = "full"
 ) -> DataFrame:

@@ -55,20 +55,16 @@ def count_rules(arriving: RuleTables, target: Target) -> DataStreamWriter:
     key, by_item, by_body = list(kind.key), ["item_number"], ["body_id"]
 
     def tables_of(batch: RuleTables) -> dict[str, Table]:
-        touched = materialize(batch.all_rows(*key).distinct())
-        items = broadcast_if_small(materialize(touched.select(*by_item).distinct()))
-        instances = materialize(_touched_instances(batch, touched, target))
+        arrivals = materialize(batch.all_rows(*key).groupBy(*key).count())
+        items = broadcast_if_small(materialize(arrivals.select(*by_item).distinct()))
+        known, instances = _touched_instances(batch, arrivals, items, target)
         moved = instances.withColumn("now", F.lit(True))
-        before = (
-            target.read("instances", like=instances, near=touched)
-            .join(items, by_item, "left_semi")
-            .join(instances.selectExpr(*key, "body_id AS new_id"), key, "left")
-            .selectExpr(
-                *instances.columns,
-                "new_id IS NULL AS now",
-                "true AS before",
-                "new_id != body_id AS has_left",
-            )
+        new_ids = instances.selectExpr(*key, "body_id AS new_id")
+        before = known.join(new_ids, key, "left").selectExpr(
+            *instances.columns,
+            "new_id IS NULL AS now",
+            "true AS before",
+            "new_id != body_id AS has_left",
         )
         changes = union_all([materialize(before), moved])
         left = changes.where("has_left")
@@ -140,13 +136,19 @@ def track_pull_progress(values: DataFrame, kind: RuleKind, target: Target) -> Da
     )
 
 
-def _touched_instances(batch: RuleTables, touched: DataFrame, target: Target) -> DataFrame:
-    """Fingerprint the ``touched`` instances, from their stored rows and those of the batch.
+def _touched_instances(
+    batch: RuleTables, arrivals: DataFrame, items: DataFrame, target: Target
+) -> tuple[DataFrame, DataFrame]:
+    """The stored instances of the batch's ``items``, and the new state of those that it touches.
 
-    If their keys are too many to broadcast, picking their rows would be a shuffle of its own. All
-    instances in their buckets are then fingerprinted, and the touched ones picked afterwards.
+    ``arrivals`` has each touched key with the ``count`` of its rows in the batch. These instances
+    are fingerprinted from their stored rows and those of the batch. If their keys are too many to
+    broadcast, picking their rows would be a shuffle of its own. All instances in their buckets are
+    then fingerprinted, and the touched ones picked afterwards.
     """
-    key, few = list(batch.kind.key), fits_broadcast(touched)
+    key = list(batch.kind.key)
+    touched = arrivals.select(*key)
+    few = fits_broadcast(touched)
 
     def with_history(name: str, rows: DataFrame) -> DataFrame:
         history = target.read(name, like=rows, near=touched)
@@ -154,9 +156,28 @@ def _touched_instances(batch: RuleTables, touched: DataFrame, target: Target) ->
             history = history.join(F.broadcast(touched), key, "left_semi")
         return history.unionByName(rows)
 
+    def of_items(rows: DataFrame) -> DataFrame:
+        return rows.join(items, "item_number", "left_semi")
+
+    # The limits must hold for every instance whose history is read, touched or not.
+    like = touched.selectExpr("*", "'' AS body_id", "0L AS line_count")
+    known = target.read("instances", like=like, near=touched if few else None)
+    known = materialize(of_items(known) if few else known)
     whole = RuleTables(batch.kind, *[with_history(*table) for table in batch.by_name.items()])
-    instances = rule_instances(whole.counted)
-    return instances if few else instances.join(never_broadcast(touched), key, "left_semi")
+    instances = rule_instances(whole.at_most(*_row_limits(known, arrivals.dropna())).counted)
+    if few:
+        return known, materialize(instances)
+    return of_items(known), materialize(instances.join(never_broadcast(touched), key, "left_semi"))
+
+
+def _row_limits(known: DataFrame, arrivals: DataFrame) -> tuple[int, int]:
+    """At most how many rows the ``known`` instances and the ``arrivals`` have: all, and any one.
+
+    Every row is part of a line, so neither table has more rows of an instance than it has lines.
+    """
+    old, new = known.selectExpr("2 * line_count AS old"), arrivals.selectExpr("count AS new")
+    limits = union_all([old, new]).fillna(0).selectExpr("sum(old + new)", "max(old) + max(new)")
+    return tuple(limits.fillna(0).first())
 
 
 def _new_counts(changes: DataFrame, items: DataFrame, kind: RuleKind, target: Target) -> DataFrame:

@@ -1,7 +1,11 @@
-"""A batch with too many keys to broadcast shuffles its rows and their history once."""
+"""A batch reads its history once, and shuffles it once even with too many keys to broadcast."""
+
+import pytest
 
 from rulefold import CSER, Target
 from rulefold.operators.relational import MAX_BROADCAST_BYTES_SETTING
+from rulefold.operators.rule_lines import rule_instances
+from rulefold.operators.skew import HEAVY_KEY_ROWS_SETTING
 from rulefold.streaming import rules as stream
 from tests.support import rule_tables, tuples
 
@@ -19,3 +23,62 @@ def test_history_is_not_shuffled_by_line(spark, tmp_path, monkeypatch, shuffles_
     counts = tuples(target.read("rule_counts"), "first_part", "number_of_appearances")
     assert counts == {("a", 1): 1, ("b", 2): 1}
     assert not any("seq" in keys for keys in shuffles_of(*stored))
+
+
+@pytest.fixture
+def session(spark):
+    return spark.newSession()
+
+
+@pytest.fixture
+def send(session, tmp_path, monkeypatch):
+    """Commits one batch and gives the rule counts."""
+    target = Target(session, f"{tmp_path}/target")
+    monkeypatch.setattr(
+        stream, "_commit_rule_batches", lambda batch, _, tables_of: target.commit(tables_of(batch))
+    )
+
+    def commit(rules, values):
+        stream.count_rules(rule_tables(session, CSER, rules, values), target)
+        counts = target.read("rule_counts")
+        return set(tuples(counts, "first_part", "line_count", "number_of_appearances"))
+
+    return commit
+
+
+def line(item, rule_no=1):
+    return {"item_number": item, "rule_no": rule_no, "seq": 1.0}
+
+
+def test_history_is_not_read_to_size_it(session, send, monkeypatch, plan_of):
+    assert send([], []) == set()
+    send([line("a"), line("b"), line("b"), line(None), line("c", None)], [])
+    frame, plans = type(session.range(0)), []
+    for name in ("count", "collect", "toArrow"):
+
+        def recorded(rows, action=getattr(frame, name)):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        monkeypatch.setattr(frame, name, recorded)
+    assert send([line("a"), line(None)], [line("b", None)]) == {("a", 2, 2)}
+    assert plans and not any("/cser_rules/" in plan or "/cser_values/" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("broadcast_bytes, late_item", [("1000000", "a"), ("0", "b")])
+def test_an_instance_that_grew_heavy_is_found(
+    session, send, monkeypatch, broadcast_bytes, late_item
+):
+    session.conf.set(HEAVY_KEY_ROWS_SETTING, "20")
+    session.conf.set(MAX_BROADCAST_BYTES_SETTING, broadcast_bytes)
+    found = []
+
+    def recorded(tables):
+        found.append(tables.heavy_instances and list(tuples(tables.heavy_instances)))
+        return rule_instances(tables)
+
+    monkeypatch.setattr(stream, "rule_instances", recorded)
+    send([line("a")] * 7, [])
+    assert send([], [line("a")] * 3) == {("a", 21, 1)}
+    send([], [line(late_item)])
+    assert found == [None, [("a", 1)], [("a", 1)]]
