@@ -24,10 +24,10 @@ from rulefold.sources.csv_files import CsvFiles, rejects
 from rulefold.sources.item_exports import (
     check_exports,
     export_cells,
-    export_folders,
     export_sources,
     export_table,
     find_exports,
+    parse_exports,
 )
 
 # The header that each report column has in the CSV files.
@@ -77,15 +77,14 @@ def type_export_folder(
 
 def load_export_sources(exports: CsvFiles, target: Target) -> ItemSources:
     """The folders that can be compared. The rest goes to ``rejected`` and ``rejected_folders``."""
-    checked = check_exports(exports)
-    folders = materialize(export_folders(checked))
+    parsed, folders = parse_exports(check_exports(exports))
     target.commit(
         {
-            "rejected": Table(rejects(checked, "folder", "source_name"), replace=True),
+            "rejected": Table(rejects(parsed, "folder", "source_name"), replace=True),
             "rejected_folders": Table(folders.where("NOT complete").select("folder"), replace=True),
         }
     )
-    return export_sources(checked, folders)
+    return export_sources(parsed, folders)
 
 
 def write_full_comparison(sources: ItemSources, target: Target) -> DataFrame:

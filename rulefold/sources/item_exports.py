@@ -1,5 +1,7 @@
 """Item exports as raw CSV files: one folder per comparison, and in it one file per source."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,26 @@ ITEM_NUMBER = "Item Number"
 STOCKING_TYPE = "Stocking Type Code"
 
 
+class ParsedExports(CsvFiles):
+    """Checked exports whose ``stored_records`` already say which file they are from."""
+
+    def where(self, condition: Column) -> CsvFiles:
+        return ParsedExports(self.files.where(condition), self.stored_records.where(condition))
+
+    def records(self) -> DataFrame:
+        return self.stored_records
+
+
+@dataclass(frozen=True, kw_only=True)
+class _StackedSources(ItemSources):
+    """Sources whose records lie in one table, which a union of them would scan once for each."""
+
+    stacked: DataFrame
+
+    def all_records(self) -> DataFrame:
+        return self.stacked.where(F.col("source_name").isin(*self.records))
+
+
 def find_exports(spark: SparkSession, folders: str, encoding: str = UTF_8) -> CsvFiles:
     """The CSV files in ``folders``, a wildcard. Each folder is named by the path that matched."""
     return as_exports(CsvFiles.from_wildcard(spark, f"{folders.rstrip('/')}/*.csv", encoding))
@@ -62,21 +84,37 @@ def export_folders(checked: CsvFiles) -> DataFrame:
     return checked.files.groupBy("folder").agg(*headers, complete.alias("complete"))
 
 
-def export_sources(checked: CsvFiles, folders: DataFrame) -> ItemSources:
-    """The complete ones among the stored ``export_folders``, each as a comparison of its own."""
-    complete = folders.where("complete")
+def parse_exports(checked: CsvFiles) -> tuple[ParsedExports, DataFrame]:
+    """Store the headers and the records of the usable exports, so that each is parsed once.
+
+    Returns these and the stored ``export_folders``. Of a folder that is not complete, only the
+    ragged records are kept.
+    """
+    origin = ["file_id", "folder", "source_name", "status"]
+    headers = materialize(checked.files.select(*origin, "header"))
+    folders = materialize(export_folders(CsvFiles(headers)))
+    files = usable(checked).files.join(folders.select("folder", "complete"), "folder", "left")
     records = materialize(
-        usable(checked)
-        .sound_records()
+        replace(checked, files=files)
+        .records()
+        .where("complete OR NOT surplus <=> 0")
         .select(
-            "source_name",
-            "folder",
-            F.col("record_no").alias("row_ord"),
+            *origin,
+            "record_no",
+            "surplus",
             _cell(ITEM_NUMBER).alias("item_number"),
             (_cell(STOCKING_TYPE) == OBSOLETE).alias("obsolete"),
             "cells",
         )
-        .join(complete, "folder", "left_semi")
+    )
+    return ParsedExports(headers, records), folders
+
+
+def export_sources(parsed: ParsedExports, folders: DataFrame) -> ItemSources:
+    """The complete ones among the stored ``export_folders``, each as a comparison of its own."""
+    complete = folders.where("complete")
+    records = parsed.sound_records().selectExpr(
+        "source_name", "folder", "record_no AS row_ord", "item_number", "obsolete", "cells"
     )
     fields = (
         complete.withColumn("codes", F.transform(MASTER, header_code))
@@ -93,7 +131,7 @@ def export_sources(checked: CsvFiles, folders: DataFrame) -> ItemSources:
         name: records.where(F.col("source_name") == name).drop("source_name")
         for name in ITEM_SOURCES
     }
-    return ItemSources(by_source, fields, scope=("folder",), key_field=ITEM_NUMBER)
+    return _StackedSources(by_source, fields, ("folder",), ITEM_NUMBER, stacked=records)
 
 
 def export_table(checked: CsvFiles, folder: str, source: str) -> ItemTable:
